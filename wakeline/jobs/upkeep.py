@@ -65,7 +65,7 @@ def compact(history: DataFrame, path: str) -> VersionedTable:
     ``history`` may be the table's own current version, whose ``copies`` are then carried over. Until
     the new version is complete, readers keep seeing the old one.
     """
-    copies = F.sum("copies") if "copies" in history.columns else F.count("*")
+    copies = F.sum(F.coalesce("copies", F.lit(1))) if "copies" in history.columns else F.count("*")
     distinct = (
         history.withColumn("origin_country", null_if_empty("origin_country"))
         .groupBy(*STATE_COLUMNS)

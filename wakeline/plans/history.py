@@ -12,7 +12,7 @@ from wakeline.jobs import extracts, upkeep
 from wakeline.operators import quality
 from wakeline.operators.fleet import contact_span
 from wakeline.operators.latest import drop_unpositioned, served
-from wakeline.plans.messaging import archived_messages
+from wakeline.plans.inputs import archived_messages
 from wakeline.session import new_workspace
 from wakeline.sources import tables
 from wakeline.sources.history import HistoryTable, read_history, write_history

@@ -5,15 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.jobs.upkeep import FAULTY_MESSAGES, screen_messages
 from wakeline.operators import delivery
 from wakeline.operators.messages import field_census
+from wakeline.plans.inputs import archived_messages
 from wakeline.session import new_workspace
 from wakeline.sources import tables
 
 
-def archived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's messages, spread over the cores for parsing."""
-    return tables.spread(tables.messages(spark, data_dir))
-
-
 def count_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each publish delivered, batch by batch and in total."""
     return delivery.delivered_per_batch(tables.receipts(spark, data_dir))

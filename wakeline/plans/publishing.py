@@ -8,6 +8,7 @@ from wakeline.jobs.producer import BULK, REGIONAL, SNAPSHOT_HEADERS, Producer, p
 from wakeline.operators import snapshots
 from wakeline.operators.messages import decode_messages
 from wakeline.operators.views import hide_grounded
+from wakeline.plans.inputs import fetches, parsed_snapshots
 from wakeline.schema import LONG, STATE, STATE_COLUMNS, record
 from wakeline.session import new_workspace
 from wakeline.sources import tables
@@ -15,16 +16,6 @@ from wakeline.sources.history import HistoryTable
 from wakeline.sources.message_log import MessageLog
 
 
-def fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's fetches, spread over the cores for parsing."""
-    return tables.spread(tables.snapshots(spark, data_dir))
-
-
-def parsed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's fetches with their status, time and vectors."""
-    return snapshots.parse_snapshots(fetches(spark, data_dir))
-
-
 def _published_messages(spark: SparkSession, data_dir: str, producer: Producer) -> DataFrame:
     workspace = new_workspace(spark, "publish")
     log = MessageLog(spark, f"{workspace}/log", SNAPSHOT_HEADERS)

@@ -8,8 +8,7 @@ from wakeline.functions.clock import MICROS, from_epoch_micros, iso_timestamp
 from wakeline.functions.geo import HOME_REGION
 from wakeline.jobs.producer import REGIONAL, SNAPSHOT_HEADERS, publish_snapshots
 from wakeline.operators import changes, latest, messages, snapshots, views
-from wakeline.plans.messaging import archived_messages
-from wakeline.plans.publishing import fetches, parsed_snapshots
+from wakeline.plans.inputs import archived_messages, fetches, parsed_snapshots
 from wakeline.plans.viewing import two_days_ago, visible_aircraft
 from wakeline.session import new_workspace
 from wakeline.sources import tables

@@ -7,8 +7,7 @@ from wakeline.functions.clock import epoch_micros, floor_div
 from wakeline.jobs.producer import SNAPSHOT_HEADERS
 from wakeline.operators.fleet import contact_span
 from wakeline.operators.messages import decode_messages
-from wakeline.plans.messaging import archived_messages
-from wakeline.plans.publishing import fetches
+from wakeline.plans.inputs import archived_messages, fetches
 from wakeline.schema import LONG, MESSAGES, STATE, record
 from wakeline.session import new_workspace
 from wakeline.sources import tables

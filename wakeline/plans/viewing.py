@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from wakeline.functions.clock import DAY, seconds_before
 from wakeline.jobs.serving import LatestTable, export_view
 from wakeline.operators import changes, latest, requests, views
-from wakeline.plans.messaging import archived_messages
+from wakeline.plans.inputs import archived_messages
 from wakeline.session import new_workspace
 from wakeline.sources import tables
 from wakeline.sources.published import PULL_INTERVAL
