@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import awkward_tables, write_folder
 from wakeline.operators.joins import BROADCAST_LIMIT_SETTING
 from wakeline.session import build_session, session_settings
 
@@ -33,3 +34,18 @@ def without_broadcasts(spark):
     """Make every join take the path meant for tables that are too large to broadcast."""
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"))

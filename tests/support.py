@@ -55,7 +55,7 @@ def message(sequence_no: int, payload, **columns) -> dict:
     if isinstance(payload, dict):
         columns.setdefault("partition_key", str(payload.get("icao24")))
         payload = json.dumps({name: value for name, value in payload.items() if name != "ingest_ts"})
-    defaults = {"publish_id": 1, "arrived_at": at(sequence_no), "partition_key": "k"}
+    defaults = {"publish_id": 1, "arrived_at": at(0), "partition_key": "k"}
     return {**defaults, "sequence_no": sequence_no, "payload": payload, **columns}
 
 
@@ -80,8 +80,8 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide the order, so that rounding noise cannot pair the wrong rows."""
-    exact = [(value is not None, value) for value in row if value is not None and not isinstance(value, (float, list))]
-    inexact = [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
+    exact = [value for value in row if value is not None and not isinstance(value, (float, list))]
+    inexact = [f"{round(value, 7) + 0.0:.7g}" for value in row if isinstance(value, float)]
     return [value is None for value in row], exact, inexact
 
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
@@ -182,8 +183,7 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 @_command(_required(view="folder of a published or exported view"))
 def status(spark: SparkSession, args: Arguments) -> None:
     """Print a view's time, count, pull interval and error."""
-    as_json = PublishedView(spark, args.view).status().selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
-    print(as_json.first()[0])
+    print(json.dumps(PublishedView(spark, args.view).status().first().asDict()))
 
 
 @_command(OUTPUT, BACKLOG)

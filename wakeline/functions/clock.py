@@ -1,7 +1,5 @@
 """Time arithmetic. Timestamps are zoneless UTC, and no result depends on the session's time zone."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,13 +20,6 @@ def floor_to(value: ColumnOrName, width: int) -> Column:
     return F.try_subtract(value, F.pmod(value, F.lit(width)))
 
 
-def timestamp_literal(moment: datetime) -> Column:
-    """A moment as a zoneless UTC timestamp. A naive ``moment`` is taken to be UTC already."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
@@ -65,7 +56,7 @@ def processing_time() -> Column:
 def iso_timestamp(timestamp: ColumnOrName) -> Column:
     """ISO-8601 text with six decimals and the UTC offset, like ``2025-03-09T23:45:04.278000+00:00``."""
     timestamp = as_column(timestamp)
-    return F.format_string(
+    text = F.format_string(
         "%sT%02d:%02d:%02d.%06d+00:00",
         timestamp.cast("date").cast("string"),
         F.hour(timestamp),
@@ -73,3 +64,4 @@ def iso_timestamp(timestamp: ColumnOrName) -> Column:
         F.second(timestamp),
         F.pmod(epoch_micros(timestamp), F.lit(MICROS)),
     )
+    return F.when(timestamp.isNotNull(), text)

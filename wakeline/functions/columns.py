@@ -22,10 +22,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def unless_null(value: Column) -> Column:
-    """A generator that yields ``value`` and drops the row where it is null.
+def once(value: Column) -> Column:
+    """A generator that yields just ``value``, for expressions too costly to evaluate twice.
 
-    Unlike a projection followed by a filter it evaluates ``value`` once, because the optimizer
-    cannot push later predicates through it and copy the expression into each of them.
+    The optimizer pushes later filters through a projection and copies its expressions into each of
+    them. It cannot do so through a generator.
     """
+    return F.explode(F.array(value))
+
+
+def unless_null(value: Column) -> Column:
+    """Like :func:`once`, but the row is dropped where ``value`` is null."""
     return F.explode(F.array_compact(F.array(value)))

@@ -5,19 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from wakeline.functions.columns import ColumnOrName, let
-from wakeline.schema import DOUBLE, FLAG, INT, LONG, TEXT, record
+from wakeline.schema import DOUBLE, FLAG, TEXT, record
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The text that converts to each type. A plain cast would also take "yes", "1" or "1d".
-_INTEGER = r"\A[-+]?\d+\z"
-_CONVERTIBLE = {
-    INT: _INTEGER,
-    LONG: _INTEGER,
-    DOUBLE: r"\A[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\z",
-    FLAG: r"\A(true|false)\z",
-}
-
 
 def parse_exact(text: ColumnOrName, kind: DataType) -> Column:
     """The value of a text that is one complete JSON value of type ``kind``; otherwise null.
@@ -45,6 +36,10 @@ def is_json(text: Column) -> Column:
 
 def convert(text: Column, kind: DataType) -> Column:
     """The text of a JSON value, quoted or not, as ``kind``; null if it is no such value or overflows."""
-    if kind == TEXT:
-        return text
-    return F.when(text.rlike(_CONVERTIBLE[kind]), text.try_cast(kind))
+    if kind == FLAG:
+        return F.when(text == "true", True).when(text == "false", False)
+    if kind == DOUBLE:
+        # The cast alone would also take words such as "NaN" and "inf", and suffixes as in "1d".
+        ends_in_letter = F.ascii(F.substring(F.rtrim(text), -1, 1)) > ord("9")
+        return F.when(~ends_in_letter, text.try_cast(kind))
+    return text.try_cast(kind)

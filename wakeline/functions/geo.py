@@ -60,6 +60,14 @@ def cartesian_km(lat: ColumnOrName, lon: ColumnOrName) -> tuple[Column, Column,
     return ring * F.cos(lon), ring * F.sin(lon), F.sin(lat) * EARTH_RADIUS_KM
 
 
+def cartesian_heading(lat: ColumnOrName, lon: ColumnOrName, course: ColumnOrName) -> tuple[Column, Column, Column]:
+    """The Earth-centred unit vector that points along a course at a position."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    north, east = F.cos(F.radians(course)), F.sin(F.radians(course))
+    inward = north * F.sin(lat)
+    return -inward * F.cos(lon) - east * F.sin(lon), -inward * F.sin(lon) + east * F.cos(lon), north * F.cos(lat)
+
+
 def from_cartesian(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
     """Latitude and longitude of the surface point above Earth-centred coordinates."""
     return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))

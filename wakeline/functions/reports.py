@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import ColumnOrName, as_column
 
+# In metres, m/s and degrees.
+PLAUSIBLE_RANGES = {
+    "baro_altitude": (-500.0, 20000.0),
+    "geo_altitude": (-500.0, 20000.0),
+    "velocity": (0.0, 400.0),
+    "true_track": (0.0, 360.0),
+    "vertical_rate": (-50.0, 50.0),
+}
+
 
 def is_grounded(on_ground: ColumnOrName = "on_ground") -> Column:
     """True only for a surface report: one that does not say counts as airborne. Never null."""
@@ -36,16 +45,11 @@ def is_squawk(text: ColumnOrName = "squawk") -> Column:
     return as_column(text).rlike(r"\A[0-7]{4}\z")
 
 
-def has_plausible_altitude(altitude: ColumnOrName = "baro_altitude") -> Column:
-    """The altitude is one that an aircraft can have, in metres."""
-    return as_column(altitude).between(-500, 20000)
-
-
-def has_plausible_speed(velocity: ColumnOrName = "velocity") -> Column:
-    """The ground speed is one that an aircraft can have, in m/s."""
-    return as_column(velocity).between(0, 400)
+def is_plausible(measure: str) -> Column:
+    """The measure lies in the range that an aircraft can have."""
+    return F.col(measure).between(*PLAUSIBLE_RANGES[measure])
 
 
-def has_plausible_climb(vertical_rate: ColumnOrName = "vertical_rate") -> Column:
-    """The climb rate is one that an aircraft can have, in m/s."""
-    return as_column(vertical_rate).between(-50, 50)
+def plausible(measure: str) -> Column:
+    """The measure, or null if no aircraft can have that value."""
+    return F.when(is_plausible(measure), F.col(measure))

@@ -12,8 +12,14 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
 def strip(text: ColumnOrName) -> Column:
-    """The text without Unicode white space at either end; ``trim`` alone removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without Unicode white space at either end.
+
+    Trimming by a set of characters is slow, so it is left to texts that still have anything but
+    visible ASCII at an end once their blanks are gone.
+    """
+    unpadded = F.trim(text)
+    first, last = (F.ascii(F.substring(unpadded, end, 1)).between(ord("!"), ord("~")) for end in (1, -1))
+    return F.when(first & last, unpadded).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def has_text(text: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from wakeline.functions.text import null_if_empty
 from wakeline.operators.joins import balanced_join
 from wakeline.operators.latest import drop_unpositioned, newest_ingest
 from wakeline.operators.messages import decode_messages, inspect_messages, stamp_ingest_time
-from wakeline.operators.quality import faults
+from wakeline.operators.quality import faults, is_faulty
 from wakeline.schema import HISTORY, LONG, STATE, STATE_COLUMNS, TEXT, record
 from wakeline.session import materialize, materialize_measured
 from wakeline.sources.history import HistoryTable, read_history, write_history
@@ -92,14 +92,14 @@ def expire(history: DataFrame, kept_path: str, archive_path: str, retention: int
 
 def screen_states(history: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write clean reports unchanged to one table, and faulty ones with their ``faults`` to another."""
-    history.where(faults().isNull()).write.parquet(clean_path)
-    history.withColumn("faults", faults()).where(F.isnotnull("faults")).write.parquet(quarantine_path)
+    history.where(~is_faulty()).write.parquet(clean_path)
+    history.where(is_faulty()).withColumn("faults", faults()).write.parquet(quarantine_path)
 
 
 def screen_messages(messages: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Write sound messages, decoded, to one table, and the rest with reason and payload to another."""
-    is_faulty = F.isnotnull("reason")
-    inspected = inspect_messages(messages).withColumn("payload", F.when(is_faulty, F.col("payload")))
+    is_sound = F.isnull("reason")
+    inspected = inspect_messages(messages).withColumn("payload", F.when(~is_sound, F.col("payload")))
     verdicts = materialize(inspected.select(*FAULTY_MESSAGES.names, *STATE_COLUMNS))
-    verdicts.where(~is_faulty).select(*NUMBERED_STATES.names).write.parquet(accepted_path)
-    verdicts.where(is_faulty).select(*FAULTY_MESSAGES.names).hint("rebalance").write.parquet(quarantine_path)
+    verdicts.where(is_sound).select(*NUMBERED_STATES.names).write.parquet(accepted_path)
+    verdicts.where(~is_sound).select(*FAULTY_MESSAGES.names).hint("rebalance").write.parquet(quarantine_path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, floor_div
 from wakeline.functions.numbers import clamp, finite, is_finite
-from wakeline.functions.reports import has_plausible_altitude, is_on_earth
+from wakeline.functions.reports import PLAUSIBLE_RANGES, is_on_earth, is_plausible
 from wakeline.models.learning import Evaluated, fit_correction, is_held_out, median, write_report
 from wakeline.operators.joins import balanced_join
 from wakeline.operators.tracks import per_contact
@@ -41,9 +41,9 @@ def _readings(history: DataFrame) -> DataFrame:
 
 def estimate_geo_altitudes(history: DataFrame, folder: str) -> Evaluated:
     """Estimate the satellite altitude at every contact; save both parts of the model and the held-out error."""
-    height = clamp("baro_altitude", -500.0, 20000.0) / 1000
+    height = clamp("baro_altitude", *PLAUSIBLE_RANGES["baro_altitude"]) / 1000
     polewards = F.abs(F.coalesce("latitude", F.lit(_ASSUMED_LATITUDE))) / 90
-    features = {"height": height, "height_by_latitude": height * polewards, "height_by_latitude2": height * polewards**2}
+    features = {f"height_by_latitude_{power}": height * polewards**power for power in range(3)}
     readings = materialize(_readings(history)).withColumns(
         {
             **features,
@@ -53,7 +53,8 @@ def estimate_geo_altitudes(history: DataFrame, folder: str) -> Evaluated:
         }
     )
     difference = F.col("geo_altitude") - F.col("baro_altitude")
-    training = readings.where(~F.col("held_out") & has_plausible_altitude() & (F.abs(difference) <= _MAX_TRUE_DIFFERENCE))
+    is_sound = is_plausible("baro_altitude") & (F.abs(difference) <= _MAX_TRUE_DIFFERENCE)
+    training = readings.where(~F.col("held_out") & is_sound)
     climate = fit_correction(training, list(features), difference, f"{folder}/model", intercept=True)
 
     offset = F.sum(difference - climate) / (F.count("*") + _WEATHER_PRIOR_READINGS)

@@ -8,7 +8,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.reports import has_plausible_altitude, has_plausible_climb, has_plausible_speed, is_airborne
+from wakeline.functions.reports import is_airborne, plausible
 from wakeline.functions.text import has_text
 from wakeline.models.learning import Evaluated, is_held_out, write_report
 from wakeline.session import materialize_measured, shuffle_partitions
@@ -24,9 +24,8 @@ _UNOBSERVED = -1000.0
 
 def _features() -> dict[str, Column]:
     """Means under conditions: they merge across tasks and shrug off the odd spike."""
-    speed = F.when(has_plausible_speed(), F.col("velocity"))
-    climb = F.when(has_plausible_climb(), F.col("vertical_rate"))
-    altitude = F.coalesce(*(F.when(has_plausible_altitude(name), F.col(name)) for name in ("baro_altitude", "geo_altitude")))
+    speed, climb = plausible("velocity"), plausible("vertical_rate")
+    altitude = F.coalesce(plausible("baro_altitude"), plausible("geo_altitude"))
     is_level = F.abs(climb) <= 1
     in_flight = {
         "speed": speed,
@@ -36,8 +35,9 @@ def _features() -> dict[str, Column]:
         "level_share": is_level.cast("double"),
         "climb_rate": F.when(climb > 1, climb),
         "sink_rate": F.when(climb < -1, -climb),
-        **{f"speed_below_{top}": F.when(altitude.between(floor, top), speed) for floor, top in pairwise(_ALTITUDE_BANDS)},
     }
+    for floor, top in pairwise(_ALTITUDE_BANDS):
+        in_flight[f"speed_below_{top}"] = F.when(altitude.between(floor, top), speed)
     means = {name: F.avg(F.when(is_airborne(), value)) for name, value in in_flight.items()}
     means |= {"top_speed": F.max(speed), "taxi_speed": F.avg(F.when(~is_airborne(), speed))}
     return {name: F.coalesce(value.cast("float"), F.lit(_UNOBSERVED)) for name, value in means.items()}
@@ -66,7 +66,8 @@ def predict_categories(history: DataFrame, folder: str, seed: int = 1) -> Evalua
             VectorAssembler(inputCols=list(features), outputCol="features"),
             RandomForestClassifier(labelCol="class", numTrees=30, maxDepth=7, maxBins=64, seed=seed),
         ]
-        model = Pipeline(stages=stages).fit(training)
+        # A copy has no training summary, which refers to the session and cannot be sent to executors.
+        model = Pipeline(stages=stages).fit(training).copy()
         model.save(f"{folder}/model")
         by_frequency = F.lit([int(name) for name in model.stages[0].labelsArray[0]])
         aircraft = model.transform(aircraft)

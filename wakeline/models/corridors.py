@@ -4,13 +4,13 @@ A flight is reduced to a fixed number of waypoints, evenly spaced along its path
 apart as their corresponding waypoints are on average, so direction matters and speed does not.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import cartesian_km, from_cartesian
-from wakeline.functions.reports import has_plausible_altitude, is_airborne
+from wakeline.functions.reports import is_airborne, plausible
 from wakeline.operators.graph import find_roots
-from wakeline.operators.joins import balanced_join
+from wakeline.operators.joins import Axis, balanced_join, grid_neighbours
 from wakeline.operators.sequences import CHUNK, Total, number_rows, running, with_neighbours
 from wakeline.operators.tracks import MAX_SPEED, MAX_TRACK_GAP, km_to, speed_to, track_points
 from wakeline.session import materialize
@@ -33,10 +33,10 @@ def _flight_points(history: DataFrame) -> DataFrame:
     A lone point that is out of reach of both neighbours is a glitch and is skipped. Any other
     impossible step, like a landing or a long silence, ends the flight.
     """
-    altitude = F.when(has_plausible_altitude(), F.col("baro_altitude"))
-    points = track_points(history.withColumn("altitude", altitude), ["altitude", "on_ground"])
+    points = track_points(history.withColumn("altitude", plausible("baro_altitude")), ["altitude", "on_ground"])
     is_glitch = ((speed_to("previous") > MAX_SPEED) & (speed_to("following") > MAX_SPEED)).eqNullSafe(True)
-    sound = with_neighbours(points, ["icao24"], "time_position", MAX_TRACK_GAP).where(~is_glitch).select(*points.columns)
+    linked = with_neighbours(points, ["icao24"], "time_position", MAX_TRACK_GAP)
+    sound = linked.where(~is_glitch).select(*points.columns)
 
     continues = (is_airborne("previous.on_ground") & (speed_to("previous") <= MAX_SPEED)).eqNullSafe(True)
     steps = materialize(
@@ -125,22 +125,14 @@ def assign_corridors(shapes: DataFrame, radius_km: float = 40.0) -> DataFrame:
     )
 
     # Near bundles must also start and end within twice the radius, which a grid on both ends finds.
-    reach, size = 2 * radius_km, 8 * radius_km
-    ends = dict(zip((f"cell_{number}" for number in range(6)), _waypoint("path", 0) + _waypoint("path", WAYPOINTS - 1)))
-    seekers = bundles.select("node", "path")
-    for name, value in ends.items():
-        seekers = seekers.withColumn(name, F.explode(F.sequence(F.floor((value - reach) / size), F.floor((value + reach) / size))))
-    hosts = bundles.select(
-        F.struct("flights", "node").alias("host"),
-        F.col("path").alias("host_path"),
-        *(F.floor(value / size).alias(name) for name, value in ends.items()),
-    )
-    ends_apart = F.greatest(*(_km_between(_waypoint("path", at), _waypoint("host_path", at)) for at in (0, WAYPOINTS - 1)))
+    reach, ends = 2 * radius_km, (0, WAYPOINTS - 1)
+    axes = [Axis(coordinate, reach, reach) for end in ends for coordinate in _waypoint("path", end)]
+    ends_apart = F.greatest(*(_km_between(_waypoint("a.path", end), _waypoint("b.path", end)) for end in ends))
     parents = (
-        seekers.join(hosts.hint("merge"), list(ends))
-        .where((ends_apart <= reach) & (_path_distance("path", "host_path") <= radius_km))
-        .groupBy("node")
-        .agg(F.max("host")["node"].alias("parent"))
+        grid_neighbours(bundles.select("node", "path"), bundles.drop("signature"), axes)
+        .where((ends_apart <= reach) & (_path_distance("a.path", "b.path") <= radius_km))
+        .groupBy("a.node")
+        .agg(F.max(F.struct("b.flights", "b.node"))["node"].alias("parent"))
     )
     corridors = bundles.join(find_roots(parents), "node").select("signature", F.col("root").alias("corridor"))
     return balanced_join(shapes, corridors, ["signature"]).drop("signature")
@@ -224,7 +216,7 @@ def rank_unusual(flights: DataFrame, min_peers: int = 8) -> DataFrame:
         "speed": F.abs(deviation("speed")),
         "altitude": F.abs(deviation("altitude")),
     }
-    reason = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("reason")) for name, score in scores.items()))
+    reason = F.coalesce(*(F.when(score == F.greatest(*scores.values()), name) for name, score in scores.items()))
     scored = balanced_join(traits, norms, ["peer_group"]).select(
         *_FLIGHT,
         "end_time",
@@ -233,6 +225,6 @@ def rank_unusual(flights: DataFrame, min_peers: int = 8) -> DataFrame:
         "peers",
         *(score.alias(f"{name}_score") for name, score in scores.items()),
         F.sqrt(sum(score * score for score in scores.values())).alias("score"),
-        reason["reason"].alias("reason"),
+        reason.alias("reason"),
     )
     return number_rows(scored, [F.desc("score"), *map(F.asc, _FLIGHT)], "rank").select("rank", *scored.columns)

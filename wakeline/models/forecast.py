@@ -74,7 +74,8 @@ def forecast_last_day(history: DataFrame, boxes: DataFrame, folder: str) -> Eval
     first_hour, last_hour = history.agg(F.min(hour), F.max(hour)).first()
     if last_hour is None:
         boxes, first_hour, last_hour = boxes.limit(0), 0, 0
-    reports = history.where(has_text("icao24")).select("icao24", "latitude", "longitude", (last_hour - hour).alias("age"))
+    age = (last_hour - hour).alias("age")
+    reports = history.where(has_text("icao24")).select("icao24", "latitude", "longitude", age)
     traffic = (
         in_boxes(reports, boxes, "latitude", "longitude")
         .groupBy("box_id", "age")

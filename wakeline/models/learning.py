@@ -36,7 +36,9 @@ def median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)
 
 
-def fit_correction(rows: DataFrame, features: Sequence[str], error: Column, path: str, intercept: bool = False) -> Column:
+def fit_correction(
+    rows: DataFrame, features: Sequence[str], error: Column, path: str, intercept: bool = False
+) -> Column:
     """Fit and save a linear model of a baseline's ``error``, and return its prediction as an expression.
 
     With nothing to learn from, the correction is zero and the baseline stands.
@@ -50,7 +52,7 @@ def fit_correction(rows: DataFrame, features: Sequence[str], error: Column, path
     model = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]).fit(training)
     model.save(path)
     fitted = model.stages[-1]
-    return sum((F.col(name) * float(weight) for name, weight in zip(features, fitted.coefficients)), F.lit(fitted.intercept))
+    return sum(F.col(name) * float(weight) for name, weight in zip(features, fitted.coefficients)) + fitted.intercept
 
 
 def write_report(figures: DataFrame, path: str) -> dict:

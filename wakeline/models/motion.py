@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import bearing, destination, distance_km, wrap_degrees
 from wakeline.functions.numbers import clamp
-from wakeline.functions.reports import has_plausible_climb, has_plausible_speed
+from wakeline.functions.reports import plausible
 from wakeline.models.learning import Evaluated, fit_correction, is_held_out, median, write_report
 from wakeline.operators.sequences import with_neighbours
 from wakeline.operators.tracks import MAX_SPEED, km_to, seconds_to, speed_to, track_points
@@ -23,11 +23,7 @@ _BESIDE_FEATURES = ("turning",)
 
 def _steps(history: DataFrame) -> DataFrame:
     """Each pair of successive points, with features that use nothing later than the first of them."""
-    motion = {
-        "velocity": F.when(has_plausible_speed(), F.col("velocity")),
-        "true_track": F.when(F.col("true_track").between(0, 360), F.col("true_track")),
-        "vertical_rate": F.when(has_plausible_climb(), F.col("vertical_rate")),
-    }
+    motion = {name: plausible(name) for name in ("velocity", "true_track", "vertical_rate")}
     points = track_points(history.withColumns(motion), list(motion))
     linked = with_neighbours(points, ["icao24"], "time_position", within=2 * LONGEST_STEP)
 
@@ -74,9 +70,10 @@ def predict_next_positions(history: DataFrame, folder: str) -> Evaluated:
         .withColumns({"course": F.col("course") + F.degrees(F.atan2(beside, ahead)), "km": F.hypot(ahead, beside)})
         .withColumns({"predicted_lat": lat, "predicted_lon": lon})
     )
+    error_km = distance_km("predicted_lat", "predicted_lon", "following.lat", "following.lon")
     figures = predicted.agg(
         F.count("*").alias("held_out_steps"),
-        median(distance_km("predicted_lat", "predicted_lon", "following.lat", "following.lon")).alias("median_error_km"),
+        median(error_km).alias("median_error_km"),
         median(km_to("following")).alias("baseline_median_error_km"),
     )
     predictions = predicted.select(

@@ -1,13 +1,15 @@
 """Typical regimes of flight: k-means over altitude, speed and climb rate."""
 
 import math
+import operator
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.reports import has_plausible_altitude, has_plausible_climb, has_plausible_speed, is_airborne
+from wakeline.functions.reports import is_airborne, is_plausible
 from wakeline.session import materialize_measured
 from wakeline.sources.tables import write_table
 
@@ -40,10 +42,12 @@ def _rough_centres(reports: DataFrame, count: int, seed: int) -> list[Centre]:
         ),
         cells=F.count("*"),
     )
-    if not measured["cells"]:
-        return []
-    model = KMeans(k=count, weightCol="weight", maxIter=30, tol=0.02, seed=seed).fit(cells)
-    return [tuple(float(value) * unit for value, unit in zip(centre, UNITS.values())) for centre in model.clusterCenters()]
+    if measured["cells"] <= count:
+        centres = [cell.features.toArray() for cell in cells.take(count)]
+    else:
+        k_means = KMeans(k=count, weightCol="weight", maxIter=30, tol=0.02, solver="row", seed=seed)
+        centres = k_means.fit(cells).clusterCenters()
+    return [tuple((centre * list(UNITS.values())).tolist()) for centre in centres]
 
 
 def _settled_centres(reports: DataFrame, centres: list[Centre], count: int) -> list[Centre]:
@@ -75,7 +79,7 @@ def _settled_centres(reports: DataFrame, centres: list[Centre], count: int) -> l
 
 def learn_regimes(history: DataFrame, folder: str, count: int = 6, seed: int = 1) -> DataFrame:
     """Write every usable airborne report with its regime, and save and return the regimes' centres."""
-    reports = history.where(is_airborne() & has_plausible_altitude() & has_plausible_speed() & has_plausible_climb())
+    reports = history.where(reduce(operator.and_, map(is_plausible, UNITS), is_airborne()))
     centres = _settled_centres(reports, _rough_centres(reports, count, seed), count)
     assigned = write_table(reports.withColumns(_nearest(centres)), f"{folder}/reports")
 

@@ -1,39 +1,44 @@
 """Separating the aircraft that send the same address at the same time.
 
-Each report is carried forward along its course to the next few ticks of a common clock, and back to
-the tick before it. Two reports of one aircraft then stand at nearly the same place at the same tick,
-so candidates are found by an equi-join on small cells. Reports that are each other's best candidate
-are linked, and the chains of links are the tracks.
+A point continues an earlier one if it lies about where that one's aircraft was heading. Most points
+are linked to the one just before under the same callsign. Only the loose ends are searched for in
+space, first close by and then farther out, so dense traffic does not multiply the candidates. The
+chains of links are the tracks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import floor_div
-from wakeline.functions.geo import cartesian_km, destination
-from wakeline.functions.reports import has_plausible_altitude, has_plausible_climb, has_plausible_speed, is_on_earth
+from wakeline.functions.geo import cartesian_heading, cartesian_km
+from wakeline.functions.numbers import clamp
+from wakeline.functions.reports import is_on_earth, plausible
 from wakeline.functions.text import has_text, null_if_empty, strip
 from wakeline.operators.graph import find_roots
-from wakeline.operators.joins import balanced_join
+from wakeline.operators.joins import Axis, balanced_join, grid_neighbours
 from wakeline.operators.sequences import with_neighbours
 from wakeline.operators.tracks import MAX_SPEED, km_to, seconds_to
 from wakeline.session import materialize
 
+# Loose ends are compared where they are reckoned to be at the ticks of a common clock.
 _TICK_SECONDS = 60
 # A track survives a silence of about this many ticks.
-_MAX_TICKS = 4
-# How far, in km, two reports of one aircraft may disagree about where it was at a tick.
-_GATE_KM = 6.0
-_CELL_KM = 4 * _GATE_KM
-
-# What a link pays, in km of disagreement, for each second it spans, each metre of unexplained
+_MAX_TICKS = 5
+# Points at most this many seconds apart have no report of the same aircraft between them.
+_ONE_REPORT_SECONDS = 90
+# How far, in km, a point may be from where the one before was heading.
+_TIGHT_GATE_KM, _GATE_KM = 1.0, 8.0
+_POSITION_NOISE_KM, _STRAY_KM_PER_SECOND = 0.3, 0.1
+
+# What a link pays, in km of that distance, for each second it spans, each metre of unexplained
 # altitude (up to a limit, as altitudes spike) and for a change of callsign.
 _COST_PER_SECOND = 0.05
 _COST_PER_METRE, _MAX_ALTITUDE_COST = 0.005, 5.0
-_COST_OF_NEW_CALLSIGN = 15.0
-_MAX_COST = 20.0
+_COST_OF_NEW_CALLSIGN = 20.0
+_MAX_COST = 25.0
 
 _POINT = ("icao24", "time_position", "lat", "lon")
+_MOTION = ("x", "y", "z", "vx", "vy", "vz")
 
 
 def _positions(history: DataFrame) -> DataFrame:
@@ -42,101 +47,131 @@ def _positions(history: DataFrame) -> DataFrame:
 
 
 def shared_addresses(history: DataFrame, min_conflicts: int = 5, min_share: float = 0.1) -> DataFrame:
-    """Addresses that are in two places at once, or leap between them, too often for the odd glitch."""
+    """Addresses that are in two places at once, or leap between them, too often for the odd glitch.
+
+    ``seconds`` counts an address's seconds with a position, and ``conflicts`` those that show this.
+    """
     place = F.struct("lat", "lon")
-    seconds = _positions(history).groupBy("icao24", "time_position").agg(F.max(place).alias("place"), F.min(place).alias("rival"))
-    linked = with_neighbours(
-        seconds.select("icao24", "time_position", "place.*", "rival"),
-        ["icao24"],
-        "time_position",
-        within=_MAX_TICKS * _TICK_SECONDS,
+    seconds = (
+        _positions(history)
+        .groupBy("icao24", "time_position")
+        .agg(F.max(place).alias("place"), F.min(place).alias("rival"))
+        .select("icao24", "time_position", "place.*", "rival")
     )
     leaps = km_to("previous") > _GATE_KM + seconds_to("previous") * MAX_SPEED / 1000
     return (
-        linked.groupBy("icao24")
+        with_neighbours(seconds, ["icao24"], "time_position", within=_MAX_TICKS * _TICK_SECONDS)
+        .groupBy("icao24")
         .agg(F.count("*").alias("seconds"), F.count_if(leaps | (km_to("rival") > _GATE_KM)).alias("conflicts"))
         .where((F.col("conflicts") >= min_conflicts) & (F.col("conflicts") >= F.col("seconds") * min_share))
     )
 
 
 def _points_of(addresses: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct timed positions of these addresses, each with an id and what is known of its motion."""
-    known = {
-        "callsign": null_if_empty(F.upper(strip("callsign"))),
-        "baro_altitude": F.when(has_plausible_altitude(), F.col("baro_altitude")),
-        "vertical_rate": F.when(has_plausible_climb(), F.col("vertical_rate")),
-        "velocity": F.when(has_plausible_speed(), F.col("velocity")),
-        "true_track": F.when(F.col("true_track").between(0, 360), F.col("true_track")),
-    }
+    """The distinct timed positions of these addresses, each with a ``node`` id and its Earth-centred motion.
+
+    A point whose speed or course is unknown is taken to stand still.
+    """
+    measures = ("baro_altitude", "vertical_rate", "velocity", "true_track")
+    reports = _positions(history).select(*_POINT, "callsign", *(plausible(name).alias(name) for name in measures))
+    heading = cartesian_heading("lat", "lon", "true_track")
+    km_per_second = (F.coalesce(share * F.col("velocity") / 1000, F.lit(0.0)) for share in heading)
     return materialize(
-        balanced_join(_positions(history).select(*_POINT, *known), addresses.select("icao24"), ["icao24"])
-        .groupBy(*_POINT)
-        .agg(F.count("*").alias("reports"), *(F.max(value).alias(name) for name, value in known.items()))
-        .withColumn("node", F.monotonically_increasing_id())
+        balanced_join(reports, addresses.select("icao24"), ["icao24"])
+        .groupBy("time_position", "lat", "lon", "icao24")
+        .agg(F.count("*").alias("reports"), *(F.max(name).alias(name) for name in ("callsign", *measures)))
+        .withColumns(dict(zip(_MOTION, (*cartesian_km("lat", "lon"), *km_per_second))))
+        .withColumns({"callsign": null_if_empty(F.upper(strip("callsign"))), "node": F.monotonically_increasing_id()})
+        .drop("velocity", "true_track")
     )
 
 
-def _at_ticks(points: DataFrame, ticks_ahead: int) -> DataFrame:
-    """Where each point's aircraft is reckoned to be at the tick before it and that many ticks after."""
-    own_tick = floor_div("time_position", _TICK_SECONDS)
-    km = F.col("velocity") * (F.col("tick") * _TICK_SECONDS - F.col("time_position")) / 1000
-    lat, lon = destination("lat", "lon", "true_track", km)
+def _seconds(earlier: Column, later: Column) -> Column:
+    return F.try_subtract(later["time_position"], earlier["time_position"])
+
+
+def _miss_km(earlier: Column, later: Column) -> Column:
+    """How far the later point is from where the mean of both velocities leads, which allows for a turn."""
+    half_time = _seconds(earlier, later) / 2
+    moved = {axis: (earlier[f"v{axis}"] + later[f"v{axis}"]) * half_time for axis in "xyz"}
+    return F.sqrt(sum(F.pow(earlier[axis] + moved[axis] - later[axis], 2) for axis in "xyz"))
+
+
+def _fits(earlier: Column, later: Column, gate_km: float) -> Column:
+    """Whether the miss is within the gate, and within what an aircraft can stray in the time between."""
+    strayed = _POSITION_NOISE_KM + _seconds(earlier, later) * _STRAY_KM_PER_SECOND
+    return _miss_km(earlier, later) <= F.least(strayed, F.lit(gate_km))
+
+
+def _links_by_callsign(points: DataFrame) -> DataFrame:
+    """Link each point to the previous one of its address and callsign, if it fits there."""
+    named = (
+        points.where(F.isnotnull("callsign"))
+        .groupBy("callsign", "icao24", "time_position")
+        .agg(F.count("*").alias("rivals"), *(F.max(name).alias(name) for name in ("node", *_MOTION)))
+        .where(F.col("rivals") == 1)
+    )
     return (
-        points.withColumn("tick", F.explode(F.sequence(own_tick, own_tick + ticks_ahead)))
-        .withColumns({"lat": F.coalesce(lat, "lat"), "lon": F.coalesce(lon, "lon")})
-        .withColumns(dict(zip("xyz", cartesian_km("lat", "lon"))))
+        with_neighbours(named, ["callsign", "icao24"], "time_position", within=_ONE_REPORT_SECONDS)
+        .where(_fits(F.col("previous"), F.struct("time_position", *_MOTION), _TIGHT_GATE_KM))
+        .select(F.col("previous.node").alias("parent"), "node")
     )
 
 
-def _candidate_links(points: DataFrame) -> DataFrame:
-    """Each ``parent`` that a ``node`` could continue, with the ``cost`` of believing so."""
-    sighting = F.struct("node", "time_position", "callsign", "baro_altitude", "vertical_rate", "x", "y", "z")
+def _at_ticks(points: DataFrame, ticks_ahead: int) -> DataFrame:
+    """A copy of each point for the ``tick`` before it and that many after, with the seconds ``to_tick``."""
+    ahead = F.col("ahead")
+    return points.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(ticks_ahead)))).select(
+        (floor_div("time_position", _TICK_SECONDS) + ahead).alias("tick"),
+        (ahead * _TICK_SECONDS - F.pmod("time_position", F.lit(_TICK_SECONDS))).alias("to_tick"),
+        *("icao24", "node", "time_position", "callsign", "baro_altitude", "vertical_rate", *_MOTION),
+    )
 
-    def cell(axis: str, shift: float) -> Column:
-        return F.floor((F.col(axis) + shift) / _CELL_KM)
 
-    earlier = _at_ticks(points, _MAX_TICKS).withColumns({f"cell_{axis}": cell(axis, 0.0) for axis in "xyz"})
-    later = _at_ticks(points, 0)
-    for axis in "xyz":
-        later = later.withColumn(f"cell_{axis}", F.explode(F.sequence(cell(axis, -_GATE_KM), cell(axis, _GATE_KM))))
+def _links_by_motion(points: DataFrame, links: DataFrame, gate_km: float, max_seconds: int) -> DataFrame:
+    """New links between loose ends: each start asks for its best end, which takes the best that asks."""
+    starts = points.join(links, "node", "left_anti")
+    ends = points.join(links.select(F.col("parent").alias("node")), "node", "left_anti")
+    axes = [Axis(F.col(axis) + F.col(f"v{axis}") * F.col("to_tick"), gate_km, gate_km) for axis in "xyz"]
+    ticks = -(-max_seconds // _TICK_SECONDS)
 
-    keys = ["icao24", "tick", "cell_x", "cell_y", "cell_z"]
-    a, b = F.col("a"), F.col("b")
-    seconds = b["time_position"] - a["time_position"]
-    miss = F.sqrt(sum(F.pow(a[axis] - b[axis], 2) for axis in "xyz"))
-    climbed = F.coalesce(a["vertical_rate"], F.lit(0.0)) * seconds
-    unexplained = F.coalesce(F.abs(b["baro_altitude"] - a["baro_altitude"] - climbed), F.lit(0.0))
+    later, earlier = F.col("a"), F.col("b")
+    seconds = _seconds(earlier, later)
+    climbed = F.coalesce(earlier["vertical_rate"], F.lit(0.0)) * seconds
+    unexplained = F.abs(later["baro_altitude"] - earlier["baro_altitude"] - climbed)
+    is_renamed = (later["callsign"] != earlier["callsign"]).eqNullSafe(True)
     cost = (
-        miss
+        _miss_km(earlier, later)
         + seconds * _COST_PER_SECOND
-        + F.least(unexplained * _COST_PER_METRE, F.lit(_MAX_ALTITUDE_COST))
-        + F.when(a["callsign"] != b["callsign"], _COST_OF_NEW_CALLSIGN).otherwise(0.0)
+        + clamp(unexplained * _COST_PER_METRE, 0.0, _MAX_ALTITUDE_COST)
+        + F.when(is_renamed, _COST_OF_NEW_CALLSIGN).otherwise(0.0)
     )
     return (
-        earlier.select(*keys, sighting.alias("a"))
-        .join(later.select(*keys, sighting.alias("b")).hint("merge"), keys)
-        .where((seconds > 0) & (miss <= _GATE_KM) & (cost <= _MAX_COST))
-        .select(a["node"].alias("parent"), b["node"].alias("node"), cost.alias("cost"))
+        grid_neighbours(_at_ticks(starts, 0), _at_ticks(ends, ticks), axes, ["icao24", "tick"])
+        .where(seconds.between(1, max_seconds) & _fits(earlier, later, gate_km) & (cost <= _MAX_COST))
+        # On an airfield everyone is close, so a new callsign needs the altitude to vouch for it.
+        .where(~is_renamed | unexplained.isNotNull())
+        .groupBy("a.node")
+        .agg(F.min(cost).alias("cost"), F.min_by(earlier["node"], cost).alias("parent"))
+        .groupBy("parent")
+        .agg(F.min_by("node", "cost").alias("node"))
     )
 
 
-def _matched_links(candidates: DataFrame) -> DataFrame:
-    """Every point asks for its best parent, and every parent takes the best of those that ask."""
-    asked = candidates.groupBy("node").agg(F.min(F.struct("cost", "parent")).alias("best")).select("node", "best.*")
-    return asked.groupBy("parent").agg(F.min(F.struct("cost", "node"))["node"].alias("node"))
-
-
 def separate_tracks(history: DataFrame) -> DataFrame:
     """Every distinct position of every shared address, with the ``track_id`` of the aircraft that sent it.
 
-    A track is named after its first point, so its id is the same in every run.
+    A track is named after its first point. ``reports`` counts the history rows behind a position.
     """
     points = _points_of(shared_addresses(history), history)
-    parents = points.select("node").join(_matched_links(_candidate_links(points)), "node", "left")
-    roots = find_roots(parents.withColumn("parent", F.coalesce("parent", "node")))
+    links = materialize(_links_by_callsign(points))
+    for gate_km, max_seconds in ((_TIGHT_GATE_KM, _ONE_REPORT_SECONDS), (_GATE_KM, _MAX_TICKS * _TICK_SECONDS)):
+        links = materialize(links.unionByName(_links_by_motion(points, links, gate_km, max_seconds)))
+
+    parents = points.select("node").join(links, "node", "left").withColumn("parent", F.coalesce("parent", "node"))
     names = points.select(F.col("node").alias("root"), F.concat_ws("/", *_POINT).alias("track_id"))
     return (
-        points.join(roots, "node")
+        points.join(find_roots(parents), "node")
         .join(names, "root")
         .select("icao24", "track_id", "time_position", "lat", "lon", "baro_altitude", "callsign", "reports")
     )

@@ -3,18 +3,27 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import HOUR, floor_to
+from wakeline.functions.clock import HOUR, floor_div, floor_to
 from wakeline.functions.columns import ColumnOrName, as_column
 from wakeline.functions.numbers import clamp, is_finite
 from wakeline.functions.reports import has_position, is_airborne
 from wakeline.functions.text import has_text
 from wakeline.operators.joins import balanced_join
-from wakeline.operators.sequences import CHUNK, CHUNK_SECONDS, Total, collapse_runs, overlapping_chunks, with_neighbours
+from wakeline.operators.sequences import (
+    CHUNK,
+    Total,
+    collapse_runs,
+    overlapping_chunks,
+    second_in_chunk,
+    with_neighbours,
+)
 from wakeline.operators.tracks import MAX_TRACK_GAP, track_points
 
 BOUNDS = ("lamin", "lomin", "lamax", "lomax")
 GRID_DEGREES = 4
 
+_PRESENCES_PER_CHUNK = 180
+
 
 def _grid_row(lat: ColumnOrName) -> Column:
     return F.floor(clamp(lat, -90.0, 90.0) / GRID_DEGREES)
@@ -44,7 +53,7 @@ def box_holds(lat: ColumnOrName, lon: ColumnOrName) -> Column:
     return as_column(lat).between(lamin, lamax) & as_column(lon).between(lomin, lomax)
 
 
-def nearby_boxes(rows: DataFrame, boxes: DataFrame, lat: ColumnOrName, lon: ColumnOrName, how: str = "inner") -> DataFrame:
+def nearby_boxes(rows: DataFrame, boxes: DataFrame, lat: str, lon: str, how: str = "inner") -> DataFrame:
     """Pair each row with the boxes that touch its grid cell. Coordinates off the map count as its rim."""
     covered = (
         boxes.where(is_upright())
@@ -56,7 +65,7 @@ def nearby_boxes(rows: DataFrame, boxes: DataFrame, lat: ColumnOrName, lon: Colu
     return balanced_join(located, covered, ["_cell"], how).drop("_cell")
 
 
-def in_boxes(rows: DataFrame, boxes: DataFrame, lat: ColumnOrName, lon: ColumnOrName) -> DataFrame:
+def in_boxes(rows: DataFrame, boxes: DataFrame, lat: str, lon: str) -> DataFrame:
     """One row per row and bounded box that holds it, with the box's id and bounds."""
     return nearby_boxes(rows, bounded(boxes).select("box_id", *BOUNDS), lat, lon).where(box_holds(lat, lon))
 
@@ -115,39 +124,53 @@ def visits(history: DataFrame, boxes: DataFrame, max_gap: int = MAX_TRACK_GAP) -
     )
 
 
-def peak_load(history: DataFrame, boxes: DataFrame, presence: int = 120) -> DataFrame:
-    """Per box, the most airborne aircraft at once, when that first was, and for how long it was occupied.
+def _presence_steps(sightings: DataFrame, presence: int, width: int) -> DataFrame:
+    """A ``step`` of +1 or -1 at each ``second`` of a chunk where an aircraft's presence in a box begins or ends.
 
-    A report makes its aircraft present for ``presence`` seconds. These intervals are clipped to chunks
-    of time, so that each chunk is swept on its own, starting from an empty box.
+    Presence is clipped to the chunks, so that each of them starts and ends with an empty box.
     """
-    reports = history.where(has_text("icao24") & F.isnotnull("time_position") & is_airborne())
-    located = in_boxes(reports.select("icao24", "time_position", "latitude", "longitude"), boxes, "latitude", "longitude")
-    sightings = located.select("box_id", "icao24", "time_position").distinct()
-
-    seen_at, chunk_start = F.col("time_position"), F.col(CHUNK) * CHUNK_SECONDS
-    seen_next = F.lead(seen_at).over(Window.partitionBy("box_id", "icao24", CHUNK).orderBy(seen_at))
-    intervals = overlapping_chunks(sightings, "time_position", CHUNK_SECONDS, back=presence).select(
-        "box_id",
-        CHUNK,
-        F.greatest(seen_at, chunk_start).alias("arrives"),
-        F.least(seen_at + presence, seen_next, chunk_start + CHUNK_SECONDS).alias("leaves"),
+    # Sightings that share a slot of ``presence`` seconds leave no gap, so its first and last say it all.
+    spells = sightings.groupBy("box_id", "icao24", floor_div("time_position", presence)).agg(
+        F.max("time_position").alias("last_time"), (F.max("time_position") - F.min("time_position")).alias("length")
     )
-    steps = (
-        intervals.unpivot(["box_id", CHUNK], ["arrives", "leaves"], "event", "second")
-        .groupBy("box_id", CHUNK, "second")
-        .agg(F.sum(F.when(F.col("event") == "arrives", 1).otherwise(-1)).alias("step"))
+    last_seen = second_in_chunk("last_time", width)
+    begins, ends = F.col("begins"), F.col("ends")
+    in_order = Window.partitionBy("icao24", "box_id", CHUNK).orderBy(ends)
+    was_there, stays = F.lag(ends).over(in_order) >= begins, F.lead(begins).over(in_order) <= ends
+
+    def step(second: Column, size: int, is_bridged: Column) -> Column:
+        return F.struct(clamp(second, 0, width).alias("second"), F.when(is_bridged, 0).otherwise(size).alias("step"))
+
+    return (
+        overlapping_chunks(spells, "last_time", width, back=presence)
+        .withColumn("begins", last_seen - F.col("length"))
+        .withColumn("ends", last_seen + presence)
+        .select("box_id", CHUNK, F.array(step(begins, 1, was_there), step(ends, -1, stays)).alias("steps"))
+        .select("box_id", CHUNK, F.inline("steps"))
+        .where(F.col("step") != 0)
     )
+
+
+def peak_load(history: DataFrame, boxes: DataFrame, presence: int = 120) -> DataFrame:
+    """Per box, the most airborne aircraft at once, when that first was, and for how long it was occupied.
+
+    A report makes its aircraft present for ``presence`` seconds. Each chunk of time is swept on its own.
+    """
+    airborne = history.where(has_text("icao24") & F.isnotnull("time_position") & is_airborne())
+    reports = airborne.select("icao24", "time_position", "latitude", "longitude")
+    width = presence * _PRESENCES_PER_CHUNK
     sweep = Window.partitionBy("box_id", CHUNK).orderBy("second")
-    load = steps.withColumns(
-        {"present": F.sum("step").over(sweep), "lasts": F.lead("second").over(sweep) - F.col("second")}
-    )
+    epoch_second = F.try_add(F.try_multiply(CHUNK, F.lit(width)), "second")
     return (
-        load.where(F.col("present") > 0)
+        _presence_steps(in_boxes(reports, boxes, "latitude", "longitude"), presence, width)
+        .groupBy("box_id", CHUNK, "second")
+        .agg(F.sum("step").alias("step"))
+        .withColumns({"present": F.sum("step").over(sweep), "lasts": F.lead("second").over(sweep) - F.col("second")})
+        .where(F.col("present") > 0)
         .groupBy("box_id")
         .agg(
             F.max("present").alias("peak_aircraft"),
-            F.min(F.struct(-F.col("present"), "second"))["second"].alias("peak_at"),
+            F.min(F.struct(-F.col("present"), epoch_second.alias("at")))["at"].alias("peak_at"),
             F.sum("lasts").alias("occupied_seconds"),
         )
     )

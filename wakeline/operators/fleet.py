@@ -12,6 +12,7 @@ from wakeline.functions.documents import parse_exact
 from wakeline.functions.numbers import is_finite
 from wakeline.functions.reports import is_airborne, is_on_earth
 from wakeline.functions.text import has_text, null_if_empty
+from wakeline.operators.sequences import with_neighbours
 from wakeline.schema import LONG
 
 MERCATOR_MAX_LATITUDE = 85.05
@@ -38,7 +39,7 @@ def daily_activity(history: DataFrame) -> DataFrame:
     is_active = F.col("counted_on") == day
     per_day = (
         spans.withColumn("counted_on", F.explode(F.sequence(day, "until")))
-        .groupBy((F.col("counted_on") * DAY).alias("day_start"))
+        .groupBy(F.try_multiply("counted_on", F.lit(DAY)).alias("day_start"))
         .agg(
             F.count_if(is_active).alias("active"),
             F.count_if(is_active & F.isnull("day_before")).alias("first_seen"),
@@ -50,8 +51,21 @@ def daily_activity(history: DataFrame) -> DataFrame:
     return per_day.withColumn("ever_seen", F.sum("first_seen").over(Window.orderBy("day_start")))
 
 
+def _z_order(x: str, y: str, bits: int) -> Column:
+    """The bits of two tile coordinates interleaved. In this order every coarser tile is one unbroken range."""
+    return sum(
+        F.shiftleft(F.getbit(axis, F.lit(bit)).cast("long"), 2 * bit + offset)
+        for bit in range(bits)
+        for offset, axis in enumerate((x, y))
+    )
+
+
 def tile_pyramid(history: DataFrame, max_zoom: int = 12) -> DataFrame:
-    """Reports and distinct aircraft per Web Mercator tile, at every zoom level up to ``max_zoom``."""
+    """Reports and distinct aircraft per Web Mercator tile, at every zoom level up to ``max_zoom``.
+
+    Walking an aircraft's finest tiles in Z-order, each enters a new coarser tile from some zoom on.
+    Counting it only at those zooms makes distinct aircraft a plain sum, without a copy per zoom.
+    """
     side = 1 << max_zoom
     east = F.floor(F.col("longitude") / 360 * side)
     south = F.floor(-F.asinh(F.tan(F.radians("latitude"))) / (2 * math.pi) * side)
@@ -64,15 +78,24 @@ def tile_pyramid(history: DataFrame, max_zoom: int = 12) -> DataFrame:
             null_if_empty("icao24").alias("icao24"),
         )
         .count()
+        .withColumn("z", _z_order("x", "y", max_zoom))
     )
+    changed_bits = F.col("z").bitwiseXOR(F.col("previous.z"))
+    new_from_zoom = F.coalesce(max_zoom - floor_div(F.length(F.bin(changed_bits)) - 1, 2), F.lit(0))
 
     def at_zoom(axis: str) -> Column:
         return F.call_function("shiftright", F.col(axis), max_zoom - F.col("zoom")).alias(f"tile_{axis}")
 
     return (
-        finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+        with_neighbours(finest, ["icao24"], "z", width=16 * side)
+        .groupBy("x", "y", new_from_zoom.alias("new_from_zoom"))
+        .agg(F.sum("count").alias("reports"), F.count("icao24").alias("aircraft"))
+        .withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
         .groupBy("zoom", at_zoom("x"), at_zoom("y"))
-        .agg(F.sum("count").alias("reports"), F.count_distinct("icao24").alias("aircraft"))
+        .agg(
+            F.sum("reports").alias("reports"),
+            F.sum(F.when(F.col("zoom") >= F.col("new_from_zoom"), F.col("aircraft")).otherwise(0)).alias("aircraft"),
+        )
     )
 
 

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import DAY, floor_to
 from wakeline.functions.geo import wrap_degrees
 from wakeline.functions.numbers import finite
-from wakeline.functions.reports import is_airborne, is_grounded
+from wakeline.functions.reports import is_airborne, is_grounded, is_plausible
 from wakeline.operators.boxes import with_smallest_box
 from wakeline.operators.sequences import (
     CHUNK,
     CHUNK_SECONDS,
+    IS_OWN,
     Total,
     collapse_runs,
-    in_own_chunk,
     overlapping_chunks,
     running,
+    second_in_chunk,
     with_neighbours,
 )
 from wakeline.operators.tracks import MAX_TRACK_GAP, km_to, per_contact, track_points
@@ -105,10 +106,10 @@ def time_per_phase(history: DataFrame, max_gap: int = 300, level_rate: float = 1
 
 def full_circles(history: DataFrame, span: int = 600, max_gap: int = 120) -> DataFrame:
     """Observations at which an aircraft has turned through 360° or more in under ``span`` seconds."""
-    airborne = history.where(is_airborne() & F.col("true_track").between(0, 360))
+    airborne = history.where(is_airborne() & is_plausible("true_track"))
     headings = per_contact(airborne, heading=F.floor("true_track"))
-    in_chunk = Window.partitionBy("icao24", CHUNK).orderBy("last_contact")
-    follows_closely = F.col("last_contact") - F.lag("last_contact").over(in_chunk) <= max_gap
+    in_chunk = Window.partitionBy("icao24", CHUNK).orderBy("second")
+    follows_closely = F.col("second") - F.lag("second").over(in_chunk) <= max_gap
     turn = F.when(follows_closely, wrap_degrees(F.col("heading") - F.lag("heading").over(in_chunk))).otherwise(0)
 
     # The difference of two growing sums takes linear time; a sliding frame is summed anew for each row.
@@ -117,10 +118,10 @@ def full_circles(history: DataFrame, span: int = 600, max_gap: int = 120) -> Dat
 
     return (
         overlapping_chunks(headings, "last_contact", CHUNK_SECONDS, back=span + max_gap)
+        .withColumn("second", second_in_chunk("last_contact", CHUNK_SECONDS))
         .withColumn("turn", turn)
         .withColumn("net_turn", turned_until(0) - turned_until(span))
-        .where(in_own_chunk("last_contact", CHUNK_SECONDS) & (F.abs("net_turn") >= 360))
-        .select(
-            "icao24", "last_contact", "net_turn", F.when(F.col("net_turn") > 0, "right").otherwise("left").alias("direction")
-        )
+        .where(F.col(IS_OWN) & (F.abs("net_turn") >= 360))
+        .withColumn("direction", F.when(F.col("net_turn") > 0, "right").otherwise("left"))
+        .select("icao24", "last_contact", "net_turn", "direction")
     )

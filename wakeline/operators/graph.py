@@ -7,25 +7,31 @@ short and a lost executor costs one iteration at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.session import materialize, materialize_measured
+from wakeline.operators.joins import broadcast_limit
+from wakeline.session import materialize, materialize_measured, new_workspace
+from wakeline.sources.tables import write_table
+
+# An upper bound for a node id of a few numbers, with its score.
+_SCORE_BYTES = 64
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``node`` for edges with a ``weight``. Dead ends share theirs with all nodes."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "source").select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
+    share = F.col("weight") / F.col("outgoing")
+    shares = edges.join(outgoing, "source").select("source", "target", share.alias("share"))
     # A loop that carries nothing keeps a node in the result even if no edge leads to it.
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    links, measured = materialize_measured(
-        shares.unionByName(loops.withColumn("is_node", F.lit(True)), allowMissingColumns=True), nodes=F.count("is_node")
-    )
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    loops = nodes.withColumns({"target": F.col("source"), "share": F.lit(0.0)})
+    is_loop = F.col("share") == 0
+    links, measured = materialize_measured(shares.unionByName(loops), nodes=F.count_if(is_loop))
     node_count = max(measured["nodes"], 1)
+    strategy = "broadcast" if node_count * _SCORE_BYTES <= broadcast_limit(edges.sparkSession) else "merge"
 
-    scores = links.where("is_node").select(F.col("source").alias("node"), F.lit(1 / node_count).alias("score"))
+    scores = links.where(is_loop).select(F.col("source").alias("node"), F.lit(1 / node_count).alias("score"))
     for _ in range(iterations):
         flow = (
-            links.join(scores, F.col("source") == F.col("node"))
+            links.join(scores.hint(strategy), F.col("source") == F.col("node"))
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share") * damping).alias("received"))
         )
@@ -41,42 +47,40 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, *costs: str) -> DataFra
 
     Only nodes that improved in one iteration are expanded in the next. Costs must not be negative.
     """
-    edges = materialize(edges)
-    start = origins.select("node", *(F.lit(0).cast("long").alias(cost) for cost in costs), F.lit(True).alias("improved"))
-    best, measured = materialize_measured(start, improved=F.count_if("improved"))
-    steps = edges.select(F.col("source").alias("node"), "target", *(F.col(cost).alias(f"step_{cost}") for cost in costs))
-    while measured["improved"]:
-        offers = best.where("improved").join(steps, "node").select(
-            F.col("target").alias("node"),
-            *((F.col(cost) + F.col(f"step_{cost}")).alias(cost) for cost in costs),
-            F.lit(False).alias("is_known"),
-        )
-        least = F.struct(*(F.min(cost) for cost in costs))
-        known = F.struct(*(F.min(F.when(F.col("is_known"), F.col(cost))) for cost in costs))
-        relaxed = (
+    steps = materialize(edges.select(F.col("source").alias("node"), "target", F.struct(*costs).alias("step")))
+    least = F.struct(*(F.min(cost).alias(cost) for cost in costs))
+    known = F.struct(*(F.min(F.when(F.col("is_known"), F.col(cost))).alias(cost) for cost in costs))
+
+    best = origins.select("node", *(F.lit(0).cast("long").alias(cost) for cost in costs), F.lit(True).alias("improved"))
+    while True:
+        best, measured = materialize_measured(best, improved=F.count_if("improved"))
+        if not measured["improved"]:
+            return best.drop("improved")
+        onward = ((F.col(cost) + F.col("step")[cost]).alias(cost) for cost in costs)
+        offers = best.where("improved").join(steps, "node").select(F.col("target").alias("node"), *onward)
+        best = (
             best.select("node", *costs, F.lit(True).alias("is_known"))
-            .unionByName(offers)
+            .unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
-            .agg(*(F.min(cost).alias(cost) for cost in costs), (least != known).alias("improved"))
+            .agg(least.alias("least"), (least != known).alias("improved"))
+            .select("node", "least.*", "improved")
         )
-        best, measured = materialize_measured(relaxed, improved=F.count_if("improved"))
-    return best.drop("improved")
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """The ``root`` of each ``node`` in a forest given by ``parent`` links, where a root is its own parent.
 
     Every iteration replaces a link by its parent's link, so a chain of n nodes takes log2(n) of them.
+    The links are written as tables: a checkpoint would inherit a size estimate that each self-join squares.
     """
-    start = parents.select("node", "parent", (F.col("node") == F.col("parent")).alias("settled"))
-    links, measured = materialize_measured(start, open=F.count_if(~F.col("settled")))
-    while measured["open"]:
-        onward = links.select(F.col("node").alias("via"), "parent", "settled")
-        jumped = links.where(~F.col("settled")).select("node", F.col("parent").alias("via")).join(onward, "via")
-        links, measured = materialize_measured(
-            links.where("settled").unionByName(jumped.drop("via")).hint("rebalance"), open=F.count_if(~F.col("settled"))
-        )
-    return links.select("node", F.col("parent").alias("root"))
+    links = parents.select("node", "parent", (F.col("node") == F.col("parent")).alias("settled"))
+    while True:
+        links = write_table(links, new_workspace(parents.sparkSession, "links"))
+        unsettled = links.where(~F.col("settled")).select("node", F.col("parent").alias("via"))
+        if unsettled.isEmpty():
+            return links.select("node", F.col("parent").alias("root"))
+        jumped = unsettled.join(links.withColumnRenamed("node", "via"), "via").drop("via")
+        links = links.where("settled").unionByName(jumped)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     contracted = edges
     for end in ("source", "target"):
-        contracted = contracted.join(roots.withColumnRenamed("node", end), end).withColumn(end, F.col("root")).drop("root")
+        contracted = contracted.join(roots.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
     between, measured = materialize_measured(
         contracted.where(F.col("source") != F.col("target")).select("source", "target").distinct(), edges=F.count("*")
     )

@@ -9,9 +9,9 @@ from wakeline.functions.text import has_text, null_if_empty, strip
 from wakeline.operators.sequences import (
     CHUNK,
     CHUNK_SECONDS,
+    IS_OWN,
     Total,
     collapse_runs,
-    in_own_chunk,
     overlapping_chunks,
     with_neighbours,
 )
@@ -37,9 +37,9 @@ def fill_gaps(history: DataFrame, max_age: int = 600) -> DataFrame:
         columns += [recent.alias(name), (F.isnull(name) & recent.isNotNull()).alias(f"{name}_filled")]
     return (
         overlapping_chunks(contacts, "last_contact", CHUNK_SECONDS, back=max_age)
-        .select("icao24", "last_contact", CHUNK, *columns)
-        .where(in_own_chunk("last_contact", CHUNK_SECONDS))
-        .drop(CHUNK)
+        .select("icao24", "last_contact", IS_OWN, *columns)
+        .where(IS_OWN)
+        .drop(IS_OWN)
     )
 
 

@@ -1,8 +1,9 @@
-"""An equi-join that stays balanced when one key holds much of the large side."""
+"""Joins that stay balanced under a hot key, and joins by nearness that never try every pair."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -23,12 +24,16 @@ def _size_in_bytes(value: Column, kind: DataType) -> Column:
     return F.lit(8)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def measure_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize a table, and say whether its measured size is within the broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_size = _size_in_bytes(F.struct(*table.columns), table.schema)
     stored, measured = materialize_measured(table, size=F.sum(row_size))
-    return stored, (measured["size"] or 0) <= limit
+    return stored, (measured["size"] or 0) <= broadcast_limit(table.sparkSession)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -65,3 +70,40 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     share = counts.agg(F.sum("_rows") / shuffle_partitions(rows.sparkSession)).scalar()
     salts = F.ceil(F.col("_rows") / share).cast("int")
     return materialize(counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1))
+
+
+class Axis(NamedTuple):
+    """A coordinate, and how far below and above its own value a row looks for neighbours."""
+
+    value: Column
+    below: float
+    above: float
+
+    def cell(self, shift: float) -> Column:
+        """The grid cell at an offset from the value.
+
+        Cells twice as wide as the range balance the copies of a row against the false candidates in a cell.
+        """
+        return F.floor((self.value.cast("double") + shift) / (2 * (self.below + self.above) or 1))
+
+
+def grid_neighbours(seekers: DataFrame, hosts: DataFrame, axes: Sequence[Axis], keys: Sequence[str] = ()) -> DataFrame:
+    """Candidate pairs of a seeker ``a`` and a host ``b``, as structs, among which the caller picks the true ones.
+
+    Every host with the same ``keys`` that is within the seeker's range on all axes appears exactly once.
+    A host stays in its own cell and a seeker visits the cells that its range overlaps. Both sides are
+    plain shuffles, so adaptive execution splits a crowded cell over several tasks.
+    """
+    visited = [f"_cell_{index}" for index in range(len(axes))]
+    ranges = (F.sequence(axis.cell(-axis.below), axis.cell(axis.above)) for axis in axes)
+    visits = seekers.withColumns(dict(zip(visited, ranges)))
+    for name in visited:
+        # The inner explode would add a test of each range's size, computing its coordinate again.
+        visits = visits.withColumn(name, F.explode_outer(name))
+    visits = visits.select(F.struct(*seekers.columns).alias("a"), F.xxhash64(*keys, *visited).alias("_cell"))
+    home = F.xxhash64(*keys, *(axis.cell(0) for axis in axes))
+    residents = hosts.select(F.struct(*hosts.columns).alias("b"), home.alias("_cell"))
+    pairs = visits.join(residents.hint("merge"), "_cell").drop("_cell")
+    for key in keys:
+        pairs = pairs.where(F.col("a")[key] == F.col("b")[key])
+    return pairs

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from wakeline.functions.clock import processing_time
-from wakeline.functions.columns import let, unless_null
+from wakeline.functions.columns import let, once, unless_null
 from wakeline.functions.documents import convert, is_json, parse_exact
 from wakeline.functions.numbers import finite
-from wakeline.functions.text import empty_if_null, null_if_empty, strip
+from wakeline.functions.text import empty_if_null, has_text, null_if_empty, strip
 from wakeline.schema import DOUBLE, STATE, STATE_COLUMNS, TEXT, record
 
 # The routing key of a record without an address.
@@ -43,22 +43,36 @@ def field_texts(payload: Column, fields: Sequence[str]) -> Column:
     return parse_exact(payload, record(**dict.fromkeys(fields, TEXT)))
 
 
-def _converted(texts: Column, fields: Sequence[str]) -> list[Column]:
-    return [convert(texts[name], STATE[name].dataType).alias(name) for name in fields]
+def _decoded(payload: Column, fields: Sequence[str]) -> Column:
+    """The typed ``state`` and the names of its ``bad_fields``; null unless the payload is a JSON object.
+
+    Most payloads are read straight into their types. Only one with a quoted or unfit value is read
+    again as text and converted field by field.
+    """
+
+    def decoding(state: Column, bad_fields: Column) -> Column:
+        return F.struct(state.alias("state"), bad_fields.alias("bad_fields"))
+
+    def field_by_field(texts: Column) -> Column:
+        values = {name: convert(texts[name], STATE[name].dataType) for name in fields}
+        state = F.struct(*(value.alias(name) for name, value in values.items()))
+        unfit = (F.when(texts[name].isNotNull() & value.isNull(), name) for name, value in values.items())
+        return F.when(texts.isNotNull(), decoding(state, F.concat_ws(",", *unfit)))
+
+    typed = parse_exact(payload, record(**{name: STATE[name].dataType for name in fields}))
+    return F.coalesce(
+        let(typed, lambda state: F.when(state.isNotNull(), decoding(state, F.lit("")))),
+        let(field_texts(payload, fields), field_by_field),
+    )
 
 
 def decode_messages(messages: DataFrame, fields: Sequence[str] = STATE_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and the typed ``fields`` of each message whose payload is a JSON object.
 
-    A field that is missing or does not convert is null, and unknown fields are ignored. Most payloads
-    are read straight into their types; only those with a quoted or unfit value are read again as text.
+    A field that is missing or does not convert is null, and unknown fields are ignored.
     """
-    payload = F.col("payload")
-    typed = parse_exact(payload, record(**{name: STATE[name].dataType for name in fields}))
-    lenient = let(
-        field_texts(payload, fields), lambda texts: F.when(texts.isNotNull(), F.struct(*_converted(texts, fields)))
-    )
-    return messages.select(*keep, unless_null(F.coalesce(typed, lenient)).alias("state")).select(*keep, "state.*")
+    decoded = unless_null(_decoded(F.col("payload"), fields)["state"])
+    return messages.select(*keep, decoded.alias("state")).select(*keep, "state.*")
 
 
 def stamp_ingest_time(states: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -71,20 +85,18 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
 
     The reasons are blank, invalid_json, not_object, bad_field (named in ``bad_fields``) and no_key.
     """
-    payload, texts = F.col("payload"), F.col("_texts")
-    unfit = [F.when(texts[name].isNotNull() & F.isnull(name), name) for name in STATE_COLUMNS]
+    payload = F.col("payload")
     undecodable = F.when(strip(payload) == "", "blank").when(is_json(payload), "not_object").otherwise("invalid_json")
     reason = (
-        F.when(texts.isNull(), undecodable)
-        .when(F.isnotnull("bad_fields"), "bad_field")
-        .when(empty_if_null("icao24") == "", "no_key")
+        F.when(F.isnull("_decoded"), undecodable)
+        .when(has_text("_decoded.bad_fields"), "bad_field")
+        .when(empty_if_null("_decoded.state.icao24") == "", "no_key")
     )
-    return (
-        messages.withColumn("_texts", F.explode(F.array(field_texts(payload, STATE_COLUMNS))))
-        .select("*", *_converted(texts, STATE_COLUMNS))
-        .withColumn("bad_fields", null_if_empty(F.concat_ws(",", *unfit)))
-        .withColumn("reason", reason)
-        .drop("_texts")
+    return messages.withColumn("_decoded", once(_decoded(payload, STATE_COLUMNS))).select(
+        *messages.columns,
+        "_decoded.state.*",
+        reason.alias("reason"),
+        null_if_empty("_decoded.bad_fields").alias("bad_fields"),
     )
 
 

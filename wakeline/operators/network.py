@@ -18,7 +18,8 @@ SHORTEST_TRIP, LONGEST_TRIP = 10 * MINUTE, 6 * HOUR
 
 
 def _cell(lat: str, lon: str, per_degree: int) -> Column:
-    return F.struct(*(F.floor(F.col(name) * per_degree).cast("int").alias(axis) for axis, name in zip("yx", (lat, lon))))
+    y, x = (F.floor(F.col(name) * per_degree).cast("int") for name in (lat, lon))
+    return F.struct(y.alias("y"), x.alias("x"))
 
 
 def _cell_columns(cell: str, prefix: str = "cell") -> list[Column]:

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import floor_div
 from wakeline.functions.geo import KM_PER_DEGREE, cartesian_km, distance_km
 from wakeline.functions.numbers import is_finite
 from wakeline.functions.reports import is_airborne, is_on_earth
 from wakeline.functions.text import has_text
 from wakeline.operators.boxes import bounded, is_upright
-from wakeline.operators.joins import balanced_join
+from wakeline.operators.joins import Axis, balanced_join, grid_neighbours
 from wakeline.operators.tracks import track_points
 from wakeline.session import materialize
 
@@ -54,12 +53,12 @@ def nearest_to_centres(
     history: DataFrame, boxes: DataFrame, count: int = 5, grids: Sequence[float] = SEARCH_GRIDS
 ) -> DataFrame:
     """The ``count`` aircraft last seen nearest to the centre of each box, however far away."""
-    last_seen = F.struct("time_position", "last_contact", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    last_seen = F.struct("time_position", "last_contact", "latitude", "longitude")
     positions = materialize(
         history.where(has_text("icao24") & is_on_earth())
         .groupBy("icao24")
         .agg(F.max(last_seen).alias("last_seen"))
-        .select("icao24", "last_seen.lat", "last_seen.lon")
+        .select("icao24", F.col("last_seen.latitude").alias("lat"), F.col("last_seen.longitude").alias("lon"))
     )
     halves = F.explode(F.lit([-1, 0]).cast("array<long>"))
     searched = (
@@ -88,43 +87,23 @@ def nearest_to_centres(
 def close_pairs(history: DataFrame, km: float = 5.0, seconds: int = 10, metres: float = 300.0) -> DataFrame:
     """Pairs of airborne aircraft that came within ``km`` and ``seconds`` and under ``metres`` of altitude.
 
-    Points lie in cells of space, altitude and time. Each point looks only forward in time, and only
-    into the cells that its reach overlaps, so every close pair of points meets exactly once.
+    Each point looks only forward in time, so every close pair of points is found exactly once.
     """
-    usable = history.where(is_airborne() & is_finite("baro_altitude"))
-    points = track_points(usable, ["baro_altitude"])
-    point = F.struct("time_position", "icao24", "lat", "lon", "baro_altitude", "x", "y", "z")
-    points = points.withColumns(dict(zip("xyz", cartesian_km("lat", "lon"))))
-
-    # Cells four reaches wide balance the copies of a point against the false candidates in a cell.
-    reaches = {"x": km, "y": km, "z": km, "baro_altitude": metres}
-    slot_seconds = max(3 * seconds, 1)
-
-    def cell(axis: str, shift: int) -> Column:
-        return F.floor((F.col(axis) + shift * reaches[axis]) / (4 * reaches[axis]))
-
-    slot = floor_div("time_position", slot_seconds)
-    reaches_next_slot = F.pmod("time_position", F.lit(slot_seconds)) + seconds >= slot_seconds
-    cells = {"slot": (slot, slot, slot + reaches_next_slot.cast("long"))}
-    cells |= {f"cell_{axis}": (cell(axis, 0), cell(axis, -1), cell(axis, 1)) for axis in reaches}
-
-    residents = points.select(point.alias("b"), *(own.alias(name) for name, (own, _, _) in cells.items()))
-    visitors = points
-    for name, (_, first, last) in cells.items():
-        visitors = visitors.withColumn(name, F.explode(F.sequence(first, last)))
+    points = materialize(track_points(history.where(is_airborne() & is_finite("baro_altitude")), ["baro_altitude"]))
+    # A chord is shorter than its arc, so close points are within reach on each of the three axes.
+    axes = [Axis(coordinate, km, km) for coordinate in cartesian_km("lat", "lon")]
+    axes += [Axis(F.col("baro_altitude"), metres, metres), Axis(F.col("time_position"), 0, seconds)]
 
     a, b = F.col("a"), F.col("b")
-    # A chord is shorter than its arc, so this cheap test, with a metre to spare, never loses a pair.
-    chord_squared = sum((a[axis] - b[axis]) * (a[axis] - b[axis]) for axis in "xyz")
+    wait = F.try_subtract(b["time_position"], a["time_position"])
+    is_later = (wait > 0) | ((wait == 0) & (a["icao24"] < b["icao24"]))
     return (
-        visitors.select(point.alias("a"), *cells)
-        .join(residents.hint("merge"), list(cells))
-        .where(chord_squared <= (km + 0.001) ** 2)
-        .where((a["icao24"] != b["icao24"]) & (a < b) & (b["time_position"] - a["time_position"] <= seconds))
-        .where(F.abs(a["baro_altitude"] - b["baro_altitude"]) < metres)
+        grid_neighbours(points, points, axes)
+        .where(is_later & (wait <= seconds) & (F.abs(a["baro_altitude"] - b["baro_altitude"]) < metres))
         .withColumn("km", distance_km("a.lat", "a.lon", "b.lat", "b.lon"))
-        .where(F.col("km") <= km)
-        .groupBy(F.least("a.icao24", "b.icao24").alias("icao24_a"), F.greatest("a.icao24", "b.icao24").alias("icao24_b"))
+        .where((a["icao24"] != b["icao24"]) & (F.col("km") <= km))
+        .withColumns({"icao24_a": F.least("a.icao24", "b.icao24"), "icao24_b": F.greatest("a.icao24", "b.icao24")})
+        .groupBy("icao24_a", "icao24_b")
         .agg(
             F.count("*").alias("close_pairs"),
             F.min("a.time_position").alias("first_at"),

@@ -10,33 +10,42 @@ from pyspark.sql.types import StructField
 from wakeline.functions.clock import DAY, HOUR, epoch_seconds, floor_div, floor_to
 from wakeline.functions.numbers import is_finite
 from wakeline.functions.reports import is_address, is_squawk
-from wakeline.functions.text import null_if_empty, strip
+from wakeline.functions.text import strip
 from wakeline.operators.sequences import Total, running
 from wakeline.schema import DOUBLE, MEASURES, STATE, TEXT
 
 LAG_PERCENTILES = (50, 95, 99)
 
 
-def faults() -> Column:
-    """The rules that a report breaks, joined with commas; null for a clean report."""
+def _broken_rules() -> dict[str, Column]:
     lat, lon = F.col("latitude"), F.col("longitude")
     not_finite = reduce(operator.or_, (~is_finite(name) for name in MEASURES))
-    rules = {
+    return {
         "address": F.isnull("icao24") | ~is_address(),
         "position": (lat.isNull() != lon.isNull()) | (F.abs(lat) > 90) | (F.abs(lon) > 180),
         "time": F.isnull("last_contact") | (F.col("time_position") > F.col("last_contact")),
         "measure": not_finite | (F.col("velocity") < 0) | ~F.col("true_track").between(0, 360),
         "squawk": ~is_squawk(),
     }
-    return null_if_empty(F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items())))
+
+
+def is_faulty() -> Column:
+    """Whether a report breaks any rule. Never null."""
+    return reduce(operator.or_, _broken_rules().values()).eqNullSafe(True)
+
+
+def faults() -> Column:
+    """The rules that a report breaks, joined with commas."""
+    return F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in _broken_rules().items()))
 
 
 def _profile_entry(field: StructField) -> Column:
     """A field's value in the slot for its kind, so that all fields stack without a cast to text."""
     slots = {"text": "string", "real": "double", "integer": "long"}
     own = "text" if field.dataType == TEXT else "real" if field.dataType == DOUBLE else "integer"
-    values = [(F.col(field.name) if slot == own else F.lit(None)).cast(kind).alias(slot) for slot, kind in slots.items()]
-    return F.struct(F.lit(field.name).alias("column_name"), *values)
+    values = dict.fromkeys(slots, F.lit(None)) | {own: F.col(field.name)}
+    name = F.lit(field.name).alias("column_name")
+    return F.struct(name, *(values[slot].cast(kind).alias(slot) for slot, kind in slots.items()))
 
 
 def profile(history: DataFrame) -> DataFrame:

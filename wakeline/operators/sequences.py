@@ -22,7 +22,7 @@ from wakeline.functions.columns import ColumnOrName, as_column
 from wakeline.operators.joins import balanced_join
 from wakeline.session import materialize, shuffle_partitions
 
-CHUNK = "_chunk"
+CHUNK, IS_OWN = "_chunk", "_is_own"
 CHUNK_SECONDS = 6 * HOUR
 
 
@@ -39,22 +39,22 @@ class Total(NamedTuple):
 
 
 def overlapping_chunks(rows: DataFrame, time: str, width: int, back: int = 0, ahead: int = 0) -> DataFrame:
-    """Assign rows to chunks of ``width`` seconds, lending those near a border to the chunk beyond it.
+    """Assign rows to a ``CHUNK`` of ``width`` seconds, lending those near a border to the chunk beyond it.
 
     Within its own chunk, a row then finds all rows up to ``back`` seconds earlier and ``ahead``
-    seconds later. Drop the lent copies afterwards with :func:`in_own_chunk`.
+    seconds later. ``IS_OWN`` is false for the lent copies, which are to be dropped afterwards.
     """
     if max(back, ahead) > width:
         raise ValueError("a chunk must be at least as wide as its overlap")
     own, offset = floor_div(time, width), F.pmod(time, F.lit(width))
     first = own - (offset < ahead).cast("long")
     last = own + (offset >= width - back).cast("long")
-    return rows.withColumn(CHUNK, F.explode(F.sequence(first, last)))
+    return rows.withColumn(CHUNK, F.explode(F.sequence(first, last))).withColumn(IS_OWN, F.col(CHUNK) == own)
 
 
-def in_own_chunk(time: str, width: int) -> Column:
-    """False for the copy of a row that was lent to another chunk."""
-    return F.col(CHUNK) == floor_div(time, width)
+def second_in_chunk(time: str, width: int) -> Column:
+    """A row's time counted from its chunk's start: small enough for any arithmetic, however absurd the time."""
+    return F.pmod(time, F.lit(width)) + (floor_div(time, width) - F.col(CHUNK)) * width
 
 
 def _chunks_with_borders(rows: DataFrame, keys: Sequence[str], time: str, width: int, record: Column) -> DataFrame:
@@ -67,7 +67,8 @@ def _chunks_with_borders(rows: DataFrame, keys: Sequence[str], time: str, width:
         F.struct(F.lead(CHUNK).over(across).alias(CHUNK), F.col("last").alias("row")),
     )
     lent = ends.select(*keys, loans.alias("loans")).select(*keys, F.inline("loans")).where(F.isnotnull(CHUNK))
-    return chunked.unionByName(lent.select(*keys, "row.*", CHUNK))
+    copies = lent.select(*keys, "row.*", CHUNK, F.lit(False).alias(IS_OWN))
+    return chunked.withColumn(IS_OWN, F.lit(True)).unionByName(copies)
 
 
 def with_neighbours(
@@ -93,7 +94,7 @@ def with_neighbours(
 
     in_chunk = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     sides = {"previous": F.lag(record).over(in_chunk), "following": F.lead(record).over(in_chunk)}
-    linked = chunked.withColumns(sides).where(in_own_chunk(time, width))
+    linked = chunked.withColumns(sides).where(IS_OWN).drop(IS_OWN)
     if within is None:
         return linked
     return linked.withColumns(
@@ -140,18 +141,18 @@ def running(
     summaries = chunked.groupBy(*keys, CHUNK).agg(*(total.combine(name).alias(name) for name, total in totals.items()))
 
     across = Window.partitionBy(*keys).orderBy(CHUNK)
-    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy("_is_row", *order)
+    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy(IS_OWN, *order)
     carried, completed = {}, {}
     for name, total in totals.items():
         last_chunk = Window.unboundedFollowing if total.over == "all" else -1
         last_row = -1 if total.over == "before" else 0
-        counted = F.when(~F.col("_is_row"), F.col(name)) if total.over == "all" else F.col(name)
+        counted = F.when(~F.col(IS_OWN), F.col(name)) if total.over == "all" else F.col(name)
         carried[name] = total.combine(name).over(across.rowsBetween(Window.unboundedPreceding, last_chunk))
         completed[name] = total.combine(counted).over(in_chunk.rowsBetween(Window.unboundedPreceding, last_row))
 
-    leading = summaries.withColumns({**carried, "_is_row": F.lit(False)})
-    together = chunked.withColumn("_is_row", F.lit(True)).unionByName(leading, allowMissingColumns=True)
-    return together.withColumns(completed).where("_is_row").drop("_is_row", CHUNK)
+    leading = summaries.withColumns({**carried, IS_OWN: F.lit(False)})
+    together = chunked.withColumn(IS_OWN, F.lit(True)).unionByName(leading, allowMissingColumns=True)
+    return together.withColumns(completed).where(IS_OWN).drop(IS_OWN, CHUNK)
 
 
 def even_chunks(rows: DataFrame, position: str) -> DataFrame:

@@ -60,12 +60,12 @@ def _split_at_farthest(points: DataFrame, pieces: DataFrame, tolerance: float) -
     The farthest point ends one new piece, as a copy, and starts the other. If it is close enough,
     only the piece's two ends remain.
     """
-    time = F.col("time_position")
+    time, is_too_far = F.col("time_position"), -F.col("farthest.closeness") > tolerance
     cuts = (
         balanced_join(points, pieces, _PIECE)
         .groupBy(*_PIECE)
         .agg(F.min(F.struct((-_offset_column()).alias("closeness"), time)).alias("farthest"), F.max(time).alias("end"))
-        .select(*_PIECE, "end", F.when(-F.col("farthest.closeness") > tolerance, F.col("farthest.time_position")).alias("cut"))
+        .select(*_PIECE, "end", F.when(is_too_far, F.col("farthest.time_position")).alias("cut"))
     )
     cut, start = F.col("cut"), F.col("piece_start")
     is_dropped = cut.isNull() & (time > start) & (time < F.col("end"))

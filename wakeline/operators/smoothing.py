@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, HOUR
-from wakeline.functions.reports import has_plausible_altitude
-from wakeline.operators.sequences import CHUNK, in_own_chunk, map_groups, overlapping_chunks
+from wakeline.functions.reports import is_plausible
+from wakeline.operators.sequences import CHUNK, IS_OWN, map_groups, overlapping_chunks
 from wakeline.operators.tracks import per_contact
 
 RESTART_AFTER_SECONDS = 300
@@ -45,7 +45,7 @@ def _filter_runs(readings: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
         rate[at] = rate[at - 1] + covariance * surprise
         var_rate = var_rate + noise - covariance * covariance / spread
         var_altitude, covariance = var_altitude * READING_VARIANCE / spread, covariance * READING_VARIANCE / spread
-    return readings[["icao24", "last_contact"]].assign(altitude=altitude, climb_rate=rate)[readings["is_own"]]
+    return readings[["icao24", "last_contact"]].assign(altitude=altitude, climb_rate=rate)[readings[IS_OWN]]
 
 
 def smoothed_altitudes(history: DataFrame) -> DataFrame:
@@ -54,12 +54,12 @@ def smoothed_altitudes(history: DataFrame) -> DataFrame:
     An address that never pauses is still filtered a day at a time, in parallel: each day starts with
     a warm-up on the hours before it, which leaves no trace of the cut in the result.
     """
-    readings = per_contact(history.where(has_plausible_altitude()), reading=F.col("baro_altitude"))
+    readings = per_contact(history.where(is_plausible("baro_altitude")), reading=F.col("baro_altitude"))
     previous_contact = F.lag("last_contact").over(Window.partitionBy("icao24", CHUNK).orderBy("last_contact"))
     in_order = (
         overlapping_chunks(readings, "last_contact", DAY, back=_WARM_UP_SECONDS)
         .withColumn("gap", F.coalesce(F.col("last_contact") - previous_contact, F.lit(DAY)))
-        .withColumns({"restarts": F.col("gap") > RESTART_AFTER_SECONDS, "is_own": in_own_chunk("last_contact", DAY)})
+        .withColumn("restarts", F.col("gap") > RESTART_AFTER_SECONDS)
         .drop(CHUNK)
     )
     schema = "icao24 string, last_contact long, altitude double, climb_rate double"

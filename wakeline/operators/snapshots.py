@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from wakeline.functions.clock import MINUTE, epoch_seconds, floor_div
+from wakeline.functions.columns import once
 from wakeline.functions.documents import STRICT_JSON, convert, parse_exact
 from wakeline.functions.geo import Box
 from wakeline.functions.text import digest
@@ -45,8 +46,7 @@ def parse_snapshots(fetches: DataFrame) -> DataFrame:
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
     body, document = F.col("body"), F.col("_document")
     is_ok = document.isNotNull()
-    # A generator keeps later filters from being pushed down, where each would parse the body again.
-    parsed = fetches.withColumn("_document", F.explode(F.array(F.when(succeeded, _document(body)))))
+    parsed = fetches.withColumn("_document", once(F.when(succeeded, _document(body))))
     return parsed.select(
         *fetches.columns,
         F.when(is_ok, "ok").when(succeeded, "unreadable").otherwise("failed").alias("status"),

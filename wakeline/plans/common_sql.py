@@ -82,7 +82,7 @@ def _typed_fields(texts: str) -> str:
     for place, field in enumerate(STATE, start=1):
         text = value = f"{texts}[{place}]"
         if field.dataType != TEXT:
-            pattern = {FLAG: "true|false", DOUBLE: "[-+.0-9eE]+"}.get(field.dataType, "[-+]?[0-9]+")
+            pattern = {FLAG: "true|false", DOUBLE: "[-+.0-9eE ]+"}.get(field.dataType, "[-+0-9 ]+")
             cast = f"TRY_CAST({text} AS {field.dataType.simpleString()})"
             value = f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {cast} END"
         columns.append(f"{value} AS {field.name}")
@@ -104,10 +104,12 @@ SERVED_LIST = f"""coalesce(icao24, '') AS icao24, {stripped("coalesce(callsign,
 
 VIEW = f"(SELECT {SERVED_LIST} FROM {LATEST})"
 
+_FIELD_PATHS = [f"$.{name}" for name in STATE_COLUMNS]
+
 # Every message with the text and the typed value of each field; ``texts`` is null unless it is an object.
 PARSED_MESSAGES = f"""(
     SELECT *, {_typed_fields("texts")}
-    FROM (SELECT *, json_extract_string({json_object_or_null("payload")}, {[f"$.{name}" for name in STATE_COLUMNS]}) AS texts
+    FROM (SELECT *, json_extract_string({json_object_or_null("payload")}, {_FIELD_PATHS}) AS texts
           FROM state_messages))"""
 
 DECODED = f"(SELECT * FROM {PARSED_MESSAGES} WHERE texts IS NOT NULL)"

@@ -44,7 +44,8 @@ GROUP BY 1"""
 EXTRACT_BOX = f"SELECT * FROM state_history WHERE {IN_HOME_REGION}"
 
 NORMALISE_HISTORY = f"""
-SELECT *, {whole("velocity * 1.944e0")} AS speed_knots FROM (SELECT {SERVED_LIST} FROM state_history WHERE {POSITIONED})"""
+SELECT *, {whole("velocity * 1.944e0")} AS speed_knots
+FROM (SELECT {SERVED_LIST} FROM state_history WHERE {POSITIONED})"""
 
 VALIDATE_STATES = f"""
 SELECT icao24, time_position, last_contact, ingest_ts, concat_ws(',',

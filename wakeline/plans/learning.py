@@ -14,7 +14,8 @@ def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_geo_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the satellite altitude at every contact that has a barometric one."""
-    return altitude.estimate_geo_altitudes(tables.history(spark, data_dir), new_workspace(spark, "altitude")).predictions
+    history = tables.history(spark, data_dir)
+    return altitude.estimate_geo_altitudes(history, new_workspace(spark, "altitude")).predictions
 
 
 def predict_next_position(spark: SparkSession, data_dir: str) -> DataFrame:

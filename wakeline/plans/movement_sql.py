@@ -118,8 +118,10 @@ WITH sent AS (
         max(nullif({stripped("squawk")}, '')) AS own_squawk
     FROM {CONTACTS} GROUP BY ALL)
 SELECT icao24, last_contact,
-    last_value(own_callsign IGNORE NULLS) OVER w AS callsign, callsign IS NOT NULL AND own_callsign IS NULL AS callsign_filled,
-    last_value(own_squawk IGNORE NULLS) OVER w AS squawk, squawk IS NOT NULL AND own_squawk IS NULL AS squawk_filled
+    last_value(own_callsign IGNORE NULLS) OVER w AS callsign,
+    callsign IS NOT NULL AND own_callsign IS NULL AS callsign_filled,
+    last_value(own_squawk IGNORE NULLS) OVER w AS squawk,
+    squawk IS NOT NULL AND own_squawk IS NULL AS squawk_filled
 FROM sent WINDOW w AS (PARTITION BY icao24 ORDER BY last_contact RANGE 600 PRECEDING)"""
 
 CALLSIGN_CONFLICTS = f"""

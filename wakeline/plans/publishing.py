@@ -45,7 +45,8 @@ def snapshots_to_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run producer, ingest and export in one go, and return the airborne aircraft of the export."""
     workspace = new_workspace(spark, "chain")
     table = HistoryTable.in_new_database(spark, workspace)
-    export = run_chain(fetches(spark, data_dir), f"{workspace}/log", table, f"{workspace}/checkpoint", f"{workspace}/view")
+    log, checkpoint, view = (f"{workspace}/{name}" for name in ("log", "checkpoint", "view"))
+    export = run_chain(fetches(spark, data_dir), log, table, checkpoint, view)
     return hide_grounded(export.rows()).select("icao24", "callsign", "origin_country", "lat", "lon", "time_position")
 
 

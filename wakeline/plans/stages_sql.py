@@ -69,7 +69,8 @@ SELECT sequence_no, coalesce(time_position, TRY_CAST(trunc(TRY_CAST(texts[4] AS
 FROM {PARSED_MESSAGES}"""
 
 REFRESH_TIMESTAMP = f"""
-SELECT strftime(make_timestamp({NEXT_REFRESH} * 1000000), '%Y-%m-%dT%H:%M:%S.%f+00:00') AS updated_at, count(*) AS reports
+SELECT strftime(make_timestamp({NEXT_REFRESH} * 1000000), '%Y-%m-%dT%H:%M:%S.%f+00:00') AS updated_at,
+    count(*) AS reports
 FROM state_history GROUP BY 1"""
 
 VISIBLE_KEYS = f"SELECT DISTINCT icao24 FROM {VIEW} WHERE NOT on_ground"

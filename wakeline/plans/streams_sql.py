@@ -72,7 +72,8 @@ steps AS (
     SELECT *, {AIRBORNE} AS is_visible,
         lag({AIRBORNE}, 1, false) OVER (PARTITION BY icao24 ORDER BY sequence_no) AS was_visible
     FROM accepted)
-SELECT sequence_no, icao24, CASE WHEN NOT was_visible THEN 'added' WHEN is_visible THEN 'kept' ELSE 'removed' END AS change,
+SELECT sequence_no, icao24,
+    CASE WHEN NOT was_visible THEN 'added' WHEN is_visible THEN 'kept' ELSE 'removed' END AS change,
     latitude AS lat, longitude AS lon, time_position
 FROM steps WHERE is_visible OR was_visible"""
 

@@ -85,7 +85,8 @@ WITH arrays AS (
     SELECT *, json_extract(CASE WHEN try(json_type(sensors)) = 'ARRAY' THEN sensors END, '$[*]') AS items
     FROM state_history),
 heard AS (
-    SELECT *, {ON_EARTH} AS is_located, list_distinct(list_transform(items, lambda item: TRY_CAST(item AS BIGINT))) AS ids
+    SELECT *, {ON_EARTH} AS is_located,
+        list_distinct(list_transform(items, lambda item: TRY_CAST(item AS BIGINT))) AS ids
     FROM arrays
     WHERE len(list_filter(items, lambda item: json_type(item) <> 'NULL'
         AND (json_type(item) NOT IN ('BIGINT', 'UBIGINT') OR TRY_CAST(item AS BIGINT) IS NULL))) = 0)

@@ -3,12 +3,13 @@
 import uuid
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.schema import HISTORY
-from wakeline.session import session_settings
+from wakeline.session import session_settings, shuffle_partitions
 from wakeline.sources.storage import list_names, make_folder
 from wakeline.sources.tables import read_table
 
@@ -18,6 +19,8 @@ TARGET_FILE_BYTES = 128 << 20
 # What one report takes up in a Parquet file and in a shuffle; they turn the target into settings.
 _STORED_ROW_BYTES = 36
 _SHUFFLED_ROW_BYTES = 100
+# Enough that a small country rarely shares a bucket with a large one and is split up along with it.
+_COUNTRY_BUCKETS = 2000
 _STREAM_COMMIT_LOG = "_spark_metadata"
 
 
@@ -35,7 +38,8 @@ def target_file_size(spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES)
 
 def balanced(rows: DataFrame) -> DataFrame:
     """Bring each country's rows together, splitting large countries over several tasks."""
-    return rows.hint("rebalance", PARTITION_COLUMN)
+    buckets = max(shuffle_partitions(rows.sparkSession), _COUNTRY_BUCKETS)
+    return rows.hint("rebalance", buckets, PARTITION_COLUMN)
 
 
 def write_history(rows: DataFrame, path: str, append: bool = False, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -98,6 +102,7 @@ class HistoryTable:
             self.spark.catalog.recoverPartitions(self.name)
         return self
 
+    @cached_property
     def location(self) -> str:
         """Where the catalog keeps the table's files."""
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
@@ -105,12 +110,16 @@ class HistoryTable:
 
     def has_batch_files(self) -> bool:
         """Whether the table holds rows that no stream's commit log lists."""
-        names = list_names(self.spark, self.location())
+        names = list_names(self.spark, self.location)
         return _STREAM_COMMIT_LOG not in names and any(name.startswith(PARTITION_COLUMN) for name in names)
 
+    def has_streamed_batches(self) -> bool:
+        """Whether a stream has committed anything to the table."""
+        return any(name[0].isdigit() for name in list_names(self.spark, f"{self.location}/{_STREAM_COMMIT_LOG}"))
+
     def append(self, rows: DataFrame) -> None:
         """Add reports, repeats included, without touching those stored."""
-        _refuse_if_streamed(self.spark, self.location())
+        _refuse_if_streamed(self.spark, self.location)
         with target_file_size(self.spark):
             balanced(rows.select(self.spark.table(self.name).columns)).write.insertInto(self.name)
 

@@ -32,11 +32,12 @@ class MessageLog(AppendLog):
         Partitioning by range lets a hot key span many consecutive files. It samples ``records``
         first, so materialize costly ones. Payloads are encoded after the shuffle, which keeps it small.
         """
-        shard = F.pmod(F.xxhash64("partition_key"), F.lit(self.shards))
         routed = (
             records.withColumn("partition_key", key)
-            .withColumn("shard", shard)
-            .repartitionByRange("shard", *order)
+            .withColumn("shard", F.pmod(F.xxhash64("partition_key"), F.lit(self.shards)))
+            # Lets a flood of records that tie in their order be split as well.
+            .withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange("shard", *order, "_origin")
             .sortWithinPartitions("shard", *order)
         )
         return self.append(routed.withColumn("payload", payload), number, partition_by=["shard"])

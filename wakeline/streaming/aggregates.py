@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import floor_to
-from wakeline.functions.numbers import finite
+from wakeline.functions.numbers import clamp, finite
 from wakeline.functions.reports import is_airborne, is_grounded
 from wakeline.functions.text import empty_if_null, has_text
 from wakeline.operators.latest import LATEST_COLUMNS, latest_view
@@ -25,7 +25,7 @@ class LiveView(PublishedView):
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Follow a stream of messages. The state is one row per aircraft ever seen."""
-        return run.each_batch(latest_view(decode_messages(messages, LATEST_COLUMNS)), self.publish, "complete")
+        return run.each_batch(latest_view(decode_messages(messages, LATEST_COLUMNS)), self.publish, self, "complete")
 
 
 class CountryTraffic(VersionedTable):
@@ -64,7 +64,7 @@ class CountryTraffic(VersionedTable):
                 (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             )
         )
-        return run.each_batch(updates, self._apply, "update")
+        return run.each_batch(updates, self._apply, self, "update")
 
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
         is_new_aircraft = F.isnotnull("icao24") & F.col("is_new")
@@ -90,7 +90,8 @@ class ContactSessions(VersionedTable):
 
     def _session(self) -> Column:
         # Counting each second as a microsecond keeps a garbled, huge time from overflowing a timestamp.
-        return F.session_window(F.timestamp_micros("last_contact"), f"{self.max_gap} microseconds")
+        moment = F.timestamp_micros(clamp("last_contact", -(2**62), 2**62))
+        return F.session_window(moment, f"{self.max_gap} microseconds")
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Follow a stream of messages. Every version of the table holds all sessions, open ones included."""
@@ -105,4 +106,4 @@ class ContactSessions(VersionedTable):
                 F.count_if(is_grounded()).alias("ground_reports"),
             )
         )
-        return run.each_batch(sessions, self.replace, "complete")
+        return run.each_batch(sessions, self.replace, self, "complete")

@@ -21,7 +21,9 @@ from wakeline.session import materialize
 from wakeline.sources.storage import AppendLog, VersionedTable
 from wakeline.streaming.runner import Run
 
-_POSITION = record(icao24=TEXT, time_position=LONG, last_contact=LONG, latitude=DOUBLE, longitude=DOUBLE, on_ground=FLAG)
+_POSITION = record(
+    icao24=TEXT, time_position=LONG, last_contact=LONG, latitude=DOUBLE, longitude=DOUBLE, on_ground=FLAG
+)
 
 
 class DistinctMessages(AppendLog):
@@ -36,9 +38,9 @@ class DistinctMessages(AppendLog):
         ``dropDuplicates`` would keep any one of a batch's copies. Instead the state maps a payload's
         digest to its lowest sequence number, and a message passes if that number is its own.
         """
-        firsts = messages.groupBy("publish_id", "partition_key", digest("payload")).agg(F.min("sequence_no").alias("first"))
-        together = messages.unionByName(firsts.select("first"), allowMissingColumns=True)
-        return run.each_batch(together, self._pass_on, "update")
+        copies = messages.groupBy("publish_id", "partition_key", digest("payload"))
+        firsts = copies.agg(F.min("sequence_no").alias("first")).select("first")
+        return run.each_batch(messages.unionByName(firsts, allowMissingColumns=True), self._pass_on, self, "update")
 
     def _pass_on(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
@@ -71,19 +73,24 @@ class PositionFeed(AppendLog, ABC):
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Follow a stream of messages that have a ``sequence_no``."""
         positions = decode_messages(messages, _POSITION.names, keep=["sequence_no"]).where(self.is_usable())
-        return run.each_batch(positions, self._advance)
+        return run.each_batch(positions, self._advance, self)
+
+    def _rank(self) -> Column:
+        """A message as a value whose maximum is the last one accepted: the newest, and of equals the earliest."""
+        details = [name for name in self.last_accepted.schema.names if name not in (*self.NEWER_BY, "icao24")]
+        return F.struct(*self.NEWER_BY, F.bitwise_not("sequence_no").alias("earliness"), *details)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.unionByName(self.last_accepted.read(up_to=batch_id - 1).withColumn("is_known", F.lit(True)), True))
-        # Of equally new messages the earliest was accepted, so it must rank highest.
-        details = [name for name in rows.columns if name not in (*self.NEWER_BY, "icao24", "is_known")]
-        rank = F.struct(*self.NEWER_BY, F.bitwise_not("sequence_no").alias("earliness"), *details)
-        linked = running(
-            even_chunks(rows, "sequence_no"), ["icao24"], ["sequence_no"], CHUNK, previous=Total(F.max, rank, "before")
-        )
+        known = self.last_accepted.read(up_to=batch_id - 1).withColumn("is_new", F.lit(False))
+        rows = materialize(batch.withColumn("is_new", F.lit(True)).unionByName(known))
+
+        previous = Total(F.max, self._rank(), "before")
+        linked = running(even_chunks(rows, "sequence_no"), ["icao24"], ["sequence_no"], CHUNK, previous=previous)
         is_newer = F.struct(*self.NEWER_BY) > F.struct(*(f"previous.{name}" for name in self.NEWER_BY))
-        self.append(self.events(linked.where(F.isnull("is_known") & (F.isnull("previous") | is_newer))), batch_id)
-        self.last_accepted.replace(rows.groupBy("icao24").agg(F.max(rank).alias("last")).select("icao24", "last.*"), batch_id)
+        self.append(self.events(linked.where(F.col("is_new") & (F.isnull("previous") | is_newer))), batch_id)
+
+        last = rows.groupBy("icao24").agg(F.max(self._rank()).alias("last"))
+        self.last_accepted.replace(last.select("icao24", "last.*"), batch_id)
 
 
 class MarkerChanges(PositionFeed):

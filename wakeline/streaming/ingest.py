@@ -19,7 +19,7 @@ def start_publishing(
     def publish(batch: DataFrame, batch_id: int) -> None:
         publish_snapshots(batch, log, producer, report_path, segment=batch_id)
 
-    return run.each_batch(fetches, publish)
+    return run.each_batch(fetches, publish, log)
 
 
 def start_ingest(messages: DataFrame, table: HistoryTable, run: Run) -> StreamingQuery:
@@ -29,6 +29,8 @@ def start_ingest(messages: DataFrame, table: HistoryTable, run: Run) -> Streamin
     """
     if table.create().has_batch_files():
         raise ValueError(f"{table.name} was filled in batch; a stream's commit log would hide those rows")
+    if table.has_streamed_batches():
+        run.must_have_written(table.name)
     rows = balanced(stamp_ingest_time(decode_messages(messages)))
     with target_file_size(table.spark):
         return run.writer(rows).toTable(table.name, format="parquet", partitionBy=PARTITION_COLUMN)

@@ -36,7 +36,7 @@ class DeliveryLatency:
     def start(self, messages: DataFrame, receipts: DataFrame, run: Run) -> StreamingQuery:
         """Follow both streams."""
         both = messages.select(*_ARRIVAL.names).unionByName(receipts.select(*_BATCH.names), allowMissingColumns=True)
-        return run.each_batch(both, self._match)
+        return run.each_batch(both, self._match, self.outcomes)
 
     def read(self) -> DataFrame:
         """One row per message so far; ``batch_no`` and ``latency_ms`` are null while nothing explains it."""

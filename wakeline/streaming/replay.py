@@ -12,9 +12,13 @@ from wakeline.streaming.runner import Run
 
 def in_instalments(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
     """Split a table into ``count`` successive ranges of a numeric column, of about equal size."""
-    borders = rows.approxQuantile(position, [index / count for index in range(1, count)], 0.01) if count > 1 else []
-    instalment = sum(((F.col(position) > border).cast("int") for border in borders), F.lit(0))
-    return [rows.where(instalment == index) for index in range(count)]
+    if count == 1:
+        return [rows]
+    quantiles = F.percentile_approx(position, [index / count for index in range(1, count)], 100 * count)
+    borders = rows.agg(quantiles).first()[0] or [0] * (count - 1)
+    above = [F.lit(True), *(F.col(position) > border for border in borders)]
+    up_to = [*(F.col(position) <= border for border in borders), F.lit(True)]
+    return [rows.where(lower & upper) for lower, upper in zip(above, up_to)]
 
 
 def replay(
@@ -25,7 +29,7 @@ def replay(
     The tables are landed as logs under ``folder`` an instalment at a time. After each, the job is
     started from its checkpoint, drains the logs and stops, so no micro-batch exceeds one instalment.
     """
-    logs = [AppendLog(rows.sparkSession, f"{folder}/log-{index}", rows.schema) for index, (rows, _) in enumerate(archives)]
+    logs = [AppendLog(rows.sparkSession, f"{folder}/log-{n}", rows.schema) for n, (rows, _) in enumerate(archives)]
     run = Run.until_drained(f"{folder}/checkpoint")
     for parts in zip(*(in_instalments(rows, position, instalments) for rows, position in archives)):
         for log, part in zip(logs, parts):

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.session import session_settings
+from wakeline.sources.storage import NumberedFolders, exists
 
 # Seconds between two checkpoints.
 CHECKPOINT_INTERVAL = 60
@@ -33,6 +34,11 @@ class Run:
         """A run that takes in what has arrived and then stops, as a scheduler would start it."""
         return cls(checkpoint, interval=None)
 
+    def must_have_written(self, output: str) -> None:
+        """Refuse a new checkpoint on existing output, where its first batches would be dropped as replays."""
+        if not exists(SparkSession.active(), f"{self.checkpoint}/offsets"):
+            raise ValueError(f"{output} was written under another checkpoint than {self.checkpoint}")
+
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A stream writer with this run's checkpoint and trigger."""
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
@@ -40,9 +46,21 @@ class Run:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=f"{self.interval} seconds")
 
-    def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
-        """Start passing micro-batches to ``handle``, which must tolerate seeing a batch id twice."""
+    def each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], object], output: NumberedFolders, mode: str = "append"
+    ) -> StreamingQuery:
+        """Start passing micro-batches to ``handle``, which commits each to ``output`` under its batch id."""
         spark = rows.sparkSession
+        if output.numbers():
+            self.must_have_written(output.path)
+
+        def handle_once(batch: DataFrame, batch_id: int) -> None:
+            if mode != "append" and exists(spark, output.folder(batch_id)):
+                # The output is there already, but an aggregate's state only advances if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                handle(batch, batch_id)
+
         unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
         with session_settings(spark, unset):
-            return self.writer(rows).outputMode(mode).foreachBatch(handle).start()
+            return self.writer(rows).outputMode(mode).foreachBatch(handle_once).start()
