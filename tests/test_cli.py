@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from tests.support import report, rows_of, vector
 from wakeline.cli import build_parser, main
 
 
@@ -79,3 +80,18 @@ def test_stream_commands(spark, data_root, tmp_path, cli, size):
     for output, command in commands.items():
         cli(f"{command} {{out}}/{output} --checkpoint {{out}}/progress/{output} --drain")
     assert all(size(path) for path in ("published", "distinct", "alerts/events", "latency/outcomes"))
+
+
+def test_raw_responses_reach_a_table_of_another_format(spark, tmp_path, cli, size):
+    (tmp_path / "landed/feed").mkdir(parents=True)
+    for name, address in (("first", "71aa01"), ("second", "71aa02")):
+        response = {"time": 5, "states": [vector(report(address, 5))]}
+        (tmp_path / f"landed/feed/{name}.json").write_text(json.dumps(response, indent=2))
+    cli(
+        "chain --snapshots {out}/landed --raw --log {out}/log --warehouse {out} --database cli_raw --provider orc "
+        "--checkpoint {out}/chain --output {out}/view"
+    )
+    cli("keep-publishing --snapshots {out}/landed --raw --log {out}/streamed --checkpoint {out}/progress --drain")
+    stored = spark.read.schema("icao24 string, origin_country string").orc(str(tmp_path / "cli_raw/state_history"))
+    assert rows_of(stored, "icao24") == [("71aa01",), ("71aa02",)]
+    assert size("streamed") == 2

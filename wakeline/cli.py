@@ -17,6 +17,7 @@ from wakeline.jobs.chain import run_chain
 from wakeline.plans import history, learning, messaging, movement, publishing, stages, streams, traffic, viewing
 from wakeline.session import build_session
 from wakeline.sources.history import HistoryTable, read_history
+from wakeline.sources.landed import landed_snapshots
 from wakeline.sources.message_log import MessageLog
 from wakeline.sources.published import PULL_INTERVAL, PublishedView
 from wakeline.sources.storage import AppendLog
@@ -73,7 +74,7 @@ def _switch(**descriptions: str) -> Options:
 
 HISTORY = _required(history="folder of the history")
 MESSAGES = _required(messages="folder of archived messages")
-SNAPSHOTS = _required(snapshots="folder of fetched snapshots")
+SNAPSHOTS = _required(snapshots="folder of fetched snapshots") | _switch(raw="each file there is one JSON response")
 LOG = _required(log="folder of the message log")
 OUTPUT = _required(output="folder to write to")
 QUARANTINE = _required(quarantine="folder for the faulty rows")
@@ -85,8 +86,10 @@ PRODUCER = (
     | BOX
     | _optional(int, cap="most vectors per snapshot", batch_size="records per batch")
 )
-TABLE = _required(warehouse="folder that holds the database", database="name of the database") | _optional(
-    default="state_history", table="name of the history table"
+TABLE = (
+    _required(warehouse="folder that holds the database", database="name of the database")
+    | _optional(default="state_history", table="name of the history table")
+    | _optional(default="parquet", provider="storage format of the table")
 )
 RUN = (
     _required(checkpoint="folder for the job's progress")
@@ -106,7 +109,7 @@ def _producer(args: Arguments) -> producer.Producer:
 
 
 def _table(spark: SparkSession, args: Arguments) -> HistoryTable:
-    return HistoryTable(spark, args.warehouse, args.database, args.table)
+    return HistoryTable(spark, args.warehouse, args.database, args.table, args.provider)
 
 
 def _run(args: Arguments) -> Run:
@@ -117,19 +120,24 @@ def _stream(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     return AppendLog(spark, path, declared).read_stream()
 
 
+def _fetches(spark: SparkSession, args: Arguments, stream: bool = False) -> DataFrame:
+    if args.raw:
+        return landed_snapshots(spark, args.snapshots, stream)
+    return (_stream if stream else read_table)(spark, args.snapshots, schema.SNAPSHOTS)
+
+
 @_command(SNAPSHOTS, LOG, REPORT, PRODUCER)
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish fetched snapshots as keyed JSON messages."""
     log = MessageLog(spark, args.log, producer.SNAPSHOT_HEADERS)
-    fetches = read_table(spark, args.snapshots, schema.SNAPSHOTS)
-    print(producer.publish_snapshots(fetches, log, _producer(args), args.report))
+    print(producer.publish_snapshots(_fetches(spark, args), log, _producer(args), args.report))
 
 
 @_command(SNAPSHOTS, LOG, REPORT, PRODUCER, RUN)
 def keep_publishing(spark: SparkSession, args: Arguments) -> None:
     """Publish snapshots as they land, each exactly once."""
     log = MessageLog(spark, args.log, producer.SNAPSHOT_HEADERS)
-    fetches = _stream(spark, args.snapshots, schema.SNAPSHOTS)
+    fetches = _fetches(spark, args, stream=True)
     start_publishing(fetches, log, _run(args), _producer(args), args.report).awaitTermination()
 
 
@@ -158,8 +166,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 @_command(SNAPSHOTS, LOG, TABLE, _required(checkpoint="folder for the ingest's progress"), OUTPUT, PRODUCER)
 def chain(spark: SparkSession, args: Arguments) -> None:
     """Publish, ingest and export in one go."""
-    fetches = read_table(spark, args.snapshots, schema.SNAPSHOTS)
-    run_chain(fetches, args.log, _table(spark, args), args.checkpoint, args.output, _producer(args))
+    run_chain(_fetches(spark, args), args.log, _table(spark, args), args.checkpoint, args.output, _producer(args))
 
 
 @_command(HISTORY, OUTPUT)

@@ -1,7 +1,5 @@
 """Inferring an aircraft's category from how it flies."""
 
-from itertools import pairwise
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -16,42 +14,51 @@ from wakeline.session import materialize_measured, shuffle_partitions
 # Lower codes only say that the category is unknown.
 FIRST_KNOWN_CATEGORY = 2
 
-_ALTITUDE_BANDS = (-500, 1000, 3000, 6000, 9000, 20000)
 _TRAINING_ROWS_PER_TASK = 10_000
 # Below every real feature value, so that the trees can tell "never observed" apart.
 _UNOBSERVED = -1000.0
 
 
+def _quantiles(value: Column, resolution: float, *shares: float) -> list[Column]:
+    """Exact quantiles of a bounded value. Rounding it first leaves few distinct values to keep count of."""
+    steps = F.percentile(F.rint(value / resolution).cast("int"), list(shares))
+    return [steps[place] * resolution for place in range(len(shares))]
+
+
 def _features() -> dict[str, Column]:
-    """Means under conditions: they merge across tasks and shrug off the odd spike."""
-    speed, climb = plausible("velocity"), plausible("vertical_rate")
-    altitude = F.coalesce(plausible("baro_altitude"), plausible("geo_altitude"))
-    is_level = F.abs(climb) <= 1
-    in_flight = {
-        "speed": speed,
-        "altitude": altitude,
-        "level_speed": F.when(is_level, speed),
-        "level_altitude": F.when(is_level, altitude),
-        "level_share": is_level.cast("double"),
-        "climb_rate": F.when(climb > 1, climb),
-        "sink_rate": F.when(climb < -1, -climb),
+    """How an address flies. Quantiles describe its usual aircraft, and extremes betray any other that uses it."""
+    speed, climb = (F.when(is_airborne(), plausible(name)) for name in ("velocity", "vertical_rate"))
+    altitude = F.when(is_airborne(), F.coalesce(plausible("baro_altitude"), plausible("geo_altitude")))
+    usual_speed, top_speed = _quantiles(speed, 1, 0.5, 0.95)
+    (level_speed,) = _quantiles(F.when(F.abs(climb) <= 1, speed), 1, 0.5)
+    (approach_speed,) = _quantiles(F.when(altitude < 1500, speed), 1, 0.5)
+    (ceiling,) = _quantiles(altitude, 50, 0.9)
+    (climb_rate,), (sink_rate,) = (_quantiles(F.when(rate > 1.5, rate), 0.1, 0.5) for rate in (climb, -climb))
+    features = {
+        "usual_speed": usual_speed,
+        "top_speed": top_speed,
+        "level_speed": level_speed,
+        "approach_speed": approach_speed,
+        "ceiling": ceiling,
+        "climb_rate": climb_rate,
+        "sink_rate": sink_rate,
+        "steepness": F.try_divide(F.coalesce((climb_rate + sink_rate) / 2, climb_rate, sink_rate), top_speed),
+        "least_speed": F.min(speed),
+        "greatest_speed": F.max(speed),
+        "greatest_altitude": F.max(altitude),
     }
-    for floor, top in pairwise(_ALTITUDE_BANDS):
-        in_flight[f"speed_below_{top}"] = F.when(altitude.between(floor, top), speed)
-    means = {name: F.avg(F.when(is_airborne(), value)) for name, value in in_flight.items()}
-    means |= {"top_speed": F.max(speed), "taxi_speed": F.avg(F.when(~is_airborne(), speed))}
-    return {name: F.coalesce(value.cast("float"), F.lit(_UNOBSERVED)) for name, value in means.items()}
+    return {name: F.coalesce(value, F.lit(_UNOBSERVED)) for name, value in features.items()}
 
 
 def predict_categories(history: DataFrame, folder: str, seed: int = 1) -> Evaluated:
     """Predict every aircraft's category with a random forest; save the model and its held-out accuracy."""
     features = _features()
-    label = F.max(F.when(F.col("category") >= FIRST_KNOWN_CATEGORY, F.col("category")))
+    columns = {"label": F.max(F.when(F.col("category") >= FIRST_KNOWN_CATEGORY, F.col("category"))), **features}
     teaches = F.isnotnull("label") & ~F.col("held_out")
     aircraft, measured = materialize_measured(
         history.where(has_text("icao24"))
         .groupBy(F.lower("icao24").alias("icao24"))
-        .agg(label.alias("label"), *(value.alias(name) for name, value in features.items()))
+        .agg(*(value.alias(name) for name, value in columns.items()))
         .withColumn("held_out", is_held_out()),
         examples=F.count_if(teaches),
     )
@@ -64,7 +71,7 @@ def predict_categories(history: DataFrame, folder: str, seed: int = 1) -> Evalua
         stages = [
             StringIndexer(inputCol="label", outputCol="class", handleInvalid="keep"),
             VectorAssembler(inputCols=list(features), outputCol="features"),
-            RandomForestClassifier(labelCol="class", numTrees=30, maxDepth=7, maxBins=64, seed=seed),
+            RandomForestClassifier(labelCol="class", numTrees=50, maxDepth=7, maxBins=64, seed=seed),
         ]
         # A copy has no training summary, which refers to the session and cannot be sent to executors.
         model = Pipeline(stages=stages).fit(training).copy()

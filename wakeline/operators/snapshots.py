@@ -16,11 +16,9 @@ from wakeline.functions.documents import STRICT_JSON, convert, parse_exact
 from wakeline.functions.geo import Box
 from wakeline.functions.text import digest
 from wakeline.operators.sequences import with_neighbours
-from wakeline.schema import LONG, STATE, STATE_COLUMNS, TEXT, record
+from wakeline.schema import HTTP_OK, LONG, STATE, STATE_COLUMNS, TEXT, record
 from wakeline.session import materialize
 
-HTTP_OK = 200
-
 _VECTOR = ArrayType(TEXT)
 _DOCUMENT = record(time=LONG, states=ArrayType(_VECTOR))
 

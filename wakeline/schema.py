@@ -55,6 +55,9 @@ RECEIPTS = record(
 REQUESTS = record(request_id=LONG, requested_at=TIMESTAMP, search_text=TEXT, hide_ground=FLAG, selected_icao24=TEXT)
 BOXES = record(box_id=LONG, box_name=TEXT, lamin=DOUBLE, lomin=DOUBLE, lamax=DOUBLE, lomax=DOUBLE)
 
+# The status of a fetch that succeeded.
+HTTP_OK = 200
+
 # An aircraft as viewers get it.
 SERVED = record(
     icao24=TEXT,

@@ -1,4 +1,4 @@
-"""The history: an append-only Parquet table of state reports, partitioned by country."""
+"""The history: an append-only table of state reports, partitioned by country."""
 
 import uuid
 from contextlib import AbstractContextManager
@@ -75,6 +75,7 @@ class HistoryTable:
     warehouse: str
     database: str
     table: str = "state_history"
+    provider: str = "parquet"
 
     @classmethod
     def in_new_database(cls, spark: SparkSession, warehouse: str) -> "HistoryTable":
@@ -95,7 +96,7 @@ class HistoryTable:
         make_folder(self.spark, location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION {_literal(home)}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({HISTORY.toDDL()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({HISTORY.toDDL()}) USING {_quoted(self.provider)} "
             f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION {_literal(location)}"
         )
         if self.has_batch_files():

@@ -33,7 +33,7 @@ def start_ingest(messages: DataFrame, table: HistoryTable, run: Run) -> Streamin
         run.must_have_written(table.name)
     rows = balanced(stamp_ingest_time(decode_messages(messages)))
     with target_file_size(table.spark):
-        return run.writer(rows).toTable(table.name, format="parquet", partitionBy=PARTITION_COLUMN)
+        return run.writer(rows).toTable(table.name, format=table.provider, partitionBy=PARTITION_COLUMN)
 
 
 def from_latest(log: AppendLog, run: Run) -> DataFrame:
