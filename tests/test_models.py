@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_same_rows, history_of, report, rows_of, sql_rows
 from wakeline.functions.geo import KM_PER_DEGREE
-from wakeline.models import altitude, category, corridors, forecast, motion, regimes, shared_address
+from wakeline.models import altitude, category, corridors, forecast, motion, regimes, shared_address, unusual
 from wakeline.models.learning import is_held_out
 from wakeline.plans import common_sql
 from wakeline.sources import tables
@@ -196,7 +196,7 @@ def flights_in_corridors(spark):
     rows += flight("loop", 0, [(0, 10), (0, 12), (0.5, 12), (0.2, 10.2)])
     rows[5]["latitude"] = 50.0
     rows += [report("brief", 1), report("east0", 21030, NAN), report(None, 1)]
-    return corridors.assign_corridors(corridors.flight_shapes(history_of(spark, rows)))
+    return corridors.flights_in_corridors(history_of(spark, rows))
 
 
 def test_corridors_follow_shape_and_direction(flights_in_corridors):
@@ -208,6 +208,6 @@ def test_corridors_follow_shape_and_direction(flights_in_corridors):
 
 
 def test_planted_oddities_rank_first_for_the_right_reason(flights_in_corridors):
-    ranked = rows_of(corridors.rank_unusual(flights_in_corridors), "rank", "icao24", "reason")
+    ranked = rows_of(unusual.rank_unusual(flights_in_corridors), "rank", "icao24", "reason")
     assert [row[0] for row in ranked] == list(range(1, 37))
     assert {row[1:] for row in ranked[:3]} == {("slow", "speed"), ("low", "altitude"), ("loop", "path")}

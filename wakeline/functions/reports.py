@@ -53,3 +53,8 @@ def is_plausible(measure: str) -> Column:
 def plausible(measure: str) -> Column:
     """The measure, or null if no aircraft can have that value."""
     return F.when(is_plausible(measure), F.col(measure))
+
+
+def known_category() -> Column:
+    """The category, or null for the codes 0 and 1, which only say that it is unknown."""
+    return F.when(F.col("category") >= 2, F.col("category"))

@@ -43,7 +43,7 @@ def merge_messages(messages: DataFrame, history_path: str) -> DataFrame:
 
     Stored identities and messages meet in one aggregate, so a flood of copies shrinks before the shuffle.
     """
-    stored = read_history(messages.sparkSession, history_path).select(*IDENTITY).distinct()
+    stored = read_history(messages.sparkSession, history_path).select(*IDENTITY)
     arriving = decode_messages(messages, keep=["sequence_no"]).select(*IDENTITY, F.struct("*").alias("message"))
     unseen = (
         arriving.unionByName(stored, allowMissingColumns=True)
@@ -83,11 +83,18 @@ def is_recent(history: DataFrame, retention: int = RETENTION_SECONDS) -> Column:
 
 def expire(history: DataFrame, kept_path: str, archive_path: str, retention: int = RETENTION_SECONDS) -> None:
     """Split the history in two. An old row stays if it may be its aircraft's last known position."""
-    newest = drop_unpositioned(history).groupBy("icao24").agg(F.max("time_position").alias("_newest"))
-    marked = balanced_join(history, newest, ["icao24"], "left")
-    stays = is_recent(history, retention) | (has_position() & F.col("time_position").eqNullSafe(F.col("_newest")))
-    marked.where(~stays).select(*HISTORY.names).write.parquet(archive_path)
-    write_history(marked.where(stays).select(*HISTORY.names), kept_path)
+    recent = is_recent(history, retention)
+    pins = (
+        drop_unpositioned(history)
+        .groupBy("icao24")
+        .agg(F.max(F.struct("time_position", (~recent).alias("is_pinned"))).alias("newest"))
+        .select("icao24", "newest.*")
+        .where("is_pinned")
+    )
+    old = balanced_join(history.where(~recent), pins, ["icao24", "time_position"], "left")
+    stays = F.isnotnull("is_pinned") & has_position()
+    old.where(~stays).drop("is_pinned").write.parquet(archive_path)
+    write_history(history.where(recent).unionByName(old.where(stays).drop("is_pinned")), kept_path)
 
 
 def screen_states(history: DataFrame, clean_path: str, quarantine_path: str) -> None:

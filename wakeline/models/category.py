@@ -6,14 +6,11 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.reports import is_airborne, plausible
+from wakeline.functions.reports import is_airborne, known_category, plausible
 from wakeline.functions.text import has_text
 from wakeline.models.learning import Evaluated, is_held_out, write_report
 from wakeline.session import materialize_measured, shuffle_partitions
 
-# Lower codes only say that the category is unknown.
-FIRST_KNOWN_CATEGORY = 2
-
 _TRAINING_ROWS_PER_TASK = 10_000
 # Below every real feature value, so that the trees can tell "never observed" apart.
 _UNOBSERVED = -1000.0
@@ -53,7 +50,7 @@ def _features() -> dict[str, Column]:
 def predict_categories(history: DataFrame, folder: str, seed: int = 1) -> Evaluated:
     """Predict every aircraft's category with a random forest; save the model and its held-out accuracy."""
     features = _features()
-    columns = {"label": F.max(F.when(F.col("category") >= FIRST_KNOWN_CATEGORY, F.col("category"))), **features}
+    columns = {"label": F.max(known_category()), **features}
     teaches = F.isnotnull("label") & ~F.col("held_out")
     aircraft, measured = materialize_measured(
         history.where(has_text("icao24"))

@@ -1,230 +1,84 @@
-"""The corridors along which flights usually go, and the flights that depart from their like.
-
-A flight is reduced to a fixed number of waypoints, evenly spaced along its path. Two paths are as far
-apart as their corresponding waypoints are on average, so direction matters and speed does not.
-"""
+"""The corridors along which flights usually go: a density-based clustering of their paths."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import cartesian_km, from_cartesian
-from wakeline.functions.reports import is_airborne, plausible
+from wakeline.functions.geo import from_cartesian
+from wakeline.functions.numbers import clamp
 from wakeline.operators.graph import find_roots
 from wakeline.operators.joins import Axis, balanced_join, grid_neighbours
-from wakeline.operators.sequences import CHUNK, Total, number_rows, running, with_neighbours
-from wakeline.operators.tracks import MAX_SPEED, MAX_TRACK_GAP, km_to, speed_to, track_points
+from wakeline.operators.sequences import number_rows
+from wakeline.operators.shapes import FLIGHT_KEY, WAYPOINTS, flight_shapes, mean_path, path_distance, waypoint_distance
 from wakeline.session import materialize
 
-WAYPOINTS = 9
-MIN_FLIGHT_POINTS, MIN_FLIGHT_KM = 5, 10.0
-
-_FLIGHT = ("icao24", "start_time")
-# A path is the x, y and z of each waypoint, in km from the Earth's centre, in one flat array.
-_PATH_LENGTH = 3 * WAYPOINTS
-# How much of a normal distribution's standard deviation its quartiles span.
-_QUARTILE_SPAN = 1.349
-# The least spread that flights are assumed to have, so that a uniform group does not magnify trifles.
-_MIN_SPREAD = {"path_km": 10.0, "detour": 0.05, "speed": 8.0, "altitude": 400.0}
-
-
-def _flight_points(history: DataFrame) -> DataFrame:
-    """Airborne points with their flight's ``start_time``, the step to each, and the distance ``flown`` so far.
-
-    A lone point that is out of reach of both neighbours is a glitch and is skipped. Any other
-    impossible step, like a landing or a long silence, ends the flight.
-    """
-    points = track_points(history.withColumn("altitude", plausible("baro_altitude")), ["altitude", "on_ground"])
-    is_glitch = ((speed_to("previous") > MAX_SPEED) & (speed_to("following") > MAX_SPEED)).eqNullSafe(True)
-    linked = with_neighbours(points, ["icao24"], "time_position", MAX_TRACK_GAP)
-    sound = linked.where(~is_glitch).select(*points.columns)
-
-    continues = (is_airborne("previous.on_ground") & (speed_to("previous") <= MAX_SPEED)).eqNullSafe(True)
-    steps = materialize(
-        with_neighbours(sound, ["icao24"], "time_position", MAX_TRACK_GAP)
-        .where(is_airborne())
-        .select(
-            "icao24",
-            "time_position",
-            "lat",
-            "lon",
-            "altitude",
-            CHUNK,
-            F.col("previous.lat").alias("from_lat"),
-            F.col("previous.lon").alias("from_lon"),
-            F.when(continues, km_to("previous")).otherwise(0.0).alias("step"),
-            F.when(~continues, F.col("time_position")).alias("start_time"),
-        )
-    )
-    # Whole metres add up exactly, so a waypoint falls into exactly one step.
-    steps = steps.withColumn("step", F.round(F.col("step") * 1000).cast("long"))
-    totals = {"start_time": Total(F.max, "start_time"), "flown": Total(F.sum, "step")}
-    return running(steps, ["icao24"], ["time_position"], CHUNK, **totals)
-
-
-def _waypoint(path: str, index: int) -> list[Column]:
-    return [F.col(path)[3 * index + axis] for axis in range(3)]
+_RADIUS_SHARE, _RADIUS_RANGE_KM = 0.12, (5.0, 120.0)
+# Tracks often begin or end in mid-air, so the ends of two paths may be this many radii apart.
+_END_RADII = 1.5
+_START, _MIDDLE, _END = 0, WAYPOINTS // 2, WAYPOINTS - 1
 
 
-def _km_between(first: list[Column], second: list[Column]) -> Column:
-    return F.sqrt(sum(F.pow(one - other, 2) for one, other in zip(first, second)))
+def _radius_km(length_class: str = "length_class") -> Column:
+    """How far apart two paths of a corridor may be: a share of their length, within limits."""
+    return clamp(F.pow(2, length_class) * _RADIUS_SHARE, *_RADIUS_RANGE_KM)
 
 
-def _path_distance(first: str, second: str) -> Column:
-    return sum(_km_between(_waypoint(first, index), _waypoint(second, index)) for index in range(WAYPOINTS)) / WAYPOINTS
+def _in_radii(*waypoints: int) -> list[Column]:
+    radius = _radius_km()
+    return [F.col("path")[index][axis] / radius for index in waypoints for axis in "xyz"]
 
 
-def _mean_path() -> Column:
-    return F.array(*(F.avg(F.col("path")[index]) for index in range(_PATH_LENGTH)))
-
-
-def flight_shapes(history: DataFrame) -> DataFrame:
-    """One row per flight that is long enough to have a shape, with its figures and its ``path``."""
-    points = materialize(_flight_points(history))
-    flights = points.groupBy(*_FLIGHT).agg(
-        F.max("time_position").alias("end_time"),
-        F.count("*").alias("points"),
-        F.avg("altitude").alias("altitude"),
-        F.sum("step").alias("metres"),
-        F.min("flown").alias("flown_before"),
-    )
-    flights = flights.where((F.col("points") >= MIN_FLIGHT_POINTS) & (F.col("metres") >= MIN_FLIGHT_KM * 1000))
-
-    legs, index = WAYPOINTS - 1, F.col("index")
-    step_end = (F.col("flown") - F.col("flown_before")) * legs / F.col("metres")
-    step_start = (F.col("flown") - F.col("flown_before") - F.col("step")) * legs / F.col("metres")
-    share = (index - step_start) / (step_end - step_start)
-    ends = zip(cartesian_km("from_lat", "from_lon"), cartesian_km("lat", "lon"))
-    waypoints = (
-        balanced_join(points.where(F.col("step") > 0).drop("altitude"), flights, _FLIGHT)
-        .where(F.ceil(step_start) <= F.floor(step_end))
-        .withColumn("index", F.explode(F.sequence(F.ceil(step_start), F.floor(step_end))))
-        .withColumns({axis: start + (end - start) * share for axis, (start, end) in zip("xyz", ends)})
+def _busiest_neighbours(bundles: DataFrame) -> DataFrame:
+    """Each bundle's ``parent``: the busiest bundle, itself included, that is near it and starts and ends near it."""
+    own_class = F.col("length_class")
+    seekers = bundles.withColumn("length_class", F.explode(F.sequence(own_class - 1, own_class + 1)))
+    axes = [Axis(coordinate, _END_RADII, _END_RADII) for coordinate in _in_radii(_START, _END)]
+    ends_apart = F.greatest(*(waypoint_distance(F.col("a.path")[end], F.col("b.path")[end]) for end in (_START, _END)))
+    radius = _radius_km("b.length_class")
+    return (
+        grid_neighbours(seekers, bundles, axes, ["length_class"])
+        .where((F.col("b.flights") >= F.col("a.flights")) & (ends_apart <= _END_RADII * radius))
+        .where(path_distance("a.path", "b.path") <= radius)
+        .groupBy("a.node")
+        .agg(F.max(F.struct("b.flights", "b.node"))["node"].alias("parent"))
     )
-    path = F.array(*(F.max(F.when(index == place, F.col(axis))) for place in range(WAYPOINTS) for axis in "xyz"))
-    km = (F.col("metres") / 1000).alias("distance_km")
-    return waypoints.groupBy(*_FLIGHT, "end_time", "points", "altitude", km).agg(path.alias("path"))
 
 
-def assign_corridors(shapes: DataFrame, radius_km: float = 40.0) -> DataFrame:
-    """Add each flight's ``corridor``, the flight (address and start time) that it is named after.
+def flights_in_corridors(history: DataFrame) -> DataFrame:
+    """Each flight with its ``corridor_id``, that corridor's ``typical`` path and its distance ``path_km`` from it.
 
     Flights whose start, middle and end share grid cells are first pooled into bundles, so the work
     that follows depends on the number of distinct shapes and not on how often they are flown. Each
-    bundle then joins the busiest bundle within ``radius_km``, and that one the busiest near it.
+    bundle then joins the busiest bundle near it, and that one the busiest near it in turn. A corridor
+    is named after one of its flights.
     """
-
-    def cells(index: int, size: float) -> list[Column]:
-        return [F.floor(value / size) for value in _waypoint("path", index)]
-
-    signature = F.array(*(cell for index in (0, WAYPOINTS // 2, WAYPOINTS - 1) for cell in cells(index, radius_km)))
-    shapes = materialize(shapes.withColumn("signature", signature))
+    shapes = materialize(
+        flight_shapes(history)
+        .withColumn("length_class", F.round(F.log2("distance_km")).cast("long"))
+        .withColumn("signature", F.array("length_class", *map(F.floor, _in_radii(_START, _MIDDLE, _END))))
+    )
     bundles = materialize(
-        shapes.groupBy("signature").agg(
-            F.min(F.struct(*_FLIGHT)).alias("node"), F.count("*").alias("flights"), _mean_path().alias("path")
+        shapes.groupBy("signature", "length_class").agg(
+            F.min(F.concat_ws("/", *FLIGHT_KEY)).alias("node"), F.count("*").alias("flights"), mean_path().alias("path")
         )
     )
-
-    # Near bundles must also start and end within twice the radius, which a grid on both ends finds.
-    reach, ends = 2 * radius_km, (0, WAYPOINTS - 1)
-    axes = [Axis(coordinate, reach, reach) for end in ends for coordinate in _waypoint("path", end)]
-    ends_apart = F.greatest(*(_km_between(_waypoint("a.path", end), _waypoint("b.path", end)) for end in ends))
-    parents = (
-        grid_neighbours(bundles.select("node", "path"), bundles.drop("signature"), axes)
-        .where((ends_apart <= reach) & (_path_distance("a.path", "b.path") <= radius_km))
-        .groupBy("a.node")
-        .agg(F.max(F.struct("b.flights", "b.node"))["node"].alias("parent"))
-    )
-    corridors = bundles.join(find_roots(parents), "node").select("signature", F.col("root").alias("corridor"))
-    return balanced_join(shapes, corridors, ["signature"]).drop("signature")
-
-
-def _with_offsets(flights: DataFrame) -> DataFrame:
-    """Add the corridor's size and ``typical`` path, and the flight's distance ``path_km`` from that."""
-    typical = flights.groupBy("corridor").agg(F.count("*").alias("flights"), _mean_path().alias("typical"))
-    return (
-        balanced_join(flights, typical, ["corridor"])
-        .withColumn("path_km", _path_distance("path", "typical"))
-        .withColumn("corridor_id", F.concat_ws("/", "corridor.icao24", "corridor.start_time"))
-    )
+    roots = find_roots(_busiest_neighbours(bundles.drop("signature")))
+    names = bundles.join(roots, "node").select("signature", F.col("root").alias("corridor_id"))
+    flights = balanced_join(shapes, names, ["signature"]).drop("signature")
+    typical = flights.groupBy("corridor_id").agg(mean_path().alias("typical"))
+    return balanced_join(flights, typical, ["corridor_id"]).withColumn("path_km", path_distance("path", "typical"))
 
 
 def describe_corridors(flights: DataFrame) -> DataFrame:
     """Per corridor, busiest first: its traffic, how tightly flights keep to it, and its typical path."""
-    lats, lons = zip(*(from_cartesian(*_waypoint("typical", index)) for index in range(WAYPOINTS)))
-    corridors = (
-        _with_offsets(flights)
-        .groupBy("corridor_id", "flights", "typical")
-        .agg(
-            F.count_distinct("icao24").alias("aircraft"),
-            F.avg("distance_km").alias("mean_distance_km"),
-            F.avg("path_km").alias("spread_km"),
-        )
+    corridors = flights.groupBy("corridor_id", "typical").agg(
+        F.count("*").alias("flights"),
+        F.count_distinct("icao24").alias("aircraft"),
+        F.avg("distance_km").alias("mean_distance_km"),
+        F.avg("path_km").alias("spread_km"),
     )
-    ranked = number_rows(corridors, [F.desc("flights"), F.asc("corridor_id")], "rank")
-    return ranked.select(
-        "rank",
-        "corridor_id",
-        "flights",
-        "aircraft",
-        "mean_distance_km",
-        "spread_km",
-        F.array(*lats).alias("lats"),
-        F.array(*lons).alias("lons"),
-    )
-
 
-def rank_unusual(flights: DataFrame, min_peers: int = 8) -> DataFrame:
-    """All flights, the most unusual first, with a ``score`` and the ``reason`` that weighs most.
+    def degrees(coordinate: int) -> Column:
+        return F.transform("typical", lambda waypoint: from_cartesian(*(waypoint[axis] for axis in "xyz"))[coordinate])
 
-    A flight is compared with its corridor or, if that has under ``min_peers`` flights, with all flights
-    of about its length. Each trait counts by its distance from the peers' median in robust standard
-    deviations: the offset from the corridor, the detour over the direct line, speed and altitude.
-    """
-    direct_km = _km_between(_waypoint("path", 0), _waypoint("path", WAYPOINTS - 1))
-    length_class = F.concat(F.lit("about "), F.pow(2, F.round(F.log2("distance_km"))).cast("long"), F.lit(" km"))
-    in_corridor = F.col("flights") >= min_peers
-    traits = materialize(
-        _with_offsets(flights).select(
-            *_FLIGHT,
-            "end_time",
-            "distance_km",
-            length_class.alias("length_class"),
-            F.when(in_corridor, F.col("corridor_id")).otherwise(length_class).alias("peer_group"),
-            F.when(in_corridor, F.col("path_km")).alias("path_km"),
-            (1 - direct_km / F.col("distance_km")).alias("detour"),
-            (F.col("distance_km") * 1000 / (F.col("end_time") - F.col("start_time"))).alias("speed"),
-            "altitude",
-        )
-    )
-    norms = (
-        traits.withColumn("peer_group", F.explode(F.array_distinct(F.array("peer_group", "length_class"))))
-        .groupBy("peer_group")
-        .agg(
-            F.count("*").alias("peers"),
-            *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_quartiles") for name in _MIN_SPREAD),
-        )
-    )
-
-    def deviation(name: str) -> Column:
-        quartiles = F.col(f"{name}_quartiles")
-        spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(_MIN_SPREAD[name]))
-        return F.coalesce((F.col(name) - quartiles[1]) / spread, F.lit(0.0))
-
-    # Keeping closer to the corridor or to the direct line than others do is not unusual.
-    scores = {
-        "path": F.greatest(deviation("path_km"), deviation("detour"), F.lit(0.0)),
-        "speed": F.abs(deviation("speed")),
-        "altitude": F.abs(deviation("altitude")),
-    }
-    reason = F.coalesce(*(F.when(score == F.greatest(*scores.values()), name) for name, score in scores.items()))
-    scored = balanced_join(traits, norms, ["peer_group"]).select(
-        *_FLIGHT,
-        "end_time",
-        "distance_km",
-        "peer_group",
-        "peers",
-        *(score.alias(f"{name}_score") for name, score in scores.items()),
-        F.sqrt(sum(score * score for score in scores.values())).alias("score"),
-        reason.alias("reason"),
-    )
-    return number_rows(scored, [F.desc("score"), *map(F.asc, _FLIGHT)], "rank").select("rank", *scored.columns)
+    drawn = corridors.withColumns({"lats": degrees(0), "lons": degrees(1)}).drop("typical")
+    return number_rows(drawn, [F.desc("flights"), F.asc("corridor_id")], "rank").select("rank", *drawn.columns)

@@ -10,6 +10,9 @@ from wakeline.operators.messages import decode_messages
 from wakeline.operators.sequences import CHUNK, Total, as_of, even_chunks, running
 from wakeline.session import materialize
 
+# A batch that was sent longer ago than this does not explain a message.
+MAX_DELIVERY_SECONDS = 60
+
 _BATCHES_PER_CHUNK = 1 << 14
 
 
@@ -80,7 +83,7 @@ def dominant_keys(messages: DataFrame, min_percent: int = 2) -> DataFrame:
     )
 
 
-def match_receipts(arrivals: DataFrame, receipts: DataFrame, within: int = 60) -> DataFrame:
+def match_receipts(arrivals: DataFrame, receipts: DataFrame, within: int = MAX_DELIVERY_SECONDS) -> DataFrame:
     """Time each message against the last batch of its publish sent at most ``within`` seconds before.
 
     ``batch_no`` and ``latency_ms`` are null for a message that no such batch explains.

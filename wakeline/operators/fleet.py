@@ -48,6 +48,7 @@ def daily_activity(history: DataFrame) -> DataFrame:
         )
         .where(F.col("active") > 0)
     )
+    # One row per day is left, so this window needs no partitioning.
     return per_day.withColumn("ever_seen", F.sum("first_seen").over(Window.orderBy("day_start")))
 
 

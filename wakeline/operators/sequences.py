@@ -25,6 +25,9 @@ from wakeline.session import materialize, shuffle_partitions
 CHUNK, IS_OWN = "_chunk", "_is_own"
 CHUNK_SECONDS = 6 * HOUR
 
+# Keeps the summary from which the quantiles are estimated small.
+_MAX_EVEN_CHUNKS = 4096
+
 
 class Total(NamedTuple):
     """An aggregate whose partial results merge by the same function: ``F.sum``, ``F.min`` or ``F.max``.
@@ -158,9 +161,9 @@ def running(
 def even_chunks(rows: DataFrame, position: str) -> DataFrame:
     """Add a chunk for :func:`running` along a unique number, such as a log position with arbitrary gaps.
 
-    The borders are quantiles, so that a chunk holds a fraction of one task's share of all rows.
+    The borders are quantiles, so the chunks are of about equal size however the numbers are spread.
     """
-    chunks = 4 * shuffle_partitions(rows.sparkSession)
+    chunks = min(4 * shuffle_partitions(rows.sparkSession), _MAX_EVEN_CHUNKS)
     borders = rows.approxQuantile(position, [index / chunks for index in range(1, chunks)], 0.25 / chunks)
     splits = sorted({float("-inf"), 0.0, *borders, float("inf")})
     bucketed = Bucketizer(splits=splits, inputCol=position, outputCol="_bucket").transform(rows)

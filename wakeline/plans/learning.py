@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.models import altitude, category, corridors, forecast, motion, regimes, shared_address
+from wakeline.models import altitude, category, corridors, forecast, motion, regimes, shared_address, unusual
 from wakeline.session import new_workspace
 from wakeline.sources import tables
 
@@ -44,15 +44,11 @@ def split_shared_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_address.separate_tracks(tables.history(spark, data_dir))
 
 
-def _flights_in_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corridors.assign_corridors(corridors.flight_shapes(tables.history(spark, data_dir)))
-
-
 def cluster_flight_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corridors that flights follow, busiest first, each with a typical path."""
-    return corridors.describe_corridors(_flights_in_corridors(spark, data_dir))
+    return corridors.describe_corridors(corridors.flights_in_corridors(tables.history(spark, data_dir)))
 
 
 def unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flights, ranked by how far path, speed and altitude depart from those of similar flights."""
-    return corridors.rank_unusual(_flights_in_corridors(spark, data_dir))
+    return unusual.rank_unusual(corridors.flights_in_corridors(tables.history(spark, data_dir)))

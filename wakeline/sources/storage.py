@@ -97,9 +97,9 @@ class AppendLog(NumberedFolders):
         columns = rows.select(*self.schema.names, *partition_by)
         return self.commit(columns.write.partitionBy(*partition_by).parquet, number)
 
-    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given segments, by default of all that are published now."""
-        folders = [self.folder(number) for number in (self.numbers() if numbers is None else numbers)]
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The rows of all segments that are published now, or of those up to a number."""
+        folders = [self.folder(number) for number in self.numbers(up_to)]
         if not folders:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.operators.delivery import match_receipts
+from wakeline.functions.clock import MICROS, epoch_micros
+from wakeline.operators.delivery import MAX_DELIVERY_SECONDS, match_receipts
 from wakeline.schema import LONG, TIMESTAMP, record
 from wakeline.session import materialize, materialize_measured
 from wakeline.sources.storage import AppendLog
@@ -43,15 +44,23 @@ class DeliveryLatency:
         return _newest_revisions(self.outcomes.read()).drop("arrived_at")
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        batch, publishes = materialize_measured(batch, lowest=F.min("publish_id"), highest=F.max("publish_id"))
-        # The range reaches the Parquet scans, which then skip the files of publishes long past.
-        is_touched = F.col("publish_id").between(publishes["lowest"], publishes["highest"])
-        self.batches.append(batch.where(F.isnull("sequence_no")), batch_id)
+        is_receipt = F.isnull("sequence_no")
+        batch, span = materialize_measured(
+            batch,
+            lowest=F.min("publish_id"),
+            highest=F.max("publish_id"),
+            first_sent=epoch_micros(F.min("sent_at")),
+            last_explained=epoch_micros(F.max("sent_at")) + MAX_DELIVERY_SECONDS * MICROS,
+        )
+        self.batches.append(batch.where(is_receipt), batch_id)
 
-        earlier = _newest_revisions(self.outcomes.read(self.outcomes.numbers(batch_id - 1)).where(is_touched))
+        # The range of publishes reaches the Parquet scans, which then skip the files of those long past.
+        is_touched = F.col("publish_id").between(span["lowest"], span["highest"])
+        may_change = is_touched & epoch_micros("arrived_at").between(span["first_sent"], span["last_explained"])
+        earlier = _newest_revisions(self.outcomes.read(up_to=batch_id - 1).where(may_change))
         outcome = F.struct("batch_no", "latency_ms")
         arrivals = materialize(
-            batch.where(F.isnotnull("sequence_no"))
+            batch.where(~is_receipt)
             .select(*_ARRIVAL.names)
             .unionByName(earlier.select(*_ARRIVAL.names, outcome.alias("written")), allowMissingColumns=True)
         )
