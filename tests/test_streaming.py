@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, at, history_of, messages_of, report, rows_of
-from wakeline.jobs.producer import SNAPSHOT_HEADERS
+from wakeline.jobs.producer import SNAPSHOT_HEADERS, republish_history
 from wakeline.plans import stages_sql, streams, streams_sql
 from wakeline.schema import HISTORY, MESSAGES, RECEIPTS
 from wakeline.sources import tables
@@ -103,7 +103,20 @@ def test_publishing_is_exactly_once_across_a_crash(spark, awkward_dir, tmp_path)
     sent = MessageLog(spark, str(tmp_path / "sent"), SNAPSHOT_HEADERS)
     start = crashing(lambda fetches, run: start_publishing(fetches, sent, run))
     replay(start, str(tmp_path), (tables.snapshots(spark, awkward_dir), "snapshot_id"), instalments=3)
-    assert_matches_sql(sent.read().drop("payload"), awkward_dir, stages_sql.WRITE_MESSAGES)
+    stored = sent.read().select(*SNAPSHOT_HEADERS.names, "partition_key")
+    assert_matches_sql(stored, awkward_dir, stages_sql.WRITE_MESSAGES)
+
+
+def test_the_producers_own_log_drives_an_ordered_feed(spark, tmp_path, run):
+    sent, feed = MessageLog(spark, str(tmp_path / "sent")), MarkerChanges(spark, str(tmp_path / "feed"))
+    for reports in ([report("a", 2), report("a", 1)], [], [report("a", 3, on_ground=True)]):
+        republish_history(history_of(spark, reports), sent)
+    feed.start(sent.read_stream(), run).awaitTermination()
+    assert [row[1:] for row in rows_of(feed.read(), "sequence_no", "time_position", "change")] == [
+        (1, "added"),
+        (2, "kept"),
+        (3, "removed"),
+    ]
 
 
 def test_a_fresh_job_skips_the_backlog_but_a_restart_skips_nothing(spark, tmp_path, log, table):

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EVERYWHERE, HOME_REGION, Box
+from wakeline.functions.routing import NO_ADDRESS_KEY, routing_key
 from wakeline.operators import snapshots
-from wakeline.operators.messages import NO_ADDRESS_KEY, encode_payload, routing_key
+from wakeline.operators.messages import encode_payload
 from wakeline.schema import INT, LONG, TEXT, record
 from wakeline.session import materialize_measured
 from wakeline.sources.message_log import MessageLog
@@ -71,8 +72,10 @@ def publish_snapshots(
     )
     summary = PublishSummary(**counts)
     if summary.sent:
-        key, payload = routing_key(producer.fallback_key), encode_payload(extra=["request_time"])
-        log.send(records.where(F.isnotnull("pos")), key, payload, ["fetched_at", "snapshot_id", "pos"], segment)
+        addressed = records.where(F.isnotnull("pos")).withColumns(
+            {"publish_id": F.col("snapshot_id"), "partition_key": routing_key(producer.fallback_key)}
+        )
+        log.send(addressed, encode_payload(extra=["request_time"]), ["fetched_at", "snapshot_id", "pos"], segment)
     if report_path:
         one_per_fetch = records.where(F.isnull("pos") | (F.col("pos") == 0))
         AppendLog(log.spark, report_path, FETCH_REPORT).append(one_per_fetch.hint("rebalance"), segment)
@@ -84,5 +87,7 @@ def publish_snapshots(
 
 
 def republish_history(history: DataFrame, log: MessageLog) -> None:
-    """Append every stored report to the log again, in the order it was stored."""
-    log.send(history, routing_key(), encode_payload(), ["ingest_ts"])
+    """Append every stored report to the log again as one publish, in the order it was stored."""
+    publish_id = F.lit(log.next_number()).cast("long")
+    addressed = history.withColumns({"publish_id": publish_id, "partition_key": routing_key()})
+    log.send(addressed, encode_payload(), ["ingest_ts"])

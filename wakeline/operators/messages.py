@@ -13,18 +13,10 @@ from wakeline.functions.numbers import finite
 from wakeline.functions.text import empty_if_null, has_text, null_if_empty, strip
 from wakeline.schema import DOUBLE, STATE, STATE_COLUMNS, TEXT, record
 
-# The routing key of a record without an address.
-NO_ADDRESS_KEY = "None"
-
 _JSON_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _COMPACT_ID_LIST = r"\A\[(?:(?:-?[1-9]\d*+|0|null)(?:,(?:-?[1-9]\d*+|0|null))*+)?\]\z"
 
 
-def routing_key(fallback: str | None = NO_ADDRESS_KEY) -> Column:
-    """The key that keeps an aircraft's messages together: its address, or ``fallback`` if it has none."""
-    return F.coalesce("icao24", F.lit(fallback))
-
-
 def encode_payload(extra: Sequence[str] = ()) -> Column:
     """A record as compact, strict JSON: the state fields in order, then ``extra``, nulls written out.
 

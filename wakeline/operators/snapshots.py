@@ -15,7 +15,7 @@ from wakeline.functions.columns import once
 from wakeline.functions.documents import STRICT_JSON, convert, parse_exact
 from wakeline.functions.geo import Box
 from wakeline.functions.text import digest
-from wakeline.operators.sequences import with_neighbours
+from wakeline.operators.sequences import Total, collapse_runs, with_neighbours
 from wakeline.schema import HTTP_OK, LONG, STATE, STATE_COLUMNS, TEXT, record
 from wakeline.session import materialize
 
@@ -160,3 +160,22 @@ def churn(snapshots: DataFrame) -> DataFrame:
         (F.size(before) - F.col("kept")).alias("removed"),
         F.col("digest").eqNullSafe(F.col("previous.digest")).alias("repeated"),
     )
+
+
+def outages(snapshots: DataFrame) -> DataFrame:
+    """The spells in which a feed brought no readable snapshot, and when it recovered, if it has.
+
+    A second counts as good if any of the feed's fetches in it is.
+    """
+    seconds = snapshots.groupBy("feed_id", epoch_seconds("fetched_at").alias("second")).agg(
+        *(F.count_if(F.col("status") == status).alias(status) for status in ("ok", "failed", "unreadable"))
+    )
+    return collapse_runs(
+        with_neighbours(materialize(seconds), ["feed_id"], "second").where(F.col("ok") == 0),
+        ["feed_id"],
+        "second",
+        starts=F.isnull("previous") | (F.col("previous.ok") > 0),
+        failed=Total(F.sum, "failed"),
+        unreadable=Total(F.sum, "unreadable"),
+        recovered_at=Total(F.max, F.when(F.col("following.ok") > 0, F.col("following.second"))),
+    )

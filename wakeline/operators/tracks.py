@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, floor_to
 from wakeline.functions.geo import distance_km, wrap_degrees
-from wakeline.functions.reports import is_on_earth
+from wakeline.functions.reports import is_airborne, is_on_earth, plausible
 from wakeline.functions.text import has_text
 from wakeline.operators.sequences import with_neighbours
 
@@ -110,3 +110,24 @@ def resample(history: DataFrame, period: int = 30, max_gap: int = 300) -> DataFr
             is_between.alias("interpolated"),
         )
     )
+
+
+def signal_losses(history: DataFrame, max_gap: int = 300, min_altitude: float = 1000.0) -> DataFrame:
+    """Per one-degree cell, how often a track at altitude stopped there for over ``max_gap`` seconds, or resumed.
+
+    Aircraft that high are neither landing nor taking off, so a high ``loss_rate`` marks poor coverage.
+    """
+    points = track_points(history, ["baro_altitude", "on_ground"])
+    is_lost = F.isnull("following")
+    return (
+        with_neighbours(points, ["icao24"], "time_position", within=max_gap)
+        .where(is_airborne() & (plausible("baro_altitude") >= min_altitude))
+        .groupBy(F.floor("lat").cast("int").alias("cell_y"), F.floor("lon").cast("int").alias("cell_x"))
+        .agg(
+            F.count("*").alias("points"),
+            F.count_if(is_lost).alias("lost"),
+            F.count_if(F.isnull("previous")).alias("resumed"),
+            F.avg(is_lost.cast("int")).alias("loss_rate"),
+        )
+        .where(F.col("lost") + F.col("resumed") > 0)
+    )

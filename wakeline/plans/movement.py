@@ -30,6 +30,11 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.jumps(tables.history(spark, data_dir))
 
 
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where on the map tracks break off in mid-air, leaving stale markers behind."""
+    return tracks.signal_losses(tables.history(spark, data_dir))
+
+
 def smooth_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filtered altitude and climb rate at every reading."""
     return smoothed_altitudes(tables.history(spark, data_dir))

@@ -56,6 +56,15 @@ SELECT icao24, time_position, previous_time, lat, lon, {_STEP_KM} AS distance_km
     distance_km * 1000 / (time_position - previous_time) AS implied_speed
 FROM (SELECT *, {_PREVIOUS_POINT} FROM {points()} {BY_POSITION_TIME}) WHERE implied_speed > 400"""
 
+COVERAGE_GAPS = f"""
+WITH steps AS (
+    SELECT *, coalesce(lead(time_position) OVER w - time_position > 300, true) AS is_lost,
+        coalesce(time_position - lag(time_position) OVER w > 300, true) AS is_resumed
+    FROM {points(extra=", baro_altitude, on_ground")} {BY_POSITION_TIME})
+SELECT floor(lat)::INT AS cell_y, floor(lon)::INT AS cell_x, count(*) AS points, count(*) FILTER (is_lost) AS lost,
+    count(*) FILTER (is_resumed) AS resumed, lost / points AS loss_rate
+FROM steps WHERE {AIRBORNE} AND baro_altitude BETWEEN 1000 AND 20000 GROUP BY 1, 2 HAVING lost + resumed > 0"""
+
 FLIGHT_SEGMENTS = f"""
 WITH steps AS (
     SELECT *, {_PREVIOUS_POINT},

@@ -69,3 +69,8 @@ def cap_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each snapshot differs from its feed's previous one, and whether it merely repeats it."""
     return snapshots.churn(parsed_snapshots(spark, data_dir))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of failed and unreadable fetches that the producer passes over without stopping."""
+    return snapshots.outages(parsed_snapshots(spark, data_dir))

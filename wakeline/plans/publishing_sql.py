@@ -10,6 +10,7 @@ from wakeline.plans.common_sql import (
     VECTORS,
     finite,
     latest_of,
+    seconds,
 )
 from wakeline.schema import DOUBLE, STATE
 
@@ -56,3 +57,14 @@ pairs AS (
     FROM fleets WINDOW w AS (PARTITION BY feed_id ORDER BY fetched_at, snapshot_id))
 SELECT snapshot_id, feed_id, previous_id, len(fleet) - kept AS added, kept, len(earlier) - kept AS removed, repeated
 FROM (SELECT *, len(list_intersect(fleet, earlier)) AS kept FROM pairs)"""
+
+FEED_OUTAGES = f"""
+WITH moments AS (
+    SELECT feed_id, {seconds("fetched_at")} AS moment, bool_or(status = 'ok') AS is_good,
+        count(*) FILTER (status = 'failed') AS failed, count(*) FILTER (status = 'unreadable') AS unreadable
+    FROM ({COUNT_PER_SNAPSHOT}) JOIN state_snapshots USING (snapshot_id) GROUP BY ALL)
+SELECT feed_id, min(moment) AS start_time, max(moment) AS end_time, sum(failed)::BIGINT AS failed,
+    sum(unreadable)::BIGINT AS unreadable, recovered_at
+FROM (SELECT *, min(moment) FILTER (is_good) OVER (PARTITION BY feed_id ORDER BY moment DESC) AS recovered_at
+      FROM moments)
+WHERE NOT is_good GROUP BY feed_id, recovered_at"""

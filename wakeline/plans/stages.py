@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import display, numbers
 from wakeline.functions.clock import MICROS, from_epoch_micros, iso_timestamp
 from wakeline.functions.geo import HOME_REGION
+from wakeline.functions.routing import routing_key
 from wakeline.jobs.producer import REGIONAL, SNAPSHOT_HEADERS, publish_snapshots
 from wakeline.operators import changes, latest, messages, snapshots, views
 from wakeline.plans.inputs import archived_messages, fetches, parsed_snapshots
@@ -62,7 +63,7 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routing key of every vector."""
     addresses = snapshots.name_fields(_vectors(spark, data_dir), ["icao24"])
-    return addresses.select("snapshot_id", "pos", messages.routing_key().alias("partition_key"))
+    return addresses.select("snapshot_id", "pos", routing_key().alias("partition_key"))
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the regional producer's log, and return each stored message's key and headers."""
     log = MessageLog(spark, new_workspace(spark, "log"), SNAPSHOT_HEADERS)
     publish_snapshots(fetches(spark, data_dir), log)
-    return log.read().drop("payload")
+    return log.read().select(*SNAPSHOT_HEADERS.names, "partition_key")
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

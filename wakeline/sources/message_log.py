@@ -6,38 +6,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.schema import TEXT, record
+from wakeline.functions.clock import processing_time
+from wakeline.functions.routing import DEFAULT_SHARDS, shard_of
+from wakeline.schema import MESSAGES, record
 from wakeline.sources.storage import AppendLog
-
-KEYED_PAYLOAD = record(partition_key=TEXT, payload=TEXT)
-DEFAULT_SHARDS = 8
+from wakeline.sources.tables import read_table
 
 
 class MessageLog(AppendLog):
     """Messages in ``segment=<n>/shard=<k>`` folders, with optional header columns beside each payload.
 
-    A key always lands in the same shard, and a shard's files, read by segment and name, give each
-    key's messages in the order they were sent.
+    A key always lands in the same shard. Its messages are in the order they were sent, both by
+    ``sequence_no`` and when the shard's files are read by segment and name.
     """
 
-    def __init__(self, spark: SparkSession, path: str, headers: StructType = record(), shards: int = DEFAULT_SHARDS):
-        super().__init__(spark, path, record(headers, KEYED_PAYLOAD))
+    def __init__(self, spark: SparkSession, path: str, headers: StructType | None = None, shards: int = DEFAULT_SHARDS):
+        super().__init__(spark, path, record(MESSAGES, headers) if headers else MESSAGES)
         self.shards = shards
 
-    def send(
-        self, records: DataFrame, key: Column, payload: Column, order: Sequence[str], number: int | None = None
-    ) -> int:
-        """Append one message per record as a new segment, and return that segment's number.
+    def send(self, records: DataFrame, payload: Column, order: Sequence[str], number: int | None = None) -> int:
+        """Append a message for each record, which has a ``publish_id`` and a ``partition_key``, as one segment.
 
         Partitioning by range lets a hot key span many consecutive files. It samples ``records``
         first, so materialize costly ones. Payloads are encoded after the shuffle, which keeps it small.
         """
-        routed = (
-            records.withColumn("partition_key", key)
-            .withColumn("shard", F.pmod(F.xxhash64("partition_key"), F.lit(self.shards)))
+        sequence_no = F.monotonically_increasing_id() + self._next_sequence_no()
+        messages = (
+            records.withColumn("shard", shard_of("partition_key", self.shards))
             # Lets a flood of records that tie in their order be split as well.
             .withColumn("_origin", F.spark_partition_id())
             .repartitionByRange("shard", *order, "_origin")
             .sortWithinPartitions("shard", *order)
+            .withColumns({"sequence_no": sequence_no, "arrived_at": processing_time(), "payload": payload})
         )
-        return self.append(routed.withColumn("payload", payload), number, partition_by=["shard"])
+        return self.append(messages, number, partition_by=["shard"])
+
+    def _next_sequence_no(self) -> int:
+        for number in reversed(self.numbers()):
+            highest = read_table(self.spark, self.folder(number), MESSAGES).agg(F.max("sequence_no")).first()[0]
+            if highest is not None:
+                return highest + 1
+        return 0
