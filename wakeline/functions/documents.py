@@ -9,6 +9,9 @@ from wakeline.schema import DOUBLE, FLAG, TEXT, record
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"'
+
 
 def parse_exact(text: ColumnOrName, kind: DataType) -> Column:
     """The value of a text that is one complete JSON value of type ``kind``; otherwise null.
@@ -34,6 +37,11 @@ def is_json(text: Column) -> Column:
     return parse_exact(text, TEXT).isNotNull() | text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z")
 
 
+def outline(text: ColumnOrName) -> Column:
+    """Valid JSON with every string value emptied. Read as text, a value's first character then tells its type."""
+    return F.regexp_replace(text, _NAME_OR_STRING, "$1$2$2")
+
+
 def convert(text: Column, kind: DataType) -> Column:
     """The text of a JSON value, quoted or not, as ``kind``; null if it is no such value or overflows."""
     if kind == FLAG:

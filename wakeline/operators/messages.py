@@ -8,12 +8,11 @@ from pyspark.sql.types import MapType
 
 from wakeline.functions.clock import processing_time
 from wakeline.functions.columns import let, once, unless_null
-from wakeline.functions.documents import convert, is_json, parse_exact
+from wakeline.functions.documents import convert, is_json, outline, parse_exact
 from wakeline.functions.numbers import finite
 from wakeline.functions.text import empty_if_null, has_text, null_if_empty, strip
 from wakeline.schema import DOUBLE, STATE, STATE_COLUMNS, TEXT, record
 
-_JSON_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _COMPACT_ID_LIST = r"\A\[(?:(?:-?[1-9]\d*+|0|null)(?:,(?:-?[1-9]\d*+|0|null))*+)?\]\z"
 
 
@@ -94,10 +93,8 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Per top-level field name and JSON type: how many payloads carry it, and from when to when."""
-    # Emptying every string that is not a name leaves values whose first character tells their type.
-    name_or_value = rf'("{_JSON_STRING_BODY}"\s*+:)|("){_JSON_STRING_BODY}"'
-    outline = F.from_json(F.regexp_replace("payload", name_or_value, "$1$2$2"), MapType(TEXT, TEXT))
-    initial = F.substring(F.col("outline")[F.col("field_name")], 1, 1)
+    fields = F.from_json(outline("payload"), MapType(TEXT, TEXT))
+    initial = F.substring(F.col("fields")[F.col("field_name")], 1, 1)
     json_type = (
         F.when(F.isnull("initial"), "null")
         .when(F.col("initial") == "", "string")
@@ -108,8 +105,8 @@ def field_census(messages: DataFrame) -> DataFrame:
     )
     is_object = field_texts(F.col("payload"), ["icao24"]).isNotNull()
     return (
-        messages.select("arrived_at", unless_null(F.when(is_object, outline)).alias("outline"))
-        .withColumn("field_name", F.explode(F.array_distinct(F.map_keys("outline"))))
+        messages.select("arrived_at", unless_null(F.when(is_object, fields)).alias("fields"))
+        .withColumn("field_name", F.explode(F.array_distinct(F.map_keys("fields"))))
         .withColumn("initial", initial)
         .groupBy("field_name", json_type.alias("json_type"))
         .agg(

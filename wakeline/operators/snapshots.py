@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType
 
 from wakeline.functions.clock import MINUTE, epoch_seconds, floor_div
 from wakeline.functions.columns import once
-from wakeline.functions.documents import STRICT_JSON, convert, parse_exact
+from wakeline.functions.documents import STRICT_JSON, convert, outline, parse_exact
 from wakeline.functions.geo import Box
 from wakeline.functions.text import digest
 from wakeline.operators.sequences import Total, collapse_runs, with_neighbours
@@ -23,15 +23,23 @@ _VECTOR = ArrayType(TEXT)
 _DOCUMENT = record(time=LONG, states=ArrayType(_VECTOR))
 
 
+def _salvaged(body: Column) -> Column:
+    """The time and vectors of an object whose time is no integer or whose states are not all arrays."""
+
+    def items(text: Column) -> Column:
+        return F.from_json(text, record(states=ArrayType(TEXT)), STRICT_JSON)["states"]
+
+    def vector(item: Column, item_outline: Column) -> Column:
+        return F.when(item_outline.startswith("["), F.from_json(item, _VECTOR))
+
+    time = F.from_json(body, record(time=LONG), STRICT_JSON)["time"]
+    return F.struct(time.alias("time"), F.zip_with(items(body), items(outline(body)), vector).alias("states"))
+
+
 def _document(body: Column) -> Column:
-    """The body's time and vectors; null unless it is a JSON object. Only odd bodies are parsed twice."""
-    mixed = F.from_json(body, record(states=ArrayType(VariantType())), STRICT_JSON)["states"]
-    salvaged = F.struct(
-        F.from_json(body, record(time=LONG), STRICT_JSON)["time"].alias("time"),
-        F.transform(mixed, lambda item: parse_exact(F.to_json(item), _VECTOR)).alias("states"),
-    )
+    """The body's time and vectors; null unless it is a JSON object. Only odd bodies are parsed more than once."""
     is_object = parse_exact(body, record(time=TEXT)).isNotNull()
-    return F.coalesce(parse_exact(body, _DOCUMENT), F.when(is_object, salvaged))
+    return F.coalesce(parse_exact(body, _DOCUMENT), F.when(is_object, _salvaged(body)))
 
 
 def _request_time(body: Column, time: Column, clock: Column) -> Column:
