@@ -11,7 +11,7 @@ from wakeline.jobs.producer import SNAPSHOT_HEADERS, republish_history
 from wakeline.plans import stages_sql, streams, streams_sql
 from wakeline.schema import HISTORY, MESSAGES, RECEIPTS
 from wakeline.sources import tables
-from wakeline.sources.history import HistoryTable
+from wakeline.sources.history import HistoryTable, stream_history
 from wakeline.sources.message_log import MessageLog
 from wakeline.sources.storage import AppendLog
 from wakeline.streaming.aggregates import ContactSessions, CountryTraffic, LiveView
@@ -173,6 +173,22 @@ def test_a_late_older_report_never_replaces_a_newer_one(spark, tmp_path, log, ru
     assert [view.status(number).first()["count"] for number in view.numbers()] == [1, 2]
 
 
+@pytest.mark.parametrize("writer", ["stream", "batch"])
+def test_the_live_view_can_follow_a_history_from_when_it_is_empty(spark, tmp_path, log, run, table, writer):
+    view = LiveView(spark, str(tmp_path / "view"))
+    reports = stream_history(spark, table.create().location)
+    following = view.start_on_reports(reports, Run(str(tmp_path / "following"), interval=0))
+    for arriving in ([report("a", 2, origin_country="X")], [report("a", 1), report("b", 1, origin_country="Y/Z")]):
+        if writer == "stream":
+            log.append(messages_of(spark, arriving))
+            start_ingest(log.read_stream(), table, run).awaitTermination()
+        else:
+            table.append(history_of(spark, arriving))
+        following.processAllAvailable()
+    following.stop()
+    assert rows_of(view.rows(), "icao24", "origin_country") == [("a", "X"), ("b", "Y/Z")]
+
+
 def test_a_late_report_merges_the_sessions_on_both_sides(spark, tmp_path, log, run):
     sessions = ContactSessions(spark, str(tmp_path / "sessions"))
     steps = [([0, 600, 901], [(0, 0), (600, 600), (901, 901)]), ([300], [(0, 600), (901, 901)])]

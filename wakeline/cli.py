@@ -16,7 +16,7 @@ from wakeline.jobs import extracts, producer, serving, upkeep
 from wakeline.jobs.chain import run_chain
 from wakeline.plans import history, learning, messaging, movement, publishing, stages, streams, traffic, viewing
 from wakeline.session import build_session
-from wakeline.sources.history import HistoryTable, read_history
+from wakeline.sources.history import HistoryTable, read_history, stream_history
 from wakeline.sources.landed import landed_snapshots
 from wakeline.sources.message_log import MessageLog
 from wakeline.sources.published import PULL_INTERVAL, PublishedView
@@ -187,6 +187,12 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     serving.keep_refreshing(view, lambda: read_history(spark, args.history), args.times)
 
 
+@_command(HISTORY, OUTPUT, RUN)
+def keep_latest(spark: SparkSession, args: Arguments) -> None:
+    """Keep the latest view current from the history, reading each of its files only once."""
+    LiveView(spark, args.output).start_on_reports(stream_history(spark, args.history), _run(args)).awaitTermination()
+
+
 @_command(_required(view="folder of a published or exported view"))
 def status(spark: SparkSession, args: Arguments) -> None:
     """Print a view's time, count, pull interval and error."""

@@ -54,7 +54,7 @@ def shared_addresses(history: DataFrame, min_conflicts: int = 5, min_share: floa
     place = F.struct("lat", "lon")
     seconds = (
         _positions(history)
-        .groupBy("icao24", "time_position")
+        .groupBy("time_position", "icao24")
         .agg(F.max(place).alias("place"), F.min(place).alias("rival"))
         .select("icao24", "time_position", "place.*", "rival")
     )

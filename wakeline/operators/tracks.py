@@ -29,7 +29,8 @@ def track_points(history: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     report = F.struct("last_contact", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), *extra)
     return (
         history.where(has_text("icao24") & F.isnotnull("time_position") & is_on_earth())
-        .groupBy("icao24", "time_position")
+        # History is stored roughly in time order, so time first makes the aggregate's sort cheaper.
+        .groupBy("time_position", "icao24")
         .agg(F.max(report).alias("report"))
         .select("icao24", "time_position", "report.*")
         .drop("last_contact")
@@ -40,7 +41,7 @@ def per_contact(history: DataFrame, **values: Column) -> DataFrame:
     """One row per aircraft and ``last_contact``, with the greatest of each value among its reports."""
     return (
         history.where(has_text("icao24") & F.isnotnull("last_contact"))
-        .groupBy("icao24", "last_contact")
+        .groupBy("last_contact", "icao24")
         .agg(*(F.max(value).alias(name) for name, value in values.items()))
     )
 

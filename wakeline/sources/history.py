@@ -1,12 +1,14 @@
 """The history: an append-only table of state reports, partitioned by country."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.schema import HISTORY
 from wakeline.session import session_settings, shuffle_partitions
@@ -42,11 +44,14 @@ def balanced(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", buckets, PARTITION_COLUMN)
 
 
-def write_history(rows: DataFrame, path: str, append: bool = False, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def write_history(
+    rows: DataFrame, path: str, append: bool = False, sort_by: Sequence[str] = (), target_bytes: int = TARGET_FILE_BYTES
+) -> None:
     """Write reports partitioned by country, to a new folder unless ``append`` is set."""
     _refuse_if_streamed(rows.sparkSession, path)
+    laid_out = balanced(rows).sortWithinPartitions(PARTITION_COLUMN, *sort_by)
     with target_file_size(rows.sparkSession, target_bytes):
-        balanced(rows).write.parquet(path, mode="append" if append else "error", partitionBy=PARTITION_COLUMN)
+        laid_out.write.parquet(path, mode="append" if append else "error", partitionBy=PARTITION_COLUMN)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +59,13 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, HISTORY)
 
 
+def stream_history(spark: SparkSession, path: str) -> DataFrame:
+    """The reports in a folder as a stream: first all that are there, then each later commit."""
+    # Spark moves a partition column last once it finds one, and a stream's columns must not move.
+    country_last = StructType(sorted(HISTORY, key=lambda field: field.name == PARTITION_COLUMN))
+    return spark.readStream.schema(country_last).parquet(path)
+
+
 def _refuse_if_streamed(spark: SparkSession, path: str) -> None:
     if _STREAM_COMMIT_LOG in list_names(spark, path):
         raise ValueError(f"a stream writes to {path}; readers would not see rows appended beside its commit log")

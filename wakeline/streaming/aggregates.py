@@ -24,8 +24,12 @@ class LiveView(PublishedView):
     """Each aircraft's last known state, published with its count after every micro-batch."""
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Follow a stream of messages. The state is one row per aircraft ever seen."""
-        return run.each_batch(latest_view(decode_messages(messages, LATEST_COLUMNS)), self.publish, self, "complete")
+        """Follow a stream of messages."""
+        return self.start_on_reports(decode_messages(messages, LATEST_COLUMNS), run)
+
+    def start_on_reports(self, reports: DataFrame, run: Run) -> StreamingQuery:
+        """Follow a stream of typed reports, such as the history. The state is one row per aircraft ever seen."""
+        return run.each_batch(latest_view(reports), self.publish, self, "complete")
 
 
 class CountryTraffic(VersionedTable):
