@@ -1,4 +1,5 @@
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -43,6 +44,12 @@ def test_creating_again_changes_nothing_and_appends_keep_repeats(spark, tmp_path
     assert table.create().read().count() == 12
 
 
+def test_a_relative_warehouse_lies_in_the_working_directory(spark, tmp_path):
+    table = HistoryTable.in_new_database(spark, os.path.relpath(tmp_path)).create()
+    table.append(history_of(spark, [report("a", 1)]))
+    assert read_history(spark, str(tmp_path / table.database / table.table)).count() == 1
+
+
 def test_a_large_country_is_split_into_files_near_the_target_and_a_small_one_is_not(spark, sample_dir, tmp_path):
     country = F.when(F.col("category") == 9, "small").otherwise("large")
     history = tables.history(spark, sample_dir).withColumn("origin_country", country).repartition(16).checkpoint()

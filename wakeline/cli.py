@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -308,4 +309,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wakeline").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    active = SparkSession.getActiveSession()
+    with nullcontext(active) if active else build_session() as spark:
+        args.run(spark, args)

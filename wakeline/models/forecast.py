@@ -71,9 +71,11 @@ def _forecast_inputs(traffic: DataFrame, boxes: DataFrame, hours_known: int) ->
 def forecast_last_day(history: DataFrame, boxes: DataFrame, folder: str) -> Evaluated:
     """Forecast the last 24 hours of ingest from those before; save forecasts, model and errors."""
     hour = floor_div(epoch_seconds("ingest_ts"), HOUR)
-    first_hour, last_hour = history.agg(F.min(hour), F.max(hour)).first()
-    if last_hour is None:
-        boxes, first_hour, last_hour = boxes.limit(0), 0, 0
+    # Days without any ingest are not days without traffic, so they do not lengthen the known past.
+    span = F.least(F.max(hour) - F.min(hour) + 1, F.count_distinct(floor_div(hour, HOURS)) * HOURS)
+    last_hour, hours_known = history.agg(F.coalesce(F.max(hour), F.lit(0)), span).first()
+    if not hours_known:
+        boxes = boxes.limit(0)
     age = (last_hour - hour).alias("age")
     reports = history.where(has_text("icao24")).select("icao24", "latitude", "longitude", age)
     traffic = (
@@ -82,7 +84,7 @@ def forecast_last_day(history: DataFrame, boxes: DataFrame, folder: str) -> Eval
         .agg(F.count_distinct("icao24").alias("aircraft"))
     )
     leanings = {f"towards_{name}": F.col(name) - F.col("first_guess") for name in _LEANINGS}
-    inputs = materialize(_forecast_inputs(traffic, boxes, last_hour - first_hour + 1)).withColumns(leanings)
+    inputs = materialize(_forecast_inputs(traffic, boxes, hours_known)).withColumns(leanings)
 
     miss = F.col("actual") - F.col("first_guess")
     lean = fit_correction(inputs.where(F.col("day") > 0), list(leanings), miss, f"{folder}/model")

@@ -75,27 +75,21 @@ def _chunks_with_borders(rows: DataFrame, keys: Sequence[str], time: str, width:
 
 
 def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    within: int | None = None,
-    ties: Sequence[str] = (),
-    width: int = CHUNK_SECONDS,
+    rows: DataFrame, keys: Sequence[str], time: str, within: int | None = None, width: int = CHUNK_SECONDS
 ) -> DataFrame:
     """Add each row's ``previous`` and ``following`` row of the same key, as structs, and its chunk.
 
-    ``time`` is in seconds and, together with ``ties``, unique per key. A neighbour is null if there
-    is none or if it is more than ``within`` seconds away; that bound also saves a pass over the rows.
+    ``time`` is an integer, usually seconds, that is unique per key. A neighbour is null if there is
+    none or if it is more than ``within`` away; that bound also saves a pass over the rows.
     """
-    order = [time, *ties]
-    record = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
+    record = F.struct(time, *(name for name in rows.columns if name not in (*keys, time)))
     if within is None:
         chunked = _chunks_with_borders(rows, keys, time, width, record)
     else:
         width = max(width, 8 * within)
         chunked = overlapping_chunks(rows, time, width, back=within, ahead=within)
 
-    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy(time)
     sides = {"previous": F.lag(record).over(in_chunk), "following": F.lead(record).over(in_chunk)}
     linked = chunked.withColumns(sides).where(IS_OWN).drop(IS_OWN)
     if within is None:
@@ -187,7 +181,7 @@ def as_of(probes: DataFrame, facts: DataFrame, key: str, probe_time: str, fact_t
     return balanced_join(probes, answers.select(key, probe_time, "match"), [key, probe_time], "left")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort a table of any size and number its rows from 1, without a single-partition window.
 
     The sorted partitions are stored, and each is shifted by the number of rows in those before it.

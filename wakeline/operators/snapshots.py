@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wakeline.functions.clock import MINUTE, epoch_seconds, floor_div
+from wakeline.functions.clock import epoch_seconds, floor_div
 from wakeline.functions.columns import once
 from wakeline.functions.documents import STRICT_JSON, convert, outline, parse_exact
 from wakeline.functions.geo import Box
@@ -19,6 +19,7 @@ from wakeline.operators.sequences import Total, collapse_runs, with_neighbours
 from wakeline.schema import HTTP_OK, LONG, STATE, STATE_COLUMNS, TEXT, record
 from wakeline.session import materialize
 
+_SNAPSHOTS_PER_CHUNK = 1000
 _VECTOR = ArrayType(TEXT)
 _DOCUMENT = record(time=LONG, states=ArrayType(_VECTOR))
 
@@ -148,16 +149,11 @@ def churn(snapshots: DataFrame) -> DataFrame:
     """Per readable snapshot, the addresses added, kept and removed since its feed's previous one."""
     addresses = F.array_distinct(F.array_compact(F.transform("vectors", lambda vector: slot(vector, "icao24"))))
     fleets = snapshots.where(F.col("status") == "ok").select(
-        "feed_id",
-        "snapshot_id",
-        "fetched_at",
-        epoch_seconds("fetched_at").alias("second"),
-        addresses.alias("addresses"),
-        digest("body").alias("digest"),
-    )
-    linked = with_neighbours(
-        materialize(fleets), ["feed_id"], "second", ties=["fetched_at", "snapshot_id"], width=5 * MINUTE
+        "feed_id", "snapshot_id", "fetched_at", addresses.alias("addresses"), digest("body").alias("digest")
     )
+    # Chunks of places stay small even if a feed's fetches all claim the same moment; chunks of time would not.
+    in_order = number_rows(materialize(fleets), ["feed_id", "fetched_at", "snapshot_id"], "place")
+    linked = with_neighbours(in_order, ["feed_id"], "place", within=1, width=_SNAPSHOTS_PER_CHUNK)
     before = F.coalesce("previous.addresses", F.array())
     return linked.withColumn("kept", F.size(F.array_intersect("addresses", before)).cast("long")).select(
         "snapshot_id",

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.schema import HISTORY
 from wakeline.session import session_settings, shuffle_partitions
-from wakeline.sources.storage import list_names, make_folder
+from wakeline.sources.storage import list_names, make_folder, qualified
 from wakeline.sources.tables import read_table
 
 PARTITION_COLUMN = "origin_country"
@@ -103,7 +103,8 @@ class HistoryTable:
         """Create the database and the table unless they exist. Files already at the location are adopted."""
         if self.spark.catalog.tableExists(self.name):
             return self
-        home = f"{self.warehouse.rstrip('/')}/{self.database}"
+        # The catalog would take a relative location to lie inside its own warehouse.
+        home = qualified(self.spark, f"{self.warehouse}/{self.database}")
         location = f"{home}/{self.table}"
         make_folder(self.spark, location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION {_literal(home)}")
