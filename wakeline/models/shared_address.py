@@ -131,7 +131,7 @@ def _at_ticks(points: DataFrame, ticks_ahead: int) -> DataFrame:
 def _links_by_motion(points: DataFrame, links: DataFrame, gate_km: float, max_seconds: int) -> DataFrame:
     """New links between loose ends: each start asks for its best end, which takes the best that asks."""
     starts = points.join(links, "node", "left_anti")
-    ends = points.join(links.select(F.col("parent").alias("node")), "node", "left_anti")
+    ends = materialize(points.join(links.select(F.col("parent").alias("node")), "node", "left_anti"))
     axes = [Axis(F.col(axis) + F.col(f"v{axis}") * F.col("to_tick"), gate_km, gate_km) for axis in "xyz"]
     ticks = -(-max_seconds // _TICK_SECONDS)
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from wakeline.session import materialize, materialize_measured, shuffle_partitions
+from wakeline.session import materialize_measured, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.wakeline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -39,37 +39,47 @@ def measure_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
+    def matches(key: str) -> Column:
+        # Plain equality sorts and hashes faster, and is the same unless both sides can be null.
+        if left.schema[key].nullable and right.schema[key].nullable:
+            return F.col(key).eqNullSafe(F.col(renamed[key]))
+        return F.col(key) == F.col(renamed[key])
 
-def balanced_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be heavily skewed, to a ``table`` with few rows per key.
+    return left.join(right.withColumnsRenamed(renamed), list(map(matches, keys)), how).drop(*renamed.values())
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join in which no key brings more than one task's share of ``rows`` into a task.
 
-    The table is broadcast if its measured size allows. Otherwise each key with more than one task's
-    share of the rows is salted over as many tasks as it needs, and only those keys' table rows are
-    copied. Null keys match each other.
+    Each key beyond that share is salted over as many tasks as it needs, and only its ``table`` rows are
+    copied. There are fewer such keys than tasks, so the list of them is safe to broadcast.
     """
-    table, is_small = measure_for_broadcast(table)
-    if is_small:
-        return null_safe_join(rows, F.broadcast(table), keys, how)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    share = counts.agg(F.sum("_rows") / shuffle_partitions(rows.sparkSession)).scalar()
+    needs = counts.select(*keys, F.ceil(F.col("_rows") / share).cast("int").alias("_salts"))
+    hot, measured = materialize_measured(needs.where(F.col("_salts") > 1), keys=F.count("*"))
+    if not measured["keys"]:
+        return null_safe_join(rows, table.hint("merge"), keys, how)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return null_safe_join(side, F.broadcast(hot), keys, "left").select(*side.columns, salt.alias("_salt"))
 
-    hot = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
     # The partition id separates identical rows and, unlike a random number, is the same in a retried task.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-    salted = null_safe_join(rows, hot, keys, "left").select(*rows.columns, salt.alias("_salt"))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copied = null_safe_join(table, hot, keys, "left").select(*table.columns, every_salt.alias("_salt"))
+    salted = with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that exceed one task's share, of which there are fewer than tasks, with their salts."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = counts.agg(F.sum("_rows") / shuffle_partitions(rows.sparkSession)).scalar()
-    salts = F.ceil(F.col("_rows") / share).cast("int")
-    return materialize(counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1))
+def balanced_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be heavily skewed, to a ``table`` with few rows per key.
+
+    The table is broadcast if its measured size allows, and the hot keys are salted otherwise. Null
+    keys match each other.
+    """
+    table, is_small = measure_for_broadcast(table)
+    return null_safe_join(rows, F.broadcast(table), keys, how) if is_small else salted_join(rows, table, keys, how)
 
 
 class Axis(NamedTuple):
@@ -91,8 +101,8 @@ def grid_neighbours(seekers: DataFrame, hosts: DataFrame, axes: Sequence[Axis],
     """Candidate pairs of a seeker ``a`` and a host ``b``, as structs, among which the caller picks the true ones.
 
     Every host with the same ``keys`` that is within the seeker's range on all axes appears exactly once.
-    A host stays in its own cell and a seeker visits the cells that its range overlaps. Both sides are
-    plain shuffles, so adaptive execution splits a crowded cell over several tasks.
+    A host stays in its own cell and a seeker visits the cells that its range overlaps. A crowded
+    cell is split over several tasks.
     """
     visited = [f"_cell_{index}" for index in range(len(axes))]
     ranges = (F.sequence(axis.cell(-axis.below), axis.cell(axis.above)) for axis in axes)
@@ -103,7 +113,7 @@ def grid_neighbours(seekers: DataFrame, hosts: DataFrame, axes: Sequence[Axis],
     visits = visits.select(F.struct(*seekers.columns).alias("a"), F.xxhash64(*keys, *visited).alias("_cell"))
     home = F.xxhash64(*keys, *(axis.cell(0) for axis in axes))
     residents = hosts.select(F.struct(*hosts.columns).alias("b"), home.alias("_cell"))
-    pairs = visits.join(residents.hint("merge"), "_cell").drop("_cell")
+    pairs = salted_join(residents, visits, ["_cell"]).drop("_cell")
     for key in keys:
         pairs = pairs.where(F.col("a")[key] == F.col("b")[key])
     return pairs

@@ -15,7 +15,7 @@ from wakeline.functions.columns import once
 from wakeline.functions.documents import STRICT_JSON, convert, outline, parse_exact
 from wakeline.functions.geo import Box
 from wakeline.functions.text import digest
-from wakeline.operators.sequences import Total, collapse_runs, with_neighbours
+from wakeline.operators.sequences import Total, collapse_runs, number_rows, with_neighbours
 from wakeline.schema import HTTP_OK, LONG, STATE, STATE_COLUMNS, TEXT, record
 from wakeline.session import materialize
 
