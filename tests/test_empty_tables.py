@@ -5,7 +5,11 @@ import pytest
 from wakeline.cli import QUERIES
 from wakeline.plans import stages
 
-TOTALS = {"count_aircraft": [(None, 0, 0, 0)], "approx_distinct_aircraft": [(None, None, 0, 0)]}
+TOTALS = {
+    "count_aircraft": [(None, 0, 0, 0)],
+    "approx_distinct_aircraft": [(None, None, 0, 0)],
+    "publish_latest": [(n, None, 0, None, 30, "history unavailable" if n == 3 else None) for n in range(5)],
+}
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ != stages.__name__])

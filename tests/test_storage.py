@@ -78,8 +78,8 @@ def test_a_failed_compaction_leaves_the_old_table_and_a_repeated_one_keeps_the_c
     assert rows_of(upkeep.compact(table.read(), str(tmp_path)).read(), "ingest_ts", "copies") == [(at(0), 2)]
 
 
-def test_compacted_files_are_sorted_by_aircraft(spark, sample_dir, tmp_path):
-    upkeep.compact(tables.history(spark, sample_dir), str(tmp_path))
+def test_compacted_files_can_be_sorted_by_aircraft(spark, sample_dir, tmp_path):
+    upkeep.compact(tables.history(spark, sample_dir), str(tmp_path), sort=True)
     files = [pq.ParquetFile(file).read(["icao24"])[0].drop_null().to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert files and all(addresses == sorted(addresses) for addresses in files)
 

@@ -216,10 +216,10 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     upkeep.merge_messages(read_table(spark, args.messages, schema.MESSAGES), args.history)
 
 
-@_command(HISTORY, OUTPUT)
+@_command(HISTORY, OUTPUT, _switch(sort="order each file by aircraft and time"))
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Publish the history as few large files, with each repeated report once."""
-    upkeep.compact(read_table(spark, args.history, upkeep.COMPACTED), args.output)
+    upkeep.compact(read_table(spark, args.history, upkeep.COMPACTED), args.output, args.sort)
 
 
 @_command(

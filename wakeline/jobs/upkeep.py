@@ -59,12 +59,12 @@ def merge_messages(messages: DataFrame, history_path: str) -> DataFrame:
     return inserted
 
 
-def compact(history: DataFrame, path: str) -> VersionedTable:
+def compact(history: DataFrame, path: str, sort: bool = False) -> VersionedTable:
     """Publish the history as a new version with each repeated report once, at its earliest ingest time.
 
     ``history`` may be the table's own current version, whose ``copies`` are then carried over. Until
-    the new version is complete, readers keep seeing the old one. Files are sorted by aircraft and
-    time, which compresses well and lets a lookup skip most of them.
+    the new version is complete, readers keep seeing the old one. With ``sort``, files are ordered by
+    aircraft and time: slower to write, but smaller, and a lookup can skip most of their pages.
     """
     copies = F.sum(F.coalesce("copies", F.lit(1))) if "copies" in history.columns else F.count("*")
     distinct = (
@@ -73,7 +73,7 @@ def compact(history: DataFrame, path: str) -> VersionedTable:
         .agg(F.min("ingest_ts").alias("ingest_ts"), copies.alias("copies"))
     )
     table = VersionedTable(history.sparkSession, path, COMPACTED)
-    table.commit(lambda folder: write_history(distinct, folder, sort_by=IDENTITY))
+    table.commit(lambda folder: write_history(distinct, folder, sort_by=IDENTITY if sort else ()))
     return table
 
 

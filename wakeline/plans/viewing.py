@@ -1,14 +1,18 @@
 """Queries on where each aircraft was last seen, and on what viewers ask of that."""
 
+from collections.abc import Collection
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wakeline.functions.clock import DAY, seconds_before
-from wakeline.jobs.serving import LatestTable, export_view
+from wakeline.functions.clock import DAY, epoch_micros, from_epoch_micros, seconds_before
+from wakeline.jobs.serving import LatestTable, export_view, refresh
 from wakeline.operators import changes, latest, requests, views
 from wakeline.plans.inputs import archived_messages
 from wakeline.session import new_workspace
 from wakeline.sources import tables
-from wakeline.sources.published import PULL_INTERVAL
+from wakeline.sources.published import PULL_INTERVAL, PublishedView
 
 
 def current_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +35,39 @@ def export_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_view(tables.history(spark, data_dir), new_workspace(spark, "export")).rows()
 
 
+def _history_at(history: DataFrame, clock: Column, is_available: bool) -> DataFrame:
+    if not is_available:
+        raise OSError("history unavailable")
+    return history.where(F.col("ingest_ts") <= clock)
+
+
+def _what_readers_see(spark: SparkSession, path: str, refresh_no: int) -> DataFrame:
+    rows, status = PublishedView(spark, path).current()
+    return status.select(
+        F.lit(refresh_no).alias("refresh_no"),
+        "updated_at",
+        F.col("count").alias("aircraft_count"),
+        rows.agg(F.max("time_position")).scalar().alias("newest_position"),
+        "pull_interval",
+        "error",
+    )
+
+
+def publish_latest(spark: SparkSession, data_dir: str, days: int = 4, outages: Collection[int] = (3,)) -> DataFrame:
+    """Rehearse the refresh loop on the history's last days, one refresh a day, and show what readers see.
+
+    The history cannot be reached during the refreshes numbered in ``outages``. Row 0 is the state before any.
+    """
+    history, path = tables.history(spark, data_dir), new_workspace(spark, "published")
+    newest = from_epoch_micros(F.lit(history.agg(epoch_micros(F.max("ingest_ts"))).first()[0]).cast("long"))
+    seen = [_what_readers_see(spark, path, 0)]
+    for number in range(1, days + 1):
+        clock = seconds_before(newest, (days - number) * DAY)
+        refresh(PublishedView(spark, path), partial(_history_at, history, clock, number not in outages), number, clock)
+        seen.append(_what_readers_see(spark, path, number))
+    return reduce(DataFrame.unionByName, seen)
+
+
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's latest rows, merge the messages into them, and return the merged table."""
     table = LatestTable(spark, new_workspace(spark, "latest"))
