@@ -1,5 +1,7 @@
 """Where each aircraft was last seen, and the form in which that is served."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,10 +78,9 @@ def merge_latest(stored: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def served(states: DataFrame, *leading: str) -> DataFrame:
-    """Reports as viewers get them: no null text, a stripped callsign and measures at two decimals."""
-    return states.select(
-        *leading,
+@cache
+def _served_columns() -> tuple[Column, ...]:
+    return (
         empty_if_null("icao24").alias("icao24"),
         strip(empty_if_null("callsign")).alias("callsign"),
         empty_if_null("origin_country").alias("origin_country"),
@@ -91,6 +92,11 @@ def served(states: DataFrame, *leading: str) -> DataFrame:
     )
 
 
+def served(states: DataFrame, *leading: str) -> DataFrame:
+    """Reports as viewers get them: no null text, a stripped callsign and measures at two decimals."""
+    return states.select(*leading, *_served_columns())
+
+
 def latest_view(states: DataFrame) -> DataFrame:
     """The served form of each aircraft's latest row. A null and an empty address stay two rows."""
     return served(latest_per_aircraft(states))

@@ -1,6 +1,7 @@
 """Keyed JSON messages: encoding, lenient decoding, and finding what decoding would silently lose."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def field_texts(payload: Column, fields: Sequence[str]) -> Column:
     return parse_exact(payload, record(**dict.fromkeys(fields, TEXT)))
 
 
-def _decoded(payload: Column, fields: Sequence[str]) -> Column:
+@cache
+def _decoded(fields: tuple[str, ...]) -> Column:
     """The typed ``state`` and the names of its ``bad_fields``; null unless the payload is a JSON object.
 
     Most payloads are read straight into their types. Only one with a quoted or unfit value is read
@@ -50,6 +52,7 @@ def _decoded(payload: Column, fields: Sequence[str]) -> Column:
         unfit = (F.when(texts[name].isNotNull() & value.isNull(), name) for name, value in values.items())
         return F.when(texts.isNotNull(), decoding(state, F.concat_ws(",", *unfit)))
 
+    payload = F.col("payload")
     typed = parse_exact(payload, record(**{name: STATE[name].dataType for name in fields}))
     return F.coalesce(
         let(typed, lambda state: F.when(state.isNotNull(), decoding(state, F.lit("")))),
@@ -62,7 +65,7 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = STATE_COLUMNS,
 
     A field that is missing or does not convert is null, and unknown fields are ignored.
     """
-    decoded = unless_null(_decoded(F.col("payload"), fields)["state"])
+    decoded = unless_null(_decoded(tuple(fields))["state"])
     return messages.select(*keep, decoded.alias("state")).select(*keep, "state.*")
 
 
@@ -83,7 +86,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
         .when(has_text("_decoded.bad_fields"), "bad_field")
         .when(empty_if_null("_decoded.state.icao24") == "", "no_key")
     )
-    return messages.withColumn("_decoded", once(_decoded(payload, STATE_COLUMNS))).select(
+    return messages.withColumn("_decoded", once(_decoded(STATE_COLUMNS))).select(
         *messages.columns,
         "_decoded.state.*",
         reason.alias("reason"),
