@@ -168,6 +168,14 @@ def test_crossing_unnamed_and_interrupted_tracks_are_told_apart(spark):
     assert len({track_id for track_id, _ in found}) == 4
 
 
+def test_an_address_is_shared_if_it_leaps_or_is_in_two_places_but_not_for_a_glitch(spark):
+    here, there = [(0, 0), (0, 3)], [(1, 50), (1, 53)]
+    rows = flight("leaping", 0, here) + flight("leaping", 30, there)
+    rows += flight("twice", 0, here) + flight("twice", 0, there)
+    rows += flight("glitchy", 0, here) + [report("glitchy", 90), report("glitchy", None), report(None, 1)]
+    assert rows_of(shared_address.shared_addresses(history_of(spark, rows)), "icao24") == [("leaping",), ("twice",)]
+
+
 def test_real_aircraft_under_one_address_are_separated_again(history):
     chosen = history.where(F.col("icao24").rlike("^[1-9a-f]"))
     sender = {row[1:]: row[0] for row in rows_of(chosen, "icao24", "time_position", "latitude", "longitude")}

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_matches_sql, at, history_of, messages_of, report, rows_of
 from wakeline.jobs.producer import SNAPSHOT_HEADERS, republish_history
-from wakeline.plans import stages_sql, streams, streams_sql
+from wakeline.plans import stages, stages_sql, streams, streams_sql
 from wakeline.schema import HISTORY, MESSAGES, RECEIPTS
 from wakeline.sources import tables
 from wakeline.sources.history import HistoryTable, stream_history
@@ -99,6 +99,15 @@ def test_ingest_stamps_the_processing_time(spark, sample_dir):
         assert started <= stamp <= at(time.time()) and stamp.microsecond % 1000 == 0
 
 
+def test_a_batch_of_messages_gets_one_ingest_time(spark, awkward_dir):
+    started = at(time.time())
+    stamped = stages.stamp_ingest_time(spark, awkward_dir)
+    sql = f"SELECT icao24, last_contact FROM ({stages_sql.DECODE_MESSAGES})"
+    assert_matches_sql(stamped.drop("ingest_ts"), awkward_dir, sql)
+    ((stamp,),) = set(rows_of(stamped, "ingest_ts"))
+    assert started <= stamp <= at(time.time())
+
+
 def test_publishing_is_exactly_once_across_a_crash(spark, awkward_dir, tmp_path):
     sent = MessageLog(spark, str(tmp_path / "sent"), SNAPSHOT_HEADERS)
     start = crashing(lambda fetches, run: start_publishing(fetches, sent, run))

@@ -34,6 +34,8 @@ CURRENT_VIEW = f"SELECT * FROM {VIEW}"
 
 VISIBLE_AIRCRAFT = f"SELECT * FROM {VIEW} WHERE NOT on_ground"
 
+AIRBORNE_AIRCRAFT = f"{VISIBLE_AIRCRAFT} ORDER BY time_position DESC NULLS LAST, icao24"
+
 EXPORT_LATEST = f"SELECT {LIST_POSITION}, {SERVED_LIST} FROM {LATEST} l"
 
 PUBLISH_LATEST = f"""
