@@ -32,6 +32,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_a_table_with_too_few_splits_is_spread(spark, data_root, tmp_path, capsys):
+    single_file = tables.messages(spark, str(data_root / "sf0.1"), spread=True)
+    cores = spark.sparkContext.defaultParallelism
+    assert single_file.select(F.spark_partition_id()).distinct().count() == min(cores, 8)
+
+    single_file.repartition(cores).write.parquet(str(tmp_path / "state_messages.parquet"))
+    tables.messages(spark, str(tmp_path), spread=True).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_creating_again_changes_nothing_and_appends_keep_repeats(spark, tmp_path):
     countries = ["Ixmara/Tolu", "Ulmeria, Federation of", "Côte d'Ysmer", "누리벨", "007", None]
     rows = history_of(spark, [report("a", 1, origin_country=country) for country in countries])

@@ -86,7 +86,7 @@ def validate_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unusable and distinct values of every state field, per day of ingest."""
-    return quality.profile(tables.spread(tables.history(spark, data_dir)))
+    return quality.profile(tables.history(spark, data_dir, spread=True))
 
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:

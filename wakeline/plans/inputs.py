@@ -8,12 +8,12 @@ from wakeline.sources import tables
 
 def archived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's messages, spread over the cores."""
-    return tables.spread(tables.messages(spark, data_dir))
+    return tables.messages(spark, data_dir, spread=True)
 
 
 def fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's fetches, spread over the cores."""
-    return tables.spread(tables.snapshots(spark, data_dir))
+    return tables.snapshots(spark, data_dir, spread=True)
 
 
 def parsed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

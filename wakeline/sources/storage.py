@@ -5,7 +5,7 @@ at a time. Nothing is ever deleted here: retire old versions with the storage's
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +35,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
+def data_file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The length in bytes of each data file at or under ``path``, listed only as far as it is consumed."""
+    system, location = _resolve(spark, path)
+    files = system.listFiles(location, True)
+    while files.hasNext():
+        file = files.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            yield file.getLen()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,10 +1,15 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder of files)."""
+"""The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder of files).
+
+Ask for a table with ``spread`` ahead of costly work per row, so that a small one still uses every core.
+"""
+
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wakeline import schema
-from wakeline.sources.storage import file_size
+from wakeline.sources.storage import data_file_sizes
 
 _SPLIT_BYTES = 128 << 20
 _WORTH_A_TASK_BYTES = 256 << 10
@@ -21,47 +26,44 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan that has fewer splits than there are cores, ahead of costly work per row.
-
-    A table that is large enough to keep the cores busy is returned as it is, without a shuffle.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
-        return rows
-    size = sum(file_size(spark, file) for file in files)
-    splits = max(len(files), size // _SPLIT_BYTES)
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+def _read_spread(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """A table shared out over the cores if its scan has too few splits. A large one is not shuffled."""
+    rows, cores = read_table(spark, path, declared), spark.sparkContext.defaultParallelism
+    sizes = list(islice(data_file_sizes(spark, path), cores))
+    splits = max(len(sizes), sum(sizes) // _SPLIT_BYTES)
+    tasks = min(cores, sum(sizes) // _WORTH_A_TASK_BYTES)
     return rows.repartition(tasks) if tasks > splits else rows
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _input(spark: SparkSession, data_dir: str, name: str, declared: StructType, spread: bool = False) -> DataFrame:
+    return (_read_spread if spread else read_table)(spark, f"{data_dir}/{name}.parquet", declared)
+
+
+def history(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Every stored state report with its ingest time."""
-    return read_table(spark, f"{data_dir}/state_history.parquet", schema.HISTORY)
+    return _input(spark, data_dir, "state_history", schema.HISTORY, spread)
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The archived message log: keyed JSON payloads in order of arrival."""
-    return read_table(spark, f"{data_dir}/state_messages.parquet", schema.MESSAGES)
+    return _input(spark, data_dir, "state_messages", schema.MESSAGES, spread)
 
 
-def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshots(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """One row per fetch, with the response as it came."""
-    return read_table(spark, f"{data_dir}/state_snapshots.parquet", schema.SNAPSHOTS)
+    return _input(spark, data_dir, "state_snapshots", schema.SNAPSHOTS, spread)
 
 
 def receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The senders' record of each batch of messages."""
-    return read_table(spark, f"{data_dir}/send_receipts.parquet", schema.RECEIPTS)
+    return _input(spark, data_dir, "send_receipts", schema.RECEIPTS)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What viewers searched for and selected."""
-    return read_table(spark, f"{data_dir}/viewer_requests.parquet", schema.REQUESTS)
+    return _input(spark, data_dir, "viewer_requests", schema.REQUESTS)
 
 
 def boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched areas."""
-    return read_table(spark, f"{data_dir}/watch_boxes.parquet", schema.BOXES)
+    return _input(spark, data_dir, "watch_boxes", schema.BOXES)
