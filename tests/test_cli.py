@@ -56,6 +56,8 @@ def test_upkeep_commands(cli, size):
     cli(f"extract {stored} --output {{out}}/north-east --lamin 0 --lomin 0 --lamax 90 --lomax 180")
     cli(f"sample {stored} --output {{out}}/sample --share 0.5")
     cli(f"republish {stored} --log {{out}}/log")
+    cli(f"keep-latest {stored} --output {{out}}/view --checkpoint {{out}}/progress --drain")
+    assert json.loads(cli("status --view {out}/view"))["count"] == size("view/refresh=0/flights") > 0
     assert before < total == size("kept") + size("archive") == size("clean") + size("faulty") == size("log")
     assert all(0 < size(name) < total for name in ("compact", "north-east", "sample"))
 
@@ -67,6 +69,10 @@ def test_view_commands(cli, size):
     status = json.loads(cli("status --view {out}/view"))
     assert status["pull_interval"] == 5 and status["count"] == size("queried") == size("latest/version=0")
 
+    listing = cli("show --view {out}/view --grounded --search 000000")
+    assert [line.split("|")[2] for line in listing.splitlines() if line.startswith("|")] == ["icao24", "000000"]
+    assert "geo_altitude" in cli("show --view {out}/view --select 000000")
+
 
 def test_stream_commands(spark, data_root, tmp_path, cli, size):
     for name in ("state_messages", "state_snapshots", "send_receipts"):

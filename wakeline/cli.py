@@ -15,6 +15,8 @@ from wakeline import schema
 from wakeline.functions.geo import EVERYWHERE, Box
 from wakeline.jobs import extracts, producer, serving, upkeep
 from wakeline.jobs.chain import run_chain
+from wakeline.operators import views
+from wakeline.operators.latest import with_list_position
 from wakeline.plans import history, learning, messaging, movement, publishing, stages, streams, traffic, viewing
 from wakeline.session import build_session
 from wakeline.sources.history import HistoryTable, read_history, stream_history
@@ -78,6 +80,7 @@ MESSAGES = _required(messages="folder of archived messages")
 SNAPSHOTS = _required(snapshots="folder of fetched snapshots") | _switch(raw="each file there is one JSON response")
 LOG = _required(log="folder of the message log")
 OUTPUT = _required(output="folder to write to")
+VIEW = _required(view="folder of a published or exported view")
 QUARANTINE = _required(quarantine="folder for the faulty rows")
 REPORT = _optional(report="folder for each fetch's status, time and record count")
 BACKLOG = _optional(history="folder of existing history", messages="folder of archived messages")
@@ -194,12 +197,29 @@ def keep_latest(spark: SparkSession, args: Arguments) -> None:
     LiveView(spark, args.output).start_on_reports(stream_history(spark, args.history), _run(args)).awaitTermination()
 
 
-@_command(_required(view="folder of a published or exported view"))
+@_command(VIEW)
 def status(spark: SparkSession, args: Arguments) -> None:
     """Print a view's time, count, pull interval and error."""
     print(json.dumps(PublishedView(spark, args.view).status().first().asDict()))
 
 
+@_command(
+    VIEW,
+    _switch(exported="the view was written as JSON by export or chain", grounded="list aircraft on the ground too"),
+    _optional(default="", search="piece of a callsign or address"),
+    _optional(select="address whose detail card to show instead of the list"),
+    _optional(int, 20, lines="number of lines to show"),
+)
+def show(spark: SparkSession, args: Arguments) -> None:
+    """Show the top of a view's aircraft list, or one aircraft's detail card."""
+    view = PublishedView(spark, args.view, file_format="json" if args.exported else "parquet").rows()
+    if args.select is not None:
+        views.detail_cards(views.find(view, args.select)).show(truncate=False, vertical=True)
+    else:
+        found = views.search(views.hide_grounded(view, not args.grounded), args.search)
+        views.list_entries(with_list_position(found)).show(args.lines, truncate=False)
+
+
 @_command(OUTPUT, BACKLOG)
 def upsert(spark: SparkSession, args: Arguments) -> None:
     """Build the table of latest rows from a history, merge messages into it, or both."""

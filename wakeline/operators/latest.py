@@ -107,9 +107,14 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_last("time_position"), F.asc_nulls_first("icao24")]
 
 
+def with_list_position(aircraft: DataFrame) -> DataFrame:
+    """The aircraft, newest first, numbered from 1 by ``list_position``."""
+    return number_rows(aircraft, newest_first(), "list_position")
+
+
 def listed(latest: DataFrame) -> DataFrame:
-    """Latest rows in served form, newest first, numbered by ``list_position``."""
-    return served(number_rows(latest, newest_first(), "list_position"), "list_position")
+    """Latest rows, numbered while a null address still differs from an empty one, and then served."""
+    return served(with_list_position(latest), "list_position")
 
 
 def fleet_counts(latest: DataFrame) -> DataFrame:
