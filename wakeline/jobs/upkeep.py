@@ -14,7 +14,7 @@ from wakeline.operators.messages import decode_messages, inspect_messages, stamp
 from wakeline.operators.quality import faults, is_faulty
 from wakeline.schema import HISTORY, LONG, STATE, STATE_COLUMNS, TEXT, record
 from wakeline.session import materialize, materialize_measured
-from wakeline.sources.history import HistoryTable, read_history, write_history
+from wakeline.sources.history import HistoryTable, read_history, with_storable_country, write_history
 from wakeline.sources.storage import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def backfill(table: HistoryTable, history: DataFrame | None = None, messages: Da
     if history is not None:
         table.append(history)
     if messages is not None:
-        table.append(stamp_ingest_time(decode_messages(messages)))
+        table.append(with_storable_country(stamp_ingest_time(decode_messages(messages))))
 
 
 def merge_messages(messages: DataFrame, history_path: str) -> DataFrame:
@@ -54,7 +54,7 @@ def merge_messages(messages: DataFrame, history_path: str) -> DataFrame:
     )
     inserted, measured = materialize_measured(unseen, reports=F.count("*"))
     if measured["reports"]:
-        write_history(stamp_ingest_time(inserted), history_path, append=True)
+        write_history(with_storable_country(stamp_ingest_time(inserted)), history_path, append=True)
     logger.info("inserted %d reports into %s", measured["reports"], history_path)
     return inserted
 

@@ -24,6 +24,9 @@ _SHUFFLED_ROW_BYTES = 100
 # Enough that a small country rarely shares a bucket with a large one and is split up along with it.
 _COUNTRY_BUCKETS = 2000
 _STREAM_COMMIT_LOG = "_spark_metadata"
+_MAX_FOLDER_NAME_BYTES = 255
+# The characters that take three bytes in a partition folder's name.
+_ESCAPED_IN_FOLDER_NAMES = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 
 def target_file_size(spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES) -> AbstractContextManager:
@@ -38,6 +41,14 @@ def target_file_size(spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES)
     )
 
 
+def with_storable_country(rows: DataFrame) -> DataFrame:
+    """Turn a country that cannot name a folder into null, like any other value that does not fit its field."""
+    country = F.col(PARTITION_COLUMN)
+    name = F.concat(F.lit(f"{PARTITION_COLUMN}="), F.regexp_replace(country, _ESCAPED_IN_FOLDER_NAMES, "%00"))
+    is_storable = (F.octet_length(name) <= _MAX_FOLDER_NAME_BYTES) & ~country.contains("\0")
+    return rows.withColumn(PARTITION_COLUMN, F.when(is_storable, country))
+
+
 def balanced(rows: DataFrame) -> DataFrame:
     """Bring each country's rows together, splitting large countries over several tasks."""
     buckets = max(shuffle_partitions(rows.sparkSession), _COUNTRY_BUCKETS)

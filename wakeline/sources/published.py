@@ -50,10 +50,10 @@ class PublishedView(NumberedFolders):
 
     def status(self, up_to: int | None = None) -> DataFrame:
         """One row: ``updated_at``, ``count``, ``pull_interval`` and ``error`` after the newest refresh."""
-        numbers = self.numbers(up_to)
-        if not numbers:
+        folder = self.newest(up_to)
+        if folder is None:
             return self.spark.range(1).select(*self._status_columns(F.lit(None), F.lit(0)))
-        return self.spark.read.schema(STATUS).json(f"{self.folder(numbers[-1])}/status")
+        return self.spark.read.schema(STATUS).json(f"{folder}/status")
 
     def rows(self, up_to: int | None = None) -> DataFrame:
         """The aircraft of the newest good refresh."""

@@ -84,6 +84,13 @@ class NumberedFolders:
         published = sorted(int(number) for label, _, number in names if label == self.label)
         return [number for number in published if up_to is None or number <= up_to]
 
+    def newest(self, up_to: int | None = None) -> str | None:
+        """The folder with the highest number, optionally up to one. Finding that very number takes no listing."""
+        if up_to is not None and exists(self.spark, self.folder(up_to)):
+            return self.folder(up_to)
+        numbers = self.numbers(up_to)
+        return self.folder(numbers[-1]) if numbers else None
+
     def next_number(self) -> int:
         """The number after the highest published one."""
         return max(self.numbers(), default=-1) + 1
@@ -138,7 +145,7 @@ class VersionedTable(NumberedFolders):
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The newest version, or the newest up to a number; no rows if there is none."""
-        numbers = self.numbers(up_to)
-        if not numbers:
+        folder = self.newest(up_to)
+        if folder is None:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder(numbers[-1])).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)

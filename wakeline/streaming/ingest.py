@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.jobs.producer import REGIONAL, Producer, publish_snapshots
 from wakeline.operators.messages import decode_messages, stamp_ingest_time
-from wakeline.sources.history import PARTITION_COLUMN, HistoryTable, balanced, target_file_size
+from wakeline.sources.history import PARTITION_COLUMN, HistoryTable, balanced, target_file_size, with_storable_country
 from wakeline.sources.message_log import MessageLog
 from wakeline.sources.storage import AppendLog, NumberedFolders, make_folder
 from wakeline.streaming.runner import Run
@@ -31,7 +31,7 @@ def start_ingest(messages: DataFrame, table: HistoryTable, run: Run) -> Streamin
         raise ValueError(f"{table.name} was filled in batch; a stream's commit log would hide those rows")
     if table.has_streamed_batches():
         run.must_have_written(table.name)
-    rows = balanced(stamp_ingest_time(decode_messages(messages)))
+    rows = balanced(with_storable_country(stamp_ingest_time(decode_messages(messages))))
     with target_file_size(table.spark):
         return run.writer(rows).toTable(table.name, format=table.provider, partitionBy=PARTITION_COLUMN)
 
