@@ -2,8 +2,9 @@ import random
 
 import pytest
 
-from tests.support import NAN, history_of, report, rows_of
-from wakeline.operators import changes, latest, views
+from tests.support import NAN, frame, history_of, report, rows_of
+from wakeline.operators import changes, latest, requests, views
+from wakeline.schema import REQUESTS
 
 REPORTS = [
     report("71aa01", 100, callsign="KAL1 ", on_ground=False),
@@ -65,6 +66,18 @@ def test_search_is_literal_and_lower_cases_all_but_the_address(view, text, found
     assert addresses(views.search(views.hide_grounded(view), text)) == found
 
 
+def test_searches_of_any_length_agree_with_plain_containment(spark):
+    rng = random.Random(9)
+    callsigns = ["".join(rng.choices("ab\N{SMALL AIRPLANE}", k=length)) for length in (0, 1, 7, 8, 9, 30, 400)]
+    texts = [name[start : start + length] for name in callsigns for start in (0, 1, 21) for length in (1, 8, 9, 300)]
+    searches = frame(spark, REQUESTS, ({"request_id": n, "search_text": text} for n, text in enumerate(texts)))
+    fleet = history_of(spark, [report(str(number), number, callsign=name) for number, name in enumerate(callsigns)])
+
+    hits = [[str(number) for number, name in enumerate(callsigns) if text in name] for text in texts]
+    expected = [(number, len(found), found[-1]) for number, found in enumerate(hits)]
+    assert rows_of(requests.answer_searches(searches, latest.latest_view(fleet))) == expected
+
+
 def test_find_is_exact_and_sees_grounded_aircraft(view):
     assert rows_of(views.find(view, "71aa02"), "time_position") == [(250,)]
     assert views.find(view, "71aa03").isEmpty()

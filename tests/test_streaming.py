@@ -154,10 +154,10 @@ def test_a_micro_batch_writes_one_file_per_small_country(spark, sample_dir, tmp_
 def test_a_country_that_cannot_name_a_folder_does_not_stop_the_ingest(spark, log, run, table):
     # The garbled countries are made up for the test.
     storable = ["x" * 240, "/" * 80, "누" * 80, "..", " a\n*?[{#\\ "]
-    unstorable = ["x" * 241, "/" * 81, "누" * 81, "a\0b"]
+    unstorable = ["x" * 241, "/" * 81, "누" * 81, "a\0b", "__HIVE_DEFAULT_PARTITION__"]
     log.append(messages_of(spark, [report("a", 1, origin_country=country) for country in storable + unstorable]))
     start_ingest(log.read_stream(), table, run).awaitTermination()
-    assert [country for (country,) in rows_of(table.read(), "origin_country")] == sorted(storable) + [None] * 4
+    assert [country for (country,) in rows_of(table.read(), "origin_country")] == sorted(storable) + [None] * 5
 
 
 def test_streams_and_batches_refuse_to_share_a_history(spark, tmp_path, log, run, table):

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import epoch_seconds
+from wakeline.functions.columns import ColumnOrName
 from wakeline.functions.text import empty_if_null, has_text
 from wakeline.operators.joins import balanced_join, measure_for_broadcast
 from wakeline.operators.latest import drop_unpositioned
@@ -46,12 +47,18 @@ def positions_when_asked(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def _grams(text: ColumnOrName) -> Column:
+    """The next ``SHORT_TEXT`` characters from every position of a text, its end included, in linear time."""
+    # Java would also start a match between the two halves of a character beyond the basic plane.
+    whole_character = r"(?![\x{DC00}-\x{DFFF}])"
+    return F.regexp_extract_all(text, F.lit(f"(?s){whole_character}(?=(.{{0,{SHORT_TEXT}}}))"))
+
+
 def _short_substrings(text: Column) -> Column:
-    def starting_at(start: Column) -> Column:
-        longest = F.least(F.length(text) - start + 1, F.lit(SHORT_TEXT))
-        return F.transform(F.sequence(F.lit(0), longest), lambda length: F.substring(text, start, length))
+    def prefixes(gram: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.length(gram)), lambda length: F.substring(gram, 1, length))
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), starting_at))
+    return F.flatten(F.transform(F.array_distinct(_grams(text)), prefixes))
 
 
 def _long_matches(aircraft: DataFrame, terms: DataFrame) -> DataFrame:
@@ -64,12 +71,11 @@ def _long_matches(aircraft: DataFrame, terms: DataFrame) -> DataFrame:
     grams = (
         aircraft.select("aircraft_no", "on_ground", "rank", F.explode("texts").alias("text"))
         .where(F.length("text") > SHORT_TEXT)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text") - SHORT_TEXT)))
-        .withColumn("gram", F.substring("text", "start", SHORT_TEXT))
+        .select("*", F.posexplode(_grams("text")).alias("offset", "gram"))
     )
     return (
         balanced_join(grams, beginnings, ["gram"])
-        .select("aircraft_no", "on_ground", "rank", F.substring("text", "start", "length").alias("term"))
+        .select("aircraft_no", "on_ground", "rank", F.substring("text", F.col("offset") + 1, "length").alias("term"))
         .distinct()
         .drop("aircraft_no")
     )

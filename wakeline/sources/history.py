@@ -25,6 +25,7 @@ _SHUFFLED_ROW_BYTES = 100
 _COUNTRY_BUCKETS = 2000
 _STREAM_COMMIT_LOG = "_spark_metadata"
 _MAX_FOLDER_NAME_BYTES = 255
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The characters that take three bytes in a partition folder's name.
 _ESCAPED_IN_FOLDER_NAMES = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
@@ -45,7 +46,8 @@ def with_storable_country(rows: DataFrame) -> DataFrame:
     """Turn a country that cannot name a folder into null, like any other value that does not fit its field."""
     country = F.col(PARTITION_COLUMN)
     name = F.concat(F.lit(f"{PARTITION_COLUMN}="), F.regexp_replace(country, _ESCAPED_IN_FOLDER_NAMES, "%00"))
-    is_storable = (F.octet_length(name) <= _MAX_FOLDER_NAME_BYTES) & ~country.contains("\0")
+    fits = F.octet_length(name) <= _MAX_FOLDER_NAME_BYTES
+    is_storable = fits & ~country.contains("\0") & (country != _NULL_PARTITION)
     return rows.withColumn(PARTITION_COLUMN, F.when(is_storable, country))
 
 
