@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import DAY, HOUR
+from wakeline.functions.clock import HOUR
 from wakeline.functions.reports import is_plausible
 from wakeline.operators.sequences import CHUNK, IS_OWN, map_groups, overlapping_chunks
 from wakeline.operators.tracks import per_contact
@@ -15,9 +15,10 @@ INITIAL_VARIANCE = 100.0
 READING_VARIANCE = 100.0
 ACCELERATION_NOISE = 0.01
 
-# The filter forgets its start geometrically, and slowest when readings are 300 seconds apart: by a
-# factor of 3.7 per reading. Six hours later the start weighs under 1e-30, far below a double's precision.
-_WARM_UP_SECONDS = 6 * HOUR
+# The filter forgets its start geometrically, by a factor of about 3.7 per 300 seconds at the slowest.
+# Three hours later the start weighs under 1e-19, which is below a double's precision.
+_WARM_UP_SECONDS = 3 * HOUR
+_CHUNK_SECONDS = 12 * HOUR
 
 
 def _filter_runs(readings: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
@@ -51,14 +52,14 @@ def _filter_runs(readings: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
 def smoothed_altitudes(history: DataFrame) -> DataFrame:
     """The filtered ``altitude`` and ``climb_rate`` after each reading. A long gap restarts the filter.
 
-    An address that never pauses is still filtered a day at a time, in parallel: each day starts with
+    An address that never pauses is still filtered in parallel, half a day at a time: each part starts with
     a warm-up on the hours before it, which leaves no trace of the cut in the result.
     """
     readings = per_contact(history.where(is_plausible("baro_altitude")), reading=F.col("baro_altitude"))
     previous_contact = F.lag("last_contact").over(Window.partitionBy("icao24", CHUNK).orderBy("last_contact"))
     in_order = (
-        overlapping_chunks(readings, "last_contact", DAY, back=_WARM_UP_SECONDS)
-        .withColumn("gap", F.coalesce(F.col("last_contact") - previous_contact, F.lit(DAY)))
+        overlapping_chunks(readings, "last_contact", _CHUNK_SECONDS, back=_WARM_UP_SECONDS)
+        .withColumn("gap", F.coalesce(F.col("last_contact") - previous_contact, F.lit(_CHUNK_SECONDS)))
         .withColumn("restarts", F.col("gap") > RESTART_AFTER_SECONDS)
         .drop(CHUNK)
     )
