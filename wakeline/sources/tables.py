@@ -26,7 +26,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def _read_spread(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def read_spread(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """A table shared out over the cores if its scan has too few splits. A large one is not shuffled."""
     rows, cores = read_table(spark, path, declared), spark.sparkContext.defaultParallelism
     sizes = list(islice(data_file_sizes(spark, path), cores))
@@ -36,7 +36,7 @@ def _read_spread(spark: SparkSession, path: str, declared: StructType) -> DataFr
 
 
 def _input(spark: SparkSession, data_dir: str, name: str, declared: StructType, spread: bool = False) -> DataFrame:
-    return (_read_spread if spread else read_table)(spark, f"{data_dir}/{name}.parquet", declared)
+    return (read_spread if spread else read_table)(spark, f"{data_dir}/{name}.parquet", declared)
 
 
 def history(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
