@@ -23,6 +23,8 @@ _LEVEL = 6
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 # Zstandard stores a block as it is unless it shrinks, which would make all languages tie on a few words.
 _PADDING = bytes(64)
+# A long text is compressed in segments, or it would soon be a better dictionary for itself than any language's.
+_SEGMENT_BYTES = 4096
 # The margin at which the score has come most of the way (1 - 1/e) to 1.
 _CLEAR_MARGIN = 0.05
 
@@ -32,6 +34,11 @@ def _prose(text: str) -> bytes:
     return b" ".join([b"", *text.lower().encode().translate(_LETTERS_ONLY).split(), b""])
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, prose: bytes) -> int:
+    starts = range(0, len(prose), _SEGMENT_BYTES)
+    return sum(len(compressor.compress(prose[start : start + _SEGMENT_BYTES] + _PADDING)) for start in starts)
+
+
 class LanguageModel:
     """One dictionary per language, the most common language first."""
 
@@ -53,8 +60,8 @@ class LanguageModel:
         best, margin = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         judged = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False))
         if self.languages and len(judged):
-            proses = [_prose(text) + _PADDING for text in texts.take(judged).to_pylist()]
-            sizes = np.array([[len(each.compress(prose)) for prose in proses] for each in self._compressors])
+            proses = [_prose(text) for text in texts.take(judged).to_pylist()]
+            sizes = np.array([[_compressed_size(each, prose) for prose in proses] for each in self._compressors])
             best[judged] = np.array(self.languages, dtype=object)[sizes.argmin(axis=0)]
             sizes.sort(axis=0)
             margin[judged] = 1 - sizes[0] / sizes[1] if len(sizes) > 1 else 1
