@@ -97,7 +97,8 @@ def test_all_pairs_of_different_sets_are_listed_once(spark):
 
 def test_odd_rows_and_the_exact_threshold(spark):
     at_threshold = [numbered(0, 12), numbered(0, 14), numbered(100, 183), numbered(100, 204)]
-    short = ["One\tTWO", "one two\n", "two one", "one two one", "É", "é", "a\u00a0b", "a b", "x " * 5, "x " * 99, "x " * 4]
+    short = ["One\tTWO", "one two\n", "two one", "one two one", "É", "é", "a\u00a0b", "a b"]
+    short += ["x " * 4, "x " * 5, "x " * 99]
     rows = [*ODD_ROWS, *enumerate([*at_threshold, *short, ODD_ROWS[4][1][50_000:], ODD_ROWS[8][1], ""])]
     expected = list(brute_force(rows))
     assert {(1, 10, 0), (3, 100, 3)} <= set(expected)

@@ -7,7 +7,7 @@ from wakeline.llm import language, queries
 
 # Two made-up languages.
 SYLLABLES = {"ka": "ka to mi ru sen la bo", "zh": "zhu quo vej wix dyp ñø"}
-TRAINING = [(number, prose(number, 300, SYLLABLES[lang]), lang) for number, lang in enumerate(["ka", "zh"] * 20 + ["ka"])]
+TRAINING = [(seed, prose(seed, 300, SYLLABLES[lang]), lang) for seed, lang in enumerate(["ka", "zh"] * 20 + ["ka"])]
 
 
 @pytest.fixture(scope="module")

@@ -44,7 +44,8 @@ def test_the_search_stops_early_on_clustered_vectors():
 
 def test_the_querys_recall_against_brute_force(spark, sample_dir):
     rows = sorted(table_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
-    assert_high_recall(queries.nearest_vectors(spark, sample_dir).collect(), np.array([row["embedding"] for row in rows]))
+    vectors = np.array([row["embedding"] for row in rows])
+    assert_high_recall(queries.nearest_vectors(spark, sample_dir).collect(), vectors)
 
 
 def test_recall_over_several_shards_and_blocks(spark):

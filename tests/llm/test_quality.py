@@ -34,12 +34,14 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     assert len(rows) == len(table_rows(sample_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        tested = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in tested]) > 0.9
 
 
 def test_odd_rows_and_labels_have_defined_results(spark):
     docs = documents(spark, [*ODD_ROWS, *((number, made_up_text(number)) for number in range(120))])
-    labels = [(number, number % 2) for number in range(80)] + [(None, 1), (5, None), (6, 7), (906, 0), (906, 1), (-4, 0)]
+    labels = [(number, number % 2) for number in range(80)]
+    labels += [(None, 1), (5, None), (6, 7), (906, 0), (906, 1), (-4, 0)]
     model = quality.fit(docs, spark.createDataFrame(labels, LABELS), max_examples=60)
     assert np.array_equal(model.vectors, quality.word_vectors(docs.repartition(1)))
     rows = quality.score(docs, model).collect()

@@ -79,7 +79,8 @@ def test_the_model_carries_the_rules_over_to_unknown_hosts(spark):
 
 def test_without_examples_everything_is_allowed(spark):
     assert not urls.judge(pages(spark, []), queries.URL_RULES).collect()
-    assert urls.judge(pages(spark, ["http://a.test/"]), []).select("verdict", "block_probability").first() == ("allow", 0.5)
+    judged = urls.judge(pages(spark, ["http://a.test/"]), []).first()
+    assert (judged.verdict, judged.block_probability) == ("allow", 0.5)
 
 
 def test_the_query_judges_every_page_and_its_model_agrees_with_the_rules(spark, sample_dir):
