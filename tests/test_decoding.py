@@ -16,7 +16,9 @@ from wakeline.schema import SNAPSHOTS
 
 PAYLOAD = '{"icao24":"a\\"b","last_contact":12,"on_ground":true,"sensors":[1,[2]],"x":{"icao24":null},"velocity":-1.5}'
 BODY = '{"time":7,"states":[["a",1,[2,3],null],[],{"b":[4]},"[5]",[true]],"x":[[1]]}'
-INSERTIONS = [*'{}[]":,\\ \n-0.e', "null", "é", '"icao24":', '"states":[[1]],', "NaN"]
+INSERTIONS = [*'{}[]":,\\ \n-0.e', "null", "é", '"icao24":', '"states":[[1]],', "NaN", '],"z":[']
+# Texts that end an array around them and go on as if inside an object.
+BREAKOUTS = ['{"icao24":"y"}],"z":[1', '{"icao24":"x"}],"complete":true}', '{"a":1} ] ,\n"values":[{"icao24":"other"}']
 JSON_TYPES = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array"}
 INVALID = object()
 DOCUMENTS = 4000
@@ -31,7 +33,7 @@ def damaged(text: str) -> list[str]:
         changed = document[:start] + rng.choice(["", rng.choice(INSERTIONS)]) + document[end:]
         return damage(changed) if rng.random() < 0.4 else changed
 
-    return [damage(text) for _ in range(DOCUMENTS)]
+    return [damage(text) for _ in range(DOCUMENTS)] + BREAKOUTS
 
 
 def parsed(text: str):
@@ -70,6 +72,15 @@ def test_the_census_sees_every_top_level_field(spark, payloads):
     assert {row[:2]: row[2] for row in census} == fields
 
 
+@pytest.mark.parametrize("other", ["1", '"1"'])
+def test_only_decimal_numbers_convert_whatever_the_other_fields_hold(spark, other):
+    values = {'"NaN\\t"': None, '"1d\\n"': None, '"0x1p3"': None, '"2\\n"': None, "1e999": None, '"-1e999"': None}
+    values |= {"1e308": 1e308, '"-.5E1"': -5.0}
+    payloads = [f'{{"icao24":"a","velocity":{value},"category":{other}}}' for value in values]
+    rows = rows_of(inspect_messages(messages_of(spark, payloads)), "sequence_no", "velocity", "bad_fields")
+    assert [row[1:] for row in sorted(rows)] == [(value, None if value else "velocity") for value in values.values()]
+
+
 def test_a_repeated_name_counts_once_and_its_last_value_is_decoded(spark):
     messages = messages_of(spark, ['{"icao24":"a","x":{"y":1,"y":2},"icao24":"b"}'])
     assert rows_of(field_census(messages), "field_name", "messages") == [("icao24", 1), ("x", 1)]

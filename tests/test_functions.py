@@ -119,6 +119,7 @@ def test_conversion_takes_only_values_of_the_right_kind(spark, kind, cases):
 def test_only_one_complete_value_is_json(spark):
     # The broken documents are made up for the test.
     cases = {"[1,null]": [1, None], " [] ": [], "[1] x": None, "[1],[2]": None, "[1]]} x": None, "[1,": None}
+    cases['[7]],"x":[1'] = None
     assert evaluate(spark, TEXT, cases, parse_exact(X, ArrayType(LONG))) == list(cases.values())
     texts = {"null": True, "42": True, '"a"': True, "": False, "NaN": False, "{'a':1}": False, "[1,,2]": False}
     assert evaluate(spark, TEXT, texts, is_json(F.col(X))) == list(texts.values())

@@ -4,32 +4,44 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from wakeline.functions.columns import ColumnOrName, let
+from wakeline.functions.columns import ColumnOrName, as_column, let
+from wakeline.functions.numbers import finite
 from wakeline.schema import DOUBLE, FLAG, TEXT, record
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"'
+# Only a text with this in it can end the array around it and leave the envelope intact.
+_MAY_END_ARRAY = r'\]\s*+,\s*+"'
+_INTEGER = r"\A *+[-+]?+[0-9]++ *+\z"
+_DECIMAL = r"\A *+[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?+[0-9]++)?+ *+\z"
+
+
+def _in_envelope(opening: str, text: Column, closing: str, **content: DataType) -> Column:
+    document = F.concat(F.lit('{"values":' + opening), text, F.lit(closing + ',"complete":true}'))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
+    return F.from_json(document, record(**content, complete=FLAG, misfit=TEXT), options)
+
+
+def _is_intact(envelope: Column) -> Column:
+    return envelope["complete"] & envelope["misfit"].isNull()
 
 
 def parse_exact(text: ColumnOrName, kind: DataType) -> Column:
     """The value of a text that is one complete JSON value of type ``kind``; otherwise null.
 
-    ``from_json`` alone ignores whatever follows the first value and keeps half-read records.
-    Parsing the text inside an envelope exposes both. Any JSON value fits a string, as compact text.
+    ``from_json`` alone ignores whatever follows the first value and keeps half-read records. Parsing the text as
+    the sole element of an array exposes both, unless the text ends that array itself. A text that might must also
+    parse as an object's member, where that bracket is an error. Any JSON value fits a string, as compact text.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        record(values=ArrayType(kind), complete=FLAG, misfit=TEXT),
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"},
-    )
+    text = as_column(text)
+    stays_inside = ~text.rlike(_MAY_END_ARRAY) | let(_in_envelope("", text, ""), _is_intact)
 
     def sole_value(parsed: Column) -> Column:
-        is_exact = parsed["complete"] & parsed["misfit"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(is_exact, parsed["values"][0])
+        return F.when(_is_intact(parsed) & (F.size(parsed["values"]) == 1) & stays_inside, parsed["values"][0])
 
-    return let(envelope, sole_value)
+    return let(_in_envelope("[", text, "]", values=ArrayType(kind)), sole_value)
 
 
 def is_json(text: Column) -> Column:
@@ -46,8 +58,7 @@ def convert(text: Column, kind: DataType) -> Column:
     """The text of a JSON value, quoted or not, as ``kind``; null if it is no such value or overflows."""
     if kind == FLAG:
         return F.when(text == "true", True).when(text == "false", False)
+    # A cast alone would also take "NaN", "1d", "0x1p3" and numbers between control characters.
     if kind == DOUBLE:
-        # The cast alone would also take words such as "NaN" and "inf", and suffixes as in "1d".
-        ends_in_letter = F.ascii(F.substring(F.rtrim(text), -1, 1)) > ord("9")
-        return F.when(~ends_in_letter, text.try_cast(kind))
-    return text.try_cast(kind)
+        return F.when(text.rlike(_DECIMAL), finite(text.try_cast(kind)))
+    return text if kind == TEXT else F.when(text.rlike(_INTEGER), text.try_cast(kind))

@@ -52,12 +52,14 @@ def _decoded(fields: tuple[str, ...]) -> Column:
         unfit = (F.when(texts[name].isNotNull() & value.isNull(), name) for name, value in values.items())
         return F.when(texts.isNotNull(), decoding(state, F.concat_ws(",", *unfit)))
 
+    def as_read(state: Column) -> Column:
+        # A number too large for a double is read as infinite, and must be judged like any other overflow.
+        doubles = F.array(*(F.abs(state[name]) for name in fields if STATE[name].dataType == DOUBLE), F.lit(0.0))
+        return F.when(state.isNotNull() & (F.array_max(doubles) < float("inf")), decoding(state, F.lit("")))
+
     payload = F.col("payload")
     typed = parse_exact(payload, record(**{name: STATE[name].dataType for name in fields}))
-    return F.coalesce(
-        let(typed, lambda state: F.when(state.isNotNull(), decoding(state, F.lit("")))),
-        let(field_texts(payload, fields), field_by_field),
-    )
+    return F.coalesce(let(typed, as_read), let(field_texts(payload, fields), field_by_field))
 
 
 def decode_messages(messages: DataFrame, fields: Sequence[str] = STATE_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:

@@ -84,6 +84,7 @@ def _typed_fields(texts: str) -> str:
         if field.dataType != TEXT:
             pattern = {FLAG: "true|false", DOUBLE: "[-+.0-9eE ]+"}.get(field.dataType, "[-+0-9 ]+")
             cast = f"TRY_CAST({text} AS {field.dataType.simpleString()})"
+            cast = finite(cast) if field.dataType == DOUBLE else cast
             value = f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {cast} END"
         columns.append(f"{value} AS {field.name}")
     return ",\n    ".join(columns)
