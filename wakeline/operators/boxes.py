@@ -1,5 +1,7 @@
 """Traffic in the watched boxes. Positions meet boxes through a grid, never by trying every pair."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from wakeline.functions.columns import ColumnOrName, as_column
 from wakeline.functions.numbers import clamp, is_finite
 from wakeline.functions.reports import has_position, is_airborne
 from wakeline.functions.text import has_text
-from wakeline.operators.joins import balanced_join
+from wakeline.operators.joins import prepare_join
 from wakeline.operators.sequences import (
     CHUNK,
     Total,
@@ -53,21 +55,35 @@ def box_holds(lat: ColumnOrName, lon: ColumnOrName) -> Column:
     return as_column(lat).between(lamin, lamax) & as_column(lon).between(lomin, lomax)
 
 
-def nearby_boxes(rows: DataFrame, boxes: DataFrame, lat: str, lon: str, how: str = "inner") -> DataFrame:
-    """Pair each row with the boxes that touch its grid cell. Coordinates off the map count as its rim."""
+def _grid_of(boxes: DataFrame) -> Callable[[DataFrame, str, str, str], DataFrame]:
     covered = (
         boxes.where(is_upright())
         .withColumn("_row", F.explode(F.sequence(_grid_row("lamin"), _grid_row("lamax"))))
         .withColumn("_column", F.explode(F.sequence(_grid_column("lomin"), _grid_column("lomax"))))
         .select(*boxes.columns, _grid_cell(F.col("_row"), F.col("_column")).alias("_cell"))
     )
-    located = rows.withColumn("_cell", _grid_cell(_grid_row(lat), _grid_column(lon)))
-    return balanced_join(located, covered, ["_cell"], how).drop("_cell")
+    join = prepare_join(covered, ["_cell"])
+
+    def nearby(rows: DataFrame, lat: str, lon: str, how: str) -> DataFrame:
+        return join(rows.withColumn("_cell", _grid_cell(_grid_row(lat), _grid_column(lon))), how).drop("_cell")
+
+    return nearby
+
+
+def nearby_boxes(rows: DataFrame, boxes: DataFrame, lat: str, lon: str, how: str = "inner") -> DataFrame:
+    """Pair each row with the boxes that touch its grid cell. Coordinates off the map count as its rim."""
+    return _grid_of(boxes)(rows, lat, lon, how)
+
+
+def box_finder(boxes: DataFrame) -> Callable[[DataFrame, str, str], DataFrame]:
+    """Lay out the boxes' grid once, for any number of :func:`in_boxes` calls ``(rows, lat, lon)``."""
+    nearby = _grid_of(bounded(boxes).select("box_id", *BOUNDS))
+    return lambda rows, lat, lon: nearby(rows, lat, lon, "inner").where(box_holds(lat, lon))
 
 
 def in_boxes(rows: DataFrame, boxes: DataFrame, lat: str, lon: str) -> DataFrame:
     """One row per row and bounded box that holds it, with the box's id and bounds."""
-    return nearby_boxes(rows, bounded(boxes).select("box_id", *BOUNDS), lat, lon).where(box_holds(lat, lon))
+    return box_finder(boxes)(rows, lat, lon)
 
 
 def with_smallest_box(rows: DataFrame, boxes: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:

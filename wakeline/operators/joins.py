@@ -1,6 +1,6 @@
 """Joins that stay balanced under a hot key, and joins by nearness that never try every pair."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,11 @@ from wakeline.session import materialize_measured, shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.wakeline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
+# Tiles are dealt by hash, so each task needs several for the shares to even out.
+_TILES_PER_TASK = 16
+_MIN_TILE_WORK = 50_000
+_MAX_TILED_KEYS = 1 << 20
+
 
 def _size_in_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
@@ -72,14 +77,58 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return null_safe_join(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def prepare_join(table: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
+    """Store and measure ``table`` once, for any number of :func:`balanced_join` calls ``(rows, how)``."""
+    table, is_small = measure_for_broadcast(table)
+
+    def join(rows: DataFrame, how: str) -> DataFrame:
+        return null_safe_join(rows, F.broadcast(table), keys, how) if is_small else salted_join(rows, table, keys, how)
+
+    return join
+
+
 def balanced_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be heavily skewed, to a ``table`` with few rows per key.
 
     The table is broadcast if its measured size allows, and the hot keys are salted otherwise. Null
     keys match each other.
     """
-    table, is_small = measure_for_broadcast(table)
-    return null_safe_join(rows, F.broadcast(table), keys, how) if is_small else salted_join(rows, table, keys, how)
+    return prepare_join(table, keys)(rows, how)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many inner join whose tasks make about equally many pairs.
+
+    A key's work is its pairs and its rows. A key with more than a small part of a task's share is cut into tiles,
+    about square ones, of some rows from each side. The list of those keys is bounded by the number of tasks.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    sides = left.select(key, F.lit(True).alias("_left")).unionByName(right.select(key, F.lit(False).alias("_left")))
+    counts = sides.groupBy(key).agg(F.count_if("_left").alias("_a"), F.count_if(~F.col("_left")).alias("_b"))
+    a, b = F.col("_a").cast("double"), F.col("_b").cast("double")
+    work = a * b + a + b
+    per_tile = F.sum(work) / min(tasks * _TILES_PER_TASK, _MAX_TILED_KEYS)
+    tiles = F.ceil(work / counts.agg(F.greatest(per_tile, F.lit(_MIN_TILE_WORK))).scalar())
+    high = F.ceil(F.least(F.sqrt(F.col("_tiles") * (a + 1) / (b + 1)), "_tiles"))
+    crowded = counts.withColumn("_tiles", tiles).where(F.col("_tiles") > 1)
+    crowded = crowded.select(key, high.alias("_rows"), F.ceil(F.col("_tiles") / high).alias("_columns"))
+    crowded, measured = materialize_measured(crowded, keys=F.count("*"))
+    if not measured["keys"]:
+        return left.join(right.hint("merge"), key)
+
+    def in_tiles(side: DataFrame, own: str, every: str) -> DataFrame:
+        own_count, other_count = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, every))
+        # A stated number of partitions keeps adaptive execution from merging tiles, which are small but costly.
+        return (
+            side.join(F.broadcast(crowded), key, "left")
+            .withColumn(own, F.pmod(F.xxhash64(F.spark_partition_id(), *side.columns), own_count))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), other_count - 1)))
+            .drop("_rows", "_columns")
+            .repartition(tasks, key, "_row", "_column")
+        )
+
+    tiled_left, tiled_right = in_tiles(left, "_row", "_column"), in_tiles(right, "_column", "_row")
+    return tiled_left.join(tiled_right.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
 
 
 class Axis(NamedTuple):
@@ -102,7 +151,7 @@ def grid_neighbours(seekers: DataFrame, hosts: DataFrame, axes: Sequence[Axis],
 
     Every host with the same ``keys`` that is within the seeker's range on all axes appears exactly once.
     A host stays in its own cell and a seeker visits the cells that its range overlaps. A crowded
-    cell is split over several tasks.
+    cell is split over tasks by the number of its pairs.
     """
     visited = [f"_cell_{index}" for index in range(len(axes))]
     ranges = (F.sequence(axis.cell(-axis.below), axis.cell(axis.above)) for axis in axes)
@@ -113,7 +162,7 @@ def grid_neighbours(seekers: DataFrame, hosts: DataFrame, axes: Sequence[Axis],
     visits = visits.select(F.struct(*seekers.columns).alias("a"), F.xxhash64(*keys, *visited).alias("_cell"))
     home = F.xxhash64(*keys, *(axis.cell(0) for axis in axes))
     residents = hosts.select(F.struct(*hosts.columns).alias("b"), home.alias("_cell"))
-    pairs = salted_join(residents, visits, ["_cell"]).drop("_cell")
+    pairs = tiled_join(residents, visits, "_cell").drop("_cell")
     for key in keys:
         pairs = pairs.where(F.col("a")[key] == F.col("b")[key])
     return pairs
