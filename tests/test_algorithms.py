@@ -87,7 +87,9 @@ def test_smoothed_altitudes(spark, data_dir):
     assert_same_rows(movement.smooth_altitude(spark, data_dir), kalman(sql_rows(data_dir, sql)), tolerance=1e-8)
 
 
-def test_filtering_in_chunks_leaves_no_trace_in_an_unbroken_run(spark):
+@pytest.mark.parametrize("chunk_seconds", [300, 21_600])
+def test_filtering_in_chunks_leaves_no_trace_in_an_unbroken_run(spark, monkeypatch, chunk_seconds):
+    monkeypatch.setattr("wakeline.operators.smoothing.CHUNK_SECONDS", chunk_seconds)
     rng = random.Random(4)
     gaps = {"slow": [300] * 900, "uneven": rng.choices([1, 2, 60, 299, 300], k=2000), "fast": [3] * 9000}
     readings = [

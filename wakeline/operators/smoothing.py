@@ -1,67 +1,119 @@
-"""Altitude and climb rate from noisy, unevenly spaced readings, by a constant-velocity Kalman filter."""
+"""Altitude and climb rate from noisy, unevenly spaced readings, by a constant-velocity Kalman filter.
+
+An address that never pauses is still filtered in parallel, and exactly. Each chunk of its readings is first reduced
+to its effect on any state that might enter it (Särkkä and García-Fernández 2021). Chaining these effects gives the
+true state at every border, and the chunks are then filtered from there.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import HOUR
 from wakeline.functions.reports import is_plausible
-from wakeline.operators.sequences import CHUNK, IS_OWN, map_groups, overlapping_chunks
+from wakeline.operators.sequences import CHUNK, CHUNK_SECONDS, IS_OWN, map_groups, overlapping_chunks
 from wakeline.operators.tracks import per_contact
+from wakeline.session import materialize
 
 RESTART_AFTER_SECONDS = 300
 INITIAL_VARIANCE = 100.0
 READING_VARIANCE = 100.0
 ACCELERATION_NOISE = 0.01
 
-# The filter forgets its start geometrically, by a factor of about 3.7 per 300 seconds at the slowest.
-# Three hours later the start weighs under 1e-19, which is below a double's precision.
-_WARM_UP_SECONDS = 3 * HOUR
-_CHUNK_SECONDS = 12 * HOUR
+_PLACE = ["icao24", CHUNK, "last_contact"]
+_PLACE_SCHEMA = f"icao24 string, {CHUNK} long, last_contact long"
+_STATE = ["altitude", "climb_rate", "var_altitude", "covariance", "var_rate"]
 
 
-def _filter_runs(readings: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-    """Filter all runs in lockstep: step n takes in the n-th reading of every run that has one."""
-    measured, gaps = readings["reading"].to_numpy(), readings["gap"].to_numpy(dtype=float)
-    lengths = np.diff(starts, append=len(readings))
+def _in_lockstep(starts: np.ndarray, rows: int) -> Iterator[np.ndarray]:
+    """The second row of every run that has one, then the third, and so on."""
+    lengths = np.diff(starts, append=rows)
     longest_first = np.argsort(-lengths)
     starts, lengths = starts[longest_first], lengths[longest_first]
-    runs_at_step = np.searchsorted(-lengths, -np.arange(lengths[0]))
-
-    altitude, rate = measured.copy(), np.zeros(len(readings))
-    var_altitude = var_rate = np.full(len(starts), INITIAL_VARIANCE)
-    covariance = np.zeros(len(starts))
-    for step, runs in enumerate(runs_at_step[1:], start=1):
-        at = starts[:runs] + step
-        gap, var_altitude, covariance, var_rate = gaps[at], var_altitude[:runs], covariance[:runs], var_rate[:runs]
+    for step, runs in enumerate(np.searchsorted(-lengths, -np.arange(1, lengths[0])), start=1):
+        yield starts[:runs] + step
+
+
+def _filter(readings: pd.DataFrame, starts: np.ndarray, mean: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """Continue each run from the state in its first row, in place; return the standardised surprises.
+
+    A mean's last axis holds a linear form: its response to unknowns, if there are any, and then its constant.
+    """
+    measured, gaps = readings["reading"].to_numpy(dtype=float), readings["gap"].to_numpy(dtype=float)
+    (altitude, rate), surprises = mean, np.zeros(mean.shape[1:])
+    for at in _in_lockstep(starts, len(readings)):
+        gap, (var_altitude, covariance, var_rate) = gaps[at, None], variances[:, at - 1, None]
         noise = ACCELERATION_NOISE * gap
         var_altitude = var_altitude + gap * (2 * covariance + gap * (var_rate + noise / 3))
         covariance = covariance + gap * (var_rate + noise / 2)
-        expected = altitude[at - 1] + gap * rate[at - 1]
+        expected, spread = altitude[at - 1] + gap * rate[at - 1], var_altitude + READING_VARIANCE
+        surprise = -expected
+        surprise[:, -1] += measured[at]
 
-        spread = var_altitude + READING_VARIANCE
-        surprise = (measured[at] - expected) / spread
-        altitude[at] = expected + var_altitude * surprise
-        rate[at] = rate[at - 1] + covariance * surprise
-        var_rate = var_rate + noise - covariance * covariance / spread
-        var_altitude, covariance = var_altitude * READING_VARIANCE / spread, covariance * READING_VARIANCE / spread
-    return readings[["icao24", "last_contact"]].assign(altitude=altitude, climb_rate=rate)[readings[IS_OWN]]
+        altitude[at] = expected + var_altitude / spread * surprise
+        rate[at] = rate[at - 1] + covariance / spread * surprise
+        kept = READING_VARIANCE / spread
+        variances[:, at, None] = var_altitude * kept, covariance * kept, var_rate + noise - covariance**2 / spread
+        surprises[at] = surprise / np.sqrt(spread)
+    return surprises
 
 
-def smoothed_altitudes(history: DataFrame) -> DataFrame:
-    """The filtered ``altitude`` and ``climb_rate`` after each reading. A long gap restarts the filter.
+def _effects(readings: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """For each run that goes on in the next chunk: its last state, given its first, and what it says of its first."""
+    continues = ~readings[IS_OWN].to_numpy()
+    mean, variances = np.zeros((2, len(readings), 3)), np.zeros((3, len(readings)))
+    mean[0, :, 0], mean[1, :, 1], mean[0, :, 2] = continues, continues, readings["reading"].where(~continues, 0)
+    variances[[0, 2]] = INITIAL_VARIANCE * ~continues
+    surprises = _filter(readings, starts, mean, variances)
+    information = np.add.reduceat(surprises[:, :2, None] * surprises[:, None], starts)
 
-    An address that never pauses is still filtered in parallel, half a day at a time: each part starts with
-    a warm-up on the hours before it, which leaves no trace of the cut in the result.
-    """
+    ends = np.append(starts[1:], len(readings)) - 1
+    effects = np.column_stack([*mean[:, ends], *information.swapaxes(0, 1), *variances[[0, 1, 1, 2]][:, ends]])
+    last = readings.iloc[ends]
+    return last[_PLACE].assign(is_first=~continues[starts], effect=list(effects))[last["hands_over"]]
+
+
+def _states_at_borders(runs: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """Apply each run's effect to the state that the run before it ended in."""
+    forms, information, spread = (part.reshape(len(runs), 2, -1) for part in np.hsplit(np.stack(runs.effect), [6, 12]))
+    response, mean = forms[:, :, :2], forms[:, :, 2:]
+    for at in _in_lockstep(starts, len(runs)):
+        carried = response[at] @ np.linalg.inv(np.eye(2) + spread[at - 1] @ information[at, :, :2])
+        mean[at] += carried @ (mean[at - 1] - spread[at - 1] @ information[at, :, 2:])
+        spread[at] += carried @ spread[at - 1] @ response[at].swapaxes(1, 2)
+    state = *mean[:, :, 0].T, spread[:, 0, 0], spread[:, 0, 1], spread[:, 1, 1]
+    return runs[_PLACE].assign(**dict(zip(_STATE, state)))
+
+
+def _filtered(readings: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    fresh = dict(zip(_STATE, (readings["reading"], 0.0, INITIAL_VARIANCE, 0.0, INITIAL_VARIANCE)))
+    state = readings[_STATE].fillna(fresh).to_numpy(dtype=float).T.copy()
+    _filter(readings, starts, state[:2, :, None], state[2:])
+    results = readings[["icao24", "last_contact"]].assign(altitude=state[0], climb_rate=state[1])
+    return results[readings["reading"].notna()]
+
+
+def smoothed_altitudes(history: DataFrame) -> DataFrame:
+    """The filtered ``altitude`` and ``climb_rate`` after each reading. Only a long gap restarts the filter."""
     readings = per_contact(history.where(is_plausible("baro_altitude")), reading=F.col("baro_altitude"))
-    previous_contact = F.lag("last_contact").over(Window.partitionBy("icao24", CHUNK).orderBy("last_contact"))
-    in_order = (
-        overlapping_chunks(readings, "last_contact", _CHUNK_SECONDS, back=_WARM_UP_SECONDS)
-        .withColumn("gap", F.coalesce(F.col("last_contact") - previous_contact, F.lit(_CHUNK_SECONDS)))
-        .withColumn("restarts", F.col("gap") > RESTART_AFTER_SECONDS)
-        .drop(CHUNK)
+    in_chunk, time, is_own = Window.partitionBy(*_PLACE[:2]).orderBy(_PLACE[2]), F.col("last_contact"), F.col(IS_OWN)
+    # The last reading before a border also stands at the head of the next chunk, in place of the unknown state.
+    crosses = (F.lead(time).over(in_chunk) - time <= RESTART_AFTER_SECONDS) & (F.lead(is_own).over(in_chunk) != is_own)
+    linked = materialize(
+        overlapping_chunks(readings, "last_contact", CHUNK_SECONDS, RESTART_AFTER_SECONDS, RESTART_AFTER_SECONDS)
+        .withColumns({"gap": time - F.lag(time).over(in_chunk), "hands_over": crosses.eqNullSafe(True)})
+        .where(is_own | F.col("hands_over"))
+        .withColumn("is_first", ~(is_own & (F.col("gap") <= RESTART_AFTER_SECONDS)).eqNullSafe(True))
     )
+    effects = map_groups(linked, "is_first", _effects, f"{_PLACE_SCHEMA}, is_first boolean, effect array<double>")
+    chains = effects.repartition("icao24").sortWithinPartitions(*_PLACE)
+    state_schema = ", ".join([_PLACE_SCHEMA, *(f"{name} double" for name in _STATE)])
+    entering = map_groups(chains, "is_first", _states_at_borders, state_schema)
+    entering = entering.withColumns({CHUNK: F.col(CHUNK) + 1, "is_first": F.lit(True)})
+
+    rows = linked.where(is_own).drop(IS_OWN, "hands_over").unionByName(entering, allowMissingColumns=True)
+    in_order = rows.repartition("icao24", CHUNK).sortWithinPartitions(*_PLACE)
     schema = "icao24 string, last_contact long, altitude double, climb_rate double"
-    return map_groups(in_order, "restarts", _filter_runs, schema)
+    return map_groups(in_order, "is_first", _filtered, schema)
