@@ -1,11 +1,11 @@
 """Forecasting a day of hourly traffic in each watched box.
 
 The first guess is the box's mean for that hour of the day. A regression, trained by forecasting
-earlier days in the same way, learns how far to lean from it towards the neighbouring hours, the
+all earlier days in the same way, learns how far to lean from it towards the neighbouring hours, the
 box's overall level and the day before.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import HOUR, epoch_seconds, floor_div
@@ -16,78 +16,59 @@ from wakeline.session import materialize
 from wakeline.sources.tables import write_table
 
 HOURS = 24
-_PRACTICE_DAYS = 4
 _LEANINGS = ("adjacent", "level", "yesterday")
 
 
-def _forecast_inputs(traffic: DataFrame, boxes: DataFrame, hours_known: int) -> DataFrame:
-    """Per box, day to forecast (0 is the last) and hour: the actual traffic and what was known before that day.
+def _forecast_inputs(traffic: DataFrame, boxes: DataFrame, days: list[int], oldest: int) -> DataFrame:
+    """Per box, day (0 is the last) and hour: the actual traffic and what was known before that day.
 
-    ``traffic`` is sparse, and its hours count back from the last as ``age``.
+    ``traffic`` is sparse, and its hours count back from the last as ``age``, up to ``oldest``.
     """
-    practice_days = max(0, min(_PRACTICE_DAYS, hours_known // HOURS - 3))
-    days = F.explode(F.sequence(F.lit(0), F.lit(practice_days)))
-    days_earlier = floor_div("age", HOURS) - F.col("day")
-
-    def profile(condition: Column) -> Column:
-        by_slot = (F.when(condition & (F.col("age") % HOURS == slot), F.col("aircraft")) for slot in range(HOURS))
-        return F.array(*(F.coalesce(F.sum(value), F.lit(0)) for value in by_slot))
-
-    profiles = (
+    hours = (
         bounded(boxes)
-        .select("box_id")
-        .join(traffic, "box_id", "left")
-        .withColumn("day", days)
-        .groupBy("box_id", "day")
-        .agg(
-            profile(days_earlier == 0).alias("actual"),
-            profile(days_earlier == 1).alias("yesterday"),
-            profile(days_earlier >= 1).alias("past"),
-        )
-    )
-    hours_before = hours_known - HOURS * (F.col("day") + 1)
-    usual = F.transform("past", lambda total, slot: total / F.greatest(F.ceil((hours_before - slot) / HOURS), F.lit(1)))
-    slot = F.col("slot")
-
-    def usual_at(shift: int) -> Column:
-        return F.col("usual")[F.pmod(slot + shift, F.lit(HOURS))]
-
-    return (
-        profiles.withColumn("usual", usual)
+        .select("box_id", F.explode(F.lit(days).cast("array<long>")).alias("day"))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))))
-        .select(
-            "box_id",
-            "day",
-            "slot",
-            F.col("actual")[slot].alias("actual"),
-            usual_at(0).alias("first_guess"),
-            ((usual_at(-1) + usual_at(1)) / 2).alias("adjacent"),
-            (F.aggregate("usual", F.lit(0.0), lambda total, value: total + value) / HOURS).alias("level"),
-            F.col("yesterday")[slot].alias("yesterday"),
-        )
+        .withColumn("age", F.col("day") * HOURS + F.col("slot"))
+        .where(F.col("age") <= max(oldest, HOURS - 1))
+    )
+    by_day = Window.partitionBy("box_id", "slot").orderBy(-F.col("day"))
+    usual = F.avg("actual").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    known = (
+        hours.join(traffic, ["box_id", "age"], "left")
+        .fillna(0, "actual")
+        .withColumns({"first_guess": usual, "yesterday": F.sum("actual").over(by_day.rangeBetween(-1, -1))})
+        .withColumn("has_past", F.isnotnull("first_guess"))
+        .fillna(0, "first_guess")
+        .withColumn("yesterday", F.coalesce("yesterday", "first_guess"))
     )
+    whole_day = Window.partitionBy("box_id", "day")
+    profile = F.map_from_entries(F.collect_list(F.struct("slot", "first_guess")).over(whole_day))
+    beside = (F.try_element_at("profile", F.pmod(F.col("slot") + shift, F.lit(HOURS))) for shift in (-1, 1))
+    adjacent = sum(F.coalesce(guess, "first_guess") for guess in beside) / 2
+    levelled = known.withColumns({"profile": profile, "level": F.avg("first_guess").over(whole_day)})
+    return levelled.withColumn("adjacent", adjacent).drop("profile")
 
 
 def forecast_last_day(history: DataFrame, boxes: DataFrame, folder: str) -> Evaluated:
     """Forecast the last 24 hours of ingest from those before; save forecasts, model and errors."""
     hour = floor_div(epoch_seconds("ingest_ts"), HOUR)
-    # Days without any ingest are not days without traffic, so they do not lengthen the known past.
-    span = F.least(F.max(hour) - F.min(hour) + 1, F.count_distinct(floor_div(hour, HOURS)) * HOURS)
-    last_hour, hours_known = history.agg(F.coalesce(F.max(hour), F.lit(0)), span).first()
-    if not hours_known:
-        boxes = boxes.limit(0)
+    hours = [row[0] for row in history.select(hour).distinct().collect()]
+    last_hour = max(hours, default=0)
+    # Days without any ingest are not days without traffic, so they are no part of the known past.
+    days, oldest = sorted({(last_hour - each) // HOURS for each in hours}), last_hour - min(hours, default=0)
     age = (last_hour - hour).alias("age")
     reports = history.where(has_text("icao24")).select("icao24", "latitude", "longitude", age)
     traffic = (
         in_boxes(reports, boxes, "latitude", "longitude")
         .groupBy("box_id", "age")
-        .agg(F.count_distinct("icao24").alias("aircraft"))
+        .agg(F.count_distinct("icao24").alias("actual"))
     )
     leanings = {f"towards_{name}": F.col(name) - F.col("first_guess") for name in _LEANINGS}
-    inputs = materialize(_forecast_inputs(traffic, boxes, hours_known)).withColumns(leanings)
+    inputs = materialize(_forecast_inputs(traffic, boxes, days, oldest)).withColumns(leanings)
 
     miss = F.col("actual") - F.col("first_guess")
-    lean = fit_correction(inputs.where(F.col("day") > 0), list(leanings), miss, f"{folder}/model")
+    practice = inputs.where((F.col("day") > 0) & F.col("has_past"))
+    lean = fit_correction(practice, list(leanings), miss, f"{folder}/model")
     last_day = inputs.where(F.col("day") == 0).withColumns(
         {
             "hour_start": (last_hour - F.col("slot").cast("long")) * HOUR,
