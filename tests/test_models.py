@@ -134,6 +134,12 @@ def test_the_forecast_beats_yesterday_without_seeing_today(spark, data_root, tmp
     assert_same_rows(blind.drop("actual"), [(box, hour, guess) for box, hour, _, guess in rows], tolerance=1e-7)
 
 
+def test_three_days_are_enough_to_fit_a_forecast(spark, history, sample_dir, tmp_path):
+    recent = history.where("ingest_ts >= TIMESTAMP_NTZ '2025-03-07 00:00:00'")
+    forecast.forecast_last_day(recent, tables.boxes(spark, sample_dir), str(tmp_path))
+    assert PipelineModel.load(str(tmp_path / "model")).stages[-1].coefficients.numNonzeros() > 0
+
+
 def flight(address, start, route, speed=200.0, height=9000.0, **fields) -> list[dict]:
     """A report a minute along straight legs between positions near the equator."""
     rows, time = [], start
@@ -202,6 +208,8 @@ def flights_in_corridors(spark):
     rows += fleet("bent", 9, [(0, 178), (2, 180), (0, 182)])
     rows += flight("slow", 0, direct, speed=90.0) + flight("low", 0, direct, height=1500.0)
     rows += flight("loop", 0, [(0, 10), (0, 12), (0.5, 12), (0.2, 10.2)])
+    rows += flight("half", 0, [(0.05, 180), (0.05, 181.9)])
+    rows += flight("shared", 0, direct) + flight("shared", 30, direct[::-1])
     rows[5]["latitude"] = 50.0
     rows += [report("brief", 1), report("east0", 21030, NAN), report(None, 1)]
     return corridors.flights_in_corridors(history_of(spark, rows))
@@ -209,7 +217,10 @@ def flights_in_corridors(spark):
 
 def test_corridors_follow_shape_and_direction(flights_in_corridors):
     described = corridors.describe_corridors(flights_in_corridors).orderBy("rank").collect()
-    assert [corridor.flights for corridor in described] == [16, 10, 9, 1]
+    assert [(row.flights, row.partial_flights) for row in described] == [(18, 1), (11, 0), (9, 0), (2, 0)]
+    noise = flights_in_corridors.where("corridor_id IS NULL")
+    assert described[-1].corridor_id is None and rows_of(noise, "icao24") == [("brief",), ("loop",)]
+    assert rows_of(flights_in_corridors.where("is_partial"), "icao24") == [("half",)]
     busiest = described[0]
     assert busiest.spread_km < 10 and busiest.lats == pytest.approx([0] * corridors.WAYPOINTS, abs=0.05)
     assert [lon % 360 for lon in busiest.lons] == pytest.approx(np.linspace(178, 182, corridors.WAYPOINTS), abs=0.15)
@@ -217,5 +228,15 @@ def test_corridors_follow_shape_and_direction(flights_in_corridors):
 
 def test_planted_oddities_rank_first_for_the_right_reason(flights_in_corridors):
     ranked = rows_of(unusual.rank_unusual(flights_in_corridors), "rank", "icao24", "reason")
-    assert [row[0] for row in ranked] == list(range(1, 37))
+    assert [row[0] for row in ranked] == list(range(1, 41))
     assert {row[1:] for row in ranked[:3]} == {("slow", "speed"), ("low", "altitude"), ("loop", "path")}
+
+
+def test_no_airborne_point_is_left_out_and_most_flights_follow_a_corridor(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    flights = corridors.flights_in_corridors(tables.history(spark, data_dir)).where("icao24 = track_id")
+    points, share = flights.selectExpr("sum(points)", "count(corridor_id) / count(*)").first()
+    sql = f"SELECT count(*) FROM {common_sql.points(f"{common_sql.AIRBORNE} AND icao24 <> '000000'")}"
+    # Only glitches are missing.
+    assert points == pytest.approx(sql_rows(data_dir, sql)[0][0], rel=0.01)
+    assert share > 0.5, share

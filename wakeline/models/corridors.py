@@ -3,14 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import let, once
 from wakeline.functions.geo import from_cartesian
 from wakeline.functions.numbers import clamp
+from wakeline.models.shared_address import with_track_ids
 from wakeline.operators.graph import find_roots
 from wakeline.operators.joins import Axis, balanced_join, grid_neighbours
 from wakeline.operators.sequences import number_rows
 from wakeline.operators.shapes import FLIGHT_KEY, WAYPOINTS, flight_shapes, mean_path, path_distance, waypoint_distance
 from wakeline.session import materialize
 
+MIN_CORRIDOR_FLIGHTS = 3
+# A briefer flight has too little shape to found a corridor, though it may lie along one.
+_FOUNDER_POINTS, _FOUNDER_KM = 5, 10.0
+# A partial track lies along a corridor if it keeps this close, and this share of its way leads onward.
+_ALONG_KM, _ONWARD_SHARE = 25.0, 0.8
+
 _RADIUS_SHARE, _RADIUS_RANGE_KM = 0.12, (5.0, 120.0)
 # Tracks often begin or end in mid-air, so the ends of two paths may be this many radii apart.
 _END_RADII = 1.5
@@ -43,36 +51,104 @@ def _busiest_neighbours(bundles: DataFrame) -> DataFrame:
     )
 
 
-def flights_in_corridors(history: DataFrame) -> DataFrame:
-    """Each flight with its ``corridor_id``, that corridor's ``typical`` path and its distance ``path_km`` from it.
+def _clustered(shapes: DataFrame) -> DataFrame:
+    """The flights with the ``corridor_id`` of their cluster, however small; null for those without a shape.
 
-    Flights whose start, middle and end share grid cells are first pooled into bundles, so the work
-    that follows depends on the number of distinct shapes and not on how often they are flown. Each
-    bundle then joins the busiest bundle near it, and that one the busiest near it in turn. A corridor
-    is named after one of its flights.
+    Flights whose start, middle and end share grid cells are first pooled into bundles, so the work that follows
+    depends on the number of distinct shapes and not on how often they are flown. Each bundle then joins the busiest
+    bundle near it, and that one the busiest near it in turn. A cluster is named after one of its flights.
     """
-    shapes = materialize(
-        flight_shapes(history)
-        .withColumn("length_class", F.round(F.log2("distance_km")).cast("long"))
-        .withColumn("signature", F.array("length_class", *map(F.floor, _in_radii(_START, _MIDDLE, _END))))
-    )
-    bundles = materialize(
-        shapes.groupBy("signature", "length_class").agg(
-            F.min(F.concat_ws("/", *FLIGHT_KEY)).alias("node"), F.count("*").alias("flights"), mean_path().alias("path")
-        )
-    )
+    has_shape = (F.col("points") >= _FOUNDER_POINTS) & (F.col("distance_km") >= _FOUNDER_KM)
+    signature = F.array("length_class", *map(F.floor, _in_radii(_START, _MIDDLE, _END)))
+    shapes = shapes.withColumn("length_class", F.round(F.log2(F.greatest("distance_km", F.lit(1)))).cast("long"))
+    shapes = materialize(shapes.withColumn("signature", F.when(has_shape, signature)))
+    name = F.min(F.concat_ws("/", *FLIGHT_KEY)).alias("node")
+    pooled = shapes.where(has_shape).groupBy("signature", "length_class")
+    bundles = materialize(pooled.agg(name, F.count("*").alias("flights"), mean_path().alias("path")))
     roots = find_roots(_busiest_neighbours(bundles.drop("signature")))
     names = bundles.join(roots, "node").select("signature", F.col("root").alias("corridor_id"))
-    flights = balanced_join(shapes, names, ["signature"]).drop("signature")
-    typical = flights.groupBy("corridor_id").agg(mean_path().alias("typical"))
-    return balanced_join(flights, typical, ["corridor_id"]).withColumn("path_km", path_distance("path", "typical"))
+    return balanced_join(shapes, names, ["signature"], "left").drop("signature")
+
+
+def _foot_on(line: Column, point: Column) -> Column:
+    """How far a point is ``off`` a path in km, and where its nearest place there is, counted in waypoints ``along``."""
+
+    def on_leg(start: Column, index: Column) -> Column:
+        leg = {axis: line[index + 1][axis] - start[axis] for axis in "xyz"}
+        reach = sum((point[axis] - start[axis]) * leg[axis] for axis in leg)
+        share = clamp(F.try_divide(reach, sum(side * side for side in leg.values())), 0.0, 1.0)
+
+        def placed(share: Column) -> Column:
+            foot = {axis: start[axis] + share * leg[axis] for axis in leg}
+            return F.struct(waypoint_distance(point, foot).alias("off"), (index + share).alias("along"))
+
+        return let(share, placed)
+
+    return F.array_min(F.transform(F.slice(line, 1, _END), on_leg))
+
+
+def _lying_along(flights: DataFrame, corridors: DataFrame) -> DataFrame:
+    """For each flight that follows a stretch of some corridor, the closest such corridor and its distance ``off``.
+
+    A flight's middle looks for posts, which stand along each corridor at most ``_ALONG_KM`` apart.
+    """
+    legs = F.zip_with(F.slice("typical", 1, _END), F.slice("typical", 2, _END), waypoint_distance)
+    per_leg = F.ceil(F.col("leg_km") / _ALONG_KM) + 1
+    leg, share = F.floor(F.col("post") / per_leg), (F.col("post") % per_leg + 0.5) / per_leg
+    ends = [F.col("typical")[(leg + end).cast("int")] for end in (0, 1)]
+    posts = (
+        corridors.withColumn("leg_km", F.aggregate(legs, F.lit(0.0), lambda total, km: total + km) / _END)
+        .withColumn("post", F.explode(F.sequence(F.lit(0), per_leg * _END - 1)))
+        .select("corridor_id", "leg_km", *((ends[0][n] * (1 - share) + ends[1][n] * share).alias(n) for n in "xyz"))
+    )
+    marks = F.array(*(F.col("path")[index] for index in (_START, _MIDDLE, _END))).alias("marks")
+    seekers = flights.select(*FLIGHT_KEY, "distance_km", marks, *(F.col("path")[_MIDDLE][n].alias(n) for n in "xyz"))
+    axes = [Axis(F.col(axis), 1.5 * _ALONG_KM, 1.5 * _ALONG_KM) for axis in "xyz"]
+    near = grid_neighbours(seekers, posts, axes).select("a.*", "b.corridor_id", "b.leg_km").drop(*"xyz").distinct()
+
+    feet = F.transform("marks", lambda mark: _foot_on(F.col("typical"), mark))
+    onward_km = (F.col("feet")[2]["along"] - F.col("feet")[0]["along"]) * F.col("leg_km")
+    off = F.aggregate("feet.off", F.lit(0.0), lambda total, km: total + km) / 3
+    return (
+        balanced_join(near, corridors, ["corridor_id"])
+        .withColumn("feet", once(feet))
+        .where((F.array_max("feet.off") <= _ALONG_KM) & (onward_km > _ONWARD_SHARE * F.col("distance_km")))
+        .groupBy(*FLIGHT_KEY)
+        .agg(F.min(F.struct(off.alias("off"), "corridor_id", "typical")).alias("along"))
+    )
+
+
+def flights_in_corridors(history: DataFrame) -> DataFrame:
+    """Every flight with its ``corridor_id``, that corridor's ``typical`` path and its distance ``path_km`` from it.
+
+    Aircraft that share an address are separated first. A corridor is a cluster of at least ``MIN_CORRIDOR_FLIGHTS``
+    whole paths. Any other flight that lies along one joins it with ``is_partial`` set, and the rest are noise, for
+    which the three columns are null.
+    """
+    flights = materialize(_clustered(flight_shapes(with_track_ids(history))))
+    clusters = flights.groupBy("corridor_id").agg(mean_path().alias("typical"), F.count("corridor_id").alias("size"))
+    corridors = materialize(clusters.where(F.col("size") >= MIN_CORRIDOR_FLIGHTS).drop("size"))
+    flights = balanced_join(flights, corridors, ["corridor_id"], "left")
+    is_whole = F.isnotnull("typical")
+    own = {"corridor_id": F.col("corridor_id"), "typical": F.col("typical"), "off": path_distance("path", "typical")}
+    return materialize(
+        flights.join(_lying_along(flights.where(~is_whole), corridors), list(FLIGHT_KEY), "left")
+        .withColumns({name: F.when(is_whole, value).otherwise(F.col("along")[name]) for name, value in own.items()})
+        .withColumn("is_partial", F.isnotnull("along"))
+        .withColumnRenamed("off", "path_km")
+        .drop("along")
+    )
 
 
 def describe_corridors(flights: DataFrame) -> DataFrame:
-    """Per corridor, busiest first: its traffic, how tightly flights keep to it, and its typical path."""
+    """Per corridor, busiest first: its traffic, how tightly flights keep to it, and its typical path.
+
+    The flights outside any corridor are counted in a last row without an id or a path.
+    """
     corridors = flights.groupBy("corridor_id", "typical").agg(
         F.count("*").alias("flights"),
-        F.count_distinct("icao24").alias("aircraft"),
+        F.count_if("is_partial").alias("partial_flights"),
+        F.count_distinct("track_id").alias("aircraft"),
         F.avg("distance_km").alias("mean_distance_km"),
         F.avg("path_km").alias("spread_km"),
     )
@@ -81,4 +157,5 @@ def describe_corridors(flights: DataFrame) -> DataFrame:
         return F.transform("typical", lambda waypoint: from_cartesian(*(waypoint[axis] for axis in "xyz"))[coordinate])
 
     drawn = corridors.withColumns({"lats": degrees(0), "lons": degrees(1)}).drop("typical")
-    return number_rows(drawn, [F.desc("flights"), F.asc("corridor_id")], "rank").select("rank", *drawn.columns)
+    busiest_first = [F.isnull("corridor_id"), F.desc("flights"), F.asc("corridor_id")]
+    return number_rows(drawn, busiest_first, "rank").select("rank", *drawn.columns)

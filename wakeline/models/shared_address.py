@@ -175,3 +175,11 @@ def separate_tracks(history: DataFrame) -> DataFrame:
         .join(names, "root")
         .select("icao24", "track_id", "time_position", "lat", "lon", "baro_altitude", "callsign", "reports")
     )
+
+
+def with_track_ids(history: DataFrame) -> DataFrame:
+    """Add to each report the ``track_id`` of the aircraft that sent it, which is its address unless that is shared."""
+    tracks = separate_tracks(history).select(*_POINT, "track_id")
+    tracks = tracks.withColumnsRenamed({"lat": "latitude", "lon": "longitude"})
+    reports = balanced_join(history, tracks, ["icao24", "time_position", "latitude", "longitude"], "left")
+    return reports.withColumn("track_id", F.coalesce("track_id", "icao24"))

@@ -13,6 +13,7 @@ _QUARTILE_SPAN = 1.349
 _QUARTILE_ACCURACY = 1000
 # The least spread that each trait is assumed to have, so that a uniform group does not magnify trifles.
 _MIN_SPREAD = {"path_km": 10.0, "detour": 0.05, "speed": 8.0, "altitude": 400.0}
+_DESCRIPTION = ("icao24", *FLIGHT_KEY, "end_time", "distance_km", "corridor_id", "is_partial")
 
 
 def _traits(flights: DataFrame, min_peers: int) -> DataFrame:
@@ -21,17 +22,16 @@ def _traits(flights: DataFrame, min_peers: int) -> DataFrame:
     kind = F.coalesce(F.concat(F.lit("category "), "category"), F.lit("unknown category"))
     by_corridor = F.format_string("%s along %s", kind, "corridor_id")
     by_length = F.format_string("%s over about %.0f km", kind, F.pow(2, "length_class"))
-    alike = flights.groupBy("corridor_id", "category").agg(F.count("*").alias("alike"))
-    has_company = F.col("alike") >= min_peers
-    return balanced_join(flights, alike, ["corridor_id", "category"]).select(
-        *FLIGHT_KEY,
-        "end_time",
-        "distance_km",
+    is_whole = F.isnotnull("corridor_id") & ~F.col("is_partial")
+    alike = flights.where(is_whole).groupBy("corridor_id", "category").agg(F.count("*").alias("alike"))
+    has_company = is_whole & (F.col("alike") >= min_peers)
+    return balanced_join(flights, alike, ["corridor_id", "category"], "left").select(
+        *_DESCRIPTION,
         by_length.alias("wider_group"),
         F.when(has_company, by_corridor).otherwise(by_length).alias("peer_group"),
-        F.when(has_company, F.col("path_km")).alias("path_km"),
-        (1 - direct_km / F.col("distance_km")).alias("detour"),
-        (F.col("distance_km") * 1000 / (F.col("end_time") - F.col("start_time"))).alias("speed"),
+        "path_km",
+        (1 - F.try_divide(direct_km, "distance_km")).alias("detour"),
+        F.try_divide(F.col("distance_km") * 1000, F.col("end_time") - F.col("start_time")).alias("speed"),
         "altitude",
     )
 
@@ -44,10 +44,11 @@ def _deviation(trait: str) -> Column:
 
 
 def rank_unusual(flights: DataFrame, min_peers: int = 8) -> DataFrame:
-    """Flights in corridors, the most unusual first, with a ``score`` and the ``reason`` that weighs most.
+    """All flights, the most unusual first, with a ``score`` and the ``reason`` that weighs most.
 
-    A flight's peers are those of its category in its corridor or, if they are under ``min_peers``, of
-    about its length. It is judged by its offset from the corridor, its detour, speed and altitude.
+    A flight's peers are those of its category that fly its whole corridor or, if they are under ``min_peers`` or it
+    does not, those of about its length. It is judged by as many as it has of its offset from the corridor, its
+    detour, speed and altitude.
     """
     traits = materialize(_traits(flights, min_peers))
     quartiles = (
@@ -70,7 +71,7 @@ def rank_unusual(flights: DataFrame, min_peers: int = 8) -> DataFrame:
     scored = (
         balanced_join(traits, norms, ["peer_group"])
         .withColumns({f"{reason}_score": part for reason, part in parts.items()})
-        .select(*FLIGHT_KEY, "end_time", "distance_km", "peer_group", "peers", *scores.values())
+        .select(*_DESCRIPTION, "peer_group", "peers", *scores.values())
         .withColumn("score", F.sqrt(sum(score * score for score in scores.values())))
         .withColumn("reason", F.coalesce(*weighs_most))
     )

@@ -4,20 +4,21 @@ Two paths are as far apart as their corresponding waypoints are on average, so d
 speed does not. Waypoints are Earth-centred x, y and z in km.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import ColumnOrName
 from wakeline.functions.geo import cartesian_km
 from wakeline.functions.reports import is_airborne, known_category, plausible
 from wakeline.operators.joins import balanced_join
-from wakeline.operators.sequences import CHUNK, Total, running, with_neighbours
-from wakeline.operators.tracks import MAX_SPEED, MAX_TRACK_GAP, km_to, speed_to, track_points
+from wakeline.operators.sequences import CHUNK, CHUNK_SECONDS, IS_OWN, overlapping_chunks
+from wakeline.operators.tracks import MAX_SPEED, MAX_TRACK_GAP, km_to, seconds_to, speed_to, track_points
 from wakeline.session import materialize
 
 WAYPOINTS = 9
-MIN_FLIGHT_POINTS, MIN_FLIGHT_KM = 5, 10.0
-FLIGHT_KEY = ("icao24", "start_time")
+FLIGHT_KEY = ("track_id", "start_time")
+
+_PIECE_KEY = ("track_id", CHUNK, "takeoff")
 
 
 def waypoint_distance(first: Column, second: Column) -> Column:
@@ -37,63 +38,86 @@ def mean_path() -> Column:
     return F.array(*(F.struct(*(F.avg(waypoint[axis]).alias(axis) for axis in "xyz")) for waypoint in waypoints))
 
 
-def _flight_points(history: DataFrame) -> DataFrame:
-    """Airborne points with their flight's ``start_time``, the ``step`` to each, and the distance ``flown`` so far.
+def _flight_points(reports: DataFrame) -> DataFrame:
+    """Airborne points with the ``step`` to each, in pieces: the part of a flight that lies in one chunk of time.
 
-    A lone point that is out of reach of both neighbours is a glitch and is skipped. Any other
-    impossible step, like a landing or a long silence, ends the flight.
+    A piece's ``takeoff`` is null if the flight began in an earlier chunk, and ``flown`` counts its metres so far. A
+    lone point that is out of reach of both neighbours is a glitch and is skipped. Any other impossible step, like a
+    landing or a long silence, ends the flight.
     """
-    reports = history.withColumns({"altitude": plausible("baro_altitude"), "category": known_category()})
-    points = track_points(reports, ["altitude", "on_ground", "category"])
-    is_glitch = ((speed_to("previous") > MAX_SPEED) & (speed_to("following") > MAX_SPEED)).eqNullSafe(True)
-    sound = with_neighbours(points, ["icao24"], "time_position", MAX_TRACK_GAP).where(~is_glitch)
+    details = {"altitude": plausible("baro_altitude"), "category": known_category(), "address": F.col("icao24")}
+    points = track_points(reports.withColumns({**details, "icao24": F.col("track_id")}), [*details, "on_ground"])
+    points = points.withColumnRenamed("icao24", "track_id")
+    in_chunk = Window.partitionBy("track_id", CHUNK).orderBy("time_position")
+    so_far, place = in_chunk.rowsBetween(Window.unboundedPreceding, 0), F.struct("time_position", "lat", "lon")
+
+    def is_too_fast(neighbour: str, wanted: bool) -> Column:
+        return F.when(seconds_to(neighbour) <= MAX_TRACK_GAP, speed_to(neighbour) > MAX_SPEED).eqNullSafe(wanted)
 
-    continues = (is_airborne("previous.on_ground") & (speed_to("previous") <= MAX_SPEED)).eqNullSafe(True)
+    continues = is_too_fast("previous", False) & is_airborne("previous.on_ground")
     # Whole metres add up exactly, so no waypoint can fall between two steps.
     metres = F.when(continues, F.rint(km_to("previous") * 1000)).otherwise(0).cast("long")
-    steps = materialize(
-        with_neighbours(sound.select(*points.columns), ["icao24"], "time_position", MAX_TRACK_GAP)
-        .where(is_airborne())
-        .withColumns({"step": metres, "start_time": F.when(~continues, F.col("time_position"))})
+    flown_earlier = F.max(F.when(F.col("takeoff") == F.col("time_position"), F.col("flown"))).over(so_far)
+    return (
+        overlapping_chunks(points, "time_position", CHUNK_SECONDS, back=2 * MAX_TRACK_GAP, ahead=MAX_TRACK_GAP)
+        .withColumns({"previous": F.lag(place).over(in_chunk), "following": F.lead(place).over(in_chunk)})
+        .where(~(is_too_fast("previous", True) & is_too_fast("following", True)))
+        .withColumn("previous", F.lag(place.withField("on_ground", F.col("on_ground"))).over(in_chunk))
+        .where(F.col(IS_OWN) & is_airborne())
+        .withColumns({"step": metres, "takeoff": F.when(~continues, F.col("time_position"))})
+        .withColumns({"takeoff": F.max("takeoff").over(so_far), "flown": F.sum("step").over(so_far)})
+        .withColumn("flown", F.col("flown") - F.coalesce(flown_earlier, F.lit(0)))
         .withColumn("previous", F.struct("previous.lat", "previous.lon"))
-        .drop("following", "on_ground")
+        .drop("following", "on_ground", IS_OWN)
+    )
+
+
+def _pieces_in_flights(points: DataFrame) -> DataFrame:
+    """Each piece with the figures of its whole flight, and the metres ``flown_before`` it."""
+    pieces = points.groupBy(*_PIECE_KEY).agg(
+        F.max("time_position").alias("end_time"),
+        F.count("*").alias("points"),
+        F.sum("altitude").alias("altitudes"),
+        F.count("altitude").alias("readings"),
+        F.max("category").alias("category"),
+        F.sum("step").alias("metres"),
     )
-    totals = {"start_time": Total(F.max, "start_time"), "flown": Total(F.sum, "step")}
-    return running(steps, ["icao24"], ["time_position"], CHUNK, **totals)
-
-
-def flight_shapes(history: DataFrame) -> DataFrame:
-    """One row per flight that is long enough to have a shape, with its figures and its ``path``."""
-    points = materialize(_flight_points(history))
-    flights = (
-        points.groupBy(*FLIGHT_KEY)
-        .agg(
-            F.max("time_position").alias("end_time"),
-            F.count("*").alias("points"),
-            F.avg("altitude").alias("altitude"),
-            F.max("category").alias("category"),
-            F.sum("step").alias("metres"),
-            F.min("flown").alias("flown_before"),
-        )
-        .where((F.col("points") >= MIN_FLIGHT_POINTS) & (F.col("metres") >= MIN_FLIGHT_KM * 1000))
+    flight = Window.partitionBy(*FLIGHT_KEY)
+    start_time = F.max("takeoff").over(Window.partitionBy("track_id").orderBy(CHUNK, "takeoff"))
+    return pieces.withColumn("start_time", start_time).select(
+        *_PIECE_KEY,
+        "start_time",
+        *(F.max(name).over(flight).alias(name) for name in ("end_time", "category")),
+        *(F.sum(name).over(flight).alias(name) for name in ("points", "metres")),
+        F.try_divide(F.sum("altitudes").over(flight), F.sum("readings").over(flight)).alias("altitude"),
+        (F.sum("metres").over(flight.orderBy(CHUNK)) - F.col("metres")).alias("flown_before"),
     )
 
-    def in_waypoints(flown: Column) -> Column:
-        return (flown - F.col("flown_before")) * (WAYPOINTS - 1) / F.col("metres")
 
-    step_start, step_end = in_waypoints(F.col("flown") - F.col("step")), in_waypoints(F.col("flown"))
-    share = (F.col("index") - step_start) / (step_end - step_start)
+def flight_shapes(reports: DataFrame) -> DataFrame:
+    """One row per flight, however short, with its figures and its ``path``.
+
+    The ``track_id`` of a report says which aircraft sent it. A flight that never moves has all waypoints in one place.
+    """
+    points = materialize(_flight_points(reports))
+
+    def in_waypoints(flown: Column, if_still: int) -> Column:
+        return F.coalesce(F.try_divide((F.col("flown_before") + flown) * (WAYPOINTS - 1), "metres"), F.lit(if_still))
+
+    step_start, step_end = in_waypoints(F.col("flown") - F.col("step"), 0), in_waypoints(F.col("flown"), WAYPOINTS - 1)
+    moves, remaining = F.col("step") > 0, (step_end - F.col("index")) / (step_end - step_start)
     ends = zip("xyz", cartesian_km("previous.lat", "previous.lon"), cartesian_km("lat", "lon"))
     passed = (
-        balanced_join(points.where(F.col("step") > 0).drop("altitude", "category"), flights, FLIGHT_KEY)
+        balanced_join(points.drop("altitude", "category"), _pieces_in_flights(points), _PIECE_KEY)
+        .where(moves | ((F.col("metres") == 0) & (F.col("time_position") == F.col("start_time"))))
         .where(F.ceil(step_start) <= F.floor(step_end))
         .withColumn("index", F.explode(F.sequence(F.ceil(step_start), F.floor(step_end))))
-        .withColumns({axis: start + (end - start) * share for axis, start, end in ends})
+        .withColumns({axis: end + F.when(moves, (start - end) * remaining).otherwise(0) for axis, start, end in ends})
     )
 
     def waypoint(index: int) -> Column:
         return F.struct(*(F.max(F.when(F.col("index") == index, F.col(axis))).alias(axis) for axis in "xyz"))
 
-    km = (F.col("metres") / 1000).alias("distance_km")
+    figures = "end_time", "points", "altitude", "category", (F.col("metres") / 1000).alias("distance_km")
     path = F.array(*map(waypoint, range(WAYPOINTS)))
-    return passed.groupBy(*FLIGHT_KEY, "end_time", "altitude", "category", km).agg(path.alias("path"))
+    return passed.groupBy(F.col("address").alias("icao24"), *FLIGHT_KEY, *figures).agg(path.alias("path"))

@@ -1,4 +1,7 @@
-"""Queries that learn from the history. Models and evaluation reports are saved in the workspace."""
+"""Queries that learn from the history.
+
+Models and evaluation reports are saved in the new folder ``model_dir``, by default a workspace in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,31 +10,33 @@ from wakeline.session import new_workspace
 from wakeline.sources import tables
 
 
-def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_category(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every aircraft's category as inferred from how it flies, beside the one it reports."""
-    return category.predict_categories(tables.history(spark, data_dir), new_workspace(spark, "category")).predictions
+    folder = model_dir or new_workspace(spark, "category")
+    return category.predict_categories(tables.history(spark, data_dir), folder).predictions
 
 
-def impute_geo_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_geo_altitude(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """An estimate of the satellite altitude at every contact that has a barometric one."""
-    history = tables.history(spark, data_dir)
-    return altitude.estimate_geo_altitudes(history, new_workspace(spark, "altitude")).predictions
+    folder = model_dir or new_workspace(spark, "altitude")
+    return altitude.estimate_geo_altitudes(tables.history(spark, data_dir), folder).predictions
 
 
-def predict_next_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_next_position(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predicted and actual next positions of the aircraft that the model did not learn from."""
-    return motion.predict_next_positions(tables.history(spark, data_dir), new_workspace(spark, "motion")).predictions
+    folder = model_dir or new_workspace(spark, "motion")
+    return motion.predict_next_positions(tables.history(spark, data_dir), folder).predictions
 
 
-def cluster_flight_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_flight_regimes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Six typical combinations of altitude, speed and climb rate, with the reports in each."""
-    return regimes.learn_regimes(tables.history(spark, data_dir), new_workspace(spark, "regimes"))
+    return regimes.learn_regimes(tables.history(spark, data_dir), model_dir or new_workspace(spark, "regimes"))
 
 
-def forecast_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_traffic(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Forecast and actual aircraft per watched box for each of the last 24 hours."""
     history, boxes = tables.history(spark, data_dir), tables.boxes(spark, data_dir)
-    return forecast.forecast_last_day(history, boxes, new_workspace(spark, "forecast")).predictions
+    return forecast.forecast_last_day(history, boxes, model_dir or new_workspace(spark, "forecast")).predictions
 
 
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +50,10 @@ def split_shared_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_flight_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corridors that flights follow, busiest first, each with a typical path."""
+    """The corridors that flights follow, busiest first, each with a typical path. A last row counts the noise."""
     return corridors.describe_corridors(corridors.flights_in_corridors(tables.history(spark, data_dir)))
 
 
 def unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All flights, ranked by how far path, speed and altitude depart from those of similar flights."""
+    """Every flight with its corridor, ranked by how far path, speed and altitude depart from similar flights'."""
     return unusual.rank_unusual(corridors.flights_in_corridors(tables.history(spark, data_dir)))
