@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import broadcast_limit
-from wakeline.session import materialize, materialize_measured, new_workspace
-from wakeline.sources.tables import write_table
+from wakeline.session import Iterations, materialize, materialize_measured
 
 # An upper bound for a node id of a few numbers, with its score.
 _SCORE_BYTES = 64
@@ -74,8 +73,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
     The links are written as tables: a checkpoint would inherit a size estimate that each self-join squares.
     """
     links = parents.select("node", "parent", (F.col("node") == F.col("parent")).alias("settled"))
+    iterations = Iterations("links")
     while True:
-        links = write_table(links, new_workspace(parents.sparkSession, "links"))
+        links = iterations.store(links)
         unsettled = links.where(~F.col("settled")).select("node", F.col("parent").alias("via"))
         if unsettled.isEmpty():
             return links.select("node", F.col("parent").alias("root"))

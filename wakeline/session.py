@@ -69,6 +69,23 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class Iterations:
+    """Stores the successive results of a loop in the shared folder, and removes each once the next is complete."""
+
+    def __init__(self, purpose: str):
+        self._purpose, self._previous = purpose, None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as a table and return it. The table returned before must not be used afterwards."""
+        spark = rows.sparkSession
+        path = new_workspace(spark, self._purpose)
+        rows.write.parquet(path)
+        if self._previous is not None:
+            self._previous.getFileSystem(spark._jsc.hadoopConfiguration()).delete(self._previous, True)
+        self._previous = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reuse is cheap and survives lost executors."""
     shared_folder(rows.sparkSession)
