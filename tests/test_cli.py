@@ -2,8 +2,14 @@ import json
 
 import pytest
 
-from tests.support import report, rows_of, vector
+from tests.support import history_of, messages_of, report, rows_of, vector
 from wakeline.cli import build_parser, main
+from wakeline.jobs.upkeep import COMPACTED
+from wakeline.operators import delivery
+from wakeline.schema import RECEIPTS
+from wakeline.sources.history import read_history
+from wakeline.sources.message_log import MessageLog
+from wakeline.sources.storage import AppendLog
 
 
 @pytest.fixture
@@ -35,14 +41,55 @@ def test_the_stages_run_one_by_one_and_as_a_chain(cli, size):
     cli("export --history {out}/warehouse/cli_stages/state_history --output {out}/view")
     assert f"sent={size('warehouse/cli_stages/state_history')}," in sent
 
-    cli(
-        f"chain --snapshots {{snapshots}} --log {{out}}/log2 {table} --table chained --checkpoint {{out}}/chain "
-        "--output {out}/view2 --bulk --cap 5"
-    )
+    for _ in range(2):
+        cli(
+            f"chain --snapshots {{snapshots}} --log {{out}}/log2 {table} --table chained --checkpoint {{out}}/chain "
+            "--output {out}/view2 --bulk --cap 5"
+        )
+        assert size("warehouse/cli_stages/chained") == size("log2") == size("log")
     counts = [json.loads(cli(f"status --view {{out}}/{view}"))["count"] for view in ("view", "view2")]
     assert counts[0] == counts[1] > 0
 
 
+def test_the_producers_receipts_explain_its_log(spark, tmp_path, cli):
+    cli("publish --snapshots {snapshots} --log {out}/log --receipts {out}/receipts --bulk --batch-size 3")
+    log = MessageLog(spark, f"{tmp_path}/log").read()
+    receipts = AppendLog(spark, f"{tmp_path}/receipts", RECEIPTS).read()
+    assert set(rows_of(delivery.reconcile(receipts, log), "status")) == {("match",)}
+    assert set(rows_of(receipts, "batch_size")) == {(1,), (2,), (3,)}
+    assert delivery.match_receipts(log, receipts).where("latency_ms IS NULL").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "provider, history", [("parquet", "{out}/parquet_all/state_history"), ("orc", "orc_all.state_history")]
+)
+def test_every_job_works_on_one_history(spark, tmp_path, cli, provider, history):
+    def reports_and_rows():
+        rows = read_history(spark, history.format(out=tmp_path), COMPACTED)
+        return rows.selectExpr("sum(coalesce(copies, 1))", "count(*)").first()
+
+    history_of(spark, [report("a", 1), report("a", 1), report("b", 1)]).write.parquet(f"{tmp_path}/old")
+    messages_of(spark, [report("c", 1), report("d", 1)]).write.parquet(f"{tmp_path}/backlog")
+    log, table = MessageLog(spark, f"{tmp_path}/log"), f"--warehouse {{out}} --database {provider}_all"
+    ingest = f"ingest --log {{out}}/log {table} --checkpoint {{out}}/progress --drain"
+
+    cli(f"backfill {table} --provider {provider} --history {{out}}/old")
+    log.append(messages_of(spark, [report("b", 1), report("c", 1)]))
+    cli(ingest)
+    cli(f"merge --messages {{out}}/backlog --history {history}")
+    assert reports_and_rows() == (6, 6)
+    for _ in range(2):
+        cli(f"compact --history {history} --output {history}")
+        assert reports_and_rows() == (6, 4)
+    log.append(messages_of(spark, [report("e", 1)], first=2))
+    cli(ingest)
+    assert reports_and_rows() == (7, 5)
+    cli(f"export --history {history} --output {{out}}/view")
+    cli(f"refresh --history {history} --output {{out}}/json --json --times 1")
+    for view in ("view", "json"):
+        assert spark.read.json(f"{tmp_path}/{view}/refresh=0/flights").count() == 5
+
+
 def test_upkeep_commands(cli, size):
     cli("backfill --warehouse {out} --database cli_upkeep --history {history}")
     stored = "--history {out}/cli_upkeep/state_history"

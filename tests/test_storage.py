@@ -11,7 +11,7 @@ from tests.support import NAN, at, history_of, messages_of, report, rows_of
 from wakeline.functions.geo import HOME_REGION, Box
 from wakeline.jobs import extracts, serving, upkeep
 from wakeline.operators.latest import RECENCY, latest_view
-from wakeline.session import shared_folder
+from wakeline.session import Iterations, shared_folder
 from wakeline.sources import tables
 from wakeline.sources.history import HistoryTable, read_history, write_history
 from wakeline.sources.published import PublishedView
@@ -32,6 +32,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    iterations, rows = Iterations("doubling"), spark.range(1, 2)
+    for _ in range(3):
+        rows = iterations.store(rows.withColumn("id", F.col("id") * 2))
+    assert rows_of(rows) == [(8,)]
+    assert len(list(Path(shared_folder(spark).removeprefix("file:")).glob("doubling-*"))) == 1
+
+
 def test_only_a_table_with_too_few_splits_is_spread(spark, data_root, tmp_path, capsys):
     single_file = tables.messages(spark, str(data_root / "sf0.1"), spread=True)
     cores = spark.sparkContext.defaultParallelism
@@ -84,8 +92,9 @@ def test_a_failed_compaction_leaves_the_old_table_and_a_repeated_one_keeps_the_c
     table = upkeep.compact(history_of(spark, copies), str(tmp_path))
     with pytest.raises(Exception, match="disk gone"):
         upkeep.compact(failing(table.read()), str(tmp_path))
-    assert table.numbers() == [0]
-    assert rows_of(upkeep.compact(table.read(), str(tmp_path)).read(), "ingest_ts", "copies") == [(at(0), 2)]
+    assert table.versions().numbers() == [0]
+    upkeep.compact(table.read(upkeep.COMPACTED), str(tmp_path))
+    assert rows_of(table.read(upkeep.COMPACTED), "ingest_ts", "copies") == [(at(0), 2)]
 
 
 def test_compacted_files_can_be_sorted_by_aircraft(spark, sample_dir, tmp_path):

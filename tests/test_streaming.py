@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, at, history_of, messages_of, report, rows_of
+from wakeline.jobs import upkeep
 from wakeline.jobs.producer import SNAPSHOT_HEADERS, republish_history
 from wakeline.plans import stages, stages_sql, streams, streams_sql
 from wakeline.schema import HISTORY, MESSAGES, RECEIPTS
-from wakeline.sources import tables
-from wakeline.sources.history import HistoryTable, stream_history
+from wakeline.session import session_settings
+from wakeline.sources import storage, tables
+from wakeline.sources.history import HistoryTable, read_history, stream_history
 from wakeline.sources.message_log import MessageLog
-from wakeline.sources.storage import AppendLog
+from wakeline.sources.storage import BATCH_BYTES_SETTING, AppendLog, FoldedTable
 from wakeline.streaming.aggregates import ContactSessions, CountryTraffic, LiveView
 from wakeline.streaming.feeds import BoxAlerts, DistinctMessages, MarkerChanges
 from wakeline.streaming.ingest import from_latest, start_ingest, start_publishing
@@ -50,10 +52,10 @@ def crashing(start):
 
 
 def replay_messages(spark, data_dir, folder, start):
-    replay(crashing(start), str(folder), (tables.messages(spark, data_dir), "sequence_no"), instalments=3)
+    replay(crashing(start), str(folder), tables.messages(spark, data_dir), "sequence_no", instalments=3)
 
 
-@pytest.mark.parametrize(
+each_job = pytest.mark.parametrize(
     "job, sql",
     [
         (CountryTraffic, streams_sql.STREAM_COUNTRY_TRAFFIC),
@@ -63,6 +65,31 @@ def replay_messages(spark, data_dir, folder, start):
     ],
     ids=["traffic", "sessions", "distinct", "markers"],
 )
+
+
+@each_job
+def test_a_backlog_drains_in_bounded_batches(spark, awkward_dir, tmp_path, log, run, monkeypatch, job, sql):
+    monkeypatch.setattr(FoldedTable, "FAN_IN", 2)
+    log.append(tables.messages(spark, awkward_dir).repartitionByRange(5, "sequence_no"))
+    output = job(spark, str(tmp_path / "output"))
+    with session_settings(spark, {BATCH_BYTES_SETTING: 1}):
+        output.start(log.read_stream(), run).awaitTermination()
+    assert output.numbers() == [0, 1, 2, 3, 4]
+    assert_matches_sql(output.read(), awkward_dir, sql)
+
+
+@pytest.mark.parametrize(
+    "job, folder, rows", [(CountryTraffic, "", 2), (ContactSessions, "", 1), (MarkerChanges, "last_accepted", 1)]
+)
+def test_a_batch_of_one_message_writes_only_what_it_touches(spark, tmp_path, log, run, job, folder, rows):
+    output = job(spark, str(tmp_path / "output"))
+    for arriving in ([report(f"a{number}", 1000 * number) for number in range(50)], [report("a1", 1001)]):
+        log.append(messages_of(spark, arriving))
+        output.start(log.read_stream(), run).awaitTermination()
+    assert pq.read_table(tmp_path / "output" / folder / "segment=1").num_rows == rows
+
+
+@each_job
 def test_a_crash_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, job, sql):
     output = job(spark, str(tmp_path / "output"))
     replay_messages(spark, awkward_dir, tmp_path, output.start)
@@ -78,7 +105,7 @@ def test_alerts_survive_a_crash_between_their_two_commits(spark, awkward_dir, tm
     first, second = in_instalments(tables.messages(spark, awkward_dir), "sequence_no", 2)
     log.append(first)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(alerts.last_accepted, "replace", lose_power)
+        patch.setattr(alerts.last_accepted, "apply", lose_power)
         alerts.start(log.read_stream(), run).awaitTermination()
     log.append(second)
     alerts.start(log.read_stream(), run).awaitTermination()
@@ -111,7 +138,7 @@ def test_a_batch_of_messages_gets_one_ingest_time(spark, awkward_dir):
 def test_publishing_is_exactly_once_across_a_crash(spark, awkward_dir, tmp_path):
     sent = MessageLog(spark, str(tmp_path / "sent"), SNAPSHOT_HEADERS)
     start = crashing(lambda fetches, run: start_publishing(fetches, sent, run))
-    replay(start, str(tmp_path), (tables.snapshots(spark, awkward_dir), "snapshot_id"), instalments=3)
+    replay(start, str(tmp_path), tables.snapshots(spark, awkward_dir), "snapshot_id", instalments=3)
     stored = sent.read().select(*SNAPSHOT_HEADERS.names, "partition_key")
     assert_matches_sql(stored, awkward_dir, stages_sql.WRITE_MESSAGES)
 
@@ -151,26 +178,44 @@ def test_a_micro_batch_writes_one_file_per_small_country(spark, sample_dir, tmp_
     assert sum(pq.ParquetFile(file).metadata.num_rows for file in files) == table.read().count()
 
 
-def test_a_country_that_cannot_name_a_folder_does_not_stop_the_ingest(spark, log, run, table):
-    # The garbled countries are made up for the test.
-    storable = ["x" * 240, "/" * 80, "누" * 80, "..", " a\n*?[{#\\ "]
-    unstorable = ["x" * 241, "/" * 81, "누" * 81, "a\0b", "__HIVE_DEFAULT_PARTITION__"]
-    log.append(messages_of(spark, [report("a", 1, origin_country=country) for country in storable + unstorable]))
-    start_ingest(log.read_stream(), table, run).awaitTermination()
-    assert [country for (country,) in rows_of(table.read(), "origin_country")] == sorted(storable) + [None] * 5
+def test_every_country_reads_back_unchanged_through_every_writer(spark, tmp_path, log, run, table):
+    # The garbled countries are made up for the test. Those of the second line cannot name a folder.
+    countries = ["x" * 240, "/" * 80, "누" * 80, "..", " a\n*?[{#\\ "]
+    countries += ["x" * 241, "/" * 81, "누" * 81, "a\0b", "__HIVE_DEFAULT_PARTITION__"]
 
+    def reports(time):
+        return [report(str(number), time, origin_country=country) for number, country in enumerate(countries)]
 
-def test_streams_and_batches_refuse_to_share_a_history(spark, tmp_path, log, run, table):
-    rows = history_of(spark, [report("a", 1)])
-    log.append(messages_of(spark, [report("a", 1)]))
+    def stored(history):
+        return [country for (country,) in rows_of(history, "origin_country")]
+
+    upkeep.backfill(table, history_of(spark, reports(1)), messages_of(spark, reports(2)))
+    log.append(messages_of(spark, reports(3)))
     start_ingest(log.read_stream(), table, run).awaitTermination()
-    with pytest.raises(ValueError, match="a stream writes"):
-        table.append(rows)
+    upkeep.merge_messages(messages_of(spark, reports(4)), table.name)
+    assert stored(table.read()) == sorted(countries * 4)
+    upkeep.compact(table.read(), table.name)
+    upkeep.expire(table.read(), str(tmp_path / "kept"), str(tmp_path / "archive"))
+    assert stored(read_history(spark, str(tmp_path / "kept"))) == sorted(countries * 3)
+    assert stored(read_history(spark, str(tmp_path / "archive"))) == sorted(countries)
+
+    view = LiveView(spark, str(tmp_path / "view"))
+    view.start_on_reports(stream_history(spark, table.name), Run.until_drained(f"{tmp_path}/live")).awaitTermination()
+    assert stored(view.rows()) == sorted(countries)
 
-    backfilled = HistoryTable.in_new_database(spark, str(tmp_path)).create()
-    backfilled.append(rows)
-    with pytest.raises(ValueError, match="filled in batch"):
-        start_ingest(log.read_stream(), backfilled, Run.until_drained(str(tmp_path / "other")))
+
+def test_ingest_completes_a_batch_whose_files_were_not_moved_yet(spark, log, run, table, monkeypatch):
+    def lose_power(*_, **__):
+        raise OSError("power cut")
+
+    table.append(history_of(spark, [report("a", 1, origin_country="X")]))
+    log.append(messages_of(spark, [report("b", 1, origin_country="X"), report("c", 1, origin_country="Y")]))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(storage, "move_partitions", lose_power)
+        start_ingest(log.read_stream(), table, run).awaitTermination()
+    assert table.read().count() == 1
+    start_ingest(log.read_stream(), table, run).awaitTermination()
+    assert rows_of(spark.table(table.name), "icao24") == [("a",), ("b",), ("c",)]
 
 
 def test_a_new_checkpoint_is_refused_on_old_output(spark, tmp_path, log, run, table):
@@ -194,7 +239,7 @@ def test_a_late_older_report_never_replaces_a_newer_one(spark, tmp_path, log, ru
 @pytest.mark.parametrize("writer", ["stream", "batch"])
 def test_the_live_view_can_follow_a_history_from_when_it_is_empty(spark, tmp_path, log, run, table, writer):
     view = LiveView(spark, str(tmp_path / "view"))
-    reports = stream_history(spark, table.create().location)
+    reports = stream_history(spark, table.create().name)
     following = view.start_on_reports(reports, Run(str(tmp_path / "following"), interval=0))
     for arriving in ([report("a", 2, origin_country="X")], [report("a", 1), report("b", 1, origin_country="Y/Z")]):
         if writer == "stream":
@@ -228,5 +273,5 @@ def test_latency_does_not_depend_on_which_stream_runs_ahead(spark, awkward_dir,
             receipt_log.append(next(receipts))
         crashing(latency.start)(log.read_stream(), receipt_log.read_stream(), run).awaitTermination()
     assert_matches_sql(latency.read(), awkward_dir, streams_sql.STREAM_DELIVERY_LATENCY)
-    written = latency.outcomes.read().drop("revision")
+    written = latency.outcomes.changes(up_to=2).drop("revision")
     assert written.count() == written.distinct().count()

@@ -23,7 +23,7 @@ from wakeline.sources.history import HistoryTable, read_history, stream_history
 from wakeline.sources.landed import landed_snapshots
 from wakeline.sources.message_log import MessageLog
 from wakeline.sources.published import PULL_INTERVAL, PublishedView
-from wakeline.sources.storage import AppendLog
+from wakeline.sources.storage import AppendLog, list_names
 from wakeline.sources.tables import read_table
 from wakeline.streaming.aggregates import ContactSessions, CountryTraffic, LiveView
 from wakeline.streaming.feeds import BoxAlerts, DistinctMessages, MarkerChanges
@@ -75,14 +75,16 @@ def _switch(**descriptions: str) -> Options:
     return {name: {"action": "store_true", "help": text} for name, text in descriptions.items()}
 
 
-HISTORY = _required(history="folder of the history")
+HISTORY = _required(history="folder of the history, or its name in the catalog as database.table")
 MESSAGES = _required(messages="folder of archived messages")
 SNAPSHOTS = _required(snapshots="folder of fetched snapshots") | _switch(raw="each file there is one JSON response")
 LOG = _required(log="folder of the message log")
 OUTPUT = _required(output="folder to write to")
 VIEW = _required(view="folder of a published or exported view")
 QUARANTINE = _required(quarantine="folder for the faulty rows")
-REPORT = _optional(report="folder for each fetch's status, time and record count")
+REPORT = _optional(
+    report="folder for each fetch's status, time and record count", receipts="folder for a receipt per batch"
+)
 BACKLOG = _optional(history="folder of existing history", messages="folder of archived messages")
 BOX = _optional(float, lamin="south bound", lomin="west bound", lamax="north bound", lomax="east bound")
 PRODUCER = (
@@ -93,7 +95,7 @@ PRODUCER = (
 TABLE = (
     _required(warehouse="folder that holds the database", database="name of the database")
     | _optional(default="state_history", table="name of the history table")
-    | _optional(default="parquet", provider="storage format of the table")
+    | _optional(default="parquet", provider="storage format of the table: parquet or orc")
 )
 RUN = (
     _required(checkpoint="folder for the job's progress")
@@ -124,6 +126,12 @@ def _stream(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     return AppendLog(spark, path, declared).read_stream()
 
 
+def _ordered_messages(spark: SparkSession, path: str) -> DataFrame:
+    """A log's messages in order. Files that were not appended as segments have none, so a batch takes them all."""
+    log = AppendLog(spark, path, schema.MESSAGES)
+    return log.read_stream(bounded=bool(log.numbers()) or not list_names(spark, path))
+
+
 def _fetches(spark: SparkSession, args: Arguments, stream: bool = False) -> DataFrame:
     if args.raw:
         return landed_snapshots(spark, args.snapshots, stream)
@@ -134,7 +142,7 @@ def _fetches(spark: SparkSession, args: Arguments, stream: bool = False) -> Data
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish fetched snapshots as keyed JSON messages."""
     log = MessageLog(spark, args.log, producer.SNAPSHOT_HEADERS)
-    print(producer.publish_snapshots(_fetches(spark, args), log, _producer(args), args.report))
+    print(producer.publish_snapshots(_fetches(spark, args), log, _producer(args), args.report, args.receipts))
 
 
 @_command(SNAPSHOTS, LOG, REPORT, PRODUCER, RUN)
@@ -142,7 +150,7 @@ def keep_publishing(spark: SparkSession, args: Arguments) -> None:
     """Publish snapshots as they land, each exactly once."""
     log = MessageLog(spark, args.log, producer.SNAPSHOT_HEADERS)
     fetches = _fetches(spark, args, stream=True)
-    start_publishing(fetches, log, _run(args), _producer(args), args.report).awaitTermination()
+    start_publishing(fetches, log, _run(args), _producer(args), args.report, args.receipts).awaitTermination()
 
 
 @_command(HISTORY, LOG)
@@ -184,10 +192,12 @@ def export(spark: SparkSession, args: Arguments) -> None:
     OUTPUT,
     _optional(int, PULL_INTERVAL, interval="seconds between refreshes"),
     _optional(int, times="stop after this many refreshes"),
+    _switch(json="write JSON records instead of Parquet"),
 )
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Republish the latest view again and again, keeping the last good one after a failure."""
-    view = PublishedView(spark, args.output, pull_interval=args.interval)
+    file_format = "json" if args.json else "parquet"
+    view = PublishedView(spark, args.output, file_format=file_format, pull_interval=args.interval)
     serving.keep_refreshing(view, lambda: read_history(spark, args.history), args.times)
 
 
@@ -205,7 +215,7 @@ def status(spark: SparkSession, args: Arguments) -> None:
 
 @_command(
     VIEW,
-    _switch(exported="the view was written as JSON by export or chain", grounded="list aircraft on the ground too"),
+    _switch(exported="the view was written as JSON", grounded="list aircraft on the ground too"),
     _optional(default="", search="piece of a callsign or address"),
     _optional(select="address whose detail card to show instead of the list"),
     _optional(int, 20, lines="number of lines to show"),
@@ -238,8 +248,8 @@ def merge(spark: SparkSession, args: Arguments) -> None:
 
 @_command(HISTORY, OUTPUT, _switch(sort="order each file by aircraft and time"))
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Publish the history as few large files, with each repeated report once."""
-    upkeep.compact(read_table(spark, args.history, upkeep.COMPACTED), args.output, args.sort)
+    """Publish the history as few large files, with each repeated report once. The output may be the history."""
+    upkeep.compact(read_history(spark, args.history, upkeep.COMPACTED), args.output, args.sort)
 
 
 @_command(
@@ -281,14 +291,14 @@ def sample(spark: SparkSession, args: Arguments) -> None:
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a table or feed current from the message stream."""
     follower = FOLLOWERS[args.result](spark, args.output)
-    follower.start(_stream(spark, args.log, schema.MESSAGES), _run(args)).awaitTermination()
+    follower.start(_ordered_messages(spark, args.log), _run(args)).awaitTermination()
 
 
 @_command(LOG, _required(boxes="table of the watched boxes"), OUTPUT, RUN)
 def alert(spark: SparkSession, args: Arguments) -> None:
     """Raise alerts as aircraft enter and leave the watched boxes."""
     alerts = BoxAlerts(spark, args.output, read_table(spark, args.boxes, schema.BOXES))
-    alerts.start(_stream(spark, args.log, schema.MESSAGES), _run(args)).awaitTermination()
+    alerts.start(_ordered_messages(spark, args.log), _run(args)).awaitTermination()
 
 
 @_command(LOG, _required(receipts="folder of the receipt log"), OUTPUT, RUN)
@@ -302,10 +312,14 @@ def time_deliveries(spark: SparkSession, args: Arguments) -> None:
     {"name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "one of: " + ", ".join(QUERIES)}},
     _required(data="folder of the input tables"),
     _optional(output="folder for the result; without it, the first rows are shown"),
+    _optional(model="new folder in which a learning query saves its model and its report"),
 )
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = QUERIES[args.name](spark, args.data)
+    run = QUERIES[args.name]
+    if args.model and "model_dir" not in inspect.signature(run).parameters:
+        raise ValueError(f"{args.name} learns no model")
+    result = run(spark, args.data, args.model) if args.model else run(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -1,6 +1,7 @@
 """The whole path in one call: snapshots to messages, messages to history, history to the exported view."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.jobs.producer import REGIONAL, SNAPSHOT_HEADERS, Producer, publish_snapshots
 from wakeline.jobs.serving import export_view
@@ -19,16 +20,17 @@ def run_chain(
     export_path: str,
     producer: Producer = REGIONAL,
 ) -> PublishedView:
-    """Publish new fetches, ingest whatever the log holds beyond the checkpoint, and export the view.
+    """Publish the fetches that the log lacks, ingest what it holds beyond the checkpoint, and export the view.
 
-    The view is exported only if the history holds exactly one row for every message in the log.
+    Repeating a call, as after a failure, adds nothing. The view is exported only if the stream has stored exactly
+    one row for every message in the log.
     """
     log = MessageLog(fetches.sparkSession, log_path, SNAPSHOT_HEADERS)
-    publish_snapshots(fetches, log, producer)
+    published = log.read().where(F.col("pos") == 0).select("snapshot_id")
+    publish_snapshots(fetches.join(published, "snapshot_id", "anti"), log, producer)
     start_ingest(log.read_stream(), table, Run.until_drained(checkpoint)).awaitTermination()
 
-    history = table.read()
-    sent, stored = log.read().count(), history.count()
+    sent, stored = log.read().count(), table.streamed_batches().row_count()
     if sent != stored:
-        raise RuntimeError(f"{log_path} holds {sent} messages, but {table.name} holds {stored} rows")
-    return export_view(history, export_path)
+        raise RuntimeError(f"{log_path} holds {sent} messages, but {stored} rows were streamed into {table.name}")
+    return export_view(table.read(), export_path)

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.clock import epoch_micros, from_epoch_micros, processing_time
 from wakeline.functions.geo import EVERYWHERE, HOME_REGION, Box
 from wakeline.functions.routing import NO_ADDRESS_KEY, routing_key
 from wakeline.operators import snapshots
 from wakeline.operators.messages import encode_payload
-from wakeline.schema import INT, LONG, TEXT, record
+from wakeline.schema import INT, LONG, RECEIPTS, TEXT, record
 from wakeline.session import materialize_measured
 from wakeline.sources.message_log import MessageLog
 from wakeline.sources.storage import AppendLog
@@ -50,32 +51,44 @@ class PublishSummary:
     unreadable: int
 
 
+def _receipts(records: DataFrame, sent_at: int) -> DataFrame:
+    """A receipt per batch. A segment is published whole or not at all, so no record fails by itself."""
+    batches = records.groupBy("publish_id", F.col("batch_no").cast("long").alias("batch_no"), "request_time")
+    outcome = {"sent_at": from_epoch_micros(F.lit(sent_at)), "failed_count": F.lit(0).cast("long")}
+    return batches.agg(F.count("*").alias("batch_size")).withColumns(outcome)
+
+
 def publish_snapshots(
     fetches: DataFrame,
     log: MessageLog,
     producer: Producer = REGIONAL,
     report_path: str | None = None,
+    receipts_path: str | None = None,
     segment: int | None = None,
 ) -> PublishSummary:
     """Append the chosen vectors of all readable fetches to the log, in the order they were fetched.
 
-    With a ``report_path``, each fetch's status, time and record count is appended there as well.
+    With a ``report_path``, each fetch's status, time and record count is appended there as well,
+    and with a ``receipts_path`` a receipt for each batch, against which the log can be audited.
     Publishing again under the same ``segment`` number changes nothing.
     """
     chosen = producer.choose(snapshots.parse_snapshots(fetches)).withColumn("records", F.array_size("vectors"))
     vectors = snapshots.explode_vectors(chosen, keep=["fetched_at", "status", "records"], keep_empty=True)
     records, counts = materialize_measured(
         snapshots.assign_batches(snapshots.name_fields(vectors), producer.batch_size),
+        sent_at=epoch_micros(F.max(processing_time())),
         sent=F.count("pos"),
         failed=F.count_if(F.col("status") == "failed"),
         unreadable=F.count_if(F.col("status") == "unreadable"),
     )
-    summary = PublishSummary(**counts)
+    sent_at, summary = counts.pop("sent_at"), PublishSummary(**counts)
     if summary.sent:
         addressed = records.where(F.isnotnull("pos")).withColumns(
             {"publish_id": F.col("snapshot_id"), "partition_key": routing_key(producer.fallback_key)}
         )
         log.send(addressed, encode_payload(extra=["request_time"]), ["fetched_at", "snapshot_id", "pos"], segment)
+        if receipts_path:
+            AppendLog(log.spark, receipts_path, RECEIPTS).append(_receipts(addressed, sent_at), segment)
     if report_path:
         one_per_fetch = records.where(F.isnull("pos") | (F.col("pos") == 0))
         AppendLog(log.spark, report_path, FETCH_REPORT).append(one_per_fetch.hint("rebalance"), segment)

@@ -5,17 +5,15 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import DAY, seconds_before
+from wakeline.functions.clock import DAY, epoch_micros, from_epoch_micros, seconds_before
 from wakeline.functions.reports import has_position
 from wakeline.functions.text import null_if_empty
-from wakeline.operators.joins import balanced_join
-from wakeline.operators.latest import drop_unpositioned, newest_ingest
+from wakeline.operators.joins import prepare_join
 from wakeline.operators.messages import decode_messages, inspect_messages, stamp_ingest_time
 from wakeline.operators.quality import faults, is_faulty
 from wakeline.schema import HISTORY, LONG, STATE, STATE_COLUMNS, TEXT, record
 from wakeline.session import materialize, materialize_measured
-from wakeline.sources.history import HistoryTable, read_history, with_storable_country, write_history
-from wakeline.sources.storage import VersionedTable
+from wakeline.sources.history import HistoryFiles, HistoryTable, read_history, write_history
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +33,7 @@ def backfill(table: HistoryTable, history: DataFrame | None = None, messages: Da
     if history is not None:
         table.append(history)
     if messages is not None:
-        table.append(with_storable_country(stamp_ingest_time(decode_messages(messages))))
+        table.append(stamp_ingest_time(decode_messages(messages)))
 
 
 def merge_messages(messages: DataFrame, history_path: str) -> DataFrame:
@@ -54,12 +52,12 @@ def merge_messages(messages: DataFrame, history_path: str) -> DataFrame:
     )
     inserted, measured = materialize_measured(unseen, reports=F.count("*"))
     if measured["reports"]:
-        write_history(with_storable_country(stamp_ingest_time(inserted)), history_path, append=True)
+        write_history(stamp_ingest_time(inserted), history_path, append=True)
     logger.info("inserted %d reports into %s", measured["reports"], history_path)
     return inserted
 
 
-def compact(history: DataFrame, path: str, sort: bool = False) -> VersionedTable:
+def compact(history: DataFrame, path: str, sort: bool = False) -> HistoryFiles:
     """Publish the history as a new version with each repeated report once, at its earliest ingest time.
 
     ``history`` may be the table's own current version, whose ``copies`` are then carried over. Until
@@ -72,30 +70,28 @@ def compact(history: DataFrame, path: str, sort: bool = False) -> VersionedTable
         .groupBy(*STATE_COLUMNS)
         .agg(F.min("ingest_ts").alias("ingest_ts"), copies.alias("copies"))
     )
-    table = VersionedTable(history.sparkSession, path, COMPACTED)
-    table.commit(lambda folder: write_history(distinct, folder, sort_by=IDENTITY if sort else ()))
-    return table
+    files = HistoryFiles.find(history.sparkSession, path)
+    files.replace(distinct, sort_by=IDENTITY if sort else ())
+    return files
 
 
-def is_recent(history: DataFrame, retention: int = RETENTION_SECONDS) -> Column:
-    """Whether a row was stored at most ``retention`` seconds before the history's newest."""
-    return F.col("ingest_ts") >= seconds_before(newest_ingest(history), retention)
+def expire(history: DataFrame, kept_path: str, archive_path: str, retention: int = RETENTION_SECONDS) -> Column:
+    """Split the history in two, and return the cutoff: ``retention`` seconds before the newest ingest time.
 
-
-def expire(history: DataFrame, kept_path: str, archive_path: str, retention: int = RETENTION_SECONDS) -> None:
-    """Split the history in two. An old row stays if it may be its aircraft's last known position."""
-    recent = is_recent(history, retention)
-    pins = (
-        drop_unpositioned(history)
-        .groupBy("icao24")
-        .agg(F.max(F.struct("time_position", (~recent).alias("is_pinned"))).alias("newest"))
-        .select("icao24", "newest.*")
-        .where("is_pinned")
-    )
-    old = balanced_join(history.where(~recent), pins, ["icao24", "time_position"], "left")
-    stays = F.isnotnull("is_pinned") & has_position()
-    old.where(~stays).drop("is_pinned").write.parquet(archive_path)
-    write_history(history.where(recent).unionByName(old.where(stays).drop("is_pinned")), kept_path)
+    An older row stays if it may be its aircraft's last known position. One pass finds the cutoff and those
+    positions, and one more writes each part.
+    """
+    position = F.when(has_position(), F.struct("time_position", F.lit(True).alias("is_last")))
+    aircraft = history.groupBy("icao24").agg(F.max(position).alias("last"), F.max("ingest_ts").alias("ingest_ts"))
+    aircraft, measured = materialize_measured(aircraft, newest=epoch_micros(F.max("ingest_ts")))
+    cutoff = seconds_before(from_epoch_micros(F.lit(measured["newest"] or 0)), retention)
+    mark = prepare_join(aircraft.select("icao24", "last.*").where("is_last"), ["icao24", "time_position"])
+
+    marked = mark(history, "left")
+    stays = (F.col("ingest_ts") >= cutoff) | (F.isnotnull("is_last") & has_position())
+    marked.where(~stays).drop("is_last").write.parquet(archive_path)
+    write_history(marked.where(stays).drop("is_last"), kept_path)
+    return cutoff
 
 
 def screen_states(history: DataFrame, clean_path: str, quarantine_path: str) -> None:

@@ -45,27 +45,29 @@ def diff_views(previous: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def changes_since(history: DataFrame, moment: Column) -> DataFrame:
-    """The markers added, kept and removed since an ingest time, from a single pass over the history."""
+def changed_reports(history: DataFrame, moment: Column, rank: Column | None = None) -> DataFrame:
+    """Like :func:`diff_views` between an ingest time and now, from a single pass over the history.
+
+    ``rank`` picks and carries each aircraft's report; by default it is the whole of a positioned one.
+    """
     before, after = F.col("before"), F.col("after")
-    shown = F.when(is_visible(after), after).otherwise(before)
+    rank = F.when(has_position(), F.struct(*RECENCY)) if rank is None else rank
+    change = marker_change(is_visible(before), is_visible(after))
     return (
         history.groupBy("icao24")
-        .agg(
-            F.max(F.when(F.col("ingest_ts") <= moment, _marker_rank())).alias("before"),
-            F.max(_marker_rank()).alias("after"),
-        )
+        .agg(F.max(F.when(F.col("ingest_ts") <= moment, rank)).alias("before"), F.max(rank).alias("after"))
         .where(is_visible(before) | is_visible(after))
-        .select(
-            "icao24",
-            marker_change(is_visible(before), is_visible(after)).alias("change"),
-            shown["latitude"].alias("lat"),
-            shown["longitude"].alias("lon"),
-            shown["time_position"].alias("time_position"),
-        )
+        .select("icao24", change.alias("change"), F.when(is_visible(after), after).otherwise(before).alias("shown"))
+        .select("icao24", "change", "shown.*")
     )
 
 
+def changes_since(history: DataFrame, moment: Column) -> DataFrame:
+    """The markers added, kept and removed since an ingest time."""
+    place = F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
+    return changed_reports(history, moment, _marker_rank()).select("icao24", "change", *place, "time_position")
+
+
 def next_refresh(interval: int) -> Column:
     """The epoch second of the first refresh that sees a row, if one runs at every multiple of ``interval``."""
     return -floor_div(-epoch_micros("ingest_ts"), interval * MICROS) * interval

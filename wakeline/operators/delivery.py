@@ -74,8 +74,8 @@ def overtaken_messages(messages: DataFrame) -> DataFrame:
 def dominant_keys(messages: DataFrame, min_percent: int = 2) -> DataFrame:
     """Per hour of arrival, the routing keys that carry at least that share of the messages, exactly."""
     hour_start = floor_to(epoch_seconds("arrived_at"), HOUR).alias("hour_start")
-    per_key = messages.groupBy(hour_start, "partition_key").agg(F.count("*").alias("messages"))
-    per_hour = messages.groupBy(hour_start).agg(F.count("*").alias("hour_messages"))
+    per_key = materialize(messages.groupBy(hour_start, "partition_key").agg(F.count("*").alias("messages")))
+    per_hour = per_key.groupBy("hour_start").agg(F.sum("messages").alias("hour_messages"))
     return (
         balanced_join(per_key, per_hour, ["hour_start"])
         .where(F.col("messages") * 100 >= F.col("hour_messages") * min_percent)

@@ -43,17 +43,17 @@ def merge_new_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history into large files with each repeated report once, and return it."""
-    return upkeep.compact(tables.history(spark, data_dir), new_workspace(spark, "compacted-history")).read()
+    compacted = upkeep.compact(tables.history(spark, data_dir), new_workspace(spark, "compacted-history"))
+    return compacted.read(upkeep.COMPACTED)
 
 
 def expire_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive what is over three days old and no last position; count per country where the rows went."""
     workspace = new_workspace(spark, "expired-history")
-    upkeep.expire(tables.history(spark, data_dir), f"{workspace}/kept", f"{workspace}/archive")
+    cutoff = upkeep.expire(tables.history(spark, data_dir), f"{workspace}/kept", f"{workspace}/archive")
     kept, archive = read_history(spark, f"{workspace}/kept"), read_history(spark, f"{workspace}/archive")
-    fates = kept.withColumn("fate", F.when(upkeep.is_recent(kept), "recent").otherwise("pinned")).unionByName(
-        archive.withColumn("fate", F.lit("archived"))
-    )
+    kept = kept.withColumn("fate", F.when(F.col("ingest_ts") >= cutoff, "recent").otherwise("pinned"))
+    fates = kept.unionByName(archive.withColumn("fate", F.lit("archived")))
     return fates.groupBy(null_if_empty("origin_country").alias("origin_country")).agg(
         *(F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in ("recent", "pinned", "archived"))
     )

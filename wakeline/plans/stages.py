@@ -13,7 +13,7 @@ from wakeline.plans.inputs import archived_messages, fetches, parsed_snapshots
 from wakeline.plans.viewing import two_days_ago, visible_aircraft
 from wakeline.session import new_workspace
 from wakeline.sources import tables
-from wakeline.sources.history import HistoryTable, read_history, with_storable_country, write_history
+from wakeline.sources.history import HistoryTable, read_history, write_history
 from wakeline.sources.message_log import MessageLog
 from wakeline.sources.published import PULL_INTERVAL
 
@@ -106,7 +106,7 @@ def create_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the messages to a history folder, repeats included, and return it."""
     path = new_workspace(spark, "history")
-    write_history(with_storable_country(project_ingest(spark, data_dir)), path, append=True)
+    write_history(project_ingest(spark, data_dir), path, append=True)
     return read_history(spark, path)
 
 
@@ -199,11 +199,8 @@ def visible_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _markers_that_are(change: str, spark: SparkSession, data_dir: str) -> DataFrame:
     history = tables.history(spark, data_dir)
-    previous, current = (
-        views.hide_grounded(latest.latest_per_aircraft(reports))
-        for reports in (history.where(F.col("ingest_ts") <= two_days_ago(history)), history)
-    )
-    return latest.served(changes.diff_views(previous, current).where(F.col("change") == change))
+    changed = changes.changed_reports(history, two_days_ago(history))
+    return latest.served(changed.where(F.col("change") == change))
 
 
 def diff_added(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Queries that replay the archived tables through a streaming job and return its final output."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import epoch_micros, floor_div
 from wakeline.jobs.producer import SNAPSHOT_HEADERS
 from wakeline.operators.fleet import contact_span
 from wakeline.operators.messages import decode_messages
-from wakeline.plans.inputs import archived_messages, fetches
-from wakeline.schema import LONG, MESSAGES, STATE, record
+from wakeline.plans.inputs import archived_messages
+from wakeline.schema import LONG, MESSAGES, RECEIPTS, SNAPSHOTS, STATE, record
 from wakeline.session import new_workspace
 from wakeline.sources import tables
 from wakeline.sources.history import HistoryTable
@@ -18,12 +21,16 @@ from wakeline.streaming.aggregates import ContactSessions, CountryTraffic, LiveV
 from wakeline.streaming.feeds import BoxAlerts, DistinctMessages, MarkerChanges
 from wakeline.streaming.ingest import from_latest, start_ingest, start_publishing
 from wakeline.streaming.latency import DeliveryLatency
-from wakeline.streaming.replay import in_instalments, replay
+from wakeline.streaming.replay import replay
 from wakeline.streaming.runner import Run
 
 
-def _message_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    return archived_messages(spark, data_dir), "sequence_no"
+def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.stream(spark, data_dir, "state_messages", MESSAGES)
+
+
+def _drain(start: Callable[..., StreamingQuery], workspace: str, *streams: DataFrame) -> None:
+    start(*streams, Run.until_drained(f"{workspace}/checkpoint")).awaitTermination()
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +40,7 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     def consume(messages: DataFrame, run: Run):
         return run.writer(decode_messages(messages)).start(f"{workspace}/states", format="parquet")
 
-    replay(consume, workspace, _message_archive(spark, data_dir), instalments=1)
+    _drain(consume, workspace, _message_stream(spark, data_dir))
     return tables.read_table(spark, f"{workspace}/states", STATE)
 
 
@@ -41,7 +48,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the message stream into a new history table, and return that table."""
     workspace = new_workspace(spark, "ingest")
     table = HistoryTable.in_new_database(spark, workspace)
-    replay(lambda messages, run: start_ingest(messages, table, run), workspace, _message_archive(spark, data_dir))
+    _drain(lambda messages, run: start_ingest(messages, table, run), workspace, _message_stream(spark, data_dir))
     return table.read()
 
 
@@ -53,8 +60,7 @@ def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     messages, arrival = archived_messages(spark, data_dir), epoch_micros("arrived_at")
     midpoint = messages.agg(floor_div(F.min(arrival) + F.max(arrival), 2)).first()[0]
-    backlog, later = messages.where(arrival <= midpoint), messages.where(arrival > midpoint)
-    for arrived in (backlog, *in_instalments(later, "sequence_no", 2)):
+    for arrived in (messages.where(arrival <= midpoint), messages.where(arrival > midpoint)):
         log.append(arrived)
         start_ingest(from_latest(log, run), table, run).awaitTermination()
     return table.read().groupBy("icao24").agg(F.count("*").alias("stored_rows"), *contact_span())
@@ -64,7 +70,8 @@ def stream_publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the regional producer on the stream of snapshots; return the log's messages per key."""
     workspace = new_workspace(spark, "publishing")
     log = MessageLog(spark, f"{workspace}/messages", SNAPSHOT_HEADERS)
-    replay(lambda landed, run: start_publishing(landed, log, run), workspace, (fetches(spark, data_dir), "snapshot_id"))
+    fetches = tables.stream(spark, data_dir, "state_snapshots", SNAPSHOTS)
+    _drain(lambda landed, run: start_publishing(landed, log, run), workspace, fetches)
     return (
         log.read()
         .withColumn("request_time", F.from_json("payload", record(request_time=LONG))["request_time"])
@@ -81,7 +88,7 @@ def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's last known state, kept current from the stream without any history."""
     workspace = new_workspace(spark, "live-view")
     view = LiveView(spark, f"{workspace}/view")
-    replay(view.start, workspace, _message_archive(spark, data_dir))
+    _drain(view.start, workspace, _message_stream(spark, data_dir))
     return view.rows()
 
 
@@ -89,7 +96,7 @@ def stream_country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per country in ten-minute windows that slide by five minutes."""
     workspace = new_workspace(spark, "country-traffic")
     traffic = CountryTraffic(spark, f"{workspace}/traffic")
-    replay(traffic.start, workspace, _message_archive(spark, data_dir))
+    _drain(traffic.start, workspace, _message_stream(spark, data_dir))
     return traffic.read()
 
 
@@ -97,7 +104,7 @@ def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's periods of contact without a gap of over five minutes."""
     workspace = new_workspace(spark, "contact-sessions")
     sessions = ContactSessions(spark, f"{workspace}/sessions")
-    replay(sessions.start, workspace, _message_archive(spark, data_dir))
+    _drain(sessions.start, workspace, _message_stream(spark, data_dir))
     return sessions.read()
 
 
@@ -105,7 +112,7 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log without the copies that sender retries made."""
     workspace = new_workspace(spark, "distinct-messages")
     log = DistinctMessages(spark, f"{workspace}/distinct")
-    replay(log.start, workspace, _message_archive(spark, data_dir))
+    replay(log.start, workspace, tables.messages(spark, data_dir), "sequence_no")
     return log.read()
 
 
@@ -113,7 +120,7 @@ def stream_box_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as aircraft enter and leave the watched boxes."""
     workspace = new_workspace(spark, "box-alerts")
     alerts = BoxAlerts(spark, f"{workspace}/alerts", tables.boxes(spark, data_dir))
-    replay(alerts.start, workspace, _message_archive(spark, data_dir))
+    replay(alerts.start, workspace, tables.messages(spark, data_dir), "sequence_no")
     return alerts.read()
 
 
@@ -121,7 +128,7 @@ def stream_visibility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of marker changes with which a map stays current without reloading."""
     workspace = new_workspace(spark, "marker-changes")
     feed = MarkerChanges(spark, f"{workspace}/feed")
-    replay(feed.start, workspace, _message_archive(spark, data_dir))
+    replay(feed.start, workspace, tables.messages(spark, data_dir), "sequence_no")
     return feed.read()
 
 
@@ -129,6 +136,6 @@ def stream_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each message took from its batch to the log; null where no recent batch explains it."""
     workspace = new_workspace(spark, "delivery-latency")
     latency = DeliveryLatency(spark, f"{workspace}/latency")
-    arrivals = tables.messages(spark, data_dir).select("sequence_no", "publish_id", "arrived_at")
-    replay(latency.start, workspace, (arrivals, "sequence_no"), (tables.receipts(spark, data_dir), "publish_id"))
+    receipts = tables.stream(spark, data_dir, "send_receipts", RECEIPTS)
+    _drain(latency.start, workspace, _message_stream(spark, data_dir), receipts)
     return latency.read()

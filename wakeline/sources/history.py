@@ -1,37 +1,45 @@
-"""The history: an append-only table of state reports, partitioned by country."""
+"""The history: an append-only table of state reports, partitioned by country.
 
+Batch jobs and one stream may take turns writing to the same history. Compaction publishes ``version=<n>`` folders
+inside it, and from then on readers and writers use the newest of those. Wherever a history is asked for, it is a
+folder or the name of a catalog table.
+"""
+
+import re
 import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.schema import HISTORY
+from wakeline.schema import HISTORY, TEXT, record
 from wakeline.session import session_settings, shuffle_partitions
-from wakeline.sources.storage import list_names, make_folder, qualified
-from wakeline.sources.tables import read_table
+from wakeline.sources import storage
+from wakeline.sources.storage import NumberedFolders
 
 PARTITION_COLUMN = "origin_country"
 TARGET_FILE_BYTES = 128 << 20
+FILE_FORMATS = ("parquet", "orc")
 
 # What one report takes up in a Parquet file and in a shuffle; they turn the target into settings.
 _STORED_ROW_BYTES = 36
 _SHUFFLED_ROW_BYTES = 100
 # Enough that a small country rarely shares a bucket with a large one and is split up along with it.
 _COUNTRY_BUCKETS = 2000
-_STREAM_COMMIT_LOG = "_spark_metadata"
 _MAX_FOLDER_NAME_BYTES = 255
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The characters that take three bytes in a partition folder's name.
 _ESCAPED_IN_FOLDER_NAMES = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+# A country that cannot name a folder is filed under its digest, and spelled out in a further column of its files.
+_DIGEST_PREFIX, _SPELLED_OUT = "sha256-", "exact_country"
+_TABLE_NAME = r"(\w+|`[^`]+`)(\.(\w+|`[^`]+`))+"
 
 
 def target_file_size(spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES) -> AbstractContextManager:
-    """Settings under which rows that were :func:`balanced` are written as files of about that size."""
+    """Settings under which rebalanced reports are written as files of about that size."""
     rows_per_file = max(1, target_bytes // _STORED_ROW_BYTES)
     return session_settings(
         spark,
@@ -42,59 +50,149 @@ def target_file_size(spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES)
     )
 
 
-def with_storable_country(rows: DataFrame) -> DataFrame:
-    """Turn a country that cannot name a folder into null, like any other value that does not fit its field."""
+def _as_filed(rows: DataFrame) -> DataFrame:
     country = F.col(PARTITION_COLUMN)
     name = F.concat(F.lit(f"{PARTITION_COLUMN}="), F.regexp_replace(country, _ESCAPED_IN_FOLDER_NAMES, "%00"))
-    fits = F.octet_length(name) <= _MAX_FOLDER_NAME_BYTES
-    is_storable = fits & ~country.contains("\0") & (country != _NULL_PARTITION)
-    return rows.withColumn(PARTITION_COLUMN, F.when(is_storable, country))
+    is_unfit = (F.octet_length(name) > _MAX_FOLDER_NAME_BYTES) | country.contains("\0") | (country == _NULL_PARTITION)
+    digest = F.concat(F.lit(_DIGEST_PREFIX), F.substring(F.sha2(_SPELLED_OUT, 256), 1, 2))
+    return rows.withColumn(_SPELLED_OUT, F.when(is_unfit, country)).withColumn(
+        PARTITION_COLUMN, F.coalesce(digest, country)
+    )
 
 
-def balanced(rows: DataFrame) -> DataFrame:
-    """Bring each country's rows together, splitting large countries over several tasks."""
-    buckets = max(shuffle_partitions(rows.sparkSession), _COUNTRY_BUCKETS)
-    return rows.hint("rebalance", buckets, PARTITION_COLUMN)
+def _filed_schema(declared: StructType) -> StructType:
+    # Spark moves a partition column last once it finds one, and a stream's columns must not move.
+    fields = record(declared, **{_SPELLED_OUT: TEXT})
+    return StructType(sorted(fields, key=lambda field: field.name == PARTITION_COLUMN))
 
 
-def write_history(
-    rows: DataFrame, path: str, append: bool = False, sort_by: Sequence[str] = (), target_bytes: int = TARGET_FILE_BYTES
-) -> None:
-    """Write reports partitioned by country, to a new folder unless ``append`` is set."""
-    _refuse_if_streamed(rows.sparkSession, path)
-    laid_out = balanced(rows).sortWithinPartitions(PARTITION_COLUMN, *sort_by)
-    with target_file_size(rows.sparkSession, target_bytes):
-        laid_out.write.parquet(path, mode="append" if append else "error", partitionBy=PARTITION_COLUMN)
+def _exact_country() -> Column:
+    return F.coalesce(_SPELLED_OUT, PARTITION_COLUMN)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Every committed report in a folder. An empty country reads back as null."""
-    return read_table(spark, path, HISTORY)
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
 
 
-def stream_history(spark: SparkSession, path: str) -> DataFrame:
-    """The reports in a folder as a stream: first all that are there, then each later commit."""
-    # Spark moves a partition column last once it finds one, and a stream's columns must not move.
-    country_last = StructType(sorted(HISTORY, key=lambda field: field.name == PARTITION_COLUMN))
-    return spark.readStream.schema(country_last).parquet(path)
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _refuse_if_streamed(spark: SparkSession, path: str) -> None:
-    if _STREAM_COMMIT_LOG in list_names(spark, path):
-        raise ValueError(f"a stream writes to {path}; readers would not see rows appended beside its commit log")
+@dataclass(frozen=True)
+class HistoryFiles:
+    """Where and how a history is stored, and its catalog table if it was found by name."""
 
+    spark: SparkSession
+    root: str
+    file_format: str
+    table: str | None = None
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+    @classmethod
+    def find(cls, spark: SparkSession, history: str) -> "HistoryFiles":
+        """The files of a table ``database.name`` or of a folder. A folder's format is that of its files, or Parquet."""
+        if not (re.fullmatch(_TABLE_NAME, history) and spark.catalog.tableExists(history)):
+            first = next(storage.data_files(spark, history), None) if storage.exists(spark, history) else None
+            return cls(spark, history, "orc" if first and first.path.endswith(".orc") else "parquet")
+        details = dict(row[:2] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {history}").collect())
+        if details["Provider"].lower() not in FILE_FORMATS:
+            raise ValueError(f"{history} is stored as {details['Provider']}, not as one of {FILE_FORMATS}")
+        return cls(spark, re.sub(r"/version=\d+$", "", details["Location"]), details["Provider"].lower(), history)
+
+    def versions(self) -> NumberedFolders:
+        """The versions that compaction has published."""
+        return NumberedFolders(self.spark, self.root, "version")
+
+    def folder(self) -> str:
+        """The folder that holds the current partitions."""
+        return self.versions().newest() or self.root
+
+    def folder_for_appends(self) -> str:
+        """Like :meth:`folder`, unless the commit log of Spark's own file sink would hide new files there."""
+        folder = self.folder()
+        if storage.exists(self.spark, f"{folder}/_spark_metadata"):
+            raise ValueError(f"{folder} was written by a file sink; compact it in place before adding to it")
+        return folder
+
+    def write(
+        self, rows: DataFrame, folder: str, mode: str, sort_by: Sequence[str] = (), size: int = TARGET_FILE_BYTES
+    ) -> int:
+        """Write reports and count them: each country together, large ones split over several tasks."""
+        spark, written = rows.sparkSession, Observation()
+        buckets = max(shuffle_partitions(spark), _COUNTRY_BUCKETS)
+        laid_out = _as_filed(rows).hint("rebalance", buckets, PARTITION_COLUMN)
+        counted = laid_out.sortWithinPartitions(PARTITION_COLUMN, *sort_by).observe(written, F.count("*").alias("rows"))
+        with target_file_size(spark, size):
+            counted.write.save(folder, self.file_format, mode, PARTITION_COLUMN)
+        return written.get["rows"]
+
+    def replace(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        """Publish ``rows``, which may be computed from the current ones, as the next version."""
+        versions = self.versions()
+        number = versions.commit(lambda folder: self.write(rows, folder, "error", sort_by))
+        if self.table:
+            self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION {_literal(versions.folder(number))}")
+
+    def read(self, declared: StructType = HISTORY) -> DataFrame:
+        """The current reports. A filter on the country skips folders, as long as no country is filed by digest."""
+        folder = self.folder()
+        rows = self.spark.read.load(folder, self.file_format, _filed_schema(declared))
+        if storage.any_named(self.spark, folder, f"{PARTITION_COLUMN}={_DIGEST_PREFIX}*"):
+            rows = rows.withColumn(PARTITION_COLUMN, _exact_country())
+        return rows.select(*declared.names)
+
+
+class StreamedBatches(NumberedFolders):
+    """Appends a stream's micro-batches to a history exactly once.
+
+    A batch is first published whole in a hidden folder of its number, and its files are then moved among the others.
+    After a crash, the folder is found again and the remaining files are moved. It stays behind with the row count.
+    """
+
+    def __init__(self, files: HistoryFiles):
+        super().__init__(files.spark, f"{files.root}/_stream", "batch")
+        self.files = files
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Add a micro-batch's reports, unless that was done before."""
+
+        def stage(folder: str) -> None:
+            count = self.files.write(rows, f"{folder}/files", "error")
+            storage.make_folder(self.spark, f"{folder}/rows={count}")
+
+        target = self.files.folder_for_appends()
+        is_new = storage.publish_folder(self.spark, self.folder(number), stage)
+        storage.move_partitions(self.spark, f"{self.folder(number)}/files", target, tidy=is_new)
+        if self.files.table:
+            self.spark.catalog.refreshTable(self.files.table)
+
+    def row_count(self) -> int:
+        """The number of reports in all micro-batches so far."""
+        return sum(NumberedFolders(self.spark, self.folder(number), "rows").numbers()[0] for number in self.numbers())
+
+
+def write_history(rows: DataFrame, history: str, append: bool = False, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Write reports partitioned by country, to a new folder unless ``append`` is set."""
+    files = HistoryFiles.find(rows.sparkSession, history)
+    files.write(rows, files.folder_for_appends(), "append" if append else "error", size=target_bytes)
+    if files.table:
+        files.spark.catalog.refreshTable(files.table)
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def read_history(spark: SparkSession, history: str, declared: StructType = HISTORY) -> DataFrame:
+    """Every committed report. An empty country reads back as null, and any other exactly as it was written."""
+    return HistoryFiles.find(spark, history).read(declared)
+
+
+def stream_history(spark: SparkSession, history: str) -> DataFrame:
+    """The reports as a stream of bounded micro-batches: first all that are there, then each later file."""
+    files = HistoryFiles.find(spark, history)
+    rows = storage.bounded_reader(spark).load(files.folder(), files.file_format, _filed_schema(HISTORY))
+    return rows.withColumn(PARTITION_COLUMN, _exact_country()).select(*HISTORY.names)
 
 
 @dataclass(frozen=True)
 class HistoryTable:
-    """The history as a catalog table. It is filled by one stream or by batch appends, not by both."""
+    """The history as a catalog table of 19 columns. Plain SQL sees a country that is filed by digest as that digest."""
 
     spark: SparkSession
     warehouse: str
@@ -117,40 +215,26 @@ class HistoryTable:
         if self.spark.catalog.tableExists(self.name):
             return self
         # The catalog would take a relative location to lie inside its own warehouse.
-        home = qualified(self.spark, f"{self.warehouse}/{self.database}")
-        location = f"{home}/{self.table}"
-        make_folder(self.spark, location)
+        home = storage.qualified(self.spark, f"{self.warehouse}/{self.database}")
+        location = HistoryFiles(self.spark, f"{home}/{self.table}", self.provider).folder()
+        storage.make_folder(self.spark, location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION {_literal(home)}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({HISTORY.toDDL()}) USING {_quoted(self.provider)} "
-            f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION {_literal(location)}"
-        )
-        if self.has_batch_files():
-            self.spark.catalog.recoverPartitions(self.name)
+        # The table finds its partitions by listing, so that writers need not register them.
+        with session_settings(self.spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({HISTORY.toDDL()}) USING {_quoted(self.provider)} "
+                f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION {_literal(location)}"
+            )
         return self
 
-    @cached_property
-    def location(self) -> str:
-        """Where the catalog keeps the table's files."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
-        return details.where(F.col("col_name") == "Location").first()["data_type"]
-
-    def has_batch_files(self) -> bool:
-        """Whether the table holds rows that no stream's commit log lists."""
-        names = list_names(self.spark, self.location)
-        return _STREAM_COMMIT_LOG not in names and any(name.startswith(PARTITION_COLUMN) for name in names)
-
-    def has_streamed_batches(self) -> bool:
-        """Whether a stream has committed anything to the table."""
-        return any(name[0].isdigit() for name in list_names(self.spark, f"{self.location}/{_STREAM_COMMIT_LOG}"))
+    def streamed_batches(self) -> StreamedBatches:
+        """The sink for the table's stream."""
+        return StreamedBatches(HistoryFiles.find(self.spark, self.name))
 
     def append(self, rows: DataFrame) -> None:
         """Add reports, repeats included, without touching those stored."""
-        _refuse_if_streamed(self.spark, self.location)
-        with target_file_size(self.spark):
-            balanced(rows.select(self.spark.table(self.name).columns)).write.insertInto(self.name)
+        write_history(rows.select(*HISTORY.names), self.create().name, append=True)
 
     def read(self) -> DataFrame:
         """Every report committed so far."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(*HISTORY.names)
+        return read_history(self.spark, self.name)

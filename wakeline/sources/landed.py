@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import from_epoch_micros
 from wakeline.schema import HTTP_OK
+from wakeline.sources.storage import bounded_reader
 
 
 def landed_snapshots(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """The files under a folder as fetches: each folder is a feed, and a file's time is its time of receipt."""
-    reader = spark.readStream if stream else spark.read
+    reader = bounded_reader(spark) if stream else spark.read
     file = F.col("_metadata.file_path")
     return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64(file).alias("snapshot_id"),

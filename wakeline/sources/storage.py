@@ -1,16 +1,29 @@
 """Numbered folders that appear whole or not at all, on any file system with an atomic rename.
 
 They give jobs idempotent appends and atomic replacement on plain Parquet. A location has one writer
-at a time. Nothing is ever deleted here: retire old versions with the storage's own lifecycle rules.
+at a time. No published data is deleted here: retire old versions with the storage's own lifecycle rules.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+BATCH_BYTES_SETTING = "spark.wakeline.microBatchBytes"
+DEFAULT_BATCH_BYTES = 8 << 30
+
+
+class DataFile(NamedTuple):
+    """A file's full path and its length in bytes."""
+
+    path: str
+    size: int
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,14 +48,25 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
-def data_file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The length in bytes of each data file at or under ``path``, listed only as far as it is consumed."""
+def any_named(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether a name directly inside a folder fits a glob pattern."""
+    system, location = _resolve(spark, path)
+    return len(system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))) > 0
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
+    """The files at or under ``path`` that readers see, listed only as far as they are consumed."""
     system, location = _resolve(spark, path)
-    files = system.listFiles(location, True)
-    while files.hasNext():
-        file = files.next()
-        if not file.getPath().getName().startswith(("_", ".")):
-            yield file.getLen()
+    visible = spark._jvm.org.apache.hadoop.fs.GlobFilter("[!_.]*")
+
+    def under(folder) -> Iterator[DataFile]:
+        for entry in system.listStatus(folder, visible):
+            if entry.isFile():
+                yield DataFile(entry.getPath().toString(), entry.getLen())
+            else:
+                yield from under(entry.getPath())
+
+    return under(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -63,6 +87,40 @@ def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     return True
 
 
+def move_partitions(spark: SparkSession, staged: str, table: str, tidy: bool) -> None:
+    """Move the files of each partition folder under ``staged`` into the table's partition of that name.
+
+    Repeating an interrupted move completes it. A caller that has just staged the files sets ``tidy``, to remove its
+    folders once they are empty.
+    """
+    (system, source), (_, target) = _resolve(spark, staged), _resolve(spark, table)
+    child = spark._jvm.org.apache.hadoop.fs.Path
+    for partition in (entry.getPath() for entry in system.listStatus(source) if entry.isDirectory()):
+        home = child(target, partition.getName())
+        moves = [(partition, home)]
+        if is_known := system.exists(home):
+            files = [entry.getPath() for entry in system.listStatus(partition)]
+            moves = [(file, child(home, file.getName())) for file in files]
+        if not all(system.rename(*move) for move in moves):
+            raise OSError(f"could not move {partition.toString()} into {table}")
+        if tidy and is_known:
+            system.delete(partition, False)
+
+
+def _date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give new files ascending modification times in the order of their paths, which a stream then follows."""
+    system, as_path, moment = _resolve(spark, folder)[0], spark._jvm.org.apache.hadoop.fs.Path, 0
+    for file in sorted(data_files(spark, folder), key=lambda file: (len(file.path), file.path)):
+        moment = max(moment + 1, time.time_ns() // 1_000_000)
+        system.setTimes(as_path(file.path), moment, -1)
+    time.sleep(max(moment / 1000 - time.time(), 0))
+
+
+def bounded_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams that takes a backlog oldest first, in micro-batches of a limited size."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
@@ -111,8 +169,12 @@ class AppendLog(NumberedFolders):
 
     def append(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Add a segment. A micro-batch passes its id as ``number``, so that a replay adds nothing."""
-        columns = rows.select(*self.schema.names, *partition_by)
-        return self.commit(columns.write.partitionBy(*partition_by).parquet, number)
+
+        def write(folder: str) -> None:
+            rows.select(*self.schema.names, *partition_by).write.partitionBy(*partition_by).parquet(folder)
+            _date_in_name_order(self.spark, folder)
+
+        return self.commit(write, number)
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The rows of all segments that are published now, or of those up to a number."""
@@ -121,10 +183,11 @@ class AppendLog(NumberedFolders):
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
 
-    def read_stream(self, first_segment: int = 0) -> DataFrame:
-        """The rows as a stream. Each micro-batch holds whole segments, so it never runs ahead of a gap."""
+    def read_stream(self, first_segment: int = 0, bounded: bool = True) -> DataFrame:
+        """The rows as a stream, by segment and file name. Unless ``bounded``, a micro-batch takes all that waits."""
         make_folder(self.spark, self.path)
-        rows = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+        reader = bounded_reader(self.spark) if bounded else self.spark.readStream
+        rows = reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
         if first_segment == 0:
             return rows
         # A predicate on the file path is applied to the listing, so skipped files are never opened.
@@ -132,6 +195,44 @@ class AppendLog(NumberedFolders):
         return rows.where(segment >= first_segment)
 
 
+class FoldedTable(NumberedFolders):
+    """A table that a stream keeps current by storing only each micro-batch's changes.
+
+    ``fold`` merges the changes of consecutive batches, and of all batches it gives the table. Every 8th segment
+    stores the fold of the last 8 batches, every 64th that of the last 64, and so on. After n batches a row has been
+    rewritten log(n) times, and a reader opens at most 7 log(n) segments.
+    """
+
+    FAN_IN = 8
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, "segment")
+        self.schema, self.fold = schema, fold
+
+    def _span(self, number: int) -> int:
+        span = 1
+        while (number + 1) % (span * self.FAN_IN) == 0:
+            span *= self.FAN_IN
+        return span
+
+    def changes(self, up_to: int, after: int = -1) -> DataFrame:
+        """The stored rows that stand for a range of batches, not yet folded."""
+        folders = []
+        while up_to > after:
+            folders.append(self.folder(up_to))
+            up_to -= self._span(up_to)
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
+
+    def apply(self, changes: DataFrame, number: int) -> int:
+        """Store the changes of a batch. Numbers must follow each other from 0; repeating one changes nothing."""
+        rows = changes.select(*self.schema.names).union(self.changes(number - 1, after=number - self._span(number)))
+        return self.commit(self.fold(rows).select(*self.schema.names).write.parquet, number)
+
+    def read(self) -> DataFrame:
+        """The table after the newest batch."""
+        return self.fold(self.changes(self.next_number() - 1)).select(*self.schema.names)
+
+
 class VersionedTable(NumberedFolders):
     """A Parquet table that is replaced as a whole: readers see one version or the next, never a mix."""
 

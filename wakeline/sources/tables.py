@@ -3,13 +3,14 @@
 Ask for a table with ``spread`` ahead of costly work per row, so that a small one still uses every core.
 """
 
+import re
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wakeline import schema
-from wakeline.sources.storage import data_file_sizes
+from wakeline.sources.storage import bounded_reader, data_files
 
 _SPLIT_BYTES = 128 << 20
 _WORTH_A_TASK_BYTES = 256 << 10
@@ -26,15 +27,27 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def read_spread(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """A table shared out over the cores if its scan has too few splits. A large one is not shuffled."""
-    rows, cores = read_table(spark, path, declared), spark.sparkContext.defaultParallelism
-    sizes = list(islice(data_file_sizes(spark, path), cores))
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = [file.size for file in islice(data_files(rows.sparkSession, path), cores)]
     splits = max(len(sizes), sum(sizes) // _SPLIT_BYTES)
     tasks = min(cores, sum(sizes) // _WORTH_A_TASK_BYTES)
     return rows.repartition(tasks) if tasks > splits else rows
 
 
+def read_spread(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """A table shared out over the cores if its scan has too few splits. A large one is not shuffled."""
+    return _spread(read_table(spark, path, declared), path)
+
+
+def stream(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
+    """A table's own files as a stream of bounded micro-batches, in no particular order."""
+    path = f"{data_dir}/{name}.parquet"
+    # A stream takes a single file only if its path is a pattern.
+    pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", path[:-1]) + "[t]"
+    return _spread(bounded_reader(spark).schema(declared).parquet(pattern), path)
+
+
 def _input(spark: SparkSession, data_dir: str, name: str, declared: StructType, spread: bool = False) -> DataFrame:
     return (read_spread if spread else read_table)(spark, f"{data_dir}/{name}.parquet", declared)
 

@@ -1,22 +1,22 @@
 """Results that follow the message stream however late or disordered it is.
 
-All of them are streaming aggregates without a watermark. Each task aggregates its own messages
-first, so a hot address reaches its state partition as a few rows and not as a third of the batch.
+None has a watermark. Each task aggregates its own messages first, so a hot address is shuffled as a few
+rows and not as a third of the batch.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.clock import floor_to
-from wakeline.functions.numbers import clamp, finite
+from wakeline.functions.clock import floor_div, floor_to
+from wakeline.functions.numbers import finite
 from wakeline.functions.reports import is_airborne, is_grounded
 from wakeline.functions.text import empty_if_null, has_text
 from wakeline.operators.latest import LATEST_COLUMNS, latest_view
 from wakeline.operators.messages import decode_messages
 from wakeline.schema import DOUBLE, LONG, TEXT, record
 from wakeline.sources.published import PublishedView
-from wakeline.sources.storage import VersionedTable
+from wakeline.sources.storage import FoldedTable
 from wakeline.streaming.runner import Run
 
 
@@ -32,7 +32,7 @@ class LiveView(PublishedView):
         return run.each_batch(latest_view(reports), self.publish, self, "complete")
 
 
-class CountryTraffic(VersionedTable):
+class CountryTraffic(FoldedTable):
     """Traffic per country in sliding windows of report time. Late reports correct earlier windows."""
 
     WINDOW_SECONDS, SLIDE_SECONDS = 600, 300
@@ -41,10 +41,10 @@ class CountryTraffic(VersionedTable):
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, self.SCHEMA)
+        super().__init__(spark, path, self.SCHEMA, self._merge)
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Follow a stream of messages.
+        """Follow a stream of messages. A micro-batch stores only the windows that it touches.
 
         A stream cannot count distinct values, so the state holds, beside each window's totals (under a
         null address), one row per aircraft in it. An aircraft is counted in the batch that creates its row.
@@ -68,46 +68,52 @@ class CountryTraffic(VersionedTable):
                 (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             )
         )
-        return run.each_batch(updates, self._apply, self, "update")
+        changes = updates.withColumn("aircraft", (F.isnotnull("icao24") & F.col("is_new")).cast("long"))
+        return run.each_batch(changes, self.apply, self, "update")
 
-    def _apply(self, updates: DataFrame, batch_id: int) -> None:
-        is_new_aircraft = F.isnotnull("icao24") & F.col("is_new")
-        changes = updates.withColumn("aircraft", is_new_aircraft.cast("long")).select(*self.SCHEMA.names)
+    @staticmethod
+    def _merge(changes: DataFrame) -> DataFrame:
         # Totals only grow and cover all aircraft, so the current ones are those with the most reports.
         totals = F.max(F.struct("reports", "airborne_reports", "mean_velocity"))
-        merged = (
-            changes.unionByName(self.read(up_to=batch_id - 1))
-            .groupBy("window_start", "origin_country")
+        return (
+            changes.groupBy("window_start", "origin_country")
             .agg(totals.alias("totals"), F.sum("aircraft").alias("aircraft"))
+            .select("*", "totals.*")
         )
-        self.replace(merged.select("*", "totals.*"), batch_id)
 
 
-class ContactSessions(VersionedTable):
+class ContactSessions(FoldedTable):
     """Each aircraft's periods of continuous contact. A late report that closes a gap merges two of them."""
 
     SCHEMA = record(icao24=TEXT, start_time=LONG, end_time=LONG, reports=LONG, ground_reports=LONG)
 
     def __init__(self, spark: SparkSession, path: str, max_gap: int = 300):
-        super().__init__(spark, path, self.SCHEMA)
+        super().__init__(spark, path, self.SCHEMA, self._merge)
         self.max_gap = max_gap
 
-    def _session(self) -> Column:
-        # Counting each second as a microsecond keeps a garbled, huge time from overflowing a timestamp.
-        moment = F.timestamp_micros(clamp("last_contact", -(2**62), 2**62))
-        return F.session_window(moment, f"{self.max_gap} microseconds")
+    def _merge(self, periods: DataFrame) -> DataFrame:
+        """Join an aircraft's periods that overlap or are at most ``max_gap`` apart."""
+        in_order = Window.partitionBy("icao24").orderBy("start_time")
+        reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        continues = (F.try_subtract("start_time", reached) <= self.max_gap).eqNullSafe(True)
+        return (
+            periods.withColumn("opens", F.when(~continues, F.col("start_time")))
+            .withColumn("start_time", F.max("opens").over(in_order))
+            .groupBy("icao24", "start_time")
+            .agg(F.max("end_time").alias("end_time"), *(F.sum(n).alias(n) for n in ("reports", "ground_reports")))
+        )
 
-    def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Follow a stream of messages. Every version of the table holds all sessions, open ones included."""
-        sessions = (
-            decode_messages(messages, ["icao24", "last_contact", "on_ground"])
-            .where(has_text("icao24") & F.isnotnull("last_contact"))
-            .groupBy("icao24", self._session())
-            .agg(
-                F.min("last_contact").alias("start_time"),
-                F.max("last_contact").alias("end_time"),
-                F.count("*").alias("reports"),
-                F.count_if(is_grounded()).alias("ground_reports"),
-            )
+    def _add(self, contacts: DataFrame, batch_id: int) -> None:
+        # No gap inside a slot can be too long, so even the busiest address leaves only one period per slot.
+        periods = contacts.groupBy("icao24", floor_div("last_contact", self.max_gap + 1)).agg(
+            F.min("last_contact").alias("start_time"),
+            F.max("last_contact").alias("end_time"),
+            F.count("*").alias("reports"),
+            F.count_if(is_grounded()).alias("ground_reports"),
         )
-        return run.each_batch(sessions, self.replace, self, "complete")
+        self.apply(periods, batch_id)
+
+    def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
+        """Follow a stream of messages. A micro-batch stores only its own sessions; reading merges them."""
+        reports = decode_messages(messages, ["icao24", "last_contact", "on_ground"])
+        return run.each_batch(reports.where(has_text("icao24") & F.isnotnull("last_contact")), self._add, self)

@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 
 from wakeline.functions.reports import has_position, is_airborne, is_on_earth
 from wakeline.functions.text import digest, has_text
-from wakeline.operators.boxes import box_holds, in_boxes
+from wakeline.operators.boxes import box_finder, box_holds
 from wakeline.operators.changes import is_visible, marker_change
+from wakeline.operators.joins import balanced_join
 from wakeline.operators.messages import decode_messages
 from wakeline.operators.sequences import CHUNK, Total, even_chunks, running
 from wakeline.schema import DOUBLE, FLAG, LONG, MESSAGES, TEXT, record
 from wakeline.session import materialize
-from wakeline.sources.storage import AppendLog, VersionedTable
+from wakeline.sources.storage import AppendLog, FoldedTable
 from wakeline.streaming.runner import Run
 
 _POSITION = record(
@@ -52,15 +53,16 @@ class PositionFeed(AppendLog, ABC):
     """Events raised by each message that is newer than the last one accepted for its aircraft.
 
     A per-key state function would take all of a hot address's messages in one task. Here the last
-    accepted message per aircraft is a table, and each batch continues from it with a chunked running
-    maximum. Events and table are both stored under the batch id, which makes a replay harmless.
+    accepted message per aircraft is a table, and each batch continues from its own aircraft's rows there with a
+    chunked running maximum. Events and changes are both stored under the batch id, which makes a replay harmless.
     """
 
     NEWER_BY: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, f"{path}/events", schema)
-        self.last_accepted = VersionedTable(spark, f"{path}/last_accepted", record(_POSITION, sequence_no=LONG))
+        accepted = record(_POSITION, sequence_no=LONG)
+        self.last_accepted = FoldedTable(spark, f"{path}/last_accepted", accepted, self._last_per_aircraft)
 
     @abstractmethod
     def is_usable(self) -> Column:
@@ -80,17 +82,22 @@ class PositionFeed(AppendLog, ABC):
         details = [name for name in self.last_accepted.schema.names if name not in (*self.NEWER_BY, "icao24")]
         return F.struct(*self.NEWER_BY, F.bitwise_not("sequence_no").alias("earliness"), *details)
 
+    def _last_per_aircraft(self, messages: DataFrame) -> DataFrame:
+        return messages.groupBy("icao24").agg(F.max(self._rank()).alias("last")).select("icao24", "last.*")
+
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.last_accepted.read(up_to=batch_id - 1).withColumn("is_new", F.lit(False))
-        rows = materialize(batch.withColumn("is_new", F.lit(True)).unionByName(known))
+        batch = materialize(batch)
+        rows = batch.withColumn("is_new", F.lit(True))
+        if batch_id:
+            earlier = self.last_accepted.changes(up_to=batch_id - 1)
+            known = balanced_join(earlier, batch.select("icao24").distinct(), ["icao24"], "semi")
+            rows = materialize(rows.unionByName(known.withColumn("is_new", F.lit(False))))
 
         previous = Total(F.max, self._rank(), "before")
         linked = running(even_chunks(rows, "sequence_no"), ["icao24"], ["sequence_no"], CHUNK, previous=previous)
         is_newer = F.struct(*self.NEWER_BY) > F.struct(*(f"previous.{name}" for name in self.NEWER_BY))
         self.append(self.events(linked.where(F.col("is_new") & (F.isnull("previous") | is_newer))), batch_id)
-
-        last = rows.groupBy("icao24").agg(F.max(self._rank()).alias("last"))
-        self.last_accepted.replace(last.select("icao24", "last.*"), batch_id)
+        self.last_accepted.apply(batch, batch_id)
 
 
 class MarkerChanges(PositionFeed):
@@ -118,7 +125,7 @@ class BoxAlerts(PositionFeed):
 
     def __init__(self, spark: SparkSession, path: str, boxes: DataFrame):
         super().__init__(spark, path, self.SCHEMA)
-        self.boxes = boxes
+        self._in_boxes = box_finder(boxes)
 
     def is_usable(self) -> Column:
         return has_text("icao24") & F.isnotnull("time_position") & is_on_earth()
@@ -130,5 +137,5 @@ class BoxAlerts(PositionFeed):
             F.struct(F.lit("exit").alias("alert"), before.alias("inside"), now.alias("outside")),
         )
         candidates = accepted.select("sequence_no", "icao24", "time_position", F.inline(crossings))
-        held = in_boxes(candidates, self.boxes, "inside.latitude", "inside.longitude")
+        held = self._in_boxes(candidates, "inside.latitude", "inside.longitude")
         return held.where(~box_holds("outside.latitude", "outside.longitude").eqNullSafe(True))

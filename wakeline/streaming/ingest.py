@@ -5,19 +5,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.jobs.producer import REGIONAL, Producer, publish_snapshots
 from wakeline.operators.messages import decode_messages, stamp_ingest_time
-from wakeline.sources.history import PARTITION_COLUMN, HistoryTable, balanced, target_file_size, with_storable_country
+from wakeline.sources.history import HistoryTable
 from wakeline.sources.message_log import MessageLog
 from wakeline.sources.storage import AppendLog, NumberedFolders, make_folder
 from wakeline.streaming.runner import Run
 
 
 def start_publishing(
-    fetches: DataFrame, log: MessageLog, run: Run, producer: Producer = REGIONAL, report_path: str | None = None
+    fetches: DataFrame,
+    log: MessageLog,
+    run: Run,
+    producer: Producer = REGIONAL,
+    report_path: str | None = None,
+    receipts_path: str | None = None,
 ) -> StreamingQuery:
     """Publish a stream of fetches exactly once: each micro-batch becomes the log segment of its id."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshots(batch, log, producer, report_path, segment=batch_id)
+        publish_snapshots(batch, log, producer, report_path, receipts_path, segment=batch_id)
 
     return run.each_batch(fetches, publish, log)
 
@@ -26,14 +31,10 @@ def start_ingest(messages: DataFrame, table: HistoryTable, run: Run) -> Streamin
     """Append every decodable message to the history exactly once, creating the table if need be.
 
     ``messages`` is any stream with a ``payload`` text column, such as a message log or a Kafka topic.
+    The table may already hold rows from batch jobs.
     """
-    if table.create().has_batch_files():
-        raise ValueError(f"{table.name} was filled in batch; a stream's commit log would hide those rows")
-    if table.has_streamed_batches():
-        run.must_have_written(table.name)
-    rows = balanced(with_storable_country(stamp_ingest_time(decode_messages(messages))))
-    with target_file_size(table.spark):
-        return run.writer(rows).toTable(table.name, format=table.provider, partitionBy=PARTITION_COLUMN)
+    batches = table.create().streamed_batches()
+    return run.each_batch(stamp_ingest_time(decode_messages(messages)), batches.append, batches)
 
 
 def from_latest(log: AppendLog, run: Run) -> DataFrame:

@@ -8,7 +8,7 @@ from wakeline.functions.clock import MICROS, epoch_micros
 from wakeline.operators.delivery import MAX_DELIVERY_SECONDS, match_receipts
 from wakeline.schema import LONG, TIMESTAMP, record
 from wakeline.session import materialize, materialize_measured
-from wakeline.sources.storage import AppendLog
+from wakeline.sources.storage import FoldedTable
 from wakeline.streaming.runner import Run
 
 _ARRIVAL = record(sequence_no=LONG, publish_id=LONG, arrived_at=TIMESTAMP)
@@ -17,9 +17,12 @@ _OUTCOME = record(_ARRIVAL, batch_no=LONG, latency_ms=LONG, revision=LONG)
 
 
 def _newest_revisions(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy(*_ARRIVAL.names).agg(
-        *(F.max_by(name, "revision").alias(name) for name in ("batch_no", "latency_ms"))
-    )
+    newest = (F.max_by(name, "revision").alias(name) for name in ("batch_no", "latency_ms", "revision"))
+    return outcomes.groupBy(*_ARRIVAL.names).agg(*newest).sortWithinPartitions("publish_id")
+
+
+def _distinct_batches(batches: DataFrame) -> DataFrame:
+    return batches.distinct().sortWithinPartitions("publish_id")
 
 
 class DeliveryLatency:
@@ -31,8 +34,8 @@ class DeliveryLatency:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.outcomes = AppendLog(spark, f"{path}/outcomes", _OUTCOME)
-        self.batches = AppendLog(spark, f"{path}/batches", _BATCH)
+        self.outcomes = FoldedTable(spark, f"{path}/outcomes", _OUTCOME, _newest_revisions)
+        self.batches = FoldedTable(spark, f"{path}/batches", _BATCH, _distinct_batches)
 
     def start(self, messages: DataFrame, receipts: DataFrame, run: Run) -> StreamingQuery:
         """Follow both streams."""
@@ -41,7 +44,7 @@ class DeliveryLatency:
 
     def read(self) -> DataFrame:
         """One row per message so far; ``batch_no`` and ``latency_ms`` are null while nothing explains it."""
-        return _newest_revisions(self.outcomes.read()).drop("arrived_at")
+        return self.outcomes.read().drop("arrived_at", "revision")
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         is_receipt = F.isnull("sequence_no")
@@ -52,18 +55,18 @@ class DeliveryLatency:
             first_sent=epoch_micros(F.min("sent_at")),
             last_explained=epoch_micros(F.max("sent_at")) + MAX_DELIVERY_SECONDS * MICROS,
         )
-        self.batches.append(batch.where(is_receipt), batch_id)
+        self.batches.apply(batch.where(is_receipt), batch_id)
 
-        # The range of publishes reaches the Parquet scans, which then skip the files of those long past.
+        # Both tables are sorted by publish, so their few segments are skipped but for the pages in this range.
         is_touched = F.col("publish_id").between(span["lowest"], span["highest"])
         may_change = is_touched & epoch_micros("arrived_at").between(span["first_sent"], span["last_explained"])
-        earlier = _newest_revisions(self.outcomes.read(up_to=batch_id - 1).where(may_change))
+        earlier = _newest_revisions(self.outcomes.changes(up_to=batch_id - 1).where(may_change))
         outcome = F.struct("batch_no", "latency_ms")
         arrivals = materialize(
             batch.where(~is_receipt)
             .select(*_ARRIVAL.names)
             .unionByName(earlier.select(*_ARRIVAL.names, outcome.alias("written")), allowMissingColumns=True)
         )
-        matched = match_receipts(arrivals, self.batches.read().where(is_touched))
+        matched = match_receipts(arrivals, self.batches.changes(up_to=batch_id).where(is_touched))
         changed = matched.where(~outcome.eqNullSafe(F.col("written")))
-        self.outcomes.append(changed.withColumn("revision", F.lit(batch_id).cast("long")), batch_id)
+        self.outcomes.apply(changed.withColumn("revision", F.lit(batch_id).cast("long")), batch_id)

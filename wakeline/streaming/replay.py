@@ -1,4 +1,4 @@
-"""Feeding archived tables through a streaming job."""
+"""Feeding archived tables through a streaming job that depends on their order."""
 
 from collections.abc import Callable
 
@@ -22,16 +22,14 @@ def in_instalments(rows: DataFrame, position: str, count: int) -> list[DataFrame
 
 
 def replay(
-    start: Callable[..., StreamingQuery], folder: str, *archives: tuple[DataFrame, str], instalments: int = 2
+    start: Callable[[DataFrame, Run], StreamingQuery], folder: str, rows: DataFrame, position: str, instalments: int = 1
 ) -> None:
-    """Run ``start(*streams, run)`` over archived tables, each given with the column that orders it.
+    """Run ``start(stream, run)`` over an archived table, in bounded micro-batches that follow its ``position``.
 
-    The tables are landed as logs under ``folder`` an instalment at a time. After each, the job is
-    started from its checkpoint, drains the logs and stops, so no micro-batch exceeds one instalment.
+    The table is landed as a log under ``folder``, in files of successive ranges. With several ``instalments``, the
+    job is stopped after each and started again from its checkpoint.
     """
-    logs = [AppendLog(rows.sparkSession, f"{folder}/log-{n}", rows.schema) for n, (rows, _) in enumerate(archives)]
-    run = Run.until_drained(f"{folder}/checkpoint")
-    for parts in zip(*(in_instalments(rows, position, instalments) for rows, position in archives)):
-        for log, part in zip(logs, parts):
-            log.append(part)
-        start(*(log.read_stream() for log in logs), run).awaitTermination()
+    log, run = AppendLog(rows.sparkSession, f"{folder}/log", rows.schema), Run.until_drained(f"{folder}/checkpoint")
+    for part in in_instalments(rows, position, instalments):
+        log.append(part.repartitionByRange(position))
+        start(log.read_stream(), run).awaitTermination()
