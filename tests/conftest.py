@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -37,6 +38,25 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def losing_shuffle_output(spark):
+    environment = spark._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose_output():
+        # The pauses grow, so that even a slow machine gets through every stage in the end.
+        pause = 0.2
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.2
+
+    saboteur = threading.Thread(target=lose_output)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")

@@ -1,7 +1,5 @@
 """Results must not change when finished shuffle output keeps vanishing, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from tests.support import assert_matches_sql, queries_with_sql
@@ -9,25 +7,6 @@ from tests.support import assert_matches_sql, queries_with_sql
 QUERIES = queries_with_sql("publishing", "viewing", "movement", "streams")
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    environment = spark._jsc.sc().env()
-    finished = threading.Event()
-
-    def lose_output():
-        # The pauses grow, so that even a slow machine gets through every stage in the end.
-        pause = 0.2
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.2
-
-    saboteur = threading.Thread(target=lose_output)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize("name", ["replay_history", "list_rows", "lookup_as_of", "flight_segments", "stream_latest"])
 def test_lost_work_is_redone_alike(spark, awkward_dir, without_broadcasts, losing_shuffle_output, name):
     query, sql = QUERIES[name]

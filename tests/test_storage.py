@@ -1,5 +1,6 @@
 import json
 import os
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -33,11 +34,12 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_loop_keeps_only_its_latest_table(spark):
-    iterations, rows = Iterations("doubling"), spark.range(1, 2)
+    purpose = uuid.uuid4().hex
+    iterations, rows = Iterations(purpose), spark.range(1, 2)
     for _ in range(3):
         rows = iterations.store(rows.withColumn("id", F.col("id") * 2))
     assert rows_of(rows) == [(8,)]
-    assert len(list(Path(shared_folder(spark).removeprefix("file:")).glob("doubling-*"))) == 1
+    assert len(list(Path(shared_folder(spark).removeprefix("file:")).glob(f"{purpose}-*"))) == 1
 
 
 def test_only_a_table_with_too_few_splits_is_spread(spark, data_root, tmp_path, capsys):
