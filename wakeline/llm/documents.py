@@ -23,14 +23,29 @@ def digest() -> Column:
     return F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
 
 
+def _with_rows(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    table, measured = materialize_measured(table, repeated=F.count_if(F.col("copies") > 1))
+    rows = balanced_join(docs.select("doc_id", digest(), F.struct("*").alias("row")), table, KEY, how)
+    if not measured["repeated"]:
+        return rows
+    is_repeated = (F.col("copies") > 1).eqNullSafe(True)
+    return rows.where(~is_repeated).unionByName(rows.where(is_repeated).dropDuplicates(list(KEY)))
+
+
 def fetch_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Add to each ``chosen`` document one of its rows in ``docs``, as the struct ``row``.
 
     ``chosen`` holds the ``KEY`` and the number of ``copies`` of each document once. Only documents that have
     several copies are regrouped; which copy's other columns they get is unspecified.
     """
-    chosen, measured = materialize_measured(chosen, repeated=F.count_if(F.col("copies") > 1))
-    rows = balanced_join(docs.select("doc_id", digest(), F.struct("*").alias("row")), chosen, KEY)
-    if not measured["repeated"]:
-        return rows
-    return rows.where(F.col("copies") == 1).unionByName(rows.where(F.col("copies") > 1).dropDuplicates(list(KEY)))
+    return _with_rows(docs, chosen, "inner")
+
+
+def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One unchanged row of each document that is ``kept``; ``decisions`` are as for :func:`fetch_rows`.
+
+    Only the documents that lose a row are joined. While their keys fit the broadcast limit, no text is shuffled.
+    """
+    losing = decisions.where(~F.col("kept") | (F.col("copies") > 1))
+    losing = losing.select(*KEY, F.when(F.col("kept"), F.col("copies")).otherwise(0).alias("copies"))
+    return _with_rows(docs, losing, "left").where(~F.col("copies").eqNullSafe(0)).select("row.*")

@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.documents import KEY, digest, fetch_rows, text_bytes
+from wakeline.llm.documents import KEY, digest, keep_rows, text_bytes
 from wakeline.operators.joins import balanced_join
 from wakeline.session import materialize_measured, new_workspace, shuffle_partitions
 from wakeline.sources.tables import write_table
@@ -126,4 +126,4 @@ def duplicate_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
 def drop_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows that :func:`duplicate_groups` keeps, with their columns unchanged."""
-    return fetch_rows(docs, _with_groups(docs, block_bytes).where("kept").select(*KEY, "copies")).select("row.*")
+    return keep_rows(docs, _with_groups(docs, block_bytes))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import once
 from wakeline.llm.arrays import binary_column, bytes_of, offsets_of, row_numbers, runs
-from wakeline.llm.documents import KEY, fetch_rows
+from wakeline.llm.documents import KEY, keep_rows
 from wakeline.llm.rtree import CountTree, Points
 from wakeline.llm.shingles import ShingledCorpus, shingle
 from wakeline.operators.graph import connected_components
@@ -229,5 +229,5 @@ def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row of the first document of each component, with its columns unchanged."""
-    firsts = components(docs, shingle_words, percent).where("is_first")
-    return fetch_rows(docs, firsts.groupBy(*KEY).agg(F.count("*").alias("copies"))).select("row.*")
+    documents = components(docs, shingle_words, percent).groupBy(*KEY, F.col("is_first").alias("kept"))
+    return keep_rows(docs, documents.agg(F.count("*").alias("copies")))
