@@ -95,6 +95,21 @@ def test_all_pairs_of_different_sets_are_listed_once(spark):
     assert_same_rows(jaccard.similar_pairs(documents(spark, rows)), expected)
 
 
+def test_work_on_a_common_template_is_linear(spark, monkeypatch):
+    def counted(*arguments):
+        cells = cells_of(*arguments)
+        sent.append(cells.count())
+        return cells
+
+    sent, cells_of = [], jaccard._cells
+    monkeypatch.setattr(jaccard, "_cells", counted)
+    # No two filled-in copies are similar, but those of the first template are similar to its blank form.
+    filled = [f"{prose(number % 2, 100)} {numbered(20 * number, 20 * number + 20)}" for number in range(6000)]
+    found = results(documents(spark, enumerate([*filled, prose(0, 100)]))).collect()
+    assert all(row.component_id == (row.doc_id if row.doc_id % 2 else 0) for row in found)
+    assert 0 < sum(sent) < 2 * len(found)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     at_threshold = [numbered(0, 12), numbered(0, 14), numbered(100, 183), numbered(100, 204)]
     short = ["One\tTWO", "one two\n", "two one", "one two one", "É", "é", "a\u00a0b", "a b"]

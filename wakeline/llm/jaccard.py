@@ -33,7 +33,7 @@ GROUPS, TILE = 32, 256
 _CLASSES_PER_STEP = 1 << 16
 # Up to this many members of a block outside its largest component, trying all their pairs is cheap.
 _FEW_OUTSIDERS = 32
-_ENTRIES = "block long, node long, size long, point binary"
+_ENTRIES = "block long, node long, size long, rest long, point binary"
 _CANDIDATES = "source long, target long, bound double"
 
 
@@ -42,18 +42,19 @@ def _stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _entries_of(sets: pa.RecordBatch, percent: int) -> pa.RecordBatch:
-    """A set's point in each block where that class and the commoner ones are enough to be similar."""
+    """A set's point in each block where the ``rest``, that class and the commoner ones, is enough to be similar."""
     classes, lengths = sets["classes"].flatten(), sets["classes"].value_lengths().to_numpy()
     signature, weight = classes.field("signature").to_numpy(), classes.field("weight").to_numpy()
     row, before = row_numbers(lengths), offsets_of(weight)
     end, size = offsets_of(lengths)[row + 1], sets["size"].to_numpy()[row]
-    chosen = np.flatnonzero(100 * (before[end] - before[:-1]) >= percent * size)
+    rest = before[end] - before[:-1]
+    chosen = np.flatnonzero(100 * rest >= percent * size)
     totals = np.zeros((len(weight) + 1, GROUPS), np.int32)
     totals[np.arange(1, len(totals)), signature % GROUPS] = weight
     np.cumsum(totals, axis=0, out=totals)
     points = binary_column((totals[end[chosen]] - totals[chosen]).ravel(), GROUPS * np.arange(len(chosen) + 1))
-    columns = [signature[chosen], sets["node"].take(row[chosen]), size[chosen], points]
-    return pa.record_batch(columns, ["block", "node", "size", "point"])
+    columns = [signature[chosen], sets["node"].take(row[chosen]), size[chosen], rest[chosen], points]
+    return pa.record_batch(columns, ["block", "node", "size", "rest", "point"])
 
 
 def _index(corpus: ShingledCorpus, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +69,12 @@ def _index(corpus: ShingledCorpus, percent: int) -> tuple[DataFrame, DataFrame]:
                 yield _entries_of(batch.slice(start, length), percent)
 
     sets = _stored(corpus.sets.where(100 * _total(F.col("classes.weight")) >= percent * F.col("size")), "sets")
-    return sets, _stored(sets.mapInArrow(enter, _ENTRIES), "entries").withColumn("component", F.col("node"))
+    entries = _stored(sets.mapInArrow(enter, _ENTRIES), "entries")
+    blocks = entries.groupBy("block").agg(F.min("size").alias("smallest"), F.count("*").alias("members"))
+    # Documents on one template fill a block without being similar. Most cannot even reach its smallest set.
+    reaches = (100 + percent) * F.col("rest") >= percent * (F.col("size") + F.col("smallest"))
+    viable = balanced_join(entries, blocks.where(F.col("members") > 1), ["block"]).where(reaches)
+    return sets, viable.select(*entries.columns, F.col("node").alias("component"))
 
 
 def _total(numbers: Column) -> Column:
@@ -76,13 +82,18 @@ def _total(numbers: Column) -> Column:
 
 
 def _open_blocks(entries: DataFrame) -> tuple[DataFrame, int, int]:
-    """The blocks that span several components, the pairs left to try in them, and the most outsiders in one."""
-    parts = entries.groupBy("block", "component").count()
+    """The blocks that span several components, the pairs left to try in them, and the most outsiders in one.
+
+    A block's ``hub`` is the member with the fewest rarer shingles, and so the likeliest partner of any other.
+    """
+    hub = F.min(F.struct((F.col("size") - F.col("rest")).alias("rarer"), "node"))
+    parts = entries.groupBy("block", "component").agg(F.count("*").alias("count"), hub.alias("hub"))
     main = F.max(F.struct("count", "component"))
     blocks = parts.groupBy("block").agg(
         F.sum("count").alias("members"),
         (F.sum("count") - main["count"]).alias("outsiders"),
         main["component"].alias("main"),
+        F.min("hub")["node"].alias("hub"),
     )
     pairs = F.sum(F.col("members").cast("double") * F.col("outsiders"))
     blocks, measured = materialize_measured(blocks.where(F.col("outsiders") > 0), pairs=pairs, most=F.max("outsiders"))
@@ -91,8 +102,9 @@ def _open_blocks(entries: DataFrame) -> tuple[DataFrame, int, int]:
 
 def _cells(entries: DataFrame, blocks: DataFrame, seed: int, every_tile: bool) -> DataFrame:
     """Send entries to their cells. All members are hosts, but only those outside the main component probe."""
-    host_tiles, probe_tiles = F.ceil(F.col("members") / TILE), F.ceil(F.col("outsiders") / TILE)
-    draw = F.xxhash64("node", "block", F.lit(seed))
+    tile = TILE if every_tile else TILE // 4
+    host_tiles, probe_tiles = F.ceil(F.col("members") / tile), F.ceil(F.col("outsiders") / tile)
+    draw = F.when(F.col("node") == F.col("hub"), 0).otherwise(F.xxhash64("node", "block", F.lit(seed)))
     host, probe, probes = F.pmod(draw, host_tiles), F.pmod(draw, probe_tiles), F.col("component") != F.col("main")
     searched, none = host_tiles if every_tile else F.lit(1), F.array().cast("array<long>")
     # Cells are numbered row by row, with a row per tile of hosts.
@@ -171,8 +183,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _connect(sets: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
     """The ``component`` of each ``node`` that has a link.
 
-    While a block is crowded, quick passes link each set to favourites from one tile, which joins a large family of
-    near copies in linear time. The last pass tries every pair that is not connected yet, so no link that would
+    While a block is crowded, quick passes link each set to favourites from the hub's tile, which joins a large family
+    of near copies in linear time. The last pass tries every pair that is not connected yet, so no link that would
     change a component is missed.
     """
     labels, links, pairs_before = entries.select("node", "component").limit(0), None, float("inf")
