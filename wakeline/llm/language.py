@@ -77,7 +77,6 @@ def fit(
     of their id. More than ``max_languages`` languages are an error, which bounds the model's size.
     """
     labelled = docs.where(F.isnotnull("lang")).select("lang", F.xxhash64("doc_id").alias("draw"), valid_text())
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
     if len(counts) > max_languages:
         raise ValueError(f"the documents are labelled with more than {max_languages} languages")
@@ -88,12 +87,13 @@ def fit(
     # A rare language gives longer excerpts, so that its dictionary is as full as the others.
     width = F.ceil(dictionary_bytes / F.least(population, F.lit(samples))).cast("int")
     start = F.greatest(((F.length("text") - width) / 2).cast("int"), F.lit(1))
-    drawn = labelled.where(F.pmod("draw", population) < 2 * samples)
+    drawn = labelled.where(F.pmod("draw", population) < 2 * samples).where(F.col("text").rlike(r"\p{L}"))
     excerpts = drawn.select("lang", "draw", F.substring("text", start, width).alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     contents = {row.lang: bytearray() for row in counts}
     for row in sorted(excerpts.select("lang", place.alias("place"), "text").where(F.col("place") <= samples).collect()):
         contents[row.lang] += _prose(row.text)
+    contents = {lang: content for lang, content in contents.items() if content}
     return LanguageModel(contents, [bytes(content[:dictionary_bytes]).ljust(8) for content in contents.values()])
 
 
