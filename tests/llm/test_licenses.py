@@ -40,7 +40,7 @@ def test_a_wide_band_equals_the_full_alignment(template, text):
 
 def test_every_template_is_told_from_its_relatives_with_its_span():
     for template in TEMPLATES:
-        shouted = re.sub("[{}]", "", template.wording).upper().rstrip(".")
+        shouted = re.sub("[{}]", "", template.wording).upper().rstrip("./")
         wording = "\n# ".join(textwrap.wrap(shouted, 40, break_long_words=False))
         assert matches(f"é😀 {prose(1, 50)}. {wording}. {prose(2, 50)}") == [(template.license, 1.0, wording)]
 
