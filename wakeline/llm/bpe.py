@@ -135,17 +135,16 @@ class BytePairCodec:
     """A byte-level vocabulary read from a ``tokenizer.json`` file. It is a few megabytes and travels with tasks."""
 
     def __init__(self, path: str):
-        source = Path(path).read_text(encoding="utf-8")
-        spec = json.loads(source)
+        spec = json.loads(Path(path).read_bytes())
         self._pattern = regex.compile(_word_pattern(spec))
-        library = Tokenizer.from_str(source)
+        library = Tokenizer.from_str(json.dumps({**spec, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
 
         ids, alphabet = spec["model"]["vocab"], _byte_alphabet()
         word_end = spec["model"]["end_of_word_suffix"] or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        self._merges = MergeTable(np.array(merges, np.int64).reshape(-1, 3))
+        merges = ((ids[left], ids[right], ids[left + right]) for left, right in pairs)
+        self._merges = MergeTable(np.fromiter(merges, (np.int64, 3)))
         self._inner_ids = np.array([ids[char] for char in alphabet], np.int32)
         self._final_ids = np.array([ids[char + word_end] for char in alphabet], np.int32)
 

@@ -58,14 +58,15 @@ def train(
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), weights)
 
-    network = Network(features.mean(axis=0), features.std(axis=0) + 1e-3, weights)
-    inputs = (features - network.mean) / network.scale
+    # Features may be of low precision; only a column or a batch at a time is widened.
+    mean, spread = np.array([(column.mean(dtype=float), column.std(dtype=float)) for column in features.T]).T
+    network = Network(mean, spread + 1e-3, weights)
     calibrates = np.arange(1, len(labels) + 1) % _CALIBRATION_EVERY == 0
     fitted = np.flatnonzero(~calibrates)
     momenta, energies = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
     for step in range(steps):
         batch, rate = random.choice(fitted, 128), 0.005 * (1 - step / steps)
-        gradients = _gradients(weights, inputs[batch], labels[batch], decay)
+        gradients = _gradients(weights, (features[batch] - network.mean) / network.scale, labels[batch], decay)
         for weight, gradient, momentum, energy in zip(weights, gradients, momenta, energies):
             momentum += 0.1 * (gradient - momentum)
             energy += 0.01 * (gradient**2 - energy)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import mix, row_numbers, runs
+from wakeline.llm.arrays import binary_column, bytes_of, mix, row_numbers, runs
 from wakeline.llm.network import Network, train
 from wakeline.llm.texts import ALPHANUMERIC_OR_SYMBOLS, sliced_udf, split_words, text_slices, valid_text
 
@@ -54,8 +54,8 @@ def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch([used, *np.ascontiguousarray(sums[used].T)], ["slot", *_AXES])
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+def _normalise(vectors: np.ndarray) -> None:
+    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=float)), 1e-12)[:, None]
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
@@ -65,13 +65,18 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     company stay distinguishable.
     """
     schema = ", ".join(f"{name} long" for name in ("slot", *_AXES))
-    totals = docs.select(valid_text()).mapInArrow(_context_sums, schema).groupBy("slot").sum(*_AXES).toArrow()
-    contexts, own = np.zeros((SLOTS, DIMENSIONS)), np.zeros((SLOTS, DIMENSIONS))
-    contexts[totals["slot"].to_numpy()] = np.column_stack([column.to_numpy() for column in totals.columns[1:]])
+    sums = docs.select(valid_text()).mapInArrow(_context_sums, schema).groupBy("slot")
+    totals = sums.agg(*(F.sum(axis).cast("float") for axis in _AXES)).toArrow()
+    vectors, slot = np.zeros((SLOTS, DIMENSIONS), np.float32), totals["slot"].to_numpy()
+    for axis, column in enumerate(totals.columns[1:]):
+        vectors[slot, axis] = column.to_numpy()
+    _normalise(vectors)
+    vectors -= vectors.mean(axis=0)
+    _normalise(vectors)
     for axis, sign in _index_entries():
-        own[np.arange(SLOTS), axis] += sign
-    contexts = _unit(contexts)
-    return _unit(_unit(contexts - contexts.mean(axis=0)) + _unit(own)).astype(np.float32)
+        vectors[np.arange(SLOTS), axis] += sign / _NONZEROS**0.5
+    _normalise(vectors)
+    return vectors
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -108,18 +113,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Quali
     chosen = usable.join(docs.select("doc_id"), "doc_id", "semi").orderBy(draw).limit(max_examples)
 
     def features(texts: pa.Array) -> pa.Array:
-        return pa.FixedSizeListArray.from_arrays(pool(texts, vectors).ravel(), _FEATURES).cast(pa.list_(pa.float64()))
+        return binary_column(pool(texts, vectors).astype(np.float16).ravel(), _FEATURES * np.arange(len(texts) + 1))
 
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select(draw, "label", sliced_udf(features, "array<double>")(valid_text()).alias("features"))
+        .select(draw, "label", sliced_udf(features, "binary")(valid_text()).alias("features"))
         .groupBy("draw", "label")
         .agg(F.min("features").alias("features"))
         .toArrow()
         .sort_by("draw")
     )
-    inputs = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
+    inputs = bytes_of(examples["features"].combine_chunks())[0].view(np.float16).reshape(-1, _FEATURES)
     return QualityModel(vectors, train(inputs, examples["label"].to_numpy()))
 
 
