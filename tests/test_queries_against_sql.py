@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql, queries_with_sql
 
-JOBS = queries_with_sql("publishing", "messaging", "history", "viewing", "traffic", "movement", "streams")
+JOBS = queries_with_sql("publishing", "messaging", "history", "viewing", "traffic", "movement", "streams", "operations")
 STAGES = queries_with_sql("stages")
 JOINING = [
     "answer_viewer_searches",

@@ -14,10 +14,23 @@ from pyspark.sql.types import StructType
 from wakeline import schema
 from wakeline.functions.geo import EVERYWHERE, Box
 from wakeline.jobs import extracts, producer, serving, upkeep
-from wakeline.jobs.chain import run_chain
+from wakeline.jobs.chain import ingest_and_serve, run_chain
+from wakeline.jobs.ledger import PublishLedger
+from wakeline.models import category
 from wakeline.operators import views
 from wakeline.operators.latest import with_list_position
-from wakeline.plans import history, learning, messaging, movement, publishing, stages, streams, traffic, viewing
+from wakeline.plans import (
+    history,
+    learning,
+    messaging,
+    movement,
+    operations,
+    publishing,
+    stages,
+    streams,
+    traffic,
+    viewing,
+)
 from wakeline.session import build_session
 from wakeline.sources.history import HistoryTable, read_history, stream_history
 from wakeline.sources.landed import landed_snapshots
@@ -30,13 +43,14 @@ from wakeline.streaming.feeds import BoxAlerts, DistinctMessages, MarkerChanges
 from wakeline.streaming.ingest import from_latest, start_ingest, start_publishing
 from wakeline.streaming.latency import DeliveryLatency
 from wakeline.streaming.runner import CHECKPOINT_INTERVAL, Run
+from wakeline.streaming.scoring import LiveCategories
 
 Arguments = argparse.Namespace
 Options = dict[str, dict]
 
 QUERIES = {
     name: function
-    for module in (publishing, messaging, history, viewing, traffic, movement, streams, learning, stages)
+    for module in (publishing, messaging, history, viewing, traffic, movement, streams, learning, operations, stages)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")
@@ -145,6 +159,13 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     print(producer.publish_snapshots(_fetches(spark, args), log, _producer(args), args.report, args.receipts))
 
 
+@_command(SNAPSHOTS, LOG, _required(ledger="folder for the claims, receipts and audits of all runs"), PRODUCER)
+def publish_new(spark: SparkSession, args: Arguments) -> None:
+    """Publish the snapshots that no earlier run has seen, and audit the log against the receipts."""
+    ledger = PublishLedger(MessageLog(spark, args.log, producer.SNAPSHOT_HEADERS), args.ledger, _producer(args))
+    print(json.dumps({"sent": ledger.publish(_fetches(spark, args)), "mismatches": ledger.audit().count()}))
+
+
 @_command(SNAPSHOTS, LOG, REPORT, PRODUCER, RUN)
 def keep_publishing(spark: SparkSession, args: Arguments) -> None:
     """Publish snapshots as they land, each exactly once."""
@@ -167,6 +188,20 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     start_ingest(messages, _table(spark, args), run).awaitTermination()
 
 
+@_command(
+    LOG,
+    TABLE,
+    OUTPUT,
+    RUN,
+    _optional(int, PULL_INTERVAL, refresh_interval="seconds between refreshes"),
+    _optional(int, times="stop after this many refreshes"),
+)
+def serve(spark: SparkSession, args: Arguments) -> None:
+    """Ingest the message stream, and keep publishing the growing table's latest view as JSON."""
+    messages = MessageLog(spark, args.log).read_stream()
+    ingest_and_serve(messages, _table(spark, args), _run(args), args.output, args.refresh_interval, args.times)
+
+
 @_command(TABLE, BACKLOG)
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Create the history table and fill it in batch."""
@@ -308,6 +343,20 @@ def time_deliveries(spark: SparkSession, args: Arguments) -> None:
     DeliveryLatency(spark, args.output).start(messages, receipts, _run(args)).awaitTermination()
 
 
+@_command(HISTORY, _required(model="new folder for the model"))
+def train_categories(spark: SparkSession, args: Arguments) -> None:
+    """Learn from the history how aircraft of each category fly, and save the model."""
+    category.train(read_history(spark, args.history), args.model)
+
+
+@_command(LOG, _required(model="folder of a saved model"), OUTPUT, RUN)
+def score_categories(spark: SparkSession, args: Arguments) -> None:
+    """Keep every streamed aircraft's predicted category current. Once drained, print the accuracy on new aircraft."""
+    scorer = LiveCategories(spark, args.output, args.model)
+    scorer.start(_stream(spark, args.log, schema.MESSAGES), _run(args)).awaitTermination()
+    print(json.dumps(scorer.evaluate()))
+
+
 @_command(
     {"name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "one of: " + ", ".join(QUERIES)}},
     _required(data="folder of the input tables"),

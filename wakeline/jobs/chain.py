@@ -1,13 +1,15 @@
 """The whole path in one call: snapshots to messages, messages to history, history to the exported view."""
 
+from itertools import count, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.jobs.producer import REGIONAL, SNAPSHOT_HEADERS, Producer, publish_snapshots
-from wakeline.jobs.serving import export_view
+from wakeline.jobs.serving import export_view, refresh
 from wakeline.sources.history import HistoryTable
 from wakeline.sources.message_log import MessageLog
-from wakeline.sources.published import PublishedView
+from wakeline.sources.published import PULL_INTERVAL, PublishedView
 from wakeline.streaming.ingest import start_ingest
 from wakeline.streaming.runner import Run
 
@@ -34,3 +36,30 @@ def run_chain(
     if sent != stored:
         raise RuntimeError(f"{log_path} holds {sent} messages, but {stored} rows were streamed into {table.name}")
     return export_view(table.read(), export_path)
+
+
+def ingest_and_serve(
+    messages: DataFrame,
+    table: HistoryTable,
+    run: Run,
+    output: str,
+    interval: int = PULL_INTERVAL,
+    times: int | None = None,
+) -> PublishedView:
+    """Stream messages into the table, and meanwhile publish its latest view as JSON every ``interval`` seconds.
+
+    It ends after that many ``times``, or with the error of a failed ingest. A run that only drains what has arrived
+    is followed by a single refresh.
+    """
+    view = PublishedView(table.spark, output, file_format="json", pull_interval=interval)
+    ingest = start_ingest(messages, table, run)
+    try:
+        if run.interval is None:
+            ingest.awaitTermination()
+        for done in islice(count(), times):
+            if done and ingest.awaitTermination(interval):
+                break
+            refresh(view, table.read)
+    finally:
+        ingest.stop()
+    return view

@@ -75,6 +75,19 @@ def compact(history: DataFrame, path: str, sort: bool = False) -> HistoryFiles:
     return files
 
 
+def census(history: DataFrame) -> DataFrame:
+    """Per country: the ``stored_rows``, the distinct ``reports`` among them, and the ``aircraft`` that sent them."""
+    stored_rows = F.sum("stored_rows").alias("stored_rows")
+    return (
+        history.groupBy("origin_country", *IDENTITY)
+        .agg(F.count("*").alias("stored_rows"))
+        .groupBy("origin_country", "icao24")
+        .agg(stored_rows, F.count("*").alias("reports"))
+        .groupBy("origin_country")
+        .agg(stored_rows, F.sum("reports").alias("reports"), F.count("icao24").alias("aircraft"))
+    )
+
+
 def expire(history: DataFrame, kept_path: str, archive_path: str, retention: int = RETENTION_SECONDS) -> Column:
     """Split the history in two, and return the cutoff: ``retention`` seconds before the newest ingest time.
 

@@ -1,15 +1,23 @@
 """Inferring an aircraft's category from how it flies."""
 
-from pyspark.ml import Pipeline
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.reports import is_airborne, known_category, plausible
 from wakeline.functions.text import has_text
 from wakeline.models.learning import Evaluated, is_held_out, write_report
+from wakeline.schema import TEXT, record
 from wakeline.session import materialize_measured, shuffle_partitions
+from wakeline.sources.storage import exists, publish_folder
+from wakeline.sources.tables import read_table
+
+# The state fields from which an aircraft is described.
+FIELDS = ("icao24", "category", "on_ground", "velocity", "vertical_rate", "baro_altitude", "geo_altitude")
 
 _TRAINING_ROWS_PER_TASK = 10_000
 # Below every real feature value, so that the trees can tell "never observed" apart.
@@ -47,40 +55,90 @@ def _features() -> dict[str, Column]:
     return {name: F.coalesce(value, F.lit(_UNOBSERVED)) for name, value in features.items()}
 
 
-def predict_categories(history: DataFrame, folder: str, seed: int = 1) -> Evaluated:
-    """Predict every aircraft's category with a random forest; save the model and its held-out accuracy."""
-    features = _features()
-    columns = {"label": F.max(known_category()), **features}
-    teaches = F.isnotnull("label") & ~F.col("held_out")
-    aircraft, measured = materialize_measured(
-        history.where(has_text("icao24"))
-        .groupBy(F.lower("icao24").alias("icao24"))
-        .agg(*(value.alias(name) for name, value in columns.items()))
-        .withColumn("held_out", is_held_out()),
-        examples=F.count_if(teaches),
-    )
-
-    commonest = predicted = F.lit(None)
-    if measured["examples"]:
+def describe_aircraft(reports: DataFrame) -> DataFrame:
+    """Each lower-cased address with its number of ``reports``, its ``label`` and its features.
+
+    All are exact aggregates of bounded size, so a stream gives the same values however it is cut into batches.
+    """
+    columns = {"reports": F.count("*"), "label": F.max(known_category()), **_features()}
+    addressed = reports.where(has_text("icao24")).groupBy(F.lower("icao24").alias("icao24"))
+    return addressed.agg(*(value.alias(name) for name, value in columns.items()))
+
+
+@dataclass(frozen=True)
+class CategoryModel:
+    """A random forest on the features of :func:`describe_aircraft`; none if there was no label to learn from."""
+
+    forest: PipelineModel | None
+
+    @classmethod
+    def fit(cls, examples: DataFrame, count: int, folder: str, seed: int) -> "CategoryModel":
+        """Learn from that ``count`` of labelled aircraft, and save the result in the folder."""
+        if not count:
+            return cls(None)
         # A fixed layout makes the forest's bootstrap, and so its predictions, repeatable.
-        tasks = min(shuffle_partitions(history.sparkSession), 1 + measured["examples"] // _TRAINING_ROWS_PER_TASK)
-        training = aircraft.where(teaches).repartition(tasks, "icao24").sortWithinPartitions("icao24")
+        tasks = min(shuffle_partitions(examples.sparkSession), 1 + count // _TRAINING_ROWS_PER_TASK)
         stages = [
             StringIndexer(inputCol="label", outputCol="class", handleInvalid="keep"),
-            VectorAssembler(inputCols=list(features), outputCol="features"),
+            VectorAssembler(inputCols=list(_features()), outputCol="features"),
             RandomForestClassifier(labelCol="class", numTrees=50, maxDepth=7, maxBins=64, seed=seed),
         ]
+        training = examples.repartition(tasks, "icao24").sortWithinPartitions("icao24")
         # A copy has no training summary, which refers to the session and cannot be sent to executors.
-        model = Pipeline(stages=stages).fit(training).copy()
-        model.save(f"{folder}/model")
-        by_frequency = F.lit([int(name) for name in model.stages[0].labelsArray[0]])
-        aircraft = model.transform(aircraft)
-        commonest, predicted = by_frequency[0], by_frequency[F.col("prediction").cast("int")]
-
-    predictions = aircraft.select("icao24", "held_out", "label", predicted.cast("int").alias("predicted"))
-    figures = predictions.where(F.col("held_out") & F.isnotnull("label")).agg(
-        F.count("*").alias("held_out_aircraft"),
-        F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("accuracy"),
-        F.avg((F.col("label") == commonest).cast("int")).alias("baseline_accuracy"),
-    )
+        forest = Pipeline(stages=stages).fit(training).copy()
+        forest.save(f"{folder}/model")
+        return cls(forest)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CategoryModel":
+        """The model that :func:`train` saved in the folder."""
+        if not exists(spark, f"{folder}/aircraft"):
+            raise FileNotFoundError(f"{folder} holds no trained model")
+        return cls(PipelineModel.load(f"{folder}/model") if exists(spark, f"{folder}/model") else None)
+
+    def _category(self, rank: Column) -> Column:
+        """The training label with that rank by frequency, from 0."""
+        return F.get(F.lit([int(name) for name in self.forest.stages[0].labelsArray[0]]), rank.cast("int"))
+
+    def predict(self, aircraft: DataFrame) -> DataFrame:
+        """Add the ``predicted`` category, which does not depend on an aircraft's own label."""
+        if self.forest is None:
+            return aircraft.withColumn("predicted", F.lit(None).cast("int"))
+        predicted = self._category(F.col("prediction")).alias("predicted")
+        return self.forest.transform(aircraft).select(*aircraft.columns, predicted)
+
+    def accuracies(self) -> list[Column]:
+        """Aggregates over labelled predictions: their accuracy, and that of always guessing the commonest label."""
+        commonest = F.lit(None) if self.forest is None else self._category(F.lit(0))
+        guesses = {"accuracy": F.col("predicted"), "baseline_accuracy": commonest}
+        return [F.avg((F.col("label") == guess).cast("int")).alias(name) for name, guess in guesses.items()]
+
+
+def train(history: DataFrame, folder: str, seed: int = 1) -> None:
+    """Learn from every labelled aircraft. The new folder appears whole, with the model and the addresses it knows."""
+
+    def write(pending: str) -> None:
+        aircraft, measured = materialize_measured(describe_aircraft(history), examples=F.count("label"))
+        CategoryModel.fit(aircraft.where(F.isnotnull("label")), measured["examples"], pending, seed)
+        aircraft.select("icao24").write.parquet(f"{pending}/aircraft")
+
+    if not publish_folder(history.sparkSession, folder, write):
+        raise FileExistsError(folder)
+
+
+def known_aircraft(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``icao24`` of every aircraft, labelled or not, in the history that :func:`train` was given."""
+    return read_table(spark, f"{folder}/aircraft", record(icao24=TEXT))
+
+
+def predict_categories(history: DataFrame, folder: str, seed: int = 1) -> Evaluated:
+    """Predict every aircraft's category with a random forest; save the model and its held-out accuracy."""
+    teaches = F.isnotnull("label") & ~F.col("held_out")
+    aircraft = describe_aircraft(history).withColumn("held_out", is_held_out())
+    aircraft, measured = materialize_measured(aircraft, examples=F.count_if(teaches))
+    model = CategoryModel.fit(aircraft.where(teaches), measured["examples"], folder, seed)
+
+    predictions = model.predict(aircraft).select("icao24", "held_out", "label", "predicted")
+    judged = predictions.where(F.col("held_out") & F.isnotnull("label"))
+    figures = judged.agg(F.count("*").alias("held_out_aircraft"), *model.accuracies())
     return Evaluated(predictions, write_report(figures, f"{folder}/report"))

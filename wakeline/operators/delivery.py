@@ -34,6 +34,12 @@ def delivered_per_batch(receipts: DataFrame) -> DataFrame:
     )
 
 
+def with_running_sent(receipts: DataFrame) -> DataFrame:
+    """Add to each receipt the records of its publish that were accepted up to and including its batch."""
+    chunk, accepted = floor_div("batch_no", _BATCHES_PER_CHUNK), F.col("batch_size") - _rejected()
+    return running(receipts, ["publish_id"], ["batch_no"], chunk, running_sent=Total(F.sum, accepted))
+
+
 def reconcile(receipts: DataFrame, messages: DataFrame) -> DataFrame:
     """Per publish, the senders' counts beside the log's, and whether they match."""
     claimed = (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.clock import epoch_micros, floor_div
 from wakeline.jobs.producer import SNAPSHOT_HEADERS
 from wakeline.operators.fleet import contact_span
 from wakeline.operators.messages import decode_messages
@@ -21,7 +20,7 @@ from wakeline.streaming.aggregates import ContactSessions, CountryTraffic, LiveV
 from wakeline.streaming.feeds import BoxAlerts, DistinctMessages, MarkerChanges
 from wakeline.streaming.ingest import from_latest, start_ingest, start_publishing
 from wakeline.streaming.latency import DeliveryLatency
-from wakeline.streaming.replay import replay
+from wakeline.streaming.replay import in_halves, replay
 from wakeline.streaming.runner import Run
 
 
@@ -58,9 +57,7 @@ def stream_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = HistoryTable.in_new_database(spark, workspace)
     log, run = AppendLog(spark, f"{workspace}/log", MESSAGES), Run.until_drained(f"{workspace}/checkpoint")
 
-    messages, arrival = archived_messages(spark, data_dir), epoch_micros("arrived_at")
-    midpoint = messages.agg(floor_div(F.min(arrival) + F.max(arrival), 2)).first()[0]
-    for arrived in (messages.where(arrival <= midpoint), messages.where(arrival > midpoint)):
+    for arrived in in_halves(archived_messages(spark, data_dir), "arrived_at"):
         log.append(arrived)
         start_ingest(from_latest(log, run), table, run).awaitTermination()
     return table.read().groupBy("icao24").agg(F.count("*").alias("stored_rows"), *contact_span())

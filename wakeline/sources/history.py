@@ -6,6 +6,7 @@ folder or the name of a catalog table.
 """
 
 import re
+import threading
 import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
@@ -36,6 +37,8 @@ _ESCAPED_IN_FOLDER_NAMES = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 # A country that cannot name a folder is filed under its digest, and spelled out in a further column of its files.
 _DIGEST_PREFIX, _SPELLED_OUT = "sha256-", "exact_country"
 _TABLE_NAME = r"(\w+|`[^`]+`)(\.(\w+|`[^`]+`))+"
+# Keeps a reader in the same process from listing a micro-batch whose files are only partly in place.
+_LISTING = threading.Lock()
 
 
 def target_file_size(spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES) -> AbstractContextManager:
@@ -135,7 +138,8 @@ class HistoryFiles:
     def read(self, declared: StructType = HISTORY) -> DataFrame:
         """The current reports. A filter on the country skips folders, as long as no country is filed by digest."""
         folder = self.folder()
-        rows = self.spark.read.load(folder, self.file_format, _filed_schema(declared))
+        with _LISTING:
+            rows = self.spark.read.load(folder, self.file_format, _filed_schema(declared))
         if storage.any_named(self.spark, folder, f"{PARTITION_COLUMN}={_DIGEST_PREFIX}*"):
             rows = rows.withColumn(PARTITION_COLUMN, _exact_country())
         return rows.select(*declared.names)
@@ -161,7 +165,8 @@ class StreamedBatches(NumberedFolders):
 
         target = self.files.folder_for_appends()
         is_new = storage.publish_folder(self.spark, self.folder(number), stage)
-        storage.move_partitions(self.spark, f"{self.folder(number)}/files", target, tidy=is_new)
+        with _LISTING:
+            storage.move_partitions(self.spark, f"{self.folder(number)}/files", target, tidy=is_new)
         if self.files.table:
             self.spark.catalog.refreshTable(self.files.table)
 

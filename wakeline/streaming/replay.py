@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.functions.clock import epoch_micros, floor_div
 from wakeline.sources.storage import AppendLog
 from wakeline.streaming.runner import Run
 
 
+def in_halves(rows: DataFrame, timestamp: str) -> tuple[DataFrame, DataFrame]:
+    """The rows up to the middle of a table's time span, and those after it."""
+    moment = epoch_micros(timestamp)
+    middle = rows.agg(floor_div(F.min(moment) + F.max(moment), 2)).first()[0] or 0
+    return rows.where(moment <= middle), rows.where(moment > middle)
+
+
 def in_instalments(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
     """Split a table into ``count`` successive ranges of a numeric column, of about equal size."""
     if count == 1:
