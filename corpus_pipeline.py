@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder.
 rows are thinned to one by the third, and a stage that is given no rows returns none.
 """
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.llm import exact_dedup, jaccard, language, quality, queries, tables
@@ -12,28 +14,39 @@ from wakeline.session import new_workspace
 from wakeline.sources.tables import write_table
 
 
+def _release_finished_work(spark: SparkSession) -> None:
+    """Free the shuffle files and broadcasts of earlier stages. Spark keeps them until their plans are collected."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those that two of the languages in ``lang`` compress almost equally well."""
+    _release_finished_work(spark)
     return language.drop_rejected(docs, language.fit(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's labels takes for junk. Without labels, everything stays."""
+    _release_finished_work(spark)
     return quality.drop_junk(docs, quality.fit(docs, tables.labels(spark, sf_dir)))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the row with the largest id."""
+    _release_finished_work(spark)
     return exact_dedup.drop_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    _release_finished_work(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of at most 2,048 tokens."""
+    _release_finished_work(spark)
     return queries.pack_documents(docs)
 
 
