@@ -8,6 +8,7 @@ from tests.llm.corpora import ODD_ROWS, assert_columns_unchanged, corpus_sql, do
 from tests.support import assert_same_rows
 from wakeline.llm import jaccard, queries, queries_sql, shingles
 from wakeline.llm.rtree import CountTree, Points
+from wakeline.operators.graph import connected_components
 
 
 def shingle_set(text):
@@ -95,6 +96,18 @@ def test_all_pairs_of_different_sets_are_listed_once(spark):
     assert_same_rows(jaccard.similar_pairs(documents(spark, rows)), expected)
 
 
+@pytest.mark.usefixtures("tiny_tiles")
+def test_a_link_enters_the_component_search_once(spark, monkeypatch):
+    def recorded(edges):
+        passes.append({frozenset(edge) for edge in edges.collect()})
+        return connected_components(edges)
+
+    passes, rows = [], borderline_corpus()
+    monkeypatch.setattr(jaccard, "connected_components", recorded)
+    assert_same_rows(results(documents(spark, rows)), list(brute_force(rows)))
+    assert len(passes) > 1 and sum(map(len, passes)) == len(set().union(*passes))
+
+
 def test_work_on_a_common_template_is_linear(spark, monkeypatch):
     def counted(*arguments):
         cells = cells_of(*arguments)

@@ -9,11 +9,12 @@ Words are runs of anything but ASCII white space, with A to Z in lower case. A t
 is a single shingle, and one that is null or has no words has none and is similar to nothing.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from wakeline.llm.documents import KEY, keep_rows
 from wakeline.llm.rtree import CountTree, Points
 from wakeline.llm.shingles import ShingledCorpus, shingle
 from wakeline.operators.graph import connected_components
-from wakeline.operators.joins import balanced_join, salted_join
+from wakeline.operators.joins import balanced_join, prepare_join, salted_join
 from wakeline.session import materialize_measured, new_workspace
 from wakeline.sources.tables import write_table
 
@@ -34,7 +35,9 @@ _CLASSES_PER_STEP = 1 << 16
 # Up to this many members of a block outside its largest component, trying all their pairs is cheap.
 _FEW_OUTSIDERS = 32
 _ENTRIES = "block long, node long, size long, rest long, point binary"
-_CANDIDATES = "source long, target long, bound double"
+_ENTRY_COLUMNS = ("block", "node", "size", "rest", "point", "component")
+_ENDS = ("source", "target")
+_CANDIDATES = "source struct<node: long, component: long>, target struct<node: long, component: long>, bound double"
 
 
 def _stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -82,9 +85,10 @@ def _total(numbers: Column) -> Column:
 
 
 def _open_blocks(entries: DataFrame) -> tuple[DataFrame, int, int]:
-    """The blocks that span several components, the pairs left to try in them, and the most outsiders in one.
+    """The entries of the blocks that span several components, the pairs left to try, and the most outsiders in one.
 
-    A block's ``hub`` is the member with the fewest rarer shingles, and so the likeliest partner of any other.
+    Each entry learns its block's counts and its ``hub``: the member with the fewest rarer shingles, and so the
+    likeliest partner of any other.
     """
     hub = F.min(F.struct((F.col("size") - F.col("rest")).alias("rarer"), "node"))
     parts = entries.groupBy("block", "component").agg(F.count("*").alias("count"), hub.alias("hub"))
@@ -97,10 +101,10 @@ def _open_blocks(entries: DataFrame) -> tuple[DataFrame, int, int]:
     )
     pairs = F.sum(F.col("members").cast("double") * F.col("outsiders"))
     blocks, measured = materialize_measured(blocks.where(F.col("outsiders") > 0), pairs=pairs, most=F.max("outsiders"))
-    return blocks, measured["pairs"] or 0, measured["most"] or 0
+    return balanced_join(entries, blocks, ["block"]), measured["pairs"] or 0, measured["most"] or 0
 
 
-def _cells(entries: DataFrame, blocks: DataFrame, seed: int, every_tile: bool) -> DataFrame:
+def _cells(entries: DataFrame, seed: int, every_tile: bool) -> DataFrame:
     """Send entries to their cells. All members are hosts, but only those outside the main component probe."""
     tile = TILE if every_tile else TILE // 4
     host_tiles, probe_tiles = F.ceil(F.col("members") / tile), F.ceil(F.col("outsiders") / tile)
@@ -110,10 +114,10 @@ def _cells(entries: DataFrame, blocks: DataFrame, seed: int, every_tile: bool) -
     # Cells are numbered row by row, with a row per tile of hosts.
     own_row = F.when(host < searched, F.sequence(host * probe_tiles, (host + 1) * probe_tiles - 1)).otherwise(none)
     own_column = F.when(probes, F.sequence(probe, searched * probe_tiles - 1, probe_tiles)).otherwise(none)
-    placed = balanced_join(entries, blocks, ["block"]).withColumn("cell", F.explode(F.array_union(own_row, own_column)))
+    placed = entries.withColumn("cell", F.explode(F.array_union(own_row, own_column)))
     is_host = F.col("cell").between(host * probe_tiles, (host + 1) * probe_tiles - 1)
     is_probe = probes & (F.col("cell") % probe_tiles == probe)
-    return placed.select(*entries.columns, "cell", is_host.alias("is_host"), is_probe.alias("is_probe"))
+    return placed.select(*_ENTRY_COLUMNS, "cell", is_host.alias("is_host"), is_probe.alias("is_probe"))
 
 
 def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -146,6 +150,10 @@ def _favourites(source: np.ndarray, target: np.ndarray, bound: np.ndarray) -> tu
     return source[kept], target[kept], bound[kept]
 
 
+def _with_components(nodes: np.ndarray, rows: pa.RecordBatch) -> pa.StructArray:
+    return rows.select(["node", "component"]).take(pc.index_in(nodes, rows["node"])).to_struct_array()
+
+
 def _candidates(cells: DataFrame, percent: int, every_pair: bool) -> DataFrame:
     """The distinct pairs that the R-trees cannot rule out, or only two favourites of each set."""
 
@@ -157,7 +165,8 @@ def _candidates(cells: DataFrame, percent: int, every_pair: bool) -> DataFrame:
                 order = np.lexsort((-bound, target, source))
                 order = order[runs(source[order], target[order])[0]]
                 found = [_favourites(source[order], target[order], bound[order])]
-            yield from (pa.record_batch(list(batch), ["source", "target", "bound"]) for batch in found)
+            for *ends, bound in found:
+                yield pa.record_batch([*(_with_components(end, rows) for end in ends), bound], [*_ENDS, "bound"])
 
     pairs = cells.repartition("block", "cell").sortWithinPartitions("block", "cell").mapInArrow(search, _CANDIDATES)
     if not every_pair:
@@ -167,41 +176,52 @@ def _candidates(cells: DataFrame, percent: int, every_pair: bool) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar, with the sizes of their ``intersection`` and ``union``."""
-    pairs = _stored(pairs.distinct(), "candidates")
+    """The pairs that are similar, with the sizes of their ``intersection`` and ``union``.
+
+    One join fetches both ends, so the sets are shuffled once.
+    """
+    ends = _stored(pairs.distinct(), "candidates").withColumn("node", F.explode(F.array("source.node", "target.node")))
     content = F.struct("size", *(F.col("classes")[name].alias(name) for name in ("signature", "weight")))
-    for end in ("source", "target"):
-        pairs = salted_join(pairs, sets.select(F.col("node").alias(end), content.alias(f"{end}_set")), [end])
-    left, right = (F.map_from_arrays(f"{end}_set.signature", f"{end}_set.weight") for end in ("source", "target"))
+    fetched = salted_join(ends, sets.select("node", content.alias("set")), ["node"])
+    pairs, both = fetched.groupBy(*_ENDS).agg(F.collect_list("set").alias("both")), F.col("both")
+    left, right = (F.map_from_arrays(both[side]["signature"], both[side]["weight"]) for side in (0, 1))
     common = F.map_values(F.map_zip_with(left, right, lambda _, ours, theirs: F.when(ours == theirs, ours)))
     sized = pairs.withColumn("intersection", once(_total(common)))
-    sized = sized.withColumn("union", F.col("source_set.size") + F.col("target_set.size") - F.col("intersection"))
+    sized = sized.withColumn("union", both[0]["size"] + both[1]["size"] - F.col("intersection"))
     similar = sized.where(100 * F.col("intersection") >= percent * F.col("union"))
-    return _stored(similar.select("source", "target", "intersection", "union"), "links")
+    return _stored(similar.select(*_ENDS, "intersection", "union"), "links")
+
+
+def _merging(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that renames each row's ``component`` to the lowest one that ``links`` connect it with."""
+    merged = connected_components(links.select(*(F.col(end)["component"].alias(end) for end in _ENDS)))
+    renamed = merged.select(F.col("node").alias("component"), F.col("component").alias("lowest"))
+    join = prepare_join(renamed.where(F.col("component") != F.col("lowest")), ["component"])
+    return lambda rows: join(rows, "left").withColumn("component", F.coalesce("lowest", "component")).drop("lowest")
 
 
 def _connect(sets: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link.
+    """The ``component`` of each ``node`` that is not the lowest of its own.
 
     While a block is crowded, quick passes link each set to favourites from the hub's tile, which joins a large family
     of near copies in linear time. The last pass tries every pair that is not connected yet, so no link that would
-    change a component is missed.
+    change a component is missed. A pass only merges the components of the one before, so a link is handled once.
     """
-    labels, links, pairs_before = entries.select("node", "component").limit(0), None, float("inf")
+    labels, pairs_before = sets.select("node", F.col("node").alias("component")), float("inf")
     for attempt in count():
-        blocks, pairs, most_outsiders = _open_blocks(entries)
+        entries, pairs, most_outsiders = _open_blocks(entries)
         if not pairs:
-            return labels
+            break
         is_last = most_outsiders <= _FEW_OUTSIDERS or pairs > pairs_before / 2
-        found = _verified(_candidates(_cells(entries, blocks, attempt, is_last), percent, is_last), sets, percent)
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            labels = connected_components(links.select("source", "target"))
+        links = _verified(_candidates(_cells(entries, attempt, is_last), percent, is_last), sets, percent)
+        merge = None if links.isEmpty() else _merging(links)
+        if merge:
+            labels = _stored(merge(labels), "labels")
         if is_last:
-            return labels
-        still_open = entries.drop("component").join(blocks, "block", "semi").join(labels, "node", "left")
-        entries = _stored(still_open.withColumn("component", F.coalesce("component", "node")), "entries")
-        pairs_before = pairs
+            break
+        entries = entries.select(*_ENTRY_COLUMNS)
+        entries, pairs_before = _stored(merge(entries) if merge else entries, "entries"), pairs
+    return labels.where(F.col("node") != F.col("component"))
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -212,11 +232,11 @@ def similar_pairs(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     """
     corpus = shingle(docs, shingle_words)
     sets, entries = _index(corpus, percent)
-    cells = _cells(entries, _open_blocks(entries)[0], 0, every_tile=True)
+    cells = _cells(_open_blocks(entries)[0], 0, every_tile=True)
     links = _verified(_candidates(cells, percent, every_pair=True), sets, percent)
-    for end in ("source", "target"):
+    for end in _ENDS:
         names = corpus.documents.groupBy(F.col("node").alias(end)).agg(F.min("doc_id").alias(f"{end}_id"))
-        links = balanced_join(links, names, [end])
+        links = balanced_join(links.withColumn(end, F.col(end)["node"]), names, [end])
     ids = F.array_sort(F.array("source_id", "target_id"))
     return links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "intersection", "union")
 
