@@ -1,5 +1,6 @@
 """Joins that stay balanced under a hot key, and joins by nearness that never try every pair."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from wakeline.functions.geo import EARTH_RADIUS_KM
 from wakeline.session import materialize_measured, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.wakeline.broadcastLimitBytes"
@@ -16,6 +18,8 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 _TILES_PER_TASK = 16
 _MIN_TILE_WORK = 50_000
 _MAX_TILED_KEYS = 1 << 20
+# Keeps a neighbour at exactly the limit within reach in spite of rounding.
+_SLACK_DEGREES = 1e-6
 
 
 def _size_in_bytes(value: Column, kind: DataType) -> Column:
@@ -132,21 +136,75 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 class Axis(NamedTuple):
-    """A coordinate, and how far below and above its own value a row looks for neighbours."""
+    """A coordinate, and how far below and above its own value a row looks for neighbours.
+
+    A cell is ``spans`` times as wide as that range. Wider cells make fewer copies of a row and more false candidates.
+    """
 
     value: Column
     below: float
     above: float
+    spans: float = 2
+
+    def _cell(self, shift: float) -> Column:
+        return F.floor((self.value.cast("double") + shift) / (self.spans * (self.below + self.above) or 1))
+
+    def home(self) -> Column:
+        """The cell of the value."""
+        return self._cell(0)
+
+    def visited(self) -> Column:
+        """The cells that the range overlaps."""
+        return F.sequence(self._cell(-self.below), self._cell(self.above))
+
+
+class Surface(NamedTuple):
+    """A valid position in degrees, and the distance on the globe within which a row looks for neighbours.
+
+    Each band of latitude is cut into about square cells, so there are fewer of them towards the poles.
+    """
+
+    lat: Column
+    lon: Column
+    km: float
+
+    @property
+    def _reach(self) -> float:
+        return math.degrees(self.km / EARTH_RADIUS_KM) + _SLACK_DEGREES
+
+    def _band(self, shift: float) -> Column:
+        return F.floor((self.lat + shift) / (4 * self._reach))
+
+    def _columns(self, band: Column) -> Column:
+        height = 4 * self._reach
+        return F.greatest(F.floor(360 / height * F.cos(F.radians((band + 0.5) * height))), F.lit(1))
+
+    def _column(self, band: Column, shift: Column | float) -> Column:
+        return F.floor((self.lon + shift) / 360 * self._columns(band))
+
+    def _cell(self, band: Column, column: Column) -> Column:
+        return F.xxhash64(band, F.pmod(column, self._columns(band)))
+
+    def home(self) -> Column:
+        """The cell of the position."""
+        return self._cell(self._band(0), self._column(self._band(0), 0))
+
+    def visited(self) -> Column:
+        """The cells that the box around the circle overlaps. A circle around a pole covers every longitude."""
+        sine = F.least(math.sin(math.radians(self._reach)) / F.cos(F.radians(self.lat)), F.lit(1.0))
+        half_width = F.when(F.abs(self.lat) + self._reach < 90, F.degrees(F.asin(sine))).otherwise(180.0)
 
-    def cell(self, shift: float) -> Column:
-        """The grid cell at an offset from the value.
+        def in_band(band: Column) -> Column:
+            columns = F.sequence(self._column(band, -half_width), self._column(band, half_width))
+            return F.transform(columns, lambda column: self._cell(band, column))
 
-        Cells twice as wide as the range balance the copies of a row against the false candidates in a cell.
-        """
-        return F.floor((self.value.cast("double") + shift) / (2 * (self.below + self.above) or 1))
+        bands = F.sequence(self._band(-self._reach), self._band(self._reach))
+        return F.array_distinct(F.flatten(F.transform(bands, in_band)))
 
 
-def grid_neighbours(seekers: DataFrame, hosts: DataFrame, axes: Sequence[Axis], keys: Sequence[str] = ()) -> DataFrame:
+def grid_neighbours(
+    seekers: DataFrame, hosts: DataFrame, axes: Sequence[Axis | Surface], keys: Sequence[str] = ()
+) -> DataFrame:
     """Candidate pairs of a seeker ``a`` and a host ``b``, as structs, among which the caller picks the true ones.
 
     Every host with the same ``keys`` that is within the seeker's range on all axes appears exactly once.
@@ -154,13 +212,12 @@ def grid_neighbours(seekers: DataFrame, hosts: DataFrame, axes: Sequence[Axis],
     cell is split over tasks by the number of its pairs.
     """
     visited = [f"_cell_{index}" for index in range(len(axes))]
-    ranges = (F.sequence(axis.cell(-axis.below), axis.cell(axis.above)) for axis in axes)
-    visits = seekers.withColumns(dict(zip(visited, ranges)))
+    visits = seekers.withColumns({name: axis.visited() for name, axis in zip(visited, axes)})
     for name in visited:
         # The inner explode would add a test of each range's size, computing its coordinate again.
         visits = visits.withColumn(name, F.explode_outer(name))
     visits = visits.select(F.struct(*seekers.columns).alias("a"), F.xxhash64(*keys, *visited).alias("_cell"))
-    home = F.xxhash64(*keys, *(axis.cell(0) for axis in axes))
+    home = F.xxhash64(*keys, *(axis.home() for axis in axes))
     residents = hosts.select(F.struct(*hosts.columns).alias("b"), home.alias("_cell"))
     pairs = tiled_join(residents, visits, "_cell").drop("_cell")
     for key in keys:

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import KM_PER_DEGREE, cartesian_km, distance_km
+from wakeline.functions.geo import KM_PER_DEGREE, distance_km
 from wakeline.functions.numbers import is_finite
 from wakeline.functions.reports import is_airborne, is_on_earth
 from wakeline.functions.text import has_text
 from wakeline.operators.boxes import bounded, is_upright
-from wakeline.operators.joins import Axis, balanced_join, grid_neighbours
+from wakeline.operators.joins import Axis, Surface, balanced_join, grid_neighbours
 from wakeline.operators.tracks import track_points
 from wakeline.session import materialize
 
@@ -90,9 +90,9 @@ def close_pairs(history: DataFrame, km: float = 5.0, seconds: int = 10, metres:
     Each point looks only forward in time, so every close pair of points is found exactly once.
     """
     points = materialize(track_points(history.where(is_airborne() & is_finite("baro_altitude")), ["baro_altitude"]))
-    # A chord is shorter than its arc, so close points are within reach on each of the three axes.
-    axes = [Axis(coordinate, km, km) for coordinate in cartesian_km("lat", "lon")]
-    axes += [Axis(F.col("baro_altitude"), metres, metres), Axis(F.col("time_position"), 0, seconds)]
+    # Thick layers copy few points, and still keep cruising traffic apart from that around an airfield.
+    layers = Axis(F.col("baro_altitude"), metres, metres, spans=5)
+    axes = [Surface(F.col("lat"), F.col("lon"), km), Axis(F.col("time_position"), 0, seconds), layers]
 
     a, b = F.col("a"), F.col("b")
     wait = F.try_subtract(b["time_position"], a["time_position"])
