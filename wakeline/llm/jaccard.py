@@ -105,8 +105,13 @@ def _open_blocks(entries: DataFrame) -> tuple[DataFrame, int, int]:
 
 
 def _cells(entries: DataFrame, seed: int, every_tile: bool) -> DataFrame:
-    """Send entries to their cells. All members are hosts, but only those outside the main component probe."""
-    tile = TILE if every_tile else TILE // 4
+    """Send entries to their cells. All members are hosts, but only those outside the main component probe.
+
+    A probe is copied to each tile that is searched. A block with few probes can therefore afford small tiles, which
+    spread it over many tasks and still make about one copy per member at most.
+    """
+    affordable = F.least(F.greatest("outsiders", F.lit(TILE // 8)), F.lit(TILE))
+    tile = affordable if every_tile else TILE // 4
     host_tiles, probe_tiles = F.ceil(F.col("members") / tile), F.ceil(F.col("outsiders") / tile)
     draw = F.when(F.col("node") == F.col("hub"), 0).otherwise(F.xxhash64("node", "block", F.lit(seed)))
     host, probe, probes = F.pmod(draw, host_tiles), F.pmod(draw, probe_tiles), F.col("component") != F.col("main")
