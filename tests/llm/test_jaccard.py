@@ -2,11 +2,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, assert_columns_unchanged, corpus_sql, documents, prose
 from tests.support import assert_same_rows
-from wakeline.llm import jaccard, queries, queries_sql, shingles
+from wakeline.llm import jaccard, prefixes, queries, queries_sql, shingles
 from wakeline.llm.rtree import CountTree, Points
 from wakeline.operators.graph import connected_components
 
@@ -137,3 +138,29 @@ def test_one_row_of_each_family_stays(spark):
     docs = documents(spark, [(7, "a b"), (7, "a b"), (8, "A  B"), (None, "a b"), (7, "c"), (1, None), (2, None)])
     kept = assert_columns_unchanged(jaccard.drop_near_duplicates(docs), docs)
     assert_same_rows([row[:2] for row in kept], [(7, "a b"), (7, "c"), (1, None), (2, None)])
+
+
+def test_sets_that_only_share_scraps_get_no_classes(spark, monkeypatch):
+    def recorded(corpus, percent):
+        classified.append(corpus.sets.count())
+        return index(corpus, percent)
+
+    classified, index = [], jaccard._index
+    monkeypatch.setattr(jaccard, "_index", recorded)
+    # Each text ends with the seven words that the next begins with.
+    texts = [numbered(200 * number, 200 * number + 207) for number in range(300)] + [numbered(1, 207)]
+    expected = [(number, 203, number) for number in range(300)] + [(300, 202, 0)]
+    assert_same_rows(results(documents(spark, enumerate(texts))), expected)
+    assert classified == [2]
+
+
+@pytest.mark.parametrize("percent", [1, 30, 80, 100])
+def test_prefixes_keep_partners_that_share_only_their_highest_shingles(percent):
+    for size in range(1, 130):
+        whole = np.sort(np.random.default_rng(size).integers(0, 2**64, size, np.uint64))
+        pair = whole, whole[size * (100 - percent) // 100 :]
+        cut = [prefixes.cut_prefixes(hashes.copy(), np.array([len(hashes)]), percent, 1) for hashes in pair]
+        shared = prefixes.shared_tags(pa.chunked_array([packets["packet"] for _, packets in cut]), 1)
+        tags = np.frombuffer(shared["packet"][0].as_py(), np.uint32)
+        for sets, _ in cut:
+            assert np.count_nonzero(tags == sets["node"].astype(np.uint32) | 1) >= sets["missing"][0] > 0

@@ -62,8 +62,6 @@ def _entries_of(sets: pa.RecordBatch, percent: int) -> pa.RecordBatch:
 
 def _index(corpus: ShingledCorpus, percent: int) -> tuple[DataFrame, DataFrame]:
     """The sets that share enough to have a partner, and their entries, each still its own ``component``."""
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be from 1 to 100")
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,7 +233,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     A set is named by the smallest id among its documents, as ``doc_id`` or the larger ``other_id``. A family of near
     copies has quadratically many pairs; :func:`components` finds the families without listing them.
     """
-    corpus = shingle(docs, shingle_words)
+    corpus = shingle(docs, shingle_words, percent)
     sets, entries = _index(corpus, percent)
     cells = _cells(_open_blocks(entries)[0], 0, every_tile=True)
     links = _verified(_candidates(cells, percent, every_pair=True), sets, percent)
@@ -252,7 +250,7 @@ def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int
     The component is the smallest id that links of at least ``percent`` similarity reach, and ``is_first`` marks that
     document. A null id loses to any other, repeated rows get equal results, and other columns are ignored.
     """
-    corpus = shingle(docs, shingle_words)
+    corpus = shingle(docs, shingle_words, percent)
     labelled = balanced_join(corpus.documents, _connect(*_index(corpus, percent), percent), ["node"], "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     own = F.struct(F.isnull("doc_id").alias("is_anonymous"), *KEY)

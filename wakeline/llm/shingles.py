@@ -4,12 +4,15 @@ Shingles that occur in exactly the same documents form a *class*, named by a ``s
 its ``weight``. A copied passage is then one class however long it is, and shingles that nobody shares vanish. The
 size of the intersection of two documents is the summed weight of their common classes.
 
-Shingles are shuffled once, eight bytes each, in packets. Within a slice of the input a shingle is sent a single time
-on behalf of its *holder*, the set of the slice's documents that contain it, so a common shingle makes no hot key.
+A first pass over the :mod:`~wakeline.llm.prefixes` rules out the sets that cannot have a partner. Their chance matches
+would otherwise make most of the classes, and ever more per document as the corpus grows.
+
+The other shingles are shuffled in packets, eight bytes each. Within a slice of the input a shingle is sent once, on
+behalf of its *holder*, the set of the slice's documents that contain it, so a common shingle makes no hot key.
 Shingles are compared by hashes of at least 48 bits, and whole sets by a 64-bit fingerprint, the ``node``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,23 +25,30 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.arrays import GOLDEN, binary_column, bytes_of, mix, offsets_of, ranges, row_numbers, row_sums, runs
 from wakeline.llm.documents import KEY, digest
-from wakeline.llm.texts import NON_BLANK, split_words, text_slices, valid_text
+from wakeline.llm.prefixes import cut_prefixes, shared_tags, suspects
+from wakeline.llm.texts import NON_BLANK, slice_bounds, split_words, text_slices, valid_text
+from wakeline.operators.joins import prepare_join
 from wakeline.session import new_workspace, shuffle_partitions
 from wakeline.sources.tables import write_table
 
 _SLICE_BYTES = 3 << 20
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+# Hashing makes many passes over its arrays, which at this size stay in the processor's cache.
+_HASHING_BYTES = 128 << 10
+_TEXT_BYTES_PER_BUCKET = 24 << 20
+_SHINGLES_PER_BUCKET = 1 << 20
 # A posting is a shingle's hash above its holder's number within a page of holders.
 _PAGE_BITS = 16
 
 _LONG = pa.int64()
-_ROSTER = {"holder": _LONG, "node": _LONG, "size": _LONG, "doc_id": _LONG, "digest": pa.binary()}
+_DOCUMENT = {"doc_id": _LONG, "digest": pa.binary(), "node": _LONG, "size": _LONG, "missing": _LONG}
+_SCREENED = pa.schema({"bucket": pa.int32(), **_DOCUMENT, "packet": pa.binary()})
+_ROSTER = {"holder": _LONG, "node": _LONG, "size": _LONG}
 _SENT = pa.schema({"bucket": _LONG, **_ROSTER, "postings": pa.binary(), "spreads": pa.binary()})
 _GATHERED = pa.schema({**_ROSTER, "signature": _LONG, "frequency": _LONG, "weight": _LONG})
 
 
 class ShingledCorpus(NamedTuple):
-    """Each row's key, ``node`` and set ``size``; and each sharing node's ``size`` and ``classes``, rarest first."""
+    """Each row's key, ``node`` and set ``size``; and each suspect node's ``size`` and ``classes``, rarest first."""
 
     documents: DataFrame
     sets: DataFrame
@@ -46,12 +56,12 @@ class ShingledCorpus(NamedTuple):
 
 def _rows(schema: pa.Schema, **columns) -> pa.Table:
     """Rows of a schema that several kinds of rows share, null in the columns not given."""
-    count = len(columns["holder"])
+    count = len(next(iter(columns.values())))
     return pa.table([columns[f.name] if f.name in columns else pa.nulls(count, f.type) for f in schema], schema=schema)
 
 
 def _hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every shingle, repeats included, and the number of its text."""
+    """The hash of every shingle, repeats included, and how many each text has."""
     words = split_words(pc.ascii_lower(texts), NON_BLANK)
     lengths = np.diff(words.offsets)
     missing = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
@@ -61,7 +71,7 @@ def _hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
         rolling *= GOLDEN
         rolling += padded[shift : shift + len(rolling)]
     counts = np.maximum(lengths + missing - width + 1, 0)
-    return mix(rolling[ranges(offsets_of(lengths + missing)[:-1], counts)]), row_numbers(counts)
+    return mix(rolling[ranges(offsets_of(lengths + missing)[:-1], counts)]), counts
 
 
 def _invert(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,7 +105,8 @@ def _send_slice(rows: pa.RecordBatch, width: int, first: int, buckets: int) -> t
 
     Each document is a holder by itself. The roster lists these and the members of the holders with several.
     """
-    shingles, text, offsets = _invert(*_hash_shingles(rows["text"], width))
+    hashes, counts = _hash_shingles(rows["text"], width)
+    shingles, text, offsets = _invert(hashes, row_numbers(counts))
     spread = np.diff(offsets)
     node, size = np.zeros(len(rows), np.int64), np.bincount(text, minlength=len(rows))
     np.add.at(node, text, np.repeat(shingles.view(np.int64), spread))
@@ -110,7 +121,7 @@ def _send_slice(rows: pa.RecordBatch, width: int, first: int, buckets: int) -> t
     def roster(number: np.ndarray, **columns) -> pa.Table:
         return _rows(_SENT, bucket=(mix(first + number) % buckets).view(np.int64), holder=first + number, **columns)
 
-    alone = roster(np.arange(len(rows)), node=node, size=size, doc_id=rows["doc_id"], digest=rows["digest"])
+    alone = roster(np.arange(len(rows)), node=node, size=size)
     together = roster(len(rows) + row_numbers(spread[shared[example]]), node=node[member], size=size[member])
     return [alone, together, *_packets(shingles, holder, spread, first, buckets)], len(rows) + len(example)
 
@@ -140,12 +151,43 @@ def _gather(bucket: pa.Table) -> pa.Table:
     return pa.concat_tables([_rows(_GATHERED, **dict(zip(roster.column_names, roster.columns))), classes])
 
 
-def shingle(docs: DataFrame, width: int) -> ShingledCorpus:
-    """Find the classes of the ``width``-word shingles of every whole ``text``."""
-    spark = docs.sparkSession
+def _by_bucket(sent: DataFrame, gather: Callable[[pa.Table], pa.Table], schema: pa.Schema, purpose: str) -> DataFrame:
+    """Shuffle rows to their ``bucket``, and store what ``gather`` makes of each."""
+    spark = sent.sparkSession
+    dealt = sent.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(shuffle_partitions(spark), "bucket")
+    gathered = dealt.groupBy("bucket").applyInArrow(gather, from_arrow_schema(schema))
+    return write_table(gathered, new_workspace(spark, purpose))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", digest(), valid_text())
+
+
+def _screen(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's key, ``node`` and ``size``, and a ``doc_id`` for each node that may have a partner."""
+    tasks = shuffle_partitions(docs.sparkSession)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET + 1, shuffle_partitions(spark))
+    buckets = tasks * (text_bytes // (tasks * _TEXT_BYTES_PER_BUCKET) + 1)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, _SLICE_BYTES):
+            texts = rows["text"]
+            parts = [_hash_shingles(texts.slice(*bounds), width) for bounds in slice_bounds(texts, _HASHING_BYTES)]
+            sets, packets = cut_prefixes(*map(np.concatenate, zip(*parts)), percent, buckets)
+            bucket = (mix(rows["doc_id"].fill_null(0).to_numpy() ^ sets["node"]) % buckets).astype(np.int32)
+            documents = _rows(_SCREENED, bucket=bucket, doc_id=rows["doc_id"], digest=rows["digest"], **sets)
+            yield from pa.concat_tables([documents, _rows(_SCREENED, **packets)]).to_batches()
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        documents = bucket.filter(bucket["packet"].is_null()).cast(_SCREENED)
+        return pa.concat_tables([documents, _rows(_SCREENED, **shared_tags(bucket["packet"], tasks))])
+
+    stored = _by_bucket(_keyed(docs).mapInArrow(send, from_arrow_schema(_SCREENED)), gather, _SCREENED, "prefixes")
+    documents, packets = stored.where(F.isnotnull("node")), stored.where(F.isnull("node")).select("bucket", "packet")
+    return documents.select(*KEY, "node", "size"), suspects(documents, packets)
+
 
+def _classes(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
         for rows in text_slices(batches, _SLICE_BYTES):
@@ -154,15 +196,23 @@ def shingle(docs: DataFrame, width: int) -> ShingledCorpus:
             yield from pa.concat_tables(tables).to_batches()
 
     # The sort makes a repeated task number its holders alike, in whatever order its input arrives.
-    texts = docs.select(F.col("doc_id").cast("long"), digest(), valid_text()).sortWithinPartitions(*KEY)
-    sent = texts.mapInArrow(send, from_arrow_schema(_SENT)).withColumn("bucket", F.col("bucket").cast("int"))
-    by_bucket = sent.repartitionById(shuffle_partitions(spark), "bucket").groupBy("bucket")
-    gathered = by_bucket.applyInArrow(_gather, from_arrow_schema(_GATHERED))
-    stored = write_table(gathered, new_workspace(spark, "shingles"))
+    sent = _keyed(docs).sortWithinPartitions(*KEY).mapInArrow(send, from_arrow_schema(_SENT))
+    stored = _by_bucket(sent, _gather, _GATHERED, "shingles")
 
     weights = stored.where(F.isnotnull("weight")).groupBy("holder", "frequency", "signature")
     roster = stored.where(F.isnotnull("node"))
     held = weights.agg(F.sum("weight").alias("weight")).join(roster.select("holder", "node", "size"), "holder")
     classes = F.sort_array(F.collect_set(F.struct("frequency", "signature", "weight")))
-    documents = roster.where(F.isnotnull("digest")).select(*KEY, "node", "size")
-    return ShingledCorpus(documents, held.groupBy("node", "size").agg(classes.alias("classes")))
+    return held.groupBy("node", "size").agg(classes.alias("classes"))
+
+
+def shingle(docs: DataFrame, width: int, percent: int) -> ShingledCorpus:
+    """Shingle every whole ``text`` by ``width`` words, and find the classes of sets that may be ``percent`` similar."""
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    documents, suspect_ids = _screen(docs, width, percent)
+    among_suspects = prepare_join(suspect_ids, ["doc_id"])
+    shingles = among_suspects(documents, "left_semi").agg(F.sum("size")).first()[0] or 0
+    buckets = max(shingles // _SHINGLES_PER_BUCKET + 1, shuffle_partitions(docs.sparkSession))
+    return ShingledCorpus(documents, _classes(among_suspects(docs, "left_semi"), width, buckets))

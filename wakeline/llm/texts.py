@@ -36,7 +36,8 @@ def valid_text(text: ColumnOrName = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("text")
 
 
-def _slice_bounds(column: pa.Array, limit: int) -> Iterable[tuple[int, int]]:
+def slice_bounds(column: pa.Array, limit: int) -> Iterable[tuple[int, int]]:
+    """The start and the length of each slice of about ``limit`` bytes."""
     starts = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())[:-1]
     return zip(*runs(starts // limit))
 
@@ -44,7 +45,7 @@ def _slice_bounds(column: pa.Array, limit: int) -> Iterable[tuple[int, int]]:
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in slices whose ``text`` exceeds ``limit`` bytes by one text at most. No text is cut."""
     for batch in batches:
-        for start, length in _slice_bounds(batch["text"], limit):
+        for start, length in slice_bounds(batch["text"], limit):
             yield batch.slice(start, length)
 
 
@@ -53,7 +54,7 @@ def sliced_udf(kernel: Callable[[pa.Array], pa.Array], result: DataType | str, l
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            for start, length in _slice_bounds(column, limit):
+            for start, length in slice_bounds(column, limit):
                 yield kernel(column.slice(start, length))
 
     return F.arrow_udf(apply, result)
