@@ -75,3 +75,23 @@ def test_the_query_digests_the_librarys_ids(spark, sample_dir, byte_vocabulary):
         digests = (hashlib.sha256(content).hexdigest() for content in (ids.tobytes(), doc["text"].encode()))
         expected.append((doc["doc_id"], len(ids), *digests))
     assert_same_rows(queries.token_round_trip(spark, sample_dir), expected)
+
+
+def test_a_known_word_is_not_merged_again_at_the_start_of_a_line(monkeypatch):
+    def counted(table, symbols, lengths):
+        merged.append(len(symbols))
+        return apply(table, symbols, lengths)
+
+    codec = bpe.BytePairCodec(bpe.vocabulary_path(queries.BYTE_VOCABULARY))
+    codec.encode(pa.array(["Corridor", "runway\n"]))
+    merged, apply = [], bpe.MergeTable.apply
+    monkeypatch.setattr(bpe.MergeTable, "apply", counted)
+    codec.encode(pa.array(["runway\nCorridor"]))
+    assert sum(merged) == 0
+
+
+def test_chunks_that_differ_only_at_their_end_are_told_apart(byte_vocabulary, word_vocabulary):
+    texts = [stem * length + end for stem in "a\0" for length in range(40) for end in ("", "b", "\0", "\x17")]
+    for _ in range(2):
+        assert_like_library(byte_vocabulary, texts)
+        assert_like_library(word_vocabulary, texts)

@@ -10,6 +10,7 @@ repeated, and a result column replaces an input column of its name.
 
 import json
 import os
+from functools import cached_property, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -21,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wakeline.llm.arrays import binary_column, bytes_of, offsets_of, ranges, row_numbers, runs
+from wakeline.llm.arrays import GOLDEN, binary_column, bytes_of, eight_bytes_at, offsets_of, ranges, row_numbers, runs
 from wakeline.llm.texts import sliced_udf, valid_text
 
 ID_TYPE = np.dtype("<u4")
-ENCODING_SLICE_BYTES = 4 << 20
+ENCODING_SLICE_BYTES = 1 << 20
 
 # The words of the two supported kinds of vocabulary: one keeps the text as it is, the other normalises it.
 _VERBATIM_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +34,11 @@ _LOWERED_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+""
 _LOWERING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 _ONE_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _NO_MERGE = np.iinfo(np.int32).max
+# Most pairs are of the first ids, which are the bytes and the earliest merges.
+_COMMON_IDS = 1024
 _REMEMBERED_BYTES = 32 << 20
+_SLOT_BITS, _KEY_WORDS = 20, 3
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -66,6 +71,10 @@ def _word_pattern(spec: dict) -> str:
     raise ValueError("only plain byte-level BPE vocabularies are supported")
 
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
+
+
 class MergeTable:
     """The merges of a vocabulary in order of rank, as rows of the left, the right and the merged id."""
 
@@ -77,12 +86,30 @@ class MergeTable:
         self.ranks = np.append(order, _NO_MERGE).astype(np.int32)
         self.merged = merges[:, 2].astype(np.int32)
 
+    def _search(self, keys: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[found] == keys, self.ranks[found], _NO_MERGE)
+
+    @cached_property
+    def _common_ranks(self) -> np.ndarray:
+        return np.concatenate([self._search(left << 32 | np.arange(_COMMON_IDS)) for left in range(_COMMON_IDS)])
+
+    @cached_property
+    def _may_merge(self) -> np.ndarray:
+        """Marks the slot of every key, so that few of the pairs without a merge are searched for."""
+        marks = np.zeros(1 << _SLOT_BITS, dtype=bool)
+        marks[_slots(self.keys)] = True
+        return marks
+
     def _ranks_at(self, at: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         after = np.minimum(at + 1, len(symbols) - 1)
-        pairs = pa.array(symbols[at].astype(np.int64) << 32 | symbols[after]).dictionary_encode()
-        keys = pairs.dictionary.to_numpy()
-        found = np.searchsorted(self.keys, keys)
-        ranks = np.where(self.keys[found] == keys, self.ranks[found], _NO_MERGE)[pairs.indices.to_numpy()]
+        left, right = symbols[at].astype(np.int64), symbols[after]
+        ranks = self._common_ranks.take(left * _COMMON_IDS + right, mode="clip")
+        rare = np.flatnonzero(np.maximum(left, right) >= _COMMON_IDS)
+        keys = left[rare] << 32 | right[rare]
+        searched = np.flatnonzero(self._may_merge[_slots(keys)])
+        ranks[rare] = _NO_MERGE
+        ranks[rare[searched]] = self._search(keys[searched])
         return np.where((word[at] == word[after]) & (at != after), ranks, _NO_MERGE)
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> pa.LargeListArray:
@@ -128,9 +155,55 @@ def _chunk_borders(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, dtype=bool)
     is_cut[1:-1] = is_visible & is_blank | is_letter & is_stop
     is_cut[bounds] = True
+    # A lone line break is no part of the word after it.
+    is_cut[1:-1] |= is_cut[:-2] & (before == ord("\n")) & (((after | 0x20) - ord("a") < 26) | (after == 0xC3))
     return np.flatnonzero(is_cut)
 
 
+class _ChunkMemory:
+    """The ids of recent chunks, found in a time that does not depend on how many there are.
+
+    A slot holds a chunk's key, which is its bytes and length, and the *span* of its ``ids``: their start above their
+    number. A newer chunk takes over its slot, and one too long for a key has none.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros((1 << _SLOT_BITS, _KEY_WORDS + 1), np.uint64)
+        self.ids = np.empty(_REMEMBERED_BYTES // ID_TYPE.itemsize + ENCODING_SLICE_BYTES, ID_TYPE)
+        self.used = 0
+
+    @staticmethod
+    def keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """A column for each chunk between the cuts."""
+        words, starts, lengths = eight_bytes_at(data), cuts[:-1], np.diff(cuts)
+        keys = np.zeros((_KEY_WORDS, len(starts)), np.uint64)
+        for index, key in enumerate(keys):
+            reach = np.flatnonzero(lengths > 8 * index) if index else slice(None)
+            key[reach] = words[starts[reach] + 8 * index] & _FIRST_BYTES.take(lengths[reach] - 8 * index, mode="clip")
+        keys[-1] |= np.where(lengths < 8 * _KEY_WORDS, lengths, 0xFF).view(np.uint64) << 56
+        return keys
+
+    @staticmethod
+    def _places(keys: np.ndarray) -> np.ndarray:
+        return _slots(reduce(lambda state, word: (state ^ state >> 29) * GOLDEN + word, keys[::-1]))
+
+    def recall(self, keys: np.ndarray) -> np.ndarray:
+        """The span of each key, or 0 for an unknown one."""
+        slots = self._slots.take(self._places(keys), axis=0).T
+        return slots[-1].view(np.int64) * reduce(np.logical_and, map(np.equal, slots, keys))
+
+    def remember(self, keys: np.ndarray, ids: pa.LargeListArray) -> np.ndarray:
+        """Store the ids of distinct chunks, and return their spans."""
+        offsets = self.used + ids.offsets.to_numpy()
+        if offsets[-1] > len(self.ids):
+            self.ids = np.resize(self.ids, offsets[-1])
+        self.ids[self.used : offsets[-1]], self.used = ids.flatten().to_numpy(), offsets[-1]
+        spans, short = offsets[:-1] << 32 | np.diff(offsets), np.flatnonzero(keys[-1] >> 56 != 0xFF)
+        places, first = np.unique(self._places(keys)[short], return_index=True)
+        self._slots[places] = np.column_stack([*keys, spans.view(np.uint64)])[short[first]]
+        return spans
+
+
 class BytePairCodec:
     """A byte-level vocabulary read from a ``tokenizer.json`` file. It is a few megabytes and travels with tasks."""
 
@@ -161,10 +234,10 @@ class BytePairCodec:
         for token, number in self.special_ids.items():
             spellings[number] = token.encode()
         self._spellings = pa.array(spellings, pa.large_binary())
-        self._forget()
+        self._memory = None
 
-    def _forget(self) -> None:
-        self._known_chunks, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.int32()))
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_memory": None}
 
     def _words(self, chunk: str) -> list[str]:
         if not self._unusual.search(chunk):
@@ -193,21 +266,10 @@ class BytePairCodec:
         whole = pc.utf8_lower(pc.ascii_ltrim(whole, " ")) if self._normalizer else whole
         split = pa.array([self._words(chunk) for chunk in chunks.filter(~is_word).to_pylist()], pa.list_(pa.string()))
         parts = split.values.dictionary_encode()
-        split_ids = _joined(self._encode_words(parts.dictionary).take(parts.indices), split.offsets)
+        ids = self._encode_words(pa.concat_arrays([whole, parts.dictionary]))
+        split_ids = _joined(ids[len(whole) :].take(parts.indices), split.offsets)
         place = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
-        return pa.concat_arrays([self._encode_words(whole), split_ids]).take(place)
-
-    def _encode_chunks(self, chunks: pa.Array) -> pa.LargeListArray:
-        if self._known_chunks.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        seen_as = pc.index_in(self._known_chunks, chunks).fill_null(-1).to_numpy()
-        place = np.full(len(chunks), -1)
-        place[seen_as[seen_as >= 0]] = np.flatnonzero(seen_as >= 0)
-        new = chunks.filter(place < 0)
-        place[place < 0] = len(self._known_chunks) + np.arange(len(new))
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_new_chunks(new)])
-        self._known_chunks = pa.concat_arrays([self._known_chunks, new])
-        return self._known_ids.take(place)
+        return pa.concat_arrays([ids[: len(whole)], split_ids]).take(place)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as a ragged array.
@@ -217,10 +279,20 @@ class BytePairCodec:
         """
         data, bounds = bytes_of(texts)
         cuts = _chunk_borders(data, bounds)
-        chunks = binary_column(data, cuts).dictionary_encode()
-        by_chunk = self._encode_chunks(chunks.dictionary.cast(pa.string())).take(chunks.indices)
-        ids = _joined(by_chunk, np.searchsorted(cuts, bounds))
-        return ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy()
+        if self._memory is None or self._memory.used * ID_TYPE.itemsize > _REMEMBERED_BYTES:
+            self._memory = _ChunkMemory()
+        keys = self._memory.keys(data, cuts)
+        spans = self._memory.recall(keys)
+
+        unknown = np.flatnonzero(spans == 0)
+        new = binary_column(data, cuts).take(unknown).dictionary_encode()
+        number, example = new.indices.to_numpy(), np.zeros(len(new.dictionary), np.int64)
+        example[number] = unknown
+        new_ids = self._encode_new_chunks(new.dictionary.cast(pa.string()))
+        spans[unknown] = self._memory.remember(keys[:, example], new_ids)[number]
+
+        counts = spans & 0xFFFFFFFF
+        return self._memory.ids.take(ranges(spans >> 32, counts)), offsets_of(counts)[np.searchsorted(cuts, bounds)]
 
     def encode_terminated(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`encode`, with ``end_id`` after each text."""
@@ -230,8 +302,11 @@ class BytePairCodec:
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of ragged ids. A word end becomes a space, an unknown id nothing, and broken UTF-8 U+FFFD."""
         data, ends = bytes_of(self._spellings.take(pa.array(ids, mask=ids >= self.size)))
-        texts = binary_column(data, ends[offsets]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        texts = binary_column(data, ends[offsets])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
