@@ -4,7 +4,9 @@ import importlib
 import inspect
 import json
 import math
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -108,6 +110,34 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+@contextmanager
+def shuffle_files(spark) -> Iterator[dict[Path, int]]:
+    """A dict that collects the size of each shuffle file that a local session writes during the block."""
+    folders = [Path(folder) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()]
+    sizes, finished = {}, threading.Event()
+
+    def listed() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def note() -> None:
+        for file in listed() - earlier:
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    def watch() -> None:
+        while not finished.wait(0.05):
+            note()
+
+    earlier, watcher = listed(), threading.Thread(target=watch)
+    watcher.start()
+    try:
+        yield sizes
+    finally:
+        finished.set()
+        watcher.join()
+        note()
+
+
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL with a data folder's tables loaded under their names."""
     with duckdb.connect() as database:

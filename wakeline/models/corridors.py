@@ -1,23 +1,36 @@
 """The corridors along which flights usually go: a density-based clustering of their paths."""
 
+import inspect
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wakeline.functions.columns import let, once
 from wakeline.functions.geo import from_cartesian
 from wakeline.functions.numbers import clamp
 from wakeline.models.shared_address import with_track_ids
 from wakeline.operators.graph import find_roots
-from wakeline.operators.joins import Axis, balanced_join, grid_neighbours
+from wakeline.operators.joins import Axis, balanced_join, grid_neighbours, prepare_join
 from wakeline.operators.sequences import number_rows
 from wakeline.operators.shapes import FLIGHT_KEY, WAYPOINTS, flight_shapes, mean_path, path_distance, waypoint_distance
-from wakeline.session import materialize
+from wakeline.session import materialize, shuffle_partitions
 
 MIN_CORRIDOR_FLIGHTS = 3
 # A briefer flight has too little shape to found a corridor, though it may lie along one.
 _FOUNDER_POINTS, _FOUNDER_KM = 5, 10.0
 # A partial track lies along a corridor if it keeps this close, and this share of its way leads onward.
 _ALONG_KM, _ONWARD_SHARE = 25.0, 0.8
+# Such a track is within this distance of a post even halfway between two.
+_REACH_KM = 1.12 * _ALONG_KM
+_FLIGHTS_PER_TILE, _PAIRS_PER_STEP = 512, 1 << 15
+_TILE = ("cell", "tile")
+_PATH = pa.list_(pa.struct(dict.fromkeys("xyz", pa.float64())))
+_MATCH = pa.schema(
+    {"track_id": pa.string(), "start_time": pa.int64(), "corridor_id": pa.string(), "typical": _PATH, "off": "double"}
+)
 
 _RADIUS_SHARE, _RADIUS_RANGE_KM = 0.12, (5.0, 120.0)
 # Tracks often begin or end in mid-air, so the ends of two paths may be this many radii apart.
@@ -70,52 +83,95 @@ def _clustered(shapes: DataFrame) -> DataFrame:
     return balanced_join(shapes, names, ["signature"], "left").drop("signature")
 
 
-def _foot_on(line: Column, point: Column) -> Column:
-    """How far a point is ``off`` a path in km, and where its nearest place there is, counted in waypoints ``along``."""
-
-    def on_leg(start: Column, index: Column) -> Column:
-        leg = {axis: line[index + 1][axis] - start[axis] for axis in "xyz"}
-        reach = sum((point[axis] - start[axis]) * leg[axis] for axis in leg)
-        share = clamp(F.try_divide(reach, sum(side * side for side in leg.values())), 0.0, 1.0)
-
-        def placed(share: Column) -> Column:
-            foot = {axis: start[axis] + share * leg[axis] for axis in leg}
-            return F.struct(waypoint_distance(point, foot).alias("off"), (index + share).alias("along"))
-
-        return let(share, placed)
-
-    return F.array_min(F.transform(F.slice(line, 1, _END), on_leg))
+def _coordinates(paths: pa.ChunkedArray) -> np.ndarray:
+    """Paths of equal length, by axis, path and waypoint."""
+    waypoints = paths.combine_chunks().flatten()
+    return np.stack([waypoints.field(axis).to_numpy(zero_copy_only=False).reshape(len(paths), -1) for axis in "xyz"])
+
+
+def _feet(lines: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far each point is off its line in km, and where its nearest place there is, counted in waypoints."""
+    starts, legs, points = lines[..., :-1], np.diff(lines), points[..., None]
+    reach, square = ((points - starts) * legs).sum(axis=0), (legs * legs).sum(axis=0)
+    share = np.divide(reach, square, out=np.zeros_like(reach), where=square > 0).clip(0, 1)
+    off = np.sqrt(np.square(points - (starts + share * legs)).sum(axis=0))
+    pair, leg = np.arange(len(off)), off.argmin(axis=1)
+    return off[pair, leg], leg + share[pair, leg]
+
+
+def _closest_corridors(flights: pa.Table, corridors: pa.Table) -> pa.Table:
+    """Match the flights of one cell with its corridors, a bounded number of pairs at a time."""
+    corridors = corridors.sort_by("corridor_id")
+    closest, least_off = np.zeros(len(flights), np.int64), np.full(len(flights), np.inf)
+    if len(flights) and len(corridors):
+        lines, marks = _coordinates(corridors["typical"]), _coordinates(flights["marks"])
+        leg_km, wanted_km = corridors["leg_km"].to_numpy(), _ONWARD_SHARE * flights["distance_km"].to_numpy()
+        # A box around each corridor, turned to its course, rules out most pairs cheaply.
+        course = lines[..., _END] - lines[..., _START]
+        sides = np.stack([course, np.cross(course, lines[..., _START], axis=0)])
+        sides /= np.maximum(np.linalg.norm(sides, axis=1, keepdims=True), 1)
+        extent = np.einsum("sac,acw->swc", sides, lines)
+        low, high = extent.min(axis=1, keepdims=True) - _REACH_KM, extent.max(axis=1, keepdims=True) + _REACH_KM
+
+        step = max(_PAIRS_PER_STEP // len(corridors), 1)
+        for first in range(0, len(flights), step):
+            some = slice(first, first + step)
+            placed = marks[:, some].T[:, None] @ sides
+            flight, corridor = np.nonzero(((low <= placed) & (placed <= high)).all(axis=(0, 1)))
+            near = lines[:, corridor]
+            off, along = zip(*(_feet(near, marks[:, first + flight, mark]) for mark in range(3)))
+            onward_km = (along[2] - along[0]) * leg_km[corridor]
+            follows = (np.max(off, axis=0) <= _ALONG_KM) & (onward_km > wanted_km[first + flight])
+            mean_off = np.full(placed.shape[2:], np.inf)
+            mean_off[flight, corridor] = np.where(follows, sum(off) / 3, np.inf)
+            closest[some], least_off[some] = mean_off.argmin(axis=1), mean_off.min(axis=1)
+    matched = np.flatnonzero(least_off < np.inf)
+    keys = {name: flights[name].take(matched) for name in FLIGHT_KEY}
+    chosen = {name: corridors[name].take(closest[matched]) for name in ("corridor_id", "typical")}
+    return pa.table({**keys, **chosen, "off": least_off[matched]}).cast(_MATCH)
+
+
+def _cells_near(corridors: DataFrame, axes: list[Axis]) -> DataFrame:
+    """Each ``cell`` in reach of a corridor's posts, which stand on its waypoints and at most ``_ALONG_KM`` apart."""
+    legs = F.arrays_zip(F.slice("typical", 1, _END).alias("start"), F.slice("typical", 2, _END).alias("end"))
+    start, end = F.col("start"), F.col("end")
+    gaps = F.floor(waypoint_distance(start, end) / _ALONG_KM) + 1
+    posts = (
+        corridors.select("corridor_id", F.inline(legs))
+        .withColumn("post", F.explode(F.sequence(F.lit(0), gaps)))
+        .withColumns({axis: start[axis] + (end[axis] - start[axis]) * F.col("post") / gaps for axis in "xyz"})
+    )
+    for name, axis in zip("xyz", axes):
+        posts = posts.withColumn(name, F.explode_outer(axis.visited()))
+    return posts.select("corridor_id", F.xxhash64(*"xyz").alias("cell")).distinct()
 
 
 def _lying_along(flights: DataFrame, corridors: DataFrame) -> DataFrame:
     """For each flight that follows a stretch of some corridor, the closest such corridor and its distance ``off``.
 
-    A flight's middle looks for posts, which stand along each corridor at most ``_ALONG_KM`` apart.
+    A flight stays in the cell of its middle, where it meets every corridor that comes near. Its pairs are settled in
+    that task and never stored. The flights of a crowded cell are dealt into tiles, at most as many as there are tasks.
     """
-    legs = F.zip_with(F.slice("typical", 1, _END), F.slice("typical", 2, _END), waypoint_distance)
-    per_leg = F.ceil(F.col("leg_km") / _ALONG_KM) + 1
-    leg, share = F.floor(F.col("post") / per_leg), (F.col("post") % per_leg + 0.5) / per_leg
-    ends = [F.col("typical")[(leg + end).cast("int")] for end in (0, 1)]
-    posts = (
-        corridors.withColumn("leg_km", F.aggregate(legs, F.lit(0.0), lambda total, km: total + km) / _END)
-        .withColumn("post", F.explode(F.sequence(F.lit(0), per_leg * _END - 1)))
-        .select("corridor_id", "leg_km", *((ends[0][n] * (1 - share) + ends[1][n] * share).alias(n) for n in "xyz"))
-    )
+    tasks = shuffle_partitions(flights.sparkSession)
+    axes = [Axis(F.col(axis), _REACH_KM, _REACH_KM) for axis in "xyz"]
     marks = F.array(*(F.col("path")[index] for index in (_START, _MIDDLE, _END))).alias("marks")
-    seekers = flights.select(*FLIGHT_KEY, "distance_km", marks, *(F.col("path")[_MIDDLE][n].alias(n) for n in "xyz"))
-    axes = [Axis(F.col(axis), 1.5 * _ALONG_KM, 1.5 * _ALONG_KM) for axis in "xyz"]
-    near = grid_neighbours(seekers, posts, axes).select("a.*", "b.corridor_id", "b.leg_km").drop(*"xyz").distinct()
+    cell = F.xxhash64(*(axis.home() for axis in axes)).alias("cell")
+    middles = flights.withColumns({axis: F.col("path")[_MIDDLE][axis] for axis in "xyz"})
+    seekers = middles.select(*FLIGHT_KEY, "distance_km", marks, cell)
+    tiles = F.least(F.ceil(F.count("*") / _FLIGHTS_PER_TILE), F.lit(tasks)).alias("tiles")
+    with_tiles = prepare_join(seekers.groupBy("cell").agg(tiles), ["cell"])
+    seekers = with_tiles(seekers, "inner").withColumn("tile", F.pmod(F.xxhash64(*FLIGHT_KEY), "tiles"))
 
-    feet = F.transform("marks", lambda mark: _foot_on(F.col("typical"), mark))
-    onward_km = (F.col("feet")[2]["along"] - F.col("feet")[0]["along"]) * F.col("leg_km")
-    off = F.aggregate("feet.off", F.lit(0.0), lambda total, km: total + km) / 3
-    return (
-        balanced_join(near, corridors, ["corridor_id"])
-        .withColumn("feet", once(feet))
-        .where((F.array_max("feet.off") <= _ALONG_KM) & (onward_km > _ONWARD_SHARE * F.col("distance_km")))
-        .groupBy(*FLIGHT_KEY)
-        .agg(F.min(F.struct(off.alias("off"), "corridor_id", "typical")).alias("along"))
-    )
+    legs = F.zip_with(F.slice("typical", 1, _END), F.slice("typical", 2, _END), waypoint_distance)
+    measured = corridors.withColumn("leg_km", F.aggregate(legs, F.lit(0.0), lambda total, km: total + km) / _END)
+    hosts = with_tiles(_cells_near(corridors, axes), "inner").join(measured, "corridor_id")
+    hosts = hosts.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+
+    # The kernel travels with the task, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(inspect.getmodule(_closest_corridors))
+    seekers, hosts = (side.drop("tiles").repartition(tasks, *_TILE).groupBy(*_TILE) for side in (seekers, hosts))
+    closest = seekers.cogroup(hosts).applyInArrow(_closest_corridors, from_arrow_schema(_MATCH))
+    return closest.select(*FLIGHT_KEY, F.struct("off", "corridor_id", "typical").alias("along"))
 
 
 def flights_in_corridors(history: DataFrame) -> DataFrame:
