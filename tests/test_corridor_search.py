@@ -24,3 +24,19 @@ def test_partial_flights_find_the_closest_of_many_corridors_without_shuffling_th
         found = rows_of(corridors._lying_along(flights, typical), "start_time", "along.corridor_id", "along.off")
     assert found == [(number, f"c{number % 200}", pytest.approx(0.01)) for number in range(1500)]
     assert 0 < sum(sizes.values()) < 2 * len(tracks) * len(parallel)
+
+
+def test_the_busiest_neighbour_is_found_without_sorting_the_pairs(spark, monkeypatch, capsys):
+    def explained(parents):
+        parents.explain()
+        return find_roots(parents)
+
+    find_roots = corridors.find_roots
+    monkeypatch.setattr(corridors, "find_roots", explained)
+    sides = {"a": -10.0, "b": -11.0, "c": 10.0, "far": 900.0}
+    rows = [(name, 0, 20, 400.0, line(0, 400, aside_km)) for name, aside_km in sides.items()]
+    columns = f"track_id string, start_time long, points long, distance_km double, path {PATH}"
+    clustered = corridors._clustered(spark.createDataFrame(rows, columns))
+    assert rows_of(clustered, "track_id", "corridor_id") == [("a", "a/0"), ("b", "a/0"), ("c", "a/0"), ("far", "far/0")]
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

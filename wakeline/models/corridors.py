@@ -49,7 +49,10 @@ def _in_radii(*waypoints: int) -> list[Column]:
 
 
 def _busiest_neighbours(bundles: DataFrame) -> DataFrame:
-    """Each bundle's ``parent``: the busiest bundle, itself included, that is near it and starts and ends near it."""
+    """Each bundle's ``parent``: the busiest bundle, itself included, that is near it and starts and ends near it.
+
+    A busier bundle has a higher ``node``. The greatest number is kept as pairs go by, so they are never sorted.
+    """
     own_class = F.col("length_class")
     seekers = bundles.withColumn("length_class", F.explode(F.sequence(own_class - 1, own_class + 1)))
     axes = [Axis(coordinate, _END_RADII, _END_RADII) for coordinate in _in_radii(_START, _END)]
@@ -57,10 +60,10 @@ def _busiest_neighbours(bundles: DataFrame) -> DataFrame:
     radius = _radius_km("b.length_class")
     return (
         grid_neighbours(seekers, bundles, axes, ["length_class"])
-        .where((F.col("b.flights") >= F.col("a.flights")) & (ends_apart <= _END_RADII * radius))
+        .where((F.col("b.node") >= F.col("a.node")) & (ends_apart <= _END_RADII * radius))
         .where(path_distance("a.path", "b.path") <= radius)
         .groupBy("a.node")
-        .agg(F.max(F.struct("b.flights", "b.node"))["node"].alias("parent"))
+        .agg(F.max("b.node").alias("parent"))
     )
 
 
@@ -75,11 +78,13 @@ def _clustered(shapes: DataFrame) -> DataFrame:
     signature = F.array("length_class", *map(F.floor, _in_radii(_START, _MIDDLE, _END)))
     shapes = shapes.withColumn("length_class", F.round(F.log2(F.greatest("distance_km", F.lit(1)))).cast("long"))
     shapes = materialize(shapes.withColumn("signature", F.when(has_shape, signature)))
-    name = F.min(F.concat_ws("/", *FLIGHT_KEY)).alias("node")
+    name = F.min(F.concat_ws("/", *FLIGHT_KEY)).alias("name")
     pooled = shapes.where(has_shape).groupBy("signature", "length_class")
-    bundles = materialize(pooled.agg(name, F.count("*").alias("flights"), mean_path().alias("path")))
-    roots = find_roots(_busiest_neighbours(bundles.drop("signature")))
-    names = bundles.join(roots, "node").select("signature", F.col("root").alias("corridor_id"))
+    bundles = pooled.agg(name, F.count("*").alias("flights"), mean_path().alias("path"))
+    bundles = number_rows(bundles, ["flights", "name"], "node")
+    roots = find_roots(_busiest_neighbours(bundles.select("node", "length_class", "path")))
+    founders = bundles.select(F.col("node").alias("root"), F.col("name").alias("corridor_id"))
+    names = bundles.join(roots, "node").join(founders, "root").select("signature", "corridor_id")
     return balanced_join(shapes, names, ["signature"], "left").drop("signature")
 
 
