@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, at, history_of, messages_of, report, rows_of
+from tests.support import NAN, at, history_of, messages_of, report, rows_of, shuffle_files
 from wakeline.functions.geo import HOME_REGION, Box
 from wakeline.jobs import extracts, serving, upkeep
 from wakeline.operators.latest import RECENCY, latest_view
@@ -99,6 +99,21 @@ def test_a_failed_compaction_leaves_the_old_table_and_a_repeated_one_keeps_the_c
     assert rows_of(table.read(upkeep.COMPACTED), "ingest_ts", "copies") == [(at(0), 2)]
 
 
+def test_compaction_shuffles_little_more_than_a_plain_write(spark, data_root, tmp_path):
+    history = tables.history(spark, str(data_root / "sf0.1"))
+    with shuffle_files(spark) as written:
+        write_history(history, str(tmp_path / "plain"))
+    with shuffle_files(spark) as compacted:
+        upkeep.compact(history, str(tmp_path / "compacted"))
+    assert 0 < sum(compacted.values()) < 1.6 * sum(written.values())
+
+
+def test_the_census_tells_apart_reports_at_any_times(spark):
+    times = [None, -(2**63), -4096, -1, 0, 1, 4095, 4096, 2**63 - 1]
+    rows = [report("a", 0, time_position=position, last_contact=contact) for position in times for contact in times]
+    assert rows_of(upkeep.census(history_of(spark, rows + rows))) == [(None, 162, 81, 1)]
+
+
 def test_compacted_files_can_be_sorted_by_aircraft(spark, sample_dir, tmp_path):
     upkeep.compact(tables.history(spark, sample_dir), str(tmp_path), sort=True)
     files = [pq.ParquetFile(file).read(["icao24"])[0].drop_null().to_pylist() for file in tmp_path.rglob("*.parquet")]

@@ -21,6 +21,11 @@ logger = logging.getLogger(__name__)
 IDENTITY = ("icao24", "time_position", "last_contact")
 RETENTION_SECONDS = 3 * DAY
 
+# The bitmap of repeated hashes has at most two to this power of 64-bit words.
+_BITMAP_WORD_BITS = 20
+# Reports are counted in periods of two to this power of seconds.
+_PERIOD_BITS = 12
+
 COMPACTED = record(HISTORY, copies=LONG)
 FAULTY_STATES = record(HISTORY, faults=TEXT)
 FAULTY_MESSAGES = record(sequence_no=LONG, partition_key=TEXT, reason=TEXT, bad_fields=TEXT, payload=TEXT)
@@ -57,6 +62,21 @@ def merge_messages(messages: DataFrame, history_path: str) -> DataFrame:
     return inserted
 
 
+def _split_off_repeats(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have no copy, and the others. Only hashes are shuffled to tell them apart.
+
+    Repeated hashes are marked in a bitmap of bounded size. A row that shares a mark by chance is among the others.
+    """
+    hashed = history.withColumn("_hash", F.xxhash64(*STATE_COLUMNS))
+    word = F.shiftrightunsigned("_hash", 64 - _BITMAP_WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_hash").bitwiseAND(63).cast("int"))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    mark = prepare_join(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks")), ["_word"])
+    marked = mark(hashed.withColumn("_word", word), "left")
+    is_single = F.coalesce("_marks", F.lit(0)).bitwiseAND(bit) == 0
+    return marked.where(is_single).select(*history.columns), marked.where(~is_single).select(*history.columns)
+
+
 def compact(history: DataFrame, path: str, sort: bool = False) -> HistoryFiles:
     """Publish the history as a new version with each repeated report once, at its earliest ingest time.
 
@@ -64,25 +84,31 @@ def compact(history: DataFrame, path: str, sort: bool = False) -> HistoryFiles:
     the new version is complete, readers keep seeing the old one. With ``sort``, files are ordered by
     aircraft and time: slower to write, but smaller, and a lookup can skip most of their pages.
     """
-    copies = F.sum(F.coalesce("copies", F.lit(1))) if "copies" in history.columns else F.count("*")
-    distinct = (
-        history.withColumn("origin_country", null_if_empty("origin_country"))
-        .groupBy(*STATE_COLUMNS)
-        .agg(F.min("ingest_ts").alias("ingest_ts"), copies.alias("copies"))
-    )
+    copies = F.coalesce("copies", F.lit(1)) if "copies" in history.columns else F.lit(1)
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    plain = {name: F.col(name) + 0.0 for name, kind in history.select(*STATE_COLUMNS).dtypes if kind == "double"}
+    plain |= {"origin_country": null_if_empty("origin_country"), "copies": copies.cast("long")}
+    single, others = _split_off_repeats(history.withColumns(plain).select(*COMPACTED.names))
+    merged = others.groupBy(*STATE_COLUMNS).agg(F.min("ingest_ts").alias("ingest_ts"), F.sum("copies").alias("copies"))
+    distinct = single.unionByName(merged)
     files = HistoryFiles.find(history.sparkSession, path)
     files.replace(distinct, sort_by=IDENTITY if sort else ())
     return files
 
 
 def census(history: DataFrame) -> DataFrame:
-    """Per country: the ``stored_rows``, the distinct ``reports`` among them, and the ``aircraft`` that sent them."""
-    stored_rows = F.sum("stored_rows").alias("stored_rows")
+    """Per country: the ``stored_rows``, the distinct ``reports`` among them, and the ``aircraft`` that sent them.
+
+    Within a period, both times of a report fit one small number, so a report costs the shuffle four bytes.
+    """
+    stored_rows, times = F.sum("stored_rows").alias("stored_rows"), IDENTITY[1:]
+    position, contact = (F.coalesce(F.pmod(time, F.lit(1 << _PERIOD_BITS)), F.lit(0)).cast("int") for time in times)
+    reports = F.size(F.collect_set(F.shiftleft(position, _PERIOD_BITS) + contact))
     return (
-        history.groupBy("origin_country", *IDENTITY)
-        .agg(F.count("*").alias("stored_rows"))
+        history.groupBy("icao24", *(F.shiftright(time, _PERIOD_BITS) for time in times), "origin_country")
+        .agg(F.count("*").alias("stored_rows"), reports.alias("reports"))
         .groupBy("origin_country", "icao24")
-        .agg(stored_rows, F.count("*").alias("reports"))
+        .agg(stored_rows, F.sum("reports").alias("reports"))
         .groupBy("origin_country")
         .agg(stored_rows, F.sum("reports").alias("reports"), F.count("icao24").alias("aircraft"))
     )

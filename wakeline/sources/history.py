@@ -26,10 +26,12 @@ TARGET_FILE_BYTES = 128 << 20
 FILE_FORMATS = ("parquet", "orc")
 
 # What one report takes up in a Parquet file and in a shuffle; they turn the target into settings.
-_STORED_ROW_BYTES = 36
-_SHUFFLED_ROW_BYTES = 100
+_STORED_ROW_BYTES = 30
+_SHUFFLED_ROW_BYTES = 72
 # Enough that a small country rarely shares a bucket with a large one and is split up along with it.
 _COUNTRY_BUCKETS = 2000
+_SPLIT_BYTES, _OPEN_FILES = 16 << 20, 64
+_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": _SPLIT_BYTES}
 _MAX_FOLDER_NAME_BYTES = 255
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The characters that take three bytes in a partition folder's name.
@@ -53,6 +55,14 @@ def target_file_size(spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES)
     )
 
 
+def _without_spills(spark: SparkSession) -> AbstractContextManager:
+    """Settings under which reading tasks sort small splits, and writing tasks need not sort at all."""
+    return session_settings(
+        spark,
+        {"spark.sql.files.maxPartitionBytes": _SPLIT_BYTES, "spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES},
+    )
+
+
 def _as_filed(rows: DataFrame) -> DataFrame:
     country = F.col(PARTITION_COLUMN)
     name = F.concat(F.lit(f"{PARTITION_COLUMN}="), F.regexp_replace(country, _ESCAPED_IN_FOLDER_NAMES, "%00"))
@@ -119,13 +129,19 @@ class HistoryFiles:
     def write(
         self, rows: DataFrame, folder: str, mode: str, sort_by: Sequence[str] = (), size: int = TARGET_FILE_BYTES
     ) -> int:
-        """Write reports and count them: each country together, large ones split over several tasks."""
+        """Write reports and count them: each country together, large ones split over several tasks.
+
+        Each task first puts the reports of a flight side by side, where they compress far better.
+        """
         spark, written = rows.sparkSession, Observation()
         buckets = max(shuffle_partitions(spark), _COUNTRY_BUCKETS)
-        laid_out = _as_filed(rows).hint("rebalance", buckets, PARTITION_COLUMN)
-        counted = laid_out.sortWithinPartitions(PARTITION_COLUMN, *sort_by).observe(written, F.count("*").alias("rows"))
-        with target_file_size(spark, size):
-            counted.write.save(folder, self.file_format, mode, PARTITION_COLUMN)
+        by_flight = _as_filed(rows).sortWithinPartitions(F.xxhash64("icao24", "callsign"))
+        laid_out = by_flight.hint("rebalance", buckets, PARTITION_COLUMN)
+        if sort_by:
+            laid_out = laid_out.sortWithinPartitions(PARTITION_COLUMN, *sort_by)
+        writer = laid_out.observe(written, F.count("*").alias("rows")).write.options(**_FILE_OPTIONS)
+        with target_file_size(spark, size), _without_spills(spark):
+            writer.save(folder, self.file_format, mode, PARTITION_COLUMN)
         return written.get["rows"]
 
     def replace(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
