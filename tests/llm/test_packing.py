@@ -2,6 +2,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,3 +74,14 @@ def test_identical_rows_are_dealt_over_pools_with_their_columns(spark):
     assert len(rows) == 1200 and count_gapless_sequences(rows, 10) == 400 and {row.rank for row in rows} == {"extra"}
     with pytest.raises(ValueError, match="from 1 to 3"):
         packing.pack(pieces, capacity=3)
+
+
+def test_texts_reach_python_in_small_batches_while_they_are_packed(spark):
+    def weigh(batches):
+        for batch in batches:
+            yield pa.record_batch({"length": [1], "batch_bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 2000, numPartitions=1).selectExpr("concat(id, repeat(' word', 2000)) AS text")
+    packed = packing.pack(texts.mapInArrow(weigh, "length long, batch_bytes long"))
+    sizes = [row.batch_bytes for row in packed.collect()]
+    assert sum(sizes) > 20_000_000 and max(sizes) < 4 << 20

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from wakeline.llm.arrays import binary_column, offsets_of, ranges, row_numbers
 from wakeline.llm.bin_completion import pack_sizes
 from wakeline.llm.bpe import ENCODING_SLICE_BYTES, BytePairCodec
-from wakeline.llm.texts import text_slices, valid_text
+from wakeline.llm.texts import small_batches, text_slices, valid_text
 from wakeline.operators.sequences import number_rows
 from wakeline.session import materialize_measured
 
@@ -60,7 +60,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_size: int = 8192, ste
     # The serial number lets a sort spread identical rows over several tasks.
     rows = rows.withColumn("serial", F.monotonically_increasing_id())
     fitting = F.count_if(F.col("row.length").between(1, capacity))
-    rows, measured = materialize_measured(rows, all=F.count("*"), fitting=fitting)
+    with small_batches(pieces.sparkSession):
+        rows, measured = materialize_measured(rows, all=F.count("*"), fitting=fitting)
     if measured["all"] != measured["fitting"]:
         raise ValueError(f"every length must be from 1 to {capacity}")
     pools = max(-(-measured["all"] // pool_size), 1)

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wakeline.llm.arrays import GOLDEN, binary_column, bytes_of, mix, offsets_of, ranges, row_numbers, row_sums, runs
 from wakeline.llm.documents import KEY, digest
 from wakeline.llm.prefixes import cut_prefixes, shared_tags, suspects
-from wakeline.llm.texts import NON_BLANK, slice_bounds, split_words, text_slices, valid_text
+from wakeline.llm.texts import NON_BLANK, slice_bounds, small_batches, split_words, text_slices, valid_text
 from wakeline.operators.joins import prepare_join
 from wakeline.session import new_workspace, shuffle_partitions
 from wakeline.sources.tables import write_table
@@ -156,7 +156,8 @@ def _by_bucket(sent: DataFrame, gather: Callable[[pa.Table], pa.Table], schema:
     spark = sent.sparkSession
     dealt = sent.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(shuffle_partitions(spark), "bucket")
     gathered = dealt.groupBy("bucket").applyInArrow(gather, from_arrow_schema(schema))
-    return write_table(gathered, new_workspace(spark, purpose))
+    with small_batches(spark):
+        return write_table(gathered, new_workspace(spark, purpose))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

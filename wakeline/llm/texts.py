@@ -2,19 +2,22 @@
 
 import string
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from wakeline.functions.columns import ColumnOrName
 from wakeline.llm.arrays import GOLDEN, bytes_of, eight_bytes_at, mix, offsets_of, ranges, row_sums, runs
+from wakeline.session import session_settings
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 3 << 20
 
 
 def _byte_kinds(kind_of: Callable[[str], int]) -> bytes:
@@ -36,6 +39,17 @@ def valid_text(text: ColumnOrName = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("text")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Settings under which texts reach Python in batches of about ``BATCH_BYTES``, of which a task holds few copies."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
+
+
+def _release_freed_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the most that any kernel ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slice_bounds(column: pa.Array, limit: int) -> Iterable[tuple[int, int]]:
     """The start and the length of each slice of about ``limit`` bytes."""
     starts = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())[:-1]
@@ -47,6 +61,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for start, length in slice_bounds(batch["text"], limit):
             yield batch.slice(start, length)
+    _release_freed_memory()
 
 
 def sliced_udf(kernel: Callable[[pa.Array], pa.Array], result: DataType | str, limit: int = SLICE_BYTES) -> Callable:
@@ -56,6 +71,7 @@ def sliced_udf(kernel: Callable[[pa.Array], pa.Array], result: DataType | str, l
         for column in columns:
             for start, length in slice_bounds(column, limit):
                 yield kernel(column.slice(start, length))
+        _release_freed_memory()
 
     return F.arrow_udf(apply, result)
 
